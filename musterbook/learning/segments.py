@@ -29,9 +29,10 @@ def workforce_shares(facts: DataFrame, members: Members) -> DataFrame:
 
 def segment_factories(facts: DataFrame, members: Members, segments: int = 5, seed: int = 1) -> DataFrame:
     """Cluster factories by their three shares with k-means, and add each one's ``segment``."""
-    profiles = materialize(workforce_shares(facts, members))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", F.array(*SHARES))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=1e-3).fit(points)
+    points = materialize(workforce_shares(facts, members)).withColumn("features", F.array(*SHARES))
+    # MLlib fails when it is asked for more clusters than there are distinct points.
+    possible = len(points.select("features").distinct().take(segments))
+    if possible < 2:
+        return points.drop("features").withColumn("segment", F.lit(0))
+    model = KMeans(k=possible, seed=seed, predictionCol="segment", maxIter=50, tol=1e-3).fit(points)
     return model.transform(points).drop("features")

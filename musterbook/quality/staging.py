@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.spelling import CURRENT_RULES, RULE_VERSIONS, TRIM_RULES
 from musterbook.functions.text import is_present
-from musterbook.model import FACTORY, LOCATION, NATURAL_KEYS, PRODUCT, STAGED_KEYS, STAGED_LOCATION, STAGING_FIELDS
-from musterbook.operators.constraints import check_unique
+from musterbook.model import (
+    FACTORY,
+    LOCATION,
+    MAX_LENGTH,
+    NATURAL_KEYS,
+    PRODUCT,
+    STAGED_KEYS,
+    STAGED_LOCATION,
+    STAGING_FIELDS,
+)
+from musterbook.operators.constraints import check_lengths, check_unique
 from musterbook.operators.frames import join_per_key, last_per_key, none_null, packed, union_all
-from musterbook.operators.limits import length_findings, list_findings
-from musterbook.operators.staging import all_present, canonicalize_keys, require_complete, summarize
+from musterbook.operators.staging import all_present, canonicalize_keys, require_complete
 
 PROFILED_FIELDS = ("factory_name", "supplier_group", "product_type", "city", "country_region")
 
@@ -29,11 +37,21 @@ def incomplete_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def unstorable_values(staged: DataFrame) -> DataFrame:
-    """What would refuse the load: each ``field_name`` and ``problem``, at the first row of its keys."""
-    summary = summarize(canonicalize_keys(staged), "staging_id")
-    flagged = summary.withColumn("findings", length_findings() + F.col("overflows")).where("findings != 0")
-    return flagged.select("staging_id", "staged_rows", F.inline(list_findings("findings")))
+def overlong_values(staged: DataFrame) -> DataFrame:
+    """Each key that is longer in canonical spelling than the star allows.
+
+    It ``refuses_load`` unless it is part of an incomplete location, which is never stored.
+    """
+    limited = (*PRODUCT.key, *LOCATION.key)
+    lengths = ", ".join(f"'{column}', length({column}), {MAX_LENGTH[column]}" for column in limited)
+    return (
+        check_lengths(canonicalize_keys(staged))
+        .withColumn("gives_location", none_null(LOCATION.key))
+        .selectExpr("*", f"stack({len(limited)}, {lengths}) AS (column_name, length, max_length)")
+        .where("length > max_length")
+        .withColumn("refuses_load", F.expr("gives_location OR column_name = 'product_type'"))
+        .select("staging_id", "column_name", "length", "max_length", "refuses_load")
+    )
 
 
 def conflicting_factories(staged: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def _load_one_dimension(dataset: Dataset, dimension: Dimension, keyed: DataFrame
     warehouse = scratch_warehouse(dataset, [dimension.table])
     is_new = f"{dimension.id} > {warehouse.highest_id(dimension)} AS is_new"
     load_dimension(warehouse, dimension, keyed)
-    return warehouse.dimensions[dimension].read().selectExpr(dimension.id, *dimension.key, *dimension.attributes, is_new)
+    members = warehouse.dimensions[dimension].read()
+    return members.selectExpr(dimension.id, *dimension.key, *dimension.attributes, is_new)
 
 
 def load_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:

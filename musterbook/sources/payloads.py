@@ -20,16 +20,17 @@ def decode_base64(text: Column) -> Column:
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Replace each ``body`` by ``filename``, ``time_date``, the decoded ``content`` and any ``body_error``."""
-    # Spark's parser ignores whatever follows an object. In an array, before a closing empty object,
-    # the body must be exactly one value for the whole to parse.
-    values = F.from_json(F.expr("concat('[', body, ',{}]')"), f"ARRAY<{BODY}>", STRICT_JSON)
+    # Spark's parser ignores whatever follows an object. So the body is parsed in an array, before a
+    # seal that it cannot contain itself: the seal comes second only if the body is exactly one value.
+    sealed = F.expr("""concat('[', body, ',{"data":"', seal, '"}]')""")
     body_error = F.expr(
         "CASE WHEN upload IS NULL THEN 'bad_json' WHEN nvl(upload.data, '') = '' THEN 'no_data'"
         " WHEN nvl(octet_length(content), 0) = 0 THEN 'unreadable' END AS body_error"
     )
     return (
-        payloads.withColumn("values", values)
-        .withColumn("upload", F.expr("if(size(values) = 2, values[0], NULL)"))
+        payloads.withColumn("seal", F.hex(F.xxhash64("body")))
+        .withColumn("parsed", F.from_json(sealed, f"ARRAY<{BODY}>", STRICT_JSON))
+        .withColumn("upload", F.expr("if(get(parsed, 1).data = seal, parsed[0], NULL)"))
         .withColumn("content", decode_base64(F.col("upload.data")))
         .select(
             "payload_id",

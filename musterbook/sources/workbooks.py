@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
-WORKBOOK_NAMES = "*.[xX][lL][sS][xX]"
+WORKBOOKS_BELOW = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 CELLS_PER_CHUNK = 50_000
 
 SHEET_CHUNK = schema_of(
@@ -57,8 +57,7 @@ def as_workbook_files(binary_files: DataFrame) -> DataFrame:
 
 def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All .xlsx files in and below a folder, as ``workbook_files``."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=WORKBOOK_NAMES, recursiveFileLookup=True)
-    return as_workbook_files(reader.load(str(folder)))
+    return as_workbook_files(spark.read.format("binaryFile").options(**WORKBOOKS_BELOW).load(str(folder)))
 
 
 def _header_names(header_row: xlsx.Values, width: int) -> list[str]:

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases
 from musterbook.plans.ingest import ingest_payloads, ingest_workbooks
 from musterbook.sources.warehouse import Warehouse
-from musterbook.sources.workbooks import BINARY_FILES, WORKBOOK_NAMES, as_workbook_files
-from musterbook.streaming.runner import start_stream
+from musterbook.sources.workbooks import BINARY_FILES, WORKBOOKS_BELOW, as_workbook_files
+from musterbook.streaming.runner import landing_reader, start_stream
 
 
 def stream_workbooks(
@@ -48,6 +48,6 @@ def stream_reports(
 
     A path is read once, so files must be moved in complete, and a correction needs a new name.
     """
-    reader = warehouse.spark.readStream.format("binaryFile").schema(BINARY_FILES)
-    reader = reader.options(pathGlobFilter=WORKBOOK_NAMES, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return stream_workbooks(warehouse, as_workbook_files(reader.load(str(landing))), checkpoint, aliases, every)
+    reader = landing_reader(warehouse.spark, files_per_batch).format("binaryFile").schema(BINARY_FILES)
+    files = reader.options(**WORKBOOKS_BELOW).load(str(landing))
+    return stream_workbooks(warehouse, as_workbook_files(files), checkpoint, aliases, every)

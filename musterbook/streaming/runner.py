@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from musterbook.model import SCHEMAS
 from musterbook.runtime import scratch_folder
@@ -25,10 +25,14 @@ def start_stream(
     return timed.foreachBatch(write_batch).start()
 
 
+def landing_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A file stream reader that takes files of any age. By default Spark skips those over a week behind."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="1000000d")
+
+
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """A stream of the Parquet files that land in a folder, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return landing_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(str(folder))
 
 
 def replay(dataset: Dataset, table: str, batches: int = 3) -> DataFrame:
