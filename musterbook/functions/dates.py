@@ -1,5 +1,7 @@
 """Finding, choosing and validating the date that a report describes."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,18 @@ ISO_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _BANNER = "(?i)" + BANNER_PHRASE.replace(" ", f"[{WHITESPACE}]+")
 
 
+def day_literal(day: date) -> Column:
+    """A constant date. It goes through text, so that no time zone or older calendar can shift it."""
+    return F.expr(f"DATE'{day.isoformat()}'")
+
+
+def utc_moment(now: datetime | None = None) -> Column:
+    """A moment, by default the present, as a constant UTC timestamp without zone."""
+    now = now or datetime.now(UTC)
+    naive = now.astimezone(UTC).replace(tzinfo=None) if now.tzinfo else now
+    return F.expr(f"TIMESTAMP_NTZ'{naive.isoformat()}'")
+
+
 def banner_day(banner: Column | str) -> Column:
     """The first day of the month that a banner names, as unvalidated YYYY-MM-DD text.
 
@@ -63,16 +77,16 @@ def validate_snapshot_date(day: Column, today: Column) -> Column:
     return F.struct(parse_day(day).alias("date"), day_error(day).alias("error"))
 
 
-def calendar_attributes(date: Column | str) -> dict[str, Column]:
+def calendar_attributes(day: Column | str) -> dict[str, Column]:
     """The attributes of a date in the time dimension. Month names are English."""
     return {
-        "month": F.month(date),
-        "month_name": F.date_format(date, "MMMM"),
-        "quarter": F.quarter(date),
-        "year": F.year(date),
+        "month": F.month(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "quarter": F.quarter(day),
+        "year": F.year(day),
     }
 
 
-def month_number(date: Column | str) -> Column:
+def month_number(day: Column | str) -> Column:
     """A count of calendar months, so that successive months differ by one."""
-    return F.year(date) * 12 + F.month(date)
+    return F.year(day) * 12 + F.month(day)

@@ -1,58 +1,60 @@
 """Recognising a report column's field from its values, to suggest aliases for unknown headers.
 
-The model is multinomial naive Bayes over traits of the cells. Its vocabulary grows with the archive,
-so it stays a DataFrame and is applied with a join.
+A column is described by the set of traits that its cells show, and classified with naive Bayes.
+Traits are hashed into a fixed number of buckets, which bounds both a column's set and the model.
 """
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import has_text
 from musterbook.operators.aliases import label_headers
-from musterbook.operators.frames import join_per_key
 from musterbook.runtime import materialize
 
-COLUMN = ["upload_id", "header"]
+BUCKETS = 2**15
 SPLIT = "CASE WHEN field_name IS NULL THEN 'unlabeled' WHEN upload_id % 5 = 0 THEN 'test' ELSE 'train' END"
 
-# The probability that a field is granted for a trait that it never showed in training.
-UNSEEN = 1e-5
-
-NUMBERS = "transform(cells.value, value -> if(value < ':', try_cast(translate(value, ',%', '') AS DOUBLE), NULL))"
+NUMBERS = """transform(cells.value, value -> CASE WHEN value < ':' AND value RLIKE '^[0-9][0-9,]*[.]?[0-9]*%?$'
+    THEN try_cast(replace(replace(value, ','), '%') AS DOUBLE) END)"""
 
 # A number is known by its size, its form, and whether the row holds a somewhat larger or smaller
 # one, which is what tells a total from its parts. Text is known by its last word, ending and length.
-TRAITS = """CASE WHEN number IS NOT NULL THEN array(
-        xxhash64('size', floor(4 * log1p(abs(number)))),
-        xxhash64('form', length(text), contains(text, '.'), contains(text, '%'), contains(text, ',')),
-        xxhash64('among', contains(text, '.'), number > 100,
-            exists(numbers, other -> other = rint(other) AND other > number AND other < 2.5 * number),
-            exists(numbers, other -> other = rint(other) AND other < number AND 2.5 * other > number))
-    ) ELSE array(
-        xxhash64('word', substring_index(text, ' ', -1)),
-        xxhash64('ending', right(text, 3)),
-        xxhash64('shape', text < ':', length(text) DIV 4, length(text) - length(replace(text, ' ')))
-    ) END"""
+NUMBER_TRAITS = (
+    "floor(4 * log1p(number))",
+    "length(text), contains(text, '.'), contains(text, '%'), contains(text, ',')",
+    "contains(text, '.'), number > 100, has_larger, has_smaller",
+)
+TEXT_TRAITS = (
+    "substring_index(text, ' ', -1)",
+    "right(text, 3)",
+    "text < ':', length(text) DIV 4, length(text) - length(replace(text, ' '))",
+)
+NEIGHBOURS = """transform(numbers, number -> if(number IS NULL, NULL, named_struct(
+    'number', number,
+    'has_larger', exists(whole_numbers, other -> other > number AND other < 2.5D * number),
+    'has_smaller', exists(whole_numbers, other -> other < number AND 2.5D * other > number))))"""
 
 
-def _trait_counts(rows: DataFrame) -> DataFrame:
+def _column_traits(rows: DataFrame) -> DataFrame:
+    """The ``traits`` of each ``upload_id`` and ``header`` that holds text."""
     cells = (
         rows.selectExpr("upload_id", "cells", f"{NUMBERS} AS numbers")
-        .selectExpr("upload_id", "numbers", "posexplode(cells) AS (place, cell)")
+        .withColumn("whole_numbers", F.expr("filter(numbers, number -> number = rint(number))"))
+        .selectExpr("upload_id", "cells", f"{NEIGHBOURS} AS numeric")
+        .selectExpr("upload_id", "numeric", "posexplode(cells) AS (place, cell)")
         .where(F.isnotnull("cell.header") & has_text(F.col("cell.value")))
-        .selectExpr(
-            "upload_id", "cell.header", "lower(trim(cell.value)) AS text", "numbers[place] AS number", "numbers"
-        )
+        .selectExpr("upload_id", "cell.header", "lower(trim(cell.value)) AS text", "numeric[place] AS numeric")
+        .select("upload_id", "header", "text", "numeric.*")
     )
-    return cells.selectExpr(*COLUMN, f"explode({TRAITS}) AS trait").groupBy(*COLUMN, "trait").count()
-
-
-def _train(examples: DataFrame) -> DataFrame:
-    """For each trait, the fields that showed it, each with the log of how much likelier than unseen it is."""
-    totals = examples.groupBy("field_name").agg(F.sum("count").alias("total"))
-    counts = examples.groupBy("field_name", "trait").agg(F.sum("count").alias("count"))
-    votes = F.expr(f"collect_list(struct(field_name AS candidate, log1p(count / total / {UNSEEN}) AS weight))")
-    return join_per_key(counts, totals, ["field_name"]).groupBy("trait").agg(votes.alias("votes"))
+    buckets = [
+        f"pmod(if(number IS NULL, hash('text', {kind}, {of_text}), hash('number', {kind}, {of_number})), {BUCKETS})"
+        for kind, (of_text, of_number) in enumerate(zip(TEXT_TRAITS, NUMBER_TRAITS))
+    ]
+    traits = F.concat(*(F.collect_set(F.expr(bucket)) for bucket in buckets))
+    return cells.groupBy("upload_id", "header").agg(traits.alias("traits"))
 
 
 def classify_columns(rows: DataFrame, settings: DataFrame) -> DataFrame:
@@ -61,16 +63,12 @@ def classify_columns(rows: DataFrame, settings: DataFrame) -> DataFrame:
     The alias table ``settings`` labels the known headers. Only the ``train`` split is learned from; the
     ``test`` split measures accuracy, and predictions for ``unlabeled`` columns are the suggestions.
     """
-    traits = materialize(label_headers(_trait_counts(rows), settings).withColumn("split", F.expr(SPLIT)))
-    examples = traits.where("split = 'train'")
-    commonest = examples.agg(F.mode("field_name", deterministic=True)).scalar()
-    column = [*COLUMN, "field_name", "split"]
-    return (
-        join_per_key(traits, _train(examples), ["trait"], "left")
-        .selectExpr(*column, "count", "inline_outer(votes)")
-        .groupBy(*column, "candidate")
-        .agg(F.expr("sum(count * weight) AS score"))
-        .groupBy(*column)
-        .agg(F.expr("max_by(candidate, struct(score, candidate)) AS best"))
-        .select(*column, F.coalesce("best", commonest).alias("predicted_field"))
-    )
+    columns = materialize(label_headers(_column_traits(rows), settings).withColumn("split", F.expr(SPLIT)))
+    shown = ("upload_id", "header", "field_name", "split")
+    if columns.where("split = 'train'").isEmpty():
+        return columns.selectExpr(*shown, "string(NULL) AS predicted_field")
+    described = HashingTF(inputCol="traits", outputCol="features", numFeatures=BUCKETS, binary=True).transform(columns)
+    stages = [StringIndexer(inputCol="field_name", outputCol="label"), NaiveBayes(smoothing=0.01)]
+    fields, classifier = Pipeline(stages=stages).fit(described.where("split = 'train'")).stages
+    predicted = F.get(F.lit(list(fields.labels)), F.col("prediction").cast("int"))
+    return classifier.transform(described).select(*shown, predicted.alias("predicted_field"))

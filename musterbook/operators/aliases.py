@@ -7,6 +7,7 @@ Every row is resolved on its own, so the step needs no shuffle and works on stre
 
 import re
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,12 +82,26 @@ def _normalized(headers: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(re.sub(IGNORED_IN_HEADERS, "", header.lower()) for header in headers))
 
 
-def _searchable(rows: DataFrame, found: Column) -> DataFrame:
-    """Lay out headers and ``found`` from right to left, so that a search meets the rightmost cell first."""
+def _settled_headers(aliases: Aliases) -> list[str]:
+    """The aliases that can win no normalized try: every field that they resemble tries them exactly."""
+    resembled = {field: set(_normalized(headers)) for field, headers in aliases.items()}
+    return [
+        header
+        for header in dict.fromkeys(chain.from_iterable(aliases.values()))
+        if all(header in aliases[field] for field, forms in resembled.items() if _normalized([header])[0] in forms)
+    ]
+
+
+def _searchable(rows: DataFrame, found: Column, aliases: Aliases) -> DataFrame:
+    """Lay out headers and ``found`` from right to left, so that a search meets the rightmost cell first.
+
+    Normalizing is the dearest step, and is left out for the many rows that have settled headers only.
+    """
+    settled = ", ".join(map(_text, _settled_headers(aliases))) or "NULL"
+    has_other_headers = F.expr(f"exists(cells.header, _header -> _header NOT IN ({settled}))")
     exact = F.reverse("cells.header")
-    return rows.withColumns(
-        {"_exact": exact, "_normalized": F.transform(exact, normalize_header), "_found": F.reverse(found)}
-    )
+    normalized = F.when(has_other_headers, F.transform(exact, normalize_header))
+    return rows.withColumns({"_exact": exact, "_normalized": normalized, "_found": F.reverse(found)})
 
 
 def _exact_match(headers: Sequence[str]) -> str:
@@ -111,7 +126,7 @@ def resolve_aliases(rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> Data
         for headers in aliases.values()
     ]
     texts = F.transform("cells.value", lambda value: F.when(has_text(value), value))
-    resolved = _searchable(rows, texts).withColumns(dict(zip(aliases, values)))
+    resolved = _searchable(rows, texts, aliases).withColumns(dict(zip(aliases, values)))
     return resolved.drop("_exact", "_normalized", "_found")
 
 
@@ -126,7 +141,7 @@ def trace_aliases(rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFr
     carried = [column for column in rows.columns if column != "cells"]
     filled = F.transform("cells", lambda cell: F.when(has_text(cell["value"]), cell))
     return (
-        _searchable(rows, filled)
+        _searchable(rows, filled, aliases)
         .selectExpr(*carried, f"array({', '.join(winners)}) AS winners")
         .selectExpr(*carried, "inline_outer(winners)")
         .where("cell IS NOT NULL")

@@ -53,6 +53,12 @@ def lookup_time_key(dated: DataFrame, dim_time: DataFrame) -> DataFrame:
     return lookup_dimension_keys(dated, {TIME: dim_time})
 
 
+def lookup_snapshot_key(rows: DataFrame, dim_time: DataFrame, day: str) -> DataFrame:
+    """Add to all rows the ``time_id`` of one YYYY-MM-DD day, null if it is not stored."""
+    snapshots = dim_time.where(F.col("date") == F.to_date(F.lit(day)))
+    return rows.withColumn("time_id", snapshots.agg(F.min("time_id")).scalar())
+
+
 def lookup_month_key(rows: DataFrame, dim_time: DataFrame, year: int, month: int) -> DataFrame:
     """Add the ``time_id`` of a month's one snapshot: null if it has none, an error if it has several."""
     snapshots = dim_time.where((F.col("year") == year) & (F.col("month") == month))

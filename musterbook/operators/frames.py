@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
@@ -17,9 +20,27 @@ def none_null(columns: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def _struct(columns: Iterable[str]) -> str:
+    return "struct(" + ", ".join(f"`{column}`" for column in columns) + ")"
+
+
 def packed(columns: Iterable[str]) -> Column:
     """The columns as one struct. Structs compare field by field, with nulls alike."""
-    return F.expr("struct(" + ", ".join(f"`{column}`" for column in columns) + ")")
+    return F.expr(_struct(columns))
+
+
+def fits_broadcast(frame: DataFrame, rows: int) -> bool:
+    """Whether a frame of so many rows is certain to be small. With text or lists in it, it never is."""
+    fixed_width = all(kind in FIXED_WIDTH_TYPES for _, kind in frame.dtypes)
+    return fixed_width and rows * 8 * (len(frame.columns) + 1) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a materialized frame for broadcasting if it proves small; else it is joined by a shuffle.
+
+    Spark does not know the size of a checkpoint, and would shuffle the large side of the join to find out.
+    """
+    return F.broadcast(frame) if fits_broadcast(frame, frame.count() if rows is None else rows) else frame
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,27 +48,31 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: s
 
     Adaptive execution splits a hot join partition only when both sides come straight from a shuffle.
     An aggregate joined on its own grouping columns does not, so a hot key would stay in one task.
-    Joining on the packed key gives the aggregate a shuffle of its own, and lets Spark split the key,
-    or broadcast the aggregate once it has measured it to be small.
+    Joining on a hash of the key gives the aggregate a shuffle of its own, and sorts on one number.
+    The keys themselves, which must be of the same types, are compared once their hashes have met.
     """
-    values = [column for column in per_key.columns if column not in key]
-    keyed = per_key.select(packed(key).alias("_key"), *values)
-    return rows.join(keyed, packed(key) == F.col("_key"), how).drop("_key")
+    values = [f"`{column}`" for column in per_key.columns if column not in key]
+    keyed = per_key.selectExpr(f"{_struct(key)} AS _key", *values)
+    # BETWEEN instead of equality, which Spark would make a part of the sort key.
+    matches = F.expr(f"xxhash64({_struct(key)}) = xxhash64(_key) AND {_struct(key)} BETWEEN _key AND _key")
+    return rows.join(keyed, matches, how).drop("_key")
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    rest = packed(column for column in rows.columns if column not in key)
-    return rows.groupBy(*key).agg(pick(rest, packed(order)).alias("_row")).select(*key, "_row.*")
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    rest = _struct(column for column in rows.columns if column not in key)
+    # Picking a row is a sorting aggregate. A leading hash settles nearly every comparison at once.
+    groups = rows.groupBy(F.expr(f"xxhash64({_struct(key)})"), *key)
+    return groups.agg(F.expr(f"{pick}({rest}, {_struct(order)}) AS _row")).selectExpr(*key, "_row.*")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes first by ``order`` for each key. Tasks pre-select before the shuffle."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, key, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last by ``order`` for each key. Tasks pre-select before the shuffle."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _one_per_key(rows, key, order, "max_by")
 
 
 def with_previous(

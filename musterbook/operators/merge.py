@@ -14,7 +14,15 @@ from musterbook.functions.numbers import sum_or_zero
 from musterbook.functions.spelling import CURRENT_RULES, Rules
 from musterbook.functions.text import is_present
 from musterbook.model import GRAIN, MEASURES, PRODUCT, Dimension
-from musterbook.operators.frames import first_per_key, join_per_key, packed, union_all
+from musterbook.operators.frames import (
+    broadcast_if_small,
+    first_per_key,
+    fits_broadcast,
+    join_per_key,
+    packed,
+    union_all,
+)
+from musterbook.runtime import materialize
 
 
 class Move(NamedTuple):
@@ -22,6 +30,7 @@ class Move(NamedTuple):
 
     dimension: Dimension
     ids: DataFrame
+    size: int
 
 
 def _spelled(members: DataFrame, dimension: Dimension, rules: Rules) -> DataFrame:
@@ -42,8 +51,10 @@ def canonical_id_map(members: DataFrame, dimension: Dimension, rules: Rules = CU
 
 
 def plan_move(members: DataFrame, dimension: Dimension, rules: Rules = CURRENT_RULES) -> Move:
-    """The members that a pass under ``rules`` removes, each with its survivor."""
-    return Move(dimension, canonical_id_map(members, dimension, rules).where("member_id != canonical_id"))
+    """The members that a pass under ``rules`` removes, each with its survivor. They are computed at once."""
+    ids = materialize(canonical_id_map(members, dimension, rules).where("member_id != canonical_id"))
+    size = ids.count()
+    return Move(dimension, broadcast_if_small(ids, size), size)
 
 
 def drop_duplicate_members(members: DataFrame, move: Move) -> DataFrame:
@@ -99,9 +110,13 @@ def merge_colliding_facts(facts: DataFrame, moves: Sequence[Move]) -> DataFrame:
     routed = facts
     for step, move in enumerate(moves):
         routed = remap_fact_keys(routed, move, f"moved_{step}").withColumn(f"grain_{step}", packed(GRAIN))
+    if not all(fits_broadcast(move.ids, move.size) for move in moves):
+        # The routed facts are read three times, which is worth storing them once routing takes shuffles.
+        routed = materialize(routed)
     moved = " OR ".join(f"moved_{step}" for step in range(len(moves)))
     collides = F.expr(f"count(*) > 1 AND any({moved}) AS collides")
-    collisions = routed.groupBy(*GRAIN).agg(collides).where("collides").drop("collides")
+    collisions = materialize(routed.groupBy(*GRAIN).agg(collides).where("collides").drop("collides"))
+    collisions = broadcast_if_small(collisions)
     untouched = join_per_key(routed, collisions, GRAIN, "left_anti").select(*facts.columns)
     colliding = join_per_key(routed, collisions, GRAIN, "left_semi")
     return union_all([untouched, _replay_passes(colliding, len(moves))])

@@ -9,9 +9,10 @@ from musterbook.functions.dates import banner_day, resolve_snapshot_date, valida
 from musterbook.model import NATURAL_KEYS
 from musterbook.operators.aliases import Aliases
 from musterbook.operators.conform import conform_with_sources
-from musterbook.operators.frames import join_per_key, none_null
+from musterbook.operators.frames import fits_broadcast, join_per_key, none_null
 from musterbook.operators.limits import length_findings, list_findings, range_findings
 from musterbook.operators.staging import canonicalize_keys, summarize
+from musterbook.runtime import materialize
 
 ARRIVAL = ("received_at", "upload_id")
 
@@ -133,6 +134,11 @@ def import_receipt(uploads: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def accepted_only(summary: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The part of ``summary`` whose uploads may be loaded, with their ``received_at`` and ``date``."""
+    """The part of ``summary`` whose uploads may be loaded, with their ``received_at`` and ``date``.
+
+    Given materialized inputs, the result is cheap to read repeatedly: it needs no shuffle, or is stored.
+    """
     accepted = receipts.where("processed").selectExpr("upload_id", "received_at", "snapshot_date AS date")
-    return join_per_key(summary, accepted, ["upload_id"])
+    if fits_broadcast(accepted, accepted.count()):
+        return summary.join(F.broadcast(accepted), "upload_id")
+    return materialize(join_per_key(summary, accepted, ["upload_id"]))

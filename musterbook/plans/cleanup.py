@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.functions.dates import utc_moment
 from musterbook.functions.spelling import CURRENT_RULES, NAME_RULES, SITE_RULES, Rules
 from musterbook.model import FACTORY, FACTS, LOCATION, PRODUCT, TEXT_DIMENSIONS, WIDE_FACTS, Dimension
 from musterbook.operators.constraints import as_violations, check_foreign_keys, repeated_keys
@@ -24,8 +25,7 @@ from musterbook.operators.merge import (
     plan_move,
 )
 from musterbook.plans.staged_import import ImportResult, process_import
-from musterbook.plans.star_load import utc_moment
-from musterbook.runtime import concurrently, materialize
+from musterbook.runtime import concurrently
 from musterbook.sources.warehouse import Warehouse
 
 
@@ -56,9 +56,6 @@ def merge_members(warehouse: Warehouse, passes: Sequence[Pass], respell: Rules,
     """
     members = warehouse.members(*(each.dimension for each in passes))
 
-    def plan(dimension: Dimension, rules: Rules) -> Move:
-        return Move(dimension, materialize(plan_move(members[dimension], dimension, rules).ids))
-
     def keep_survivors(move: Move) -> None:
         survivors = drop_duplicate_members(members[move.dimension], move)
         respelled = canonicalize_attributes(survivors, move.dimension, respell, key_only)
@@ -69,8 +66,9 @@ def merge_members(warehouse: Warehouse, passes: Sequence[Pass], respell: Rules,
         warehouse.report_violations("blank_products", repeated_keys(blank, PRODUCT.table))
 
     checks = [report_blank_products] if PRODUCT in members else []
-    moves = concurrently(warehouse.spark, [partial(plan, *each) for each in passes] + checks)[: len(passes)]
-    if not all(move.ids.isEmpty() for move in moves):
+    plans = [partial(plan_move, members[dimension], dimension, rules) for dimension, rules in passes]
+    moves = concurrently(warehouse.spark, plans + checks)[: len(passes)]
+    if any(move.size for move in moves):
         warehouse.facts.overwrite(merge_colliding_facts(warehouse.facts.read(lineage=True), moves), WIDE_FACTS)
     last_moves = {move.dimension: move for move in moves}
     concurrently(warehouse.spark, [partial(keep_survivors, move) for move in last_moves.values()])

@@ -39,14 +39,13 @@ def ingest_reports(
     summary = materialize(summarize_reports(reports.rows, aliases))
     receipts = materialize(import_receipt(reports.uploads, summary))
     accepted = accepted_only(summary, receipts)
-    dates = receipts.where("processed").selectExpr("snapshot_date AS date", "facts_written")
+    dates = receipts.where("processed").selectExpr("snapshot_date AS date")
 
     load_dimensions(warehouse, accepted, dates, [*ARRIVAL, "row_no"], now=now)
 
     claims = accepted.select("date", *NATURAL_KEYS, *MEASURES, *ARRIVAL)
     latest = last_per_key(claims, ["date", *NATURAL_KEYS], ARRIVAL)
-    with_facts = dates.where("facts_written > 0").select("date").distinct()
-    load_facts(warehouse, latest.withColumnsRenamed(dict(zip(ARRIVAL, SOURCE))), with_facts)
+    load_facts(warehouse, latest.withColumnsRenamed(dict(zip(ARRIVAL, SOURCE))))
 
     record_receipts(warehouse, receipts, reports.route)
     return receipts

@@ -9,10 +9,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import ISO_DAY
+from musterbook.functions.dates import ISO_DAY, day_literal
 from musterbook.functions.spelling import CURRENT_RULES, Rules
 from musterbook.functions.text import WHITESPACE
-from musterbook.model import STAGING_FIELDS, TIME
+from musterbook.model import ID, MOMENT, STAGING_FIELDS, TIME
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases
 from musterbook.operators.conform import conform_with_sources
 from musterbook.operators.keys import assign_ordered_keys
@@ -79,12 +79,14 @@ def import_day(requested: str | date | None) -> date:
         raise LoadRefused(f"bad_date: {text} is no real day") from None
 
 
-def _checked_summary(warehouse: Warehouse, rules: Rules) -> DataFrame | None:
+def _checked_summary(warehouse: Warehouse, day: date, rules: Rules) -> DataFrame | None:
     """All of staging in summary, or None if it is empty. Raises ``LoadRefused`` if it cannot be stored."""
     staged = warehouse.staging.read()
     if staged.isEmpty():
         return None
-    summary = materialize(summarize(canonicalize_keys(staged, rules), "staging_id"))
+    summary = summarize(canonicalize_keys(staged, rules), "staging_id")
+    no_report = {"source_time": F.lit(None).cast(MOMENT), "source_id": F.lit(None).cast(ID)}
+    summary = materialize(summary.withColumns({"date": day_literal(day), **no_report}))
     [findings] = summary.agg(F.bit_or(length_findings() + F.col("overflows"))).first()
     if findings:
         raise LoadRefused(f"bad_value: {describe_findings(findings)}")
@@ -108,13 +110,12 @@ def process_import(
     """
     try:
         day = import_day(snapshot_date)
-        summary = _checked_summary(warehouse, rules)
+        summary = _checked_summary(warehouse, day, rules)
     except LoadRefused as refusal:
         log.warning("The staged load into %s was refused: %s", warehouse.path, refusal)
         return ImportResult(processed=False, reason=str(refusal))
 
-    snapshot = f"DATE'{day.isoformat()}' AS date"
-    dates = warehouse.spark.sql(f"SELECT {snapshot}")
+    dates = warehouse.spark.range(1).select(day_literal(day).alias("date"))
     if summary is None:
         load_dimension(warehouse, TIME, dates)
         return ImportResult(True, day)
@@ -122,8 +123,7 @@ def process_import(
     load_dimensions(warehouse, summary, dates, ["staging_id"], rules, now)
     if stop_after == "members":
         return ImportResult(False, day, "stopped after the members")
-    no_report = ["CAST(NULL AS TIMESTAMP_NTZ) AS source_time", "CAST(NULL AS BIGINT) AS source_id"]
-    load_facts(warehouse, summary.selectExpr("*", snapshot, *no_report), dates)
+    load_facts(warehouse, summary)
     if stop_after == "facts":
         return ImportResult(False, day, "stopped after the facts")
     clear_staging(warehouse)

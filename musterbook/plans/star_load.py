@@ -5,33 +5,22 @@ stopped anywhere is finished by running it again.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from musterbook.functions.dates import utc_moment
 from musterbook.functions.spelling import CURRENT_RULES, Rules
-from musterbook.model import DIMENSIONS, FACTORY, NATURAL_KEYS, TIME, Dimension
-from musterbook.operators.dimensions import (
-    distinct_members,
-    lookup_dimension_keys,
-    new_members,
-)
-from musterbook.operators.facts import upsert_facts
+from musterbook.model import DIMENSIONS, FACTORY, GRAIN, MEASURES, NATURAL_KEYS, TIME, Dimension
+from musterbook.operators.dimensions import distinct_members, lookup_dimension_keys, new_members
+from musterbook.operators.facts import SOURCE, upsert_facts
 from musterbook.operators.frames import none_null
 from musterbook.operators.keys import assign_surrogate_keys
-from musterbook.runtime import concurrently
+from musterbook.runtime import concurrently, materialize
 from musterbook.sources.warehouse import Warehouse
 
 
-def utc_moment(now: datetime | None = None) -> Column:
-    """A moment, by default the present, as a constant UTC timestamp without zone."""
-    now = now or datetime.now(UTC)
-    naive = now.astimezone(UTC).replace(tzinfo=None) if now.tzinfo else now
-    return F.expr(f"TIMESTAMP_NTZ'{naive.isoformat()}'")
-
-
 def load_dimension(
     warehouse: Warehouse,
     dimension: Dimension,
@@ -68,11 +57,13 @@ def load_dimensions(
     return dict(zip((each.table for each in DIMENSIONS), concurrently(warehouse.spark, loads)))
 
 
-def load_facts(warehouse: Warehouse, facts: DataFrame, dates: DataFrame) -> None:
-    """Upsert ``facts``, one per ``date`` and natural keys, rewriting only the partitions of ``dates``."""
-    members = warehouse.members()
-    # One id per snapshot date: this list is bounded by the calendar, not by the data.
-    touched = [row.time_id for row in members[TIME].join(dates, "date", "left_semi").select("time_id").collect()]
-    incoming = lookup_dimension_keys(facts.where(none_null(NATURAL_KEYS)), members)
-    stored = warehouse.facts.read(lineage=True, partitions=touched)
-    warehouse.facts.overwrite_partitions(upsert_facts(stored, incoming, warehouse.facts.highest("fact_id")))
+def load_facts(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Upsert ``facts``, one per ``date`` and natural keys, rewriting only the partitions of their dates."""
+    located = lookup_dimension_keys(facts.where(none_null(NATURAL_KEYS)), warehouse.members())
+    incoming = materialize(located.selectExpr(*GRAIN, *MEASURES, *SOURCE))
+    # One count per snapshot date: bounded by the calendar, not by the data.
+    per_date = dict(incoming.groupBy("time_id").count().collect())
+    if per_date:
+        stored = warehouse.facts.read(lineage=True, partitions=per_date)
+        highest = warehouse.facts.highest("fact_id")
+        warehouse.facts.overwrite_partitions(upsert_facts(stored, incoming, highest, sum(per_date.values())))

@@ -67,7 +67,8 @@ def duplicate_uploads(reports: Reports) -> DataFrame:
 def report_restatements(reports: Reports, aliases: Aliases) -> DataFrame:
     """Each fact of an accepted report that changes what the report before it said for the same date."""
     summary = materialize(summarize_reports(reports.rows, aliases))
-    facts = accepted_only(summary.where(none_null(NATURAL_KEYS)), import_receipt(reports.uploads, summary))
+    receipts = materialize(import_receipt(reports.uploads, summary).select(*ARRIVAL, "snapshot_date", "processed"))
+    facts = accepted_only(summary.where(none_null(NATURAL_KEYS)), receipts)
     stated = F.struct("upload_id", packed(MEASURES).alias("measures"))
     hour = F.expr("unix_date(date(received_at)) * 24L + hour(received_at)")
     return (

@@ -1,5 +1,7 @@
 """Merging the spelling variants in the stored star."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.model import FACTORY, FACTS, LOCATION, PRODUCT, STAR_TABLES, TEXT_DIMENSIONS, WIDE_FACTS, Dimension
@@ -7,7 +9,7 @@ from musterbook.operators import merge
 from musterbook.operators.frames import union_all
 from musterbook.plans import cleanup
 from musterbook.queries.workspace import scratch_warehouse
-from musterbook.runtime import scratch_folder
+from musterbook.runtime import concurrently, scratch_folder
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.table import Table
 
@@ -68,7 +70,7 @@ def canonical_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_fact_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that a clean-up would add into another fact, so that double counting can be reviewed."""
     dataset = Dataset(spark, data_dir)
-    moves = [merge.plan_move(members, each) for each, members in dataset.members(*TEXT_DIMENSIONS).items()]
+    moves = concurrently(spark, [partial(merge.plan_move, dataset.read(each.table), each) for each in TEXT_DIMENSIONS])
     return union_all(
         merge.find_fact_collisions(dataset.facts(), move).selectExpr(f"'{move.dimension.name}' AS dimension", "*")
         for move in moves

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.model import GRAIN, LOCATION, NATURAL_KEYS
+from musterbook.model import GRAIN, LOCATION, NATURAL_KEYS, TEXT_DIMENSIONS, TIME
 from musterbook.operators import dimensions
 from musterbook.operators.facts import preview_upsert
 from musterbook.operators.staging import aggregate_facts, canonicalize_keys, require_complete
@@ -21,8 +21,8 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str, snapshot_date: str
     """The stored ids of each complete staged row; null where a member is still missing."""
     dataset = Dataset(spark, data_dir)
     keyed = canonicalize_keys(require_complete(dataset.staging())).select("staging_id", *NATURAL_KEYS)
-    dated = keyed.withColumn("date", F.to_date(F.lit(snapshot_date)))
-    return dimensions.lookup_dimension_keys(dated, dataset.members()).select("staging_id", *GRAIN)
+    located = dimensions.lookup_dimension_keys(keyed, dataset.members(*TEXT_DIMENSIONS))
+    return dimensions.lookup_snapshot_key(located, dataset.read(TIME.table), snapshot_date).select("staging_id", *GRAIN)
 
 
 def lookup_partial_location(spark: SparkSession, data_dir: str) -> DataFrame:
