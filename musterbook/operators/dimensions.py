@@ -5,8 +5,9 @@ that it finds small, and otherwise shuffles it and splits hot keys.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import calendar_attributes
@@ -17,6 +18,11 @@ from musterbook.operators.frames import first_per_key, join_per_key, none_null
 Members = Mapping[Dimension, DataFrame]
 
 
+def one_date(spark: SparkSession, day: date) -> DataFrame:
+    """A single snapshot date, as input for the time dimension."""
+    return spark.sql(f"SELECT * FROM VALUES (DATE'{day.isoformat()}') AS snapshot(date)")
+
+
 def distinct_members(
     keyed: DataFrame, dimension: Dimension, order: Sequence[str] = (), rules: Rules = CURRENT_RULES
 ) -> DataFrame:
@@ -36,7 +42,7 @@ def distinct_members(
 
 def new_members(candidates: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The candidates whose natural key equals no stored one exactly."""
-    return candidates.join(stored, list(dimension.key), "left_anti")
+    return candidates.join(stored.select(*dimension.key).distinct(), list(dimension.key), "left_anti")
 
 
 def lookup_dimension_keys(keyed: DataFrame, members: Members) -> DataFrame:

@@ -29,7 +29,7 @@ def upsert_facts(stored: DataFrame, incoming: DataFrame, above: int, incoming_ro
         .withColumn("accepted", accepted)
         .selectExpr("fact_id", *GRAIN, *(f"if(accepted, offer.{name}, {name}) AS {name}" for name in values))
     )
-    unmatched = incoming.join(stored, list(GRAIN), "left_anti")
+    unmatched = incoming.join(stored.select(*GRAIN).distinct(), list(GRAIN), "left_anti")
     return union_all([updated, assign_surrogate_keys(unmatched, "fact_id", GRAIN, above)])
 
 

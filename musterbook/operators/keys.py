@@ -28,7 +28,7 @@ def assign_surrogate_keys(rows: DataFrame, id_column: str, key: Sequence[str], a
 def assign_ordered_keys(rows: DataFrame, id_column: str, order: Sequence[str], above: int) -> DataFrame:
     """Number rows so that the ids rise with ``order``.
 
-    The gaps depend on how Spark cuts the ranges, so write the result before using it.
+    The gaps depend on how Spark cuts the ranges, so store the result before using it.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return ranges.withColumn(id_column, F.monotonically_increasing_id() + (above + 1))

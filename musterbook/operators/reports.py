@@ -133,12 +133,12 @@ def import_receipt(uploads: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def accepted_only(summary: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The part of ``summary`` whose uploads may be loaded, with their ``received_at`` and ``date``.
+def accepted_only(summary: DataFrame, receipts: DataFrame, *carried: str) -> DataFrame:
+    """The part of ``summary`` whose uploads may be loaded, with their ``received_at``, ``date`` and ``carried``.
 
     Given materialized inputs, the result is cheap to read repeatedly: it needs no shuffle, or is stored.
     """
-    accepted = receipts.where("processed").selectExpr("upload_id", "received_at", "snapshot_date AS date")
+    accepted = receipts.where("processed").selectExpr("upload_id", "received_at", "snapshot_date AS date", *carried)
     if fits_broadcast(accepted, accepted.count()):
         return summary.join(F.broadcast(accepted), "upload_id")
     return materialize(join_per_key(summary, accepted, ["upload_id"]))

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import day_literal, utc_moment
+from musterbook.functions.dates import utc_moment
 from musterbook.functions.numbers import pct_to_headcount, round_headcount
 from musterbook.model import FACTORY, FACTS, LOCATION, PRODUCT, STAGED_LOCATION, TIME, WIDE_FACTS, Dimension
 from musterbook.operators.constraints import as_violations, check_not_null, repeated_keys
-from musterbook.operators.dimensions import distinct_members, lookup_month_key
+from musterbook.operators.dimensions import distinct_members, lookup_month_key, one_date
 from musterbook.operators.frames import first_per_key, union_all
 from musterbook.operators.keys import assign_surrogate_keys
 from musterbook.plans.staged_import import LoadRefused, import_day
@@ -24,7 +24,7 @@ JOB = "load_snapshot_raw"
 def _raw_members(staged: DataFrame, day: date, now: datetime | None) -> dict[Dimension, DataFrame]:
     named = staged.where("factory_name IS NOT NULL").select("staging_id", *FACTORY.key, *FACTORY.attributes)
     return {
-        TIME: distinct_members(staged.sparkSession.range(1).select(day_literal(day).alias("date")), TIME),
+        TIME: distinct_members(one_date(staged.sparkSession, day), TIME),
         LOCATION: staged.select(*STAGED_LOCATION).toDF(*LOCATION.key).distinct(),
         FACTORY: first_per_key(named, FACTORY.key, ["staging_id"]).withColumn("created_at", utc_moment(now)),
         PRODUCT: staged.select("product_type").distinct(),

@@ -15,6 +15,7 @@ from musterbook.functions.text import WHITESPACE
 from musterbook.model import ID, MOMENT, STAGING_FIELDS, TIME
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases
 from musterbook.operators.conform import conform_with_sources
+from musterbook.operators.dimensions import one_date
 from musterbook.operators.keys import assign_ordered_keys
 from musterbook.operators.limits import describe_findings, length_findings, list_findings, range_findings
 from musterbook.operators.staging import canonicalize_keys, summarize
@@ -115,7 +116,7 @@ def process_import(
         log.warning("The staged load into %s was refused: %s", warehouse.path, refusal)
         return ImportResult(processed=False, reason=str(refusal))
 
-    dates = warehouse.spark.range(1).select(day_literal(day).alias("date"))
+    dates = one_date(warehouse.spark, day)
     if summary is None:
         load_dimension(warehouse, TIME, dates)
         return ImportResult(True, day)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from musterbook.model import FACTORY, MEASURES, NATURAL_KEYS
 from musterbook.operators.aliases import Aliases
 from musterbook.operators.conform import conform_rows
-from musterbook.operators.frames import join_per_key, last_per_key, none_null, packed, with_previous
+from musterbook.operators.frames import broadcast_if_small, join_per_key, last_per_key, none_null, packed, with_previous
+from musterbook.operators.keys import assign_ordered_keys
 from musterbook.operators.reports import (
     ARRIVAL,
     Reports,
@@ -17,7 +18,8 @@ from musterbook.operators.reports import (
 )
 from musterbook.runtime import materialize
 
-ROWS_PER_BLOCK = 65_536
+# The most rows of one report, or statements of one fact, that a window sorts together.
+BLOCK_SIZE = 4_096
 
 
 def _sequence_digests(rows: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def _sequence_digests(rows: DataFrame) -> DataFrame:
     Each row is hashed with its rank, so the hashes can be combined in any order. Ranks are counted
     inside blocks of row numbers and offset by the blocks before, which spreads a huge report over tasks.
     """
-    blocked = rows.withColumn("block", F.expr(f"row_no DIV {ROWS_PER_BLOCK}"))
+    blocked = rows.withColumn("block", F.expr(f"row_no DIV {BLOCK_SIZE}"))
     before = F.sum("count").over(Window.partitionBy("upload_id").orderBy("block")) - F.col("count")
     offsets = blocked.groupBy("upload_id", "block").count().select("upload_id", "block", before.alias("before"))
     in_block = F.row_number().over(Window.partitionBy("upload_id", "block").orderBy("row_no"))
@@ -55,10 +57,11 @@ def duplicate_uploads(reports: Reports) -> DataFrame:
     A cheap checksum that ignores row order rules out most uploads; the rest are compared by SHA-256.
     """
     uploads = reports.uploads.select(*ARRIVAL, "banner", "time_date")
-    checksums = reports.rows.groupBy("upload_id").agg(F.expr("sum(bigint(hash(cells)) DIV 256) AS checksum"))
+    checksums = reports.rows.groupBy("upload_id").agg(F.expr("sum(CAST(xxhash64(cells) AS DECIMAL(19))) AS checksum"))
     twins = _with_earliest_twin(uploads.join(checksums, "upload_id"), ["banner", "time_date", "checksum"])
     suspects = materialize(twins.select(*uploads.columns))
-    digests = _sequence_digests(reports.rows.join(suspects, "upload_id", "left_semi"))
+    suspect_ids = broadcast_if_small(suspects.select("upload_id"))
+    digests = _sequence_digests(join_per_key(reports.rows, suspect_ids, ["upload_id"], "left_semi"))
     compared = materialize(suspects.join(digests, "upload_id"))
     copies = _with_earliest_twin(compared, ["banner", "time_date", "row_count", "digest"])
     return copies.where("upload_id != first_upload_id").select("upload_id", "first_upload_id", "row_count")
@@ -67,12 +70,12 @@ def duplicate_uploads(reports: Reports) -> DataFrame:
 def report_restatements(reports: Reports, aliases: Aliases) -> DataFrame:
     """Each fact of an accepted report that changes what the report before it said for the same date."""
     summary = materialize(summarize_reports(reports.rows, aliases))
-    receipts = materialize(import_receipt(reports.uploads, summary).select(*ARRIVAL, "snapshot_date", "processed"))
-    facts = accepted_only(summary.where(none_null(NATURAL_KEYS)), receipts)
+    verdicts = materialize(import_receipt(reports.uploads, summary).select(*ARRIVAL, "snapshot_date", "processed"))
+    in_order = materialize(assign_ordered_keys(verdicts, "turn", ARRIVAL, above=0))
+    facts = accepted_only(summary.where(none_null(NATURAL_KEYS)), in_order, "turn")
     stated = F.struct("upload_id", packed(MEASURES).alias("measures"))
-    hour = F.expr("unix_date(date(received_at)) * 24L + hour(received_at)")
     return (
-        with_previous(facts, ["date", *NATURAL_KEYS], ARRIVAL, hour, stated)
+        with_previous(facts, [*NATURAL_KEYS, "date"], ["turn"], F.expr(f"turn DIV {BLOCK_SIZE}"), stated)
         .where(packed(MEASURES) != F.col("previous.measures"))
         .selectExpr(
             "upload_id",
