@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.analytics.star_join import labelled_facts
 from musterbook.functions.numbers import sum_or_zero
 from musterbook.operators.dimensions import Members
+from musterbook.operators.frames import union_all
 
 # 2^14 registers give a standard error of 0.8%, and quantiles are off by at most 0.1% in rank.
 REGISTER_BITS = 14
@@ -16,14 +17,13 @@ def member_counts(facts: DataFrame, members: Members) -> DataFrame:
     """Estimated distinct factories and locations per year and region, with all subtotals."""
     counted = {"factories": "factory_id", "locations": "location_id"}
     sketches = [F.hll_sketch_agg(column, REGISTER_BITS).alias(name) for name, column in counted.items()]
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    return (
-        labelled_facts(facts, members, "date", "region")
-        .groupBy(F.year("date").alias("year"), "region")
-        .agg(F.count("*").alias("facts"), *sketches)
-        .cube("year", "region")
-        .agg(sum_or_zero("facts").alias("facts"), *estimates)
-    )
+    finest = labelled_facts(facts, members, "date", "region").groupBy(F.year("date").alias("year"), "region")
+    sketched = finest.agg(F.count("*").alias("facts"), *sketches)
+    figures = [sum_or_zero("facts").alias("facts")]
+    figures += [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    subtotals = sketched.groupingSets([["year", "region"], ["year"], ["region"]], "year", "region").agg(*figures)
+    # Unlike a grouping set, a plain aggregate gives the overall row even when there are no facts.
+    return union_all([subtotals, sketched.agg(*figures)])
 
 
 def headcount_quantiles(facts: DataFrame, members: Members) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.model import FACTS, SCHEMAS, STAR_TABLES
+from musterbook.model import SCHEMAS, STAR_TABLES
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases, load_aliases
 from musterbook.operators.constraints import audit_constraints
 from musterbook.plans import cleanup, ingest, setup, staged_import
@@ -86,7 +86,14 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> str | None:
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the star as one flat Parquet table, and print where it is."""
     warehouse = Warehouse(spark, args.warehouse)
-    print(*export_labor_metrics(warehouse.tables[FACTS].read(), warehouse.members(), args.folder).data_folders())
+    print(*export_labor_metrics(warehouse.facts.read(), warehouse.members(), args.folder).data_folders())
+
+
+def list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the superseded folders of staging and the star, which may be removed while no job runs."""
+    for table in Warehouse(spark, args.warehouse).tables.values():
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,6 +128,7 @@ COMMANDS: dict[Command, tuple[str, ...]] = {
     canonicalize: ("warehouse",),
     audit: ("warehouse",),
     export: ("warehouse", "folder"),
+    list_unused: ("warehouse",),
     query: ("name", "folder", "--output"),
 }
 

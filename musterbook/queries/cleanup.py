@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.model import FACTORY, FACTS, LOCATION, PRODUCT, STAR_TABLES, TEXT_DIMENSIONS, WIDE_FACTS, Dimension
+from musterbook.model import FACTORY, FACTS, LOCATION, PRODUCT, TEXT_DIMENSIONS, WIDE_FACTS, Dimension
 from musterbook.operators import merge
 from musterbook.operators.frames import union_all
 from musterbook.plans import cleanup
@@ -37,7 +37,7 @@ def dedupe_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonicalize_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after all clean-up passes, when each factory, site and product has one member."""
-    warehouse = scratch_warehouse(Dataset(spark, data_dir), STAR_TABLES)
+    warehouse = scratch_warehouse(Dataset(spark, data_dir), [*(each.table for each in TEXT_DIMENSIONS), FACTS])
     cleanup.canonicalize_warehouse(warehouse)
     return warehouse.facts.read().to(WIDE_FACTS)
 

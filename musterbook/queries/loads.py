@@ -72,7 +72,7 @@ def stage_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after appending the conformed report rows, which show where they came from."""
     dataset = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(dataset, [STAGING])
-    staged_import.stage_rows(warehouse, dataset.read("report_rows"), dataset.aliases())
+    staged_import.stage_rows(warehouse, dataset.report_rows(), dataset.aliases())
     return warehouse.staging.read(lineage=True).select("staging_id", "upload_id", "row_no", *STAGING_FIELDS)
 
 

@@ -16,7 +16,7 @@ def impute_line_workers(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field that each report column looks like, to suggest aliases for unknown headers."""
     dataset = Dataset(spark, data_dir)
-    return columns.classify_columns(dataset.read("report_rows"), dataset.read("header_aliases"))
+    return columns.classify_columns(dataset.report_rows(), dataset.read("header_aliases"))
 
 
 def segment_factories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,19 +20,19 @@ def resolve_snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report row as the 16 typed staging columns."""
     dataset = Dataset(spark, data_dir)
-    return conform_rows(dataset.read("report_rows"), dataset.aliases())
+    return conform_rows(dataset.report_rows(), dataset.aliases())
 
 
 def resolve_header_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell that supplies each field of each row, before any cleaning."""
     dataset = Dataset(spark, data_dir)
-    return trace_aliases(dataset.read("report_rows"), dataset.aliases())
+    return trace_aliases(dataset.report_rows(), dataset.aliases())
 
 
 def check_report_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the warehouse cannot store. Any one of them refuses its whole report."""
     dataset = Dataset(spark, data_dir)
-    return find_unstorable_values(dataset.read("report_rows"), dataset.aliases())
+    return find_unstorable_values(dataset.report_rows(), dataset.aliases())
 
 
 def import_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report and field, the values that are filled, missing, or lost in cleaning."""
     dataset = Dataset(spark, data_dir)
-    return headers.field_fill_profile(dataset.read("report_rows"), dataset.aliases())
+    return headers.field_fill_profile(dataset.report_rows(), dataset.aliases())
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Single steps of the loads and clean-ups over whole tables, to see what each does to the data."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +24,9 @@ from musterbook.quality.staging import overlong_values
 from musterbook.sources.dataset import Dataset
 
 
-def _raw_fields(dataset: Dataset, fields) -> DataFrame:
+def _raw_fields(dataset: Dataset, fields: Iterable[str]) -> DataFrame:
     accepted = dataset.aliases()
-    return aliases.resolve_aliases(dataset.read("report_rows"), {field: accepted.get(field, ()) for field in fields})
+    return aliases.resolve_aliases(dataset.report_rows(), {field: accepted.get(field, ()) for field in fields})
 
 
 def _readings(dataset: Dataset, cleaners: Mapping[str, Callable[[Column], Column]]) -> DataFrame:

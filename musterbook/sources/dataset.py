@@ -1,6 +1,7 @@
 """A dataset is a folder of exported tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterbook.model import DIMENSIONS, FACTS, SCHEMAS, STAGING, Dimension
 from musterbook.operators.aliases import Aliases, load_aliases
@@ -33,6 +34,13 @@ class Dataset:
     def aliases(self) -> Aliases:
         return load_aliases(self.read("header_aliases"))
 
+    def report_rows(self) -> DataFrame:
+        """The decoded rows, spread over the cores if the table is so small that most would stay idle."""
+        rows, cores = self.read("report_rows"), self.spark.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() * 4 > cores:
+            return rows
+        return rows.repartition(cores, "upload_id", F.expr("row_no DIV 1024"))
+
     def reports(self) -> Reports:
         """The reports whose sheets are already decoded."""
-        return Reports(self.read("report_uploads"), self.read("report_rows"))
+        return Reports(self.read("report_uploads"), self.report_rows())

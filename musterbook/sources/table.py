@@ -38,7 +38,8 @@ class Table:
     """A table of ``schema`` at ``path``. One that does not exist yet reads as empty.
 
     ``lineage`` are optional further columns that say where a row came from. For the columns ``ids`` the
-    table remembers the highest value that it has ever held. ``partition_by`` is an id column.
+    table remembers the highest value that it has ever held. ``partition_by`` is an id column. With
+    ``max_folders``, an append that leaves more folders than that rewrites the table in one piece.
     """
 
     def __init__(
@@ -50,6 +51,7 @@ class Table:
         lineage: StructType | None = None,
         ids: Sequence[str] = (),
         partition_by: str | None = None,
+        max_folders: int | None = None,
     ):
         self.spark = spark
         self.path = str(path)
@@ -57,6 +59,7 @@ class Table:
         self._lineage = lineage.fields if lineage else []
         self._ids = ids
         self._partition_by = partition_by
+        self._max_folders = max_folders
         self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
@@ -97,17 +100,19 @@ class Table:
 
     def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> int:
         """Add rows and return their number. A stream passes (its name, batch id) to make replays harmless."""
+        if self._partition_by:
+            raise ValueError("A partitioned table is changed with overwrite or overwrite_partitions.")
         version = self._next()
         if batch:
             stream, batch_id = batch
             if batch_id <= version.last_batch.get(stream, -1):
                 return 0
             version.last_batch[stream] = batch_id
-        if self._partition_by:
-            raise ValueError("A partitioned table is changed with overwrite or overwrite_partitions.")
         count, folders = self._write(version, rows)
         version.folders += folders
         self._publish(version)
+        if self._max_folders and len(version.folders) > self._max_folders:
+            self.compact()
         return count
 
     def overwrite(self, rows: DataFrame, schema: StructType | None = None) -> int:
@@ -227,22 +232,16 @@ def _partition_of(folder: str) -> int | None:
 class KeyedTable(Table):
     """A table with one row per ``key``, for frequent small changes.
 
-    An upsert writes only the changed rows, which supersede older ones on reading. Every
-    ``COMPACT_AFTER`` upserts the table is rewritten in one piece.
+    An upsert writes only the changed rows, which supersede older ones on reading until the next compaction.
     """
 
-    COMPACT_AFTER = 32
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], max_folders: int = 32):
+        super().__init__(spark, path, schema, max_folders=max_folders)
         self._key = key
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace ``rows``, which must be distinct in the key. Repeating it changes nothing."""
-        count = self.append(rows)
-        if len(self._current().folders) > self.COMPACT_AFTER:
-            self.compact()
-        return count
+        return self.append(rows)
 
     def read(self, lineage: bool = False, partitions: Collection[int] | None = None) -> DataFrame:
         version = self._current()

@@ -69,7 +69,7 @@ class Warehouse:
             lineage=schema_of(source_time=MOMENT, source_id=ID),
             partition_by="time_id",
         )
-        self.dimensions = {each: self._declared(each.table, ids=[each.id]) for each in DIMENSIONS}
+        self.dimensions = {each: self._declared(each.table, ids=[each.id], max_folders=32) for each in DIMENSIONS}
 
     def _declared(self, name: str, **options) -> Table:
         return Table(self.spark, f"{self.path}/{name}", SCHEMAS[name], **options)

@@ -8,6 +8,7 @@ from decimal import Decimal
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
+BLOCK_BYTES = 2**16
 MAX_COLUMNS = 16_384
 MAX_ROW_NO = 2**31 - 1
 ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
@@ -27,9 +28,9 @@ def first_sheet(content: bytes) -> dict[int, Values]:
         [tab_id] = [value for name, value in tab.items() if name.endswith("}id")]
         shared = []
         if parts.get("sharedStrings") in archive.namelist():
-            shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "}si")]
+            shared = [_text(item) for item in _children(archive, parts["sharedStrings"], "{*}sst")]
         rows, row_no = {}, 0
-        for row in _elements(archive, parts[tab_id], "}row"):
+        for row in _children(archive, parts[tab_id], "*/{*}sheetData"):
             row_no = int(row.get("r") or row_no + 1)
             if not 0 < row_no <= MAX_ROW_NO:
                 raise IndexError(f"No sheet has a row {row_no}")
@@ -48,13 +49,19 @@ def _related(archive: ZipFile, part: str) -> dict[str, str]:
     return related
 
 
-def _elements(archive: ZipFile, part: str, tag_end: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one tag, so that a large sheet's XML is never in memory at once."""
+def _children(archive: ZipFile, part: str, path: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element, so that a large sheet's XML is never in memory at once."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(tag_end):
-                yield element
-                element.clear()
+        while block := stream.read(BLOCK_BYTES):
+            parser.feed(block)
+            if (parent := document.find(path)) is not None:
+                # The last child may still be unfinished.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _values(row: ElementTree.Element, shared: list[str]) -> Values:
@@ -71,7 +78,7 @@ def _values(row: ElementTree.Element, shared: list[str]) -> Values:
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:
-        number = number * 26 + int(letter, 36) - 9
+        number = number * 26 + ord(letter) % 32
     if not 0 < number <= MAX_COLUMNS:
         raise IndexError(f"No sheet has a column {letters}")
     return number
@@ -97,6 +104,8 @@ def _value(cell: ElementTree.Element, namespace: str, shared: list[str]) -> str
 
 def _plain_number(stored: str) -> str:
     """The shortest decimal for the same double, without exponent, trailing zeros or a negative zero."""
+    if stored.isdecimal() and len(stored) <= 15:
+        return str(int(stored))
     return format(Decimal(repr(float(stored) + 0.0)).normalize(), "f")
 
 

@@ -25,6 +25,8 @@ def test_from_workbooks_to_an_export(spark, run, tmp_path, capsys):
     export = spark.read.parquet(capsys.readouterr().out.strip())
     shown = export.selectExpr("string(date)", "factory_name", "total_workers")
     assert bag(shown) == bag([("2025-12-01", "ACME", 1200), ("2026-02-01", "ACME", 1200)])
+    assert run("list-unused", warehouse) == 0
+    assert f"{warehouse}/staging_rows/write=" in capsys.readouterr().out
 
 
 def test_the_audit_fails_on_broken_constraints(run, tmp_path, odd_dir, capsys):

@@ -77,9 +77,8 @@ def test_partitions_are_replaced_over_adopted_data(spark, tmp_path, rows):
     assert sorted((tmp_path / "old").iterdir()) == old_files
 
 
-def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
-    table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["key"]), {}
+def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path, rows):
+    table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["key"], max_folders=2), {}
     for change in [{1: 9, None: 9}, {1: None, 2: 2}, {None: 3}, {2: 1}]:
         table.upsert(rows(*change.items()))
         expected |= change
