@@ -56,7 +56,7 @@ def _blocks(records: DataFrame, *keys: str) -> DataFrame:
 def match_factories(
     facts: DataFrame, dim_factory: DataFrame, dim_location: DataFrame, min_probability: float = 0.9
 ) -> DataFrame:
-    """Differently named factories that are one company, judged by name, attributes, sites and headcount."""
+    """Differently named factories that are one company, going by name, attributes, sites and headcount."""
     site = F.xxhash64(*CURRENT_RULES.spell_all("address", "city", "country").values())
     sites = dim_location.select("location_id", site.alias("site"))
     ties = _ties(facts.join(sites, "location_id"), "factory_id", "site")

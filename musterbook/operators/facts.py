@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.model import GRAIN, MEASURES, NATURAL_KEYS
-from musterbook.operators.frames import broadcast_if_small, first_per_key, join_per_key, packed, union_all
+from musterbook.operators.frames import first_per_key, fits_broadcast, join_per_key, packed, union_all
 from musterbook.operators.keys import assign_surrogate_keys
 
 # The report that set a fact's measures. Both are null for facts that came from elsewhere.
@@ -17,11 +17,16 @@ def upsert_facts(stored: DataFrame, incoming: DataFrame, above: int, incoming_ro
     A stored fact at the same grain keeps its id and has its measures replaced, even by nulls, unless
     it came from a later report than the incoming one. The result is therefore the same in whatever
     order, and however often, reports are delivered. Other incoming facts get ids ``above`` the given one.
-    If ``incoming_rows`` shows that few facts come in, the stored ones are updated without a shuffle.
+
+    If ``incoming_rows`` shows that few facts come in, the stored ones are matched without a shuffle.
     """
     values = (*MEASURES, *SOURCE)
-    lookup = incoming if incoming_rows is None else broadcast_if_small(incoming, incoming_rows)
-    offers = lookup.select(*GRAIN, packed(values).alias("offer"))
+    offers = incoming.select(*GRAIN, packed(values).alias("offer"))
+    taken = stored.select(*GRAIN)
+    if incoming_rows is not None and fits_broadcast(incoming, incoming_rows):
+        offers = F.broadcast(offers)
+        taken = join_per_key(taken, offers, GRAIN, "left_semi")
+
     is_outdated = "(offer.source_time, offer.source_id) < (source_time, source_id)"
     accepted = F.expr(f"offer IS NOT NULL AND (offer.source_time IS NULL OR NOT {is_outdated})")
     updated = (
@@ -29,7 +34,7 @@ def upsert_facts(stored: DataFrame, incoming: DataFrame, above: int, incoming_ro
         .withColumn("accepted", accepted)
         .selectExpr("fact_id", *GRAIN, *(f"if(accepted, offer.{name}, {name}) AS {name}" for name in values))
     )
-    unmatched = incoming.join(stored.select(*GRAIN).distinct(), list(GRAIN), "left_anti")
+    unmatched = incoming.join(taken.distinct(), list(GRAIN), "left_anti")
     return union_all([updated, assign_surrogate_keys(unmatched, "fact_id", GRAIN, above)])
 
 

@@ -47,7 +47,7 @@ def range_findings() -> Column:
 
 
 def length_findings() -> Column:
-    """Canonical keys that are too long. An incomplete location is never stored, so it is not judged."""
+    """Canonical keys that are too long. An incomplete location is never stored, so it is not checked."""
 
     def too_long(column: str) -> Column:
         return F.expr(f"length({column}) > {MAX_LENGTH[column]}")

@@ -1,4 +1,4 @@
-"""Dating and judging a batch of reports before anything of it is stored."""
+"""Dating and checking a batch of reports before anything of it is stored."""
 
 from dataclasses import dataclass
 

@@ -28,7 +28,7 @@ def require_complete(staged: DataFrame, columns: Sequence[str] = STAGED_KEYS) ->
 def canonicalize_keys(staged: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """Spell the natural keys that ``staged`` has as the star does. A missing key becomes null.
 
-    Presence is judged before spelling, so a city like "/x" becomes empty and still counts.
+    Presence is tested before spelling, so a city like "/x" becomes empty and still counts.
     """
     renamed = staged.withColumnRenamed("country_region", "country")
     keys = [column for column in renamed.columns if column in NATURAL_KEYS]

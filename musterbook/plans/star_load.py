@@ -65,5 +65,5 @@ def load_facts(warehouse: Warehouse, facts: DataFrame) -> None:
     per_date = dict(incoming.groupBy("time_id").count().collect())
     if per_date:
         stored = warehouse.facts.read(lineage=True, partitions=per_date)
-        highest = warehouse.facts.highest("fact_id")
-        warehouse.facts.overwrite_partitions(upsert_facts(stored, incoming, highest, sum(per_date.values())))
+        merged = upsert_facts(stored, incoming, warehouse.facts.highest("fact_id"), sum(per_date.values()))
+        warehouse.facts.overwrite_partitions(merged, rebalance=len(per_date) > 1)

@@ -70,8 +70,8 @@ def duplicate_uploads(reports: Reports) -> DataFrame:
 def report_restatements(reports: Reports, aliases: Aliases) -> DataFrame:
     """Each fact of an accepted report that changes what the report before it said for the same date."""
     summary = materialize(summarize_reports(reports.rows, aliases))
-    verdicts = materialize(import_receipt(reports.uploads, summary).select(*ARRIVAL, "snapshot_date", "processed"))
-    in_order = materialize(assign_ordered_keys(verdicts, "turn", ARRIVAL, above=0))
+    receipts = materialize(import_receipt(reports.uploads, summary).select(*ARRIVAL, "snapshot_date", "processed"))
+    in_order = materialize(assign_ordered_keys(receipts, "turn", ARRIVAL, above=0))
     facts = accepted_only(summary.where(none_null(NATURAL_KEYS)), in_order, "turn")
     stated = F.struct("upload_id", packed(MEASURES).alias("measures"))
     return (

@@ -38,11 +38,11 @@ def headcount_outliers(facts: DataFrame, factor: int = 5, min_facts: int = 6) ->
 
     Medians are read off each series' histogram, so a long series costs no more than its distinct values.
     """
-    judged = facts.where(none_null(SERIES) & (F.col("total_workers") > 0))
+    staffed = facts.where(none_null(SERIES) & (F.col("total_workers") > 0))
     series = Window.partitionBy(*SERIES).orderBy("total_workers")
     whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     histogram = (
-        judged.groupBy(*SERIES, "total_workers")
+        staffed.groupBy(*SERIES, "total_workers")
         .count()
         .withColumns({"up_to": F.sum("count").over(series), "series_facts": F.sum("count").over(whole_series)})
     )
@@ -62,7 +62,7 @@ def headcount_outliers(facts: DataFrame, factor: int = 5, min_facts: int = 6) ->
         )
         .where(f"{is_far('lowest')} OR {is_far('highest')}")
     )
-    outliers = join_per_key(judged, with_outliers, SERIES).where(is_far("total_workers"))
+    outliers = join_per_key(staffed, with_outliers, SERIES).where(is_far("total_workers"))
     return outliers.select("fact_id", "total_workers", "median_workers", "series_facts")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans import ingest
 from musterbook.queries.workspace import facts_by_file, scratch_warehouse
-from musterbook.runtime import materialize
 from musterbook.sources import payloads, workbooks
 from musterbook.sources.dataset import Dataset
 
@@ -12,7 +11,7 @@ from musterbook.sources.dataset import Dataset
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data cell of every workbook's first sheet. Files that cannot be read are reported, not fatal."""
     dataset = Dataset(spark, data_dir)
-    sheets = materialize(workbooks.decode_sheets(dataset.read("workbook_files")))
+    sheets = workbooks.store_sheets(workbooks.decode_sheets(dataset.read("workbook_files")))
     scratch_warehouse(dataset).report_violations("read_workbooks", workbooks.unreadable_files(sheets))
     return workbooks.sheet_cells(sheets)
 

@@ -10,7 +10,7 @@ WITH {ACCEPTED_FACTS} SELECT date, {KEYS}, {MEASURES}, upload_id AS file_id FROM
 
 RECEIPTS_OF_DECODED_PAYLOADS = f"""
 WITH {ACCEPTED_FACTS},
-judged AS (
+checked AS (
     SELECT *, CASE WHEN date_error IS NOT NULL THEN 'date_error'
                    WHEN upload_id IN (SELECT upload_id FROM findings) THEN 'bad_value' ELSE 'loaded' END AS status
     FROM dated
@@ -20,4 +20,4 @@ SELECT upload_id AS payload_id, status, if(status = 'loaded', snapshot_date, NUL
        (SELECT count(*) FROM accepted_facts WHERE upload_id = u.upload_id) AS facts_written,
        (SELECT count(*) FROM latest_facts WHERE upload_id = u.upload_id) AS facts_current,
        (SELECT coalesce(sum(total_workers), 0) FROM latest_facts WHERE upload_id = u.upload_id) AS current_workers
-FROM judged u"""
+FROM checked u"""

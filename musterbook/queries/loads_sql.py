@@ -69,7 +69,7 @@ UNION ALL SELECT NULL, * FROM conformed_rows
 WHERE upload_id NOT IN (SELECT upload_id FROM findings WHERE problem = 'out_of_range')"""
 
 STAGED_OFFERS = f"""{KEYED_STAGING},
-verdict AS (
+storable AS (
     SELECT NOT EXISTS (
         FROM keyed WHERE length(product_type) > 100 OR {HAS_SITE} AND (
             length(address) > 255 OR greatest(length(city), length(state), length(country)) > 100
@@ -78,7 +78,7 @@ verdict AS (
         FROM staged_facts WHERE {each(MEASURES, "# NOT BETWEEN -2147483648 AND 2147483647", " OR ")}
     ) AS accepted
 ),
-offers AS (SELECT DATE '2025-12-01' AS date, {KEYS}, {MEASURES} FROM staged_facts WHERE (FROM verdict))"""
+offers AS (SELECT DATE '2025-12-01' AS date, {KEYS}, {MEASURES} FROM staged_facts WHERE (FROM storable))"""
 
 
 def _upserted(facts: str = "fact_labor_metrics", members: str = "dim") -> str:
@@ -120,7 +120,7 @@ loaded(table_name, rows_before, rows_loaded) AS (VALUES
 SELECT 'fact_labor_metrics' AS table_name, count(fact_id) AS rows_before, count(*) AS rows_after,
        {each(MEASURES, "coalesce(sum(#), 0)::BIGINT AS #")}
 FROM upserted
-UNION ALL SELECT table_name, rows_before, if((FROM verdict), rows_loaded, rows_before), NULL, NULL, NULL, NULL
+UNION ALL SELECT table_name, rows_before, if((FROM storable), rows_loaded, rows_before), NULL, NULL, NULL, NULL
 FROM loaded"""
 
 MIGRATE_THEN_IMPORT = f"""

@@ -6,7 +6,7 @@ from musterbook.operators.aliases import trace_aliases
 from musterbook.operators.conform import conform_rows
 from musterbook.operators.reports import date_uploads, find_unstorable_values, import_receipt, summarize_reports
 from musterbook.plans.ingest import record_receipts
-from musterbook.quality import headers, history
+from musterbook.quality import headers, history, misreadings
 from musterbook.queries.workspace import scratch_warehouse
 from musterbook.sources.dataset import Dataset
 
@@ -95,3 +95,21 @@ def factory_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each factory's type, group, brand and event changed from report to report."""
     dataset = Dataset(spark, data_dir)
     return history.factory_attribute_history(dataset.reports(), dataset.aliases())
+
+
+def fractional_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that give percentages as fractions, so that a hundredth of their women or migrants is loaded."""
+    dataset = Dataset(spark, data_dir)
+    return misreadings.fractional_percentages(dataset.report_rows(), dataset.aliases())
+
+
+def lost_leading_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postal codes that lost their leading zeros in a numeric cell, and so split one site into two."""
+    dataset = Dataset(spark, data_dir)
+    return misreadings.lost_leading_zeros(dataset.report_rows(), dataset.aliases())
+
+
+def rival_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports with several columns for one field, and in how many rows those disagree."""
+    dataset = Dataset(spark, data_dir)
+    return misreadings.rival_columns(dataset.read("report_rows"), dataset.read("header_aliases"))

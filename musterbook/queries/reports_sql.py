@@ -104,3 +104,37 @@ changes AS (
 SELECT name AS factory_name, snapshot_date AS valid_from,
        lead(snapshot_date) OVER (PARTITION BY name ORDER BY snapshot_date) AS valid_to, {ATTRIBUTES}
 FROM changes"""
+
+FRACTIONS = """
+    SELECT upload_id, '#' AS field_name, count(c.#) AS filled_rows,
+           round(coalesce(sum(c.total_workers::DECIMAL(20, 0) * c.# * 0.01), 0))::BIGINT AS people_as_read,
+           round(coalesce(sum(c.total_workers::DECIMAL(20, 0) * c.#), 0))::BIGINT AS people_if_rescaled
+    FROM conformed_rows c JOIN texts t USING (upload_id, row_no) WHERE c.# IS NOT NULL GROUP BY upload_id
+    HAVING min(c.#) >= 0 AND max(c.#) > 0 AND max(c.#) <= 1 AND NOT bool_or(contains(t.#, '%'))"""
+
+FRACTIONAL_PERCENTAGES = f"WITH {CONFORMED_ROWS} {each('pct_female, pct_migrant', FRACTIONS, ' UNION ALL')}"
+
+LOST_LEADING_ZEROS = f"""
+WITH {CONFORMED_ROWS},
+sites AS (
+    SELECT address, city, country_region AS country, postal_code, count(*) AS report_rows FROM conformed_rows
+    WHERE regexp_full_match(postal_code, '[0-9]+') AND address || city || country_region IS NOT NULL GROUP BY ALL
+)
+SELECT address, city, country, short.postal_code,
+       arg_max(long.postal_code, length(long.postal_code)) AS full_postal_code, short.report_rows
+FROM sites short JOIN sites long USING (address, city, country)
+WHERE regexp_full_match(long.postal_code, '0+' || short.postal_code) GROUP BY ALL"""
+
+RIVAL_COLUMNS = f"""
+WITH {REPORT_CELLS},
+labelled AS (SELECT * FROM report_cells JOIN header_fields USING (header)),
+rivals AS (
+    SELECT upload_id, field_name, count(DISTINCT header) AS headers FROM labelled GROUP BY ALL HAVING headers > 1
+),
+per_row AS (
+    SELECT upload_id, field_name, row_no, count(text) AS filled, count(DISTINCT upper(text)) AS versions
+    FROM labelled GROUP BY ALL
+)
+SELECT upload_id, field_name, headers, count(*) FILTER (filled > 1) AS contested_rows,
+       count(*) FILTER (versions > 1) AS conflicting_rows
+FROM rivals JOIN per_row USING (upload_id, field_name) GROUP BY ALL"""

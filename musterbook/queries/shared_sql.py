@@ -216,13 +216,13 @@ def merged(name: str, facts: str, id_map: str, key: str) -> str:
     SELECT f.* REPLACE (coalesce(canonical_id, f.{key}) AS {key}), coalesce(canonical_id <> f.{key}, false) AS moved
     FROM {facts} f LEFT JOIN {id_map} USING ({key})
 ),
-{name}_judged AS (
+{name}_grouped AS (
     SELECT *, count(*) OVER grain > 1 AND bool_or(moved) OVER grain AS merges
     FROM {name}_moved WINDOW grain AS (PARTITION BY {GRAIN})
 ),
 {name} AS (
     SELECT fact_id, {GRAIN}, {each(MEASURES, "if(merges, sum(coalesce(#, 0)) OVER grain, #)::BIGINT AS #")}
-    FROM {name}_judged WINDOW grain AS (PARTITION BY {GRAIN})
+    FROM {name}_grouped WINDOW grain AS (PARTITION BY {GRAIN})
     QUALIFY NOT merges OR row_number() OVER (PARTITION BY {GRAIN} ORDER BY moved, fact_id) = 1
 )"""
 

@@ -83,7 +83,7 @@ def report_date_from_banner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each caller's date judged on its own, which shows the bad ones that a banner happens to override."""
+    """Each caller's date validated on its own, which shows the bad ones that a banner happens to override."""
     checked = dates.validate_snapshot_date(F.col("time_date"), F.to_date("received_at"))
     uploads = Dataset(spark, data_dir).read("report_uploads")
     return uploads.withColumn("checked", checked).select("upload_id", "time_date", "checked.*")

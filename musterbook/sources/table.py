@@ -55,7 +55,7 @@ class Table:
     ):
         self.spark = spark
         self.path = str(path)
-        self.schema = schema
+        self.schema = schema.toNullable()
         self._lineage = lineage.fields if lineage else []
         self._ids = ids
         self._partition_by = partition_by
@@ -119,15 +119,15 @@ class Table:
         """Replace all rows, and the schema if one is given. Returns the number of rows."""
         version = self._next(keep_rows=False)
         if schema:
-            version.schema = schema.jsonValue()
+            version.schema = schema.toNullable().jsonValue()
         count, version.folders = self._write(version, rows)
         self._publish(version)
         return count
 
-    def overwrite_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` has rows for, and keep the others."""
+    def overwrite_partitions(self, rows: DataFrame, rebalance: bool = True) -> int:
+        """Replace the partitions that ``rows`` has rows for. Rows of a single one need no ``rebalance``."""
         version = self._next()
-        count, folders = self._write(version, rows)
+        count, folders = self._write(version, rows, rebalance)
         replaced = set(map(_partition_of, folders))
         version.folders = [kept for kept in version.folders if _partition_of(kept) not in replaced] + folders
         self._publish(version)
@@ -175,14 +175,14 @@ class Table:
         for column in self._ids:
             version.highest[column] = max(version.highest.get(column, 0), measured[column] or 0)
 
-    def _write(self, version: Version, rows: DataFrame) -> tuple[int, list[str]]:
+    def _write(self, version: Version, rows: DataFrame, rebalance: bool = True) -> tuple[int, list[str]]:
         lineage = [column for column in self._lineage if column.name in rows.columns]
         schema = StructType(StructType.fromJson(version.schema).fields + lineage)
         if missing := set(schema.names) - set(rows.columns):
             raise ValueError(f"Rows for {self.path} lack the columns {sorted(missing)}.")
         name, observation = f"write={version.number:010d}_{uuid.uuid4().hex[:12]}", Observation()
         rows = rows.to(schema)
-        if self._partition_by:
+        if self._partition_by and rebalance:
             # Gathers each partition into few files, while still splitting a large one over many tasks.
             rows = rows.hint("rebalance", self._partition_by)
         writer = rows.observe(observation, *self._measurements()).write

@@ -119,6 +119,7 @@ def decode_sheets(files: DataFrame, header_row: int = 2, with_rows: bool = True)
     """Replace each file's ``content`` by its ``size_bytes`` and its first sheet, in chunks of bounded size.
 
     Every file gives a chunk 0, whose ``status`` is ``ok``, ``no_data`` or ``unreadable`` with a ``reason``.
+    The first column must be the file's id; it and the other columns are carried along.
     """
     files = files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -131,6 +132,11 @@ def decode_sheets(files: DataFrame, header_row: int = 2, with_rows: bool = True)
     return files.mapInArrow(decode, StructType(files.drop("content").schema.fields + SHEET_CHUNK.fields))
 
 
+def store_sheets(sheets: DataFrame, id_column: str = "file_id") -> DataFrame:
+    """Materialize decoded sheets, so that no file is decoded twice and a huge one spreads over many tasks."""
+    return materialize(sheets.repartition(id_column, "chunk"))
+
+
 def sheet_rows(sheets: DataFrame, id_column: str = "file_id") -> DataFrame:
     """The data rows of decoded sheets: the file's id, ``row_no`` and ``cells``, one for each header."""
     cells = "CAST(arrays_zip(headers, values) AS ARRAY<STRUCT<header: STRING, value: STRING>>) AS cells"
@@ -162,8 +168,8 @@ def workbook_banners(files: DataFrame) -> DataFrame:
 
 
 def sheet_reports(sheets: DataFrame, id_column: str, route: str) -> Reports:
-    """Decoded sheets as a batch of reports. They are stored first, so that no file is decoded twice."""
-    sheets = materialize(sheets.withColumnRenamed(id_column, "upload_id"))
+    """Decoded sheets as a batch of reports."""
+    sheets = store_sheets(sheets, id_column).withColumnRenamed(id_column, "upload_id")
     uploads = sheets.where("chunk = 0").selectExpr(
         "upload_id", "received_at", "filename", "time_date", "banner", "nullif(status, 'ok') AS read_error"
     )

@@ -23,6 +23,7 @@ SITES = [
     ("1 mill road", "PORTON", "north", "01234-1", "ARDEN", "EAST"),
     ("2 dock lane", "ÉBURN", "south", "K4b 2zp", "BORIA", "EAST"),
     ("3 hill street", "", "west", "9", "CÔTIA", "WEST"),
+    ("1 mill road", "PORTON", "north", "1234", "ARDEN", "EAST"),
 ]
 ATTRIBUTES = {
     "factory_type": ["Goods", "GOODS ", "Parts", "", None],

@@ -70,7 +70,7 @@ def test_every_filled_column_gets_a_field_seen_in_training(spark, data_dir):
     assert {row.predicted_field for row in columns} <= {row.field_name for row in columns if row.split == "train"}
 
 
-def test_columns_are_judged_by_their_values_alone(spark):
+def test_columns_are_recognised_by_their_values_alone(spark):
     settings = frame(spark, "header_aliases", [(1, "city", "City"), (2, "total_workers", "Total")])
     train, swapped = [("City", "Porton"), ("Total", "120")], [("City", "118"), ("Total", "Porton"), ("?", "山")]
 

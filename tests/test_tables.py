@@ -86,6 +86,14 @@ def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path, rows):
         assert len(table.data_folders()) <= 2
 
 
+def test_a_table_declared_with_required_columns_can_be_compacted(spark, tmp_path):
+    counts = spark.range(3).groupBy("id").count()
+    table = KeyedTable(spark, tmp_path, counts.schema, ["id"], max_folders=1)
+    table.upsert(counts)
+    table.upsert(counts)
+    assert len(table.data_folders()) == 1 and bag(table.read()) == bag(counts)
+
+
 def test_a_second_writer_cannot_replace_a_version(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "é")
