@@ -43,6 +43,17 @@ def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, frame.count() if rows is None else rows) else frame
 
 
+def narrow_to(large: DataFrame, few: DataFrame, key: Sequence[str], few_rows: int) -> DataFrame:
+    """Prepare a join by dropping, without a shuffle, the rows of ``large`` whose key cannot be in ``few``.
+
+    Only hashes of the keys are broadcast. If ``few_rows`` are too many even for that, nothing is dropped.
+    """
+    hashes = few.selectExpr(f"xxhash64({_struct(key)}) AS _hash")
+    if not fits_broadcast(hashes, few_rows):
+        return large
+    return large.join(F.broadcast(hashes), F.expr(f"xxhash64({_struct(key)}) = _hash"), "left_semi")
+
+
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` to an aggregate with one row per ``key``. Null keys match each other.
 

@@ -17,7 +17,7 @@ from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases
 from musterbook.operators.facts import SOURCE
 from musterbook.operators.frames import last_per_key
 from musterbook.operators.reports import ARRIVAL, Reports, accepted_only, import_receipt, summarize_reports
-from musterbook.plans.star_load import load_dimensions, load_facts
+from musterbook.plans.star_load import StarLoad
 from musterbook.runtime import materialize
 from musterbook.sources.payloads import payload_reports
 from musterbook.sources.warehouse import Warehouse
@@ -39,14 +39,12 @@ def ingest_reports(
     summary = materialize(summarize_reports(reports.rows, aliases))
     receipts = materialize(import_receipt(reports.uploads, summary))
     accepted = accepted_only(summary, receipts)
-    dates = receipts.where("processed").selectExpr("snapshot_date AS date")
-
-    load_dimensions(warehouse, accepted, dates, [*ARRIVAL, "row_no"], now=now)
-
     claims = accepted.select("date", *NATURAL_KEYS, *MEASURES, *ARRIVAL)
-    latest = last_per_key(claims, ["date", *NATURAL_KEYS], ARRIVAL)
-    load_facts(warehouse, latest.withColumnsRenamed(dict(zip(ARRIVAL, SOURCE))))
+    latest = last_per_key(claims, ["date", *NATURAL_KEYS], ARRIVAL).withColumnsRenamed(dict(zip(ARRIVAL, SOURCE)))
 
+    load = StarLoad(warehouse, accepted)
+    load.add_members(receipts.where("processed").selectExpr("snapshot_date AS date"), [*ARRIVAL, "row_no"], now=now)
+    load.upsert(latest)
     record_receipts(warehouse, receipts, reports.route)
     return receipts
 

@@ -56,7 +56,7 @@ def load_snapshot_raw(
     and city alone, so it can give several facts. Each fact's ``source_id`` is its ``staging_id``.
     """
     day = import_day(snapshot_date)
-    if warehouse.facts.highest("fact_id"):
+    if warehouse.facts.max_rows():
         raise LoadRefused(f"The star at {warehouse.path} already holds facts.")
     writes = [
         partial(warehouse.dimensions[each].overwrite, assign_surrogate_keys(members, each.id, each.key, above=0))

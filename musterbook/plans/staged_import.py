@@ -15,11 +15,11 @@ from musterbook.functions.text import WHITESPACE
 from musterbook.model import ID, MOMENT, STAGING_FIELDS, TIME
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases
 from musterbook.operators.conform import conform_with_sources
-from musterbook.operators.dimensions import one_date
+from musterbook.operators.dimensions import distinct_members, one_date
 from musterbook.operators.keys import assign_ordered_keys
 from musterbook.operators.limits import describe_findings, length_findings, list_findings, range_findings
 from musterbook.operators.staging import canonicalize_keys, summarize
-from musterbook.plans.star_load import load_dimension, load_dimensions, load_facts
+from musterbook.plans.star_load import StarLoad, load_dimension
 from musterbook.runtime import materialize
 from musterbook.sources.warehouse import Warehouse
 
@@ -82,10 +82,9 @@ def import_day(requested: str | date | None) -> date:
 
 def _checked_summary(warehouse: Warehouse, day: date, rules: Rules) -> DataFrame | None:
     """All of staging in summary, or None if it is empty. Raises ``LoadRefused`` if it cannot be stored."""
-    staged = warehouse.staging.read()
-    if staged.isEmpty():
+    if not warehouse.staging.max_rows():
         return None
-    summary = summarize(canonicalize_keys(staged, rules), "staging_id")
+    summary = summarize(canonicalize_keys(warehouse.staging.read(), rules), "staging_id")
     no_report = {"source_time": F.lit(None).cast(MOMENT), "source_id": F.lit(None).cast(ID)}
     summary = materialize(summary.withColumns({"date": day_literal(day), **no_report}))
     [findings] = summary.agg(F.bit_or(length_findings() + F.col("overflows"))).first()
@@ -118,13 +117,14 @@ def process_import(
 
     dates = one_date(warehouse.spark, day)
     if summary is None:
-        load_dimension(warehouse, TIME, dates)
+        load_dimension(warehouse, TIME, distinct_members(dates, TIME))
         return ImportResult(True, day)
 
-    load_dimensions(warehouse, summary, dates, ["staging_id"], rules, now)
+    load = StarLoad(warehouse, summary)
+    load.add_members(dates, ["staging_id"], rules, now)
     if stop_after == "members":
         return ImportResult(False, day, "stopped after the members")
-    load_facts(warehouse, summary)
+    load.upsert(summary)
     if stop_after == "facts":
         return ImportResult(False, day, "stopped after the facts")
     clear_staging(warehouse)

@@ -6,7 +6,7 @@ stopped anywhere is finished by running it again.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -15,55 +15,75 @@ from musterbook.functions.spelling import CURRENT_RULES, Rules
 from musterbook.model import DIMENSIONS, FACTORY, GRAIN, MEASURES, NATURAL_KEYS, TIME, Dimension
 from musterbook.operators.dimensions import distinct_members, lookup_dimension_keys, new_members
 from musterbook.operators.facts import SOURCE, upsert_facts
-from musterbook.operators.frames import none_null
+from musterbook.operators.frames import narrow_to, none_null
 from musterbook.operators.keys import assign_surrogate_keys
 from musterbook.runtime import concurrently, materialize
 from musterbook.sources.warehouse import Warehouse
 
+# A dimension this large is worth an extra pass over a much smaller batch, to avoid being shuffled.
+LARGE_DIMENSION_ROWS = 100_000
+
 
 def load_dimension(
     warehouse: Warehouse,
     dimension: Dimension,
-    keyed: DataFrame,
-    order: Sequence[str] = ("staging_id",),
-    rules: Rules = CURRENT_RULES,
+    candidates: DataFrame,
     now: datetime | None = None,
+    stored: DataFrame | None = None,
 ) -> int:
-    """Add the members that ``keyed`` names and the dimension lacks. Returns their number.
+    """Add those of the distinct ``candidates`` that the dimension lacks, and return their number.
 
-    Stored members never change. A new factory is described by its first row by ``order``.
+    Stored members never change. ``stored`` may be given as any part of them that has all possible matches.
     """
     table = warehouse.dimensions[dimension]
-    missing = new_members(distinct_members(keyed, dimension, order, rules), table.read(), dimension)
+    missing = new_members(candidates, table.read() if stored is None else stored, dimension)
     members = assign_surrogate_keys(missing, dimension.id, dimension.key, warehouse.highest_id(dimension))
     if dimension == FACTORY:
         members = members.withColumn("created_at", utc_moment(now))
     return table.append(members)
 
 
-def load_dimensions(
-    warehouse: Warehouse,
-    summary: DataFrame,
-    dates: DataFrame,
-    order: Sequence[str],
-    rules: Rules = CURRENT_RULES,
-    now: datetime | None = None,
-) -> dict[str, int]:
-    """Load all four dimensions side by side. ``dates`` is apart, since a date needs no rows to be added."""
-    loads = [
-        partial(load_dimension, warehouse, each, dates if each == TIME else summary, order, rules, now)
-        for each in DIMENSIONS
-    ]
-    return dict(zip((each.table for each in DIMENSIONS), concurrently(warehouse.spark, loads)))
-
-
-def load_facts(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Upsert ``facts``, one per ``date`` and natural keys, rewriting only the partitions of their dates."""
-    located = lookup_dimension_keys(facts.where(none_null(NATURAL_KEYS)), warehouse.members())
-    incoming = materialize(located.selectExpr(*GRAIN, *MEASURES, *SOURCE))
-    # One count per snapshot date: bounded by the calendar, not by the data.
-    per_date = dict(incoming.groupBy("time_id").count().collect())
-    if per_date:
-        stored = warehouse.facts.read(lineage=True, partitions=per_date)
-        merged = upsert_facts(stored, incoming, warehouse.facts.highest("fact_id"), sum(per_date.values()))
-        warehouse.facts.overwrite_partitions(merged, rebalance=len(per_date) > 1)
+class StarLoad:
+    """The load of one checked batch, given as a ``summary`` with dates that is cheap to read repeatedly."""
+
+    def __init__(self, warehouse: Warehouse, summary: DataFrame):
+        self._warehouse = warehouse
+        self._summary = summary
+
+    @cached_property
+    def _rows(self) -> int:
+        return self._summary.count()
+
+    def _stored(self, dimension: Dimension) -> DataFrame:
+        table = self._warehouse.dimensions[dimension]
+        members = table.max_rows()
+        if members >= LARGE_DIMENSION_ROWS and members > 2 * self._rows:
+            return narrow_to(table.read(), self._summary, dimension.key, self._rows)
+        return table.read()
+
+    def add_members(
+        self, dates: DataFrame, order: Sequence[str], rules: Rules = CURRENT_RULES, now: datetime | None = None
+    ) -> None:
+        """Load the four dimensions side by side. A new factory is described by its first row by ``order``.
+
+        The ``dates`` are given apart, since a report without rows adds its date too.
+        """
+
+        def load(dimension: Dimension) -> None:
+            candidates = distinct_members(dates if dimension == TIME else self._summary, dimension, order, rules)
+            load_dimension(self._warehouse, dimension, candidates, now, self._stored(dimension))
+
+        concurrently(self._warehouse.spark, [partial(load, dimension) for dimension in DIMENSIONS])
+
+    def upsert(self, facts: DataFrame) -> None:
+        """Upsert the batch's ``facts``, one per date and natural keys, rewriting only their dates' partitions."""
+        members = {dimension: self._stored(dimension) for dimension in DIMENSIONS}
+        located = lookup_dimension_keys(facts.where(none_null(NATURAL_KEYS)), members)
+        incoming = materialize(located.selectExpr(*GRAIN, *MEASURES, *SOURCE))
+        # One count per snapshot date: bounded by the calendar, not by the data.
+        per_date = dict(incoming.groupBy("time_id").count().collect())
+        if per_date:
+            table = self._warehouse.facts
+            stored = table.read(lineage=True, partitions=per_date)
+            merged = upsert_facts(stored, incoming, table.highest("fact_id"), sum(per_date.values()))
+            table.overwrite_partitions(merged, rebalance=len(per_date) > 1)

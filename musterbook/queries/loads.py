@@ -17,7 +17,7 @@ from musterbook.model import (
     WAREHOUSE_TABLES,
     Dimension,
 )
-from musterbook.operators.dimensions import with_members
+from musterbook.operators.dimensions import distinct_members, with_members
 from musterbook.operators.reports import date_uploads
 from musterbook.operators.staging import canonicalize_keys
 from musterbook.plans import cleanup, ingest, raw_snapshot, setup, staged_import
@@ -38,7 +38,7 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_one_dimension(dataset: Dataset, dimension: Dimension, keyed: DataFrame) -> DataFrame:
     warehouse = scratch_warehouse(dataset, [dimension.table])
     is_new = f"{dimension.id} > {warehouse.highest_id(dimension)} AS is_new"
-    load_dimension(warehouse, dimension, keyed)
+    load_dimension(warehouse, dimension, distinct_members(keyed, dimension, ["staging_id"]))
     members = warehouse.dimensions[dimension].read()
     return members.selectExpr(dimension.id, *dimension.key, *dimension.attributes, is_new)
 

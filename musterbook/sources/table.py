@@ -29,6 +29,7 @@ class Version:
     schema: dict
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
+    rows: int = 0
     highest: dict[str, int] = field(default_factory=dict)
     last_batch: dict[str, int] = field(default_factory=dict)
     dropped: bool = False
@@ -70,6 +71,10 @@ class Table:
         """The highest value ever stored in an id column, or 0. No data is read for it."""
         return self._current().highest.get(id_column, 0)
 
+    def max_rows(self) -> int:
+        """The number of rows, or more than that if some were replaced by key or partition. Reads no data."""
+        return self._current().rows
+
     def data_folders(self) -> list[str]:
         """The plain Parquet folders that the table has written and currently uses."""
         return [f"{self.path}/{folder}" for folder in self._current().folders]
@@ -95,7 +100,7 @@ class Table:
         """Take existing Parquet data as the table's rows, where it lies. It is read but never changed."""
         version = self._next(keep_rows=False)
         version.adopted = path
-        self._note_highest(version, self._scan(version).agg(*self._measurements()).first().asDict())
+        self._note(version, self._scan(version).agg(*self._measurements()).first().asDict())
         self._publish(version)
 
     def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> int:
@@ -162,7 +167,7 @@ class Table:
         version = self._current()
         version.number, version.dropped = version.number + 1, False
         if not keep_rows:
-            version.folders, version.adopted = [], None
+            version.folders, version.adopted, version.rows = [], None, 0
         return version
 
     def _publish(self, version: Version) -> None:
@@ -171,7 +176,8 @@ class Table:
     def _measurements(self) -> list[Column]:
         return [F.expr("count(*) AS rows"), *(F.expr(f"max({column}) AS {column}") for column in self._ids)]
 
-    def _note_highest(self, version: Version, measured: dict) -> None:
+    def _note(self, version: Version, measured: dict) -> None:
+        version.rows += measured["rows"]
         for column in self._ids:
             version.highest[column] = max(version.highest.get(column, 0), measured[column] or 0)
 
@@ -188,7 +194,7 @@ class Table:
         writer = rows.observe(observation, *self._measurements()).write
         writer.parquet(f"{self.path}/{name}", partitionBy=self._partition_by)
         measured = observation.get
-        self._note_highest(version, measured)
+        self._note(version, measured)
         if self._partition_by:
             parts = (part for part in self._folder.names(name) if part.startswith(f"{self._partition_by}="))
             return measured["rows"], [f"{name}/{part}" for part in parts]

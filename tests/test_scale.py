@@ -7,15 +7,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook.model import FACTS, STAGING
+from musterbook.model import FACTORY, FACTS, STAGING
 from musterbook.operators import frames
 from musterbook.operators.conform import conform_rows
 from musterbook.plans.staged_import import process_import
+from musterbook.plans.star_load import LARGE_DIMENSION_ROWS
 from musterbook.queries import cleanup, cleanup_sql, loads, loads_sql
 from musterbook.queries.catalog import QUERIES
 from musterbook.runtime import shared_folder
 from musterbook.sources.dataset import Dataset
-from tests.support import assert_same_but_for_new_ids, assert_same_rows, frame, run_sql, staged
+from tests.support import assert_same_but_for_new_ids, assert_same_rows, flat_facts, frame, run_sql, staged
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SPLIT_EARLY = {
@@ -70,6 +71,16 @@ def test_loads_and_merges_give_the_same_results_when_nothing_fits_a_broadcast(sp
     assert_same_but_for_new_ids(loaded.collect(), run_sql(odd_dir, loads_sql.INGEST_REPORTS_WITHOUT_NEW_IDS)[1])
 
 
+def test_a_small_batch_finds_its_members_in_a_large_dimension(spark, warehouse):
+    names = spark.range(LARGE_DIMENSION_ROWS).selectExpr("id AS factory_id", "concat('F', id) AS factory_name")
+    warehouse.dimensions[FACTORY].append(frame(spark, FACTORY.table, []).unionByName(names, allowMissingColumns=True))
+    warehouse.staging.append(frame(spark, STAGING, [staged(1, "f7"), staged(2, "new")]))
+    process_import(warehouse, "2025-12-01")
+    ids = dict(flat_facts(warehouse, "factory_name", "factory_id").elements())
+    assert ids["F7"] == 7 and ids["NEW"] >= LARGE_DIMENSION_ROWS
+    assert warehouse.dimensions[FACTORY].read().count() == LARGE_DIMENSION_ROWS + 1
+
+
 def test_conforming_needs_neither_a_shuffle_nor_python(spark, odd_dir, plan_of):
     plan = plan_of(conform_rows(Dataset(spark, odd_dir).read("report_rows")))
     assert not re.search("Exchange|Python|Arrow", plan)
