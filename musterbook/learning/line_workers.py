@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.spelling import CURRENT_RULES
-from musterbook.operators.frames import join_per_key
+from musterbook.operators.frames import broadcast_if_small, join_per_key
 from musterbook.runtime import materialize
 
 SPLIT = """CASE WHEN NOT nvl(line_workers BETWEEN 0 AND total_workers, false) THEN 'unlabeled'
@@ -37,12 +37,12 @@ def impute_line_workers(facts: DataFrame, dim_factory: DataFrame) -> DataFrame:
         F.sum("own_shares").alias("type_shares"), F.sum("own_facts").alias("type_facts")
     )
     overall = factories.selectExpr("nvl(sum(own_shares) / sum(own_facts), 0.5D)").scalar()
-    shares = (
+    shares = materialize(
         join_per_key(factories, by_type, ["factory_type"])
         .withColumn("overall", overall)
         .selectExpr("factory_id", f"{_shrunk('own', _shrunk('type', 'overall'))} AS share")
     )
     predicted = F.col("total_workers") * F.least(F.coalesce("share", overall), F.lit(1.0))
-    return join_per_key(staffed, shares, ["factory_id"], "left").select(
+    return join_per_key(staffed, broadcast_if_small(shares), ["factory_id"], "left").select(
         "fact_id", "split", "total_workers", "line_workers", predicted.alias("predicted_line_workers")
     )

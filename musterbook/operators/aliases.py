@@ -45,6 +45,9 @@ DEFAULT_ALIASES: Aliases = {
 
 MAX_ALIASES = 5_000
 
+# A null of the same type as whatever a try can find.
+_NOTHING_FOUND = "get(_found, -1)"
+
 
 def load_aliases(settings: DataFrame) -> Aliases:
     """Read a settings table of ``alias_id``, ``field_name`` and ``header``; a lower id is tried first.
@@ -106,38 +109,34 @@ def _searchable(rows: DataFrame, found: Column, aliases: Aliases) -> DataFrame:
 
 def _exact_match(headers: Sequence[str]) -> str:
     tries = [f"get(_found, int(array_position(_exact, {_text(header)})) - 1)" for header in headers]
-    return f"coalesce({', '.join(tries)})"
+    return f"coalesce({', '.join(tries)})" if tries else _NOTHING_FOUND
 
 
-def _normalized_match(headers: Sequence[str]) -> str:
+def _any_match(headers: Sequence[str]) -> str:
+    """SQL for what the first successful try finds: the exact tries first, then the normalized ones."""
+    if not headers:
+        return _NOTHING_FOUND
     # The lambda also keeps the projection out of whole-stage code generation, which would put the
     # tries of all fields into one method too large for the JVM to compile.
     wanted = ", ".join(map(_text, _normalized(headers)))
     attempt = "get(_found, int(array_position(_normalized, _wanted)) - 1)"
-    return f"aggregate(array({wanted}), get(_found, -1), (_won, _wanted) -> coalesce(_won, {attempt}))"
+    normalized = f"aggregate(array({wanted}), {_NOTHING_FOUND}, (_won, _wanted) -> coalesce(_won, {attempt}))"
+    return f"coalesce({_exact_match(headers)}, {normalized})"
 
 
 def resolve_aliases(rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
     """Add to rows of ``cells`` one column per field with the raw text that it takes, or null."""
-    values = [
-        F.expr(f"coalesce({_exact_match(headers)}, {_normalized_match(headers)})")
-        if headers
-        else F.lit(None).cast("string")
-        for headers in aliases.values()
-    ]
+    values = {field: F.expr(_any_match(headers)) for field, headers in aliases.items()}
     texts = F.transform("cells.value", lambda value: F.when(has_text(value), value))
-    resolved = _searchable(rows, texts, aliases).withColumns(dict(zip(aliases, values)))
-    return resolved.drop("_exact", "_normalized", "_found")
+    return _searchable(rows, texts, aliases).withColumns(values).drop("_exact", "_normalized", "_found")
 
 
 def trace_aliases(rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
     """One row per input row and field that finds text: ``header``, ``raw_value`` and ``match_kind``."""
     winners = [
-        f"named_struct('field_name', {_text(field)}, 'exact', {_exact_match(headers)}, "
-        f"'cell', coalesce({_exact_match(headers)}, {_normalized_match(headers)}))"
-        for field, headers in aliases.items()
-        if headers
-    ] or ["named_struct('field_name', '', 'exact', get(_found, -1), 'cell', get(_found, -1))"]
+        f"struct({_text(field)} AS field_name, {_exact_match(headers)} AS exact, {_any_match(headers)} AS cell)"
+        for field, headers in (aliases or {"": ()}).items()
+    ]
     carried = [column for column in rows.columns if column != "cells"]
     filled = F.transform("cells", lambda cell: F.when(has_text(cell["value"]), cell))
     return (

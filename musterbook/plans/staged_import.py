@@ -16,6 +16,7 @@ from musterbook.model import ID, MOMENT, STAGING_FIELDS, TIME
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases
 from musterbook.operators.conform import conform_with_sources
 from musterbook.operators.dimensions import distinct_members, one_date
+from musterbook.operators.frames import broadcast_if_small
 from musterbook.operators.keys import assign_ordered_keys
 from musterbook.operators.limits import describe_findings, length_findings, list_findings, range_findings
 from musterbook.operators.staging import canonicalize_keys, summarize
@@ -55,7 +56,8 @@ def stage_rows(warehouse: Warehouse, rows: DataFrame, aliases: Aliases = DEFAULT
         F.expr("bit_or(findings) AS errors"),
     )
     receipts = materialize(tallies.withColumn("errors", list_findings("errors")))
-    accepted = conformed.join(receipts.where("value_errors > 0"), "upload_id", "left_anti")
+    refused = broadcast_if_small(receipts.where("value_errors > 0").select("upload_id"))
+    accepted = conformed.join(refused, "upload_id", "left_anti")
     highest = warehouse.staging.highest("staging_id")
     warehouse.staging.append(assign_ordered_keys(accepted, "staging_id", ["upload_id", "row_no"], highest))
     warehouse.staging_receipts.upsert(receipts)
@@ -80,10 +82,8 @@ def import_day(requested: str | date | None) -> date:
         raise LoadRefused(f"bad_date: {text} is no real day") from None
 
 
-def _checked_summary(warehouse: Warehouse, day: date, rules: Rules) -> DataFrame | None:
-    """All of staging in summary, or None if it is empty. Raises ``LoadRefused`` if it cannot be stored."""
-    if not warehouse.staging.max_rows():
-        return None
+def _checked_summary(warehouse: Warehouse, day: date, rules: Rules) -> DataFrame:
+    """All of staging in summary. Raises ``LoadRefused`` if it cannot be stored."""
     summary = summarize(canonicalize_keys(warehouse.staging.read(), rules), "staging_id")
     no_report = {"source_time": F.lit(None).cast(MOMENT), "source_id": F.lit(None).cast(ID)}
     summary = materialize(summary.withColumns({"date": day_literal(day), **no_report}))
@@ -108,9 +108,10 @@ def process_import(
     ``stop_after`` ends the load early, for instance to review the new members first. As after any
     other stop, the next run finishes it.
     """
+    staged_rows = warehouse.staging.max_rows()
     try:
         day = import_day(snapshot_date)
-        summary = _checked_summary(warehouse, day, rules)
+        summary = _checked_summary(warehouse, day, rules) if staged_rows else None
     except LoadRefused as refusal:
         log.warning("The staged load into %s was refused: %s", warehouse.path, refusal)
         return ImportResult(processed=False, reason=str(refusal))
@@ -127,5 +128,7 @@ def process_import(
     load.upsert(summary)
     if stop_after == "facts":
         return ImportResult(False, day, "stopped after the facts")
+    if warehouse.staging.max_rows() != staged_rows:
+        return ImportResult(False, day, "rows were staged during the load; run it again to include them")
     clear_staging(warehouse)
     return ImportResult(True, day)

@@ -1,4 +1,8 @@
-"""The streaming jobs, run over a dataset: a table is replayed in batches, and the final tables are read."""
+"""The streaming jobs over a dataset.
+
+A table is delivered in several parts. After each the job resumes from its checkpoint, catches up and
+stops, and at the end its tables are read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,50 +14,57 @@ from musterbook.streaming import ingest, monitors
 from musterbook.streaming.runner import replay
 
 
-def _caught_up(feed: monitors.Feed) -> DataFrame:
-    feed.query.awaitTermination()
-    return feed.table.read()
-
-
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load workbooks into an empty star as they land, late reports and corrections included."""
-    dataset = Dataset(spark, data_dir)
-    warehouse, files = scratch_warehouse(dataset), replay(dataset, "workbook_files")
-    ingest.stream_workbooks(warehouse, files, scratch_folder(spark, "stream"), dataset.aliases()).awaitTermination()
+    dataset, checkpoint = Dataset(spark, data_dir), scratch_folder(spark, "stream")
+    warehouse, aliases = scratch_warehouse(dataset), dataset.aliases()
+    for files in replay(dataset, "workbook_files"):
+        ingest.stream_workbooks(warehouse, files, checkpoint, aliases).awaitTermination()
     return facts_by_file(warehouse)
 
 
 def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored star current from a stream of JSON uploads."""
-    dataset = Dataset(spark, data_dir)
-    warehouse, payloads = scratch_warehouse(dataset, STAR_TABLES), replay(dataset, "upload_payloads")
+    dataset, checkpoint = Dataset(spark, data_dir), scratch_folder(spark, "stream")
+    warehouse, aliases = scratch_warehouse(dataset, STAR_TABLES), dataset.aliases()
     highest_before = warehouse.facts.highest("fact_id")
-    ingest.stream_payloads(warehouse, payloads, scratch_folder(spark, "stream"), dataset.aliases()).awaitTermination()
+    for payloads in replay(dataset, "upload_payloads"):
+        ingest.stream_payloads(warehouse, payloads, checkpoint, aliases).awaitTermination()
     return facts_after_load(warehouse, highest_before)
 
 
 def stream_conform_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean report rows as they arrive, sending incomplete ones to quarantine."""
-    dataset = Dataset(spark, data_dir)
-    triage = monitors.triage_rows(replay(dataset, "report_rows"), scratch_folder(spark, "stream"), dataset.aliases())
-    triage.query.awaitTermination()
+    dataset, folder = Dataset(spark, data_dir), scratch_folder(spark, "stream")
+    aliases = dataset.aliases()
+    for rows in replay(dataset, "report_rows"):
+        triage = monitors.triage_rows(rows, folder, aliases)
+        triage.query.awaitTermination()
     return triage.complete.read().unionByName(triage.quarantine.read())
 
 
 def stream_staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running headcounts per factory, site and product while rows are being staged."""
-    staged = replay(Dataset(spark, data_dir), STAGING)
-    return _caught_up(monitors.running_headcounts(staged, scratch_folder(spark, "stream")))
+    folder = scratch_folder(spark, "stream")
+    for staged in replay(Dataset(spark, data_dir), STAGING):
+        feed = monitors.running_headcounts(staged, folder)
+        feed.query.awaitTermination()
+    return feed.table.read()
 
 
 def stream_new_factories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each staged factory name that is not stored yet, and whether it is only a respelling."""
-    dataset = Dataset(spark, data_dir)
-    staged, stored = replay(dataset, STAGING), dataset.read(FACTORY.table)
-    return _caught_up(monitors.announce_new_factories(staged, stored, scratch_folder(spark, "stream")))
+    dataset, folder = Dataset(spark, data_dir), scratch_folder(spark, "stream")
+    for staged in replay(dataset, STAGING):
+        feed = monitors.announce_new_factories(staged, dataset.read(FACTORY.table), folder)
+        feed.query.awaitTermination()
+    return feed.table.read()
 
 
 def stream_upload_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving reports per day: how they were dated, how many dates were refused, how late they came."""
-    uploads = replay(Dataset(spark, data_dir), "report_uploads")
-    return _caught_up(monitors.monitor_uploads(uploads, scratch_folder(spark, "stream")))
+    folder = scratch_folder(spark, "stream")
+    for uploads in replay(Dataset(spark, data_dir), "report_uploads"):
+        feed = monitors.monitor_uploads(uploads, folder)
+        feed.query.awaitTermination()
+    return feed.table.read()

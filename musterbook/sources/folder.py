@@ -32,13 +32,20 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder. An existing one is never replaced."""
+        target = self._at(new_name)
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise FileExistsError(f"Another writer created {self.path}/{new_name} first.")
+
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft, target = self._at(f"{name}.{uuid.uuid4().hex}.draft"), self._at(name)
-        stream = self._files.create(draft, False)
+        """Create a file that readers see whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"Another writer created {self.path}/{name} first.")
+        self.move(draft, name)

@@ -1,9 +1,9 @@
 """Starting streams, and feeding them from a landing folder."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from musterbook.model import SCHEMAS
@@ -35,14 +35,19 @@ def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch:
     return landing_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(str(folder))
 
 
-def replay(dataset: Dataset, table: str, batches: int = 3) -> DataFrame:
-    """A stream of all rows of an exported table, in a few batches and in no particular order.
+def replay(dataset: Dataset, table: str, deliveries: int = 3) -> Iterator[DataFrame]:
+    """Deliver a copy of all rows of a table to a landing folder, in a few parts and in no particular order.
 
-    This backfills a streaming job from an archive through the very code that serves live traffic.
+    The folder's stream is yielded after each delivery, for the caller to start its job, let it catch up
+    and stop, as a scheduler would. This backfills a job through the very code that serves live traffic.
     """
     spark, rows = dataset.spark, dataset.read(table)
-    landing = scratch_folder(spark, f"landing-{table}")
+    folder = Folder(spark, scratch_folder(spark, f"replay-{table}"))
     ids = [column for column, kind in rows.dtypes if kind == "bigint"]
-    rows.repartition(batches * spark.sparkContext.defaultParallelism, *ids).write.parquet(landing)
-    files = sum(name.endswith(".parquet") for name in Folder(spark, landing).names())
-    return read_landing(spark, landing, table, math.ceil(max(files, 1) / batches))
+    mixed = rows.repartition(spark.sparkContext.defaultParallelism, *ids)
+    parts = mixed.withColumn("delivery", F.pmod(F.xxhash64(*ids), F.lit(deliveries)))
+    parts.write.parquet(f"{folder.path}/waiting", partitionBy="delivery")
+    for delivery in range(deliveries):
+        if folder.has(f"waiting/delivery={delivery}"):
+            folder.move(f"waiting/delivery={delivery}", f"landing/{delivery}")
+        yield read_landing(spark, f"{folder.path}/landing/*", table)

@@ -8,6 +8,7 @@ from musterbook.operators.constraints import check_foreign_keys
 from musterbook.operators.dimensions import lookup_month_key
 from musterbook.plans.raw_snapshot import load_snapshot_raw
 from musterbook.plans.staged_import import LoadRefused, import_day, process_import, stage_rows
+from musterbook.plans.star_load import StarLoad
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.warehouse import Warehouse
 from tests.support import (
@@ -113,6 +114,21 @@ def test_a_load_stopped_before_each_write_ends_like_an_unbroken_one(spark, tmp_p
     assert contents(broken) == contents(unbroken)
 
 
+def test_rows_staged_during_a_load_are_not_lost(spark, warehouse, monkeypatch):
+    upsert = StarLoad.upsert
+
+    def upsert_while_staging(load, facts):
+        upsert(load, facts)
+        warehouse.staging.append(frame(spark, STAGING, [staged(2, total=5)]))
+
+    warehouse.staging.append(frame(spark, STAGING, [staged(1, total=10)]))
+    with monkeypatch.context() as patched:
+        patched.setattr(StarLoad, "upsert", upsert_while_staging)
+        assert not process_import(warehouse, DAY).processed
+    assert process_import(warehouse, DAY).processed
+    assert flat_facts(warehouse, "total_workers") == bag([(15,)])
+
+
 def test_staging_keeps_row_order_and_reports_each_upload(spark, warehouse):
     warehouse.staging.append(frame(spark, STAGING, [staged(50)]))
     lines = {1: [report_line(f"F{n}") for n in range(40)], 2: [report_line(), report_line(pct_female=1000)], 3: [{}]}
