@@ -32,7 +32,10 @@ def _remainders(names: DataFrame) -> DataFrame:
 
 
 def similar_names(dim_factory: DataFrame) -> DataFrame:
-    """Every pair of canonical names that differ by one inserted, deleted or replaced code point."""
+    """Every pair of canonical names that differ by one inserted, deleted or replaced code point.
+
+    Only names with a common remainder meet. Their number is bounded by length and alphabet, not by the table.
+    """
     names = _distinct_names(dim_factory)
     remainders = _remainders(names)
     pairs = (

@@ -1,6 +1,6 @@
 """Workforce reports by place, product and supplier. Headcounts add across factories, never across dates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.analytics.star_join import labelled_facts
@@ -10,7 +10,7 @@ from musterbook.model import MEASURES
 from musterbook.operators.dimensions import Members
 
 
-def _sums(*columns: str) -> list:
+def _sums(*columns: str) -> list[Column]:
     return [sum_or_zero(column).alias(column) for column in columns]
 
 

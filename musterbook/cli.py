@@ -31,6 +31,14 @@ def _aliases(spark: SparkSession, args: argparse.Namespace) -> Aliases:
     return load_aliases(_parquet(spark, "header_aliases", args.aliases)) if args.aliases else DEFAULT_ALIASES
 
 
+def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """Absent tables read as empty, so a mistyped path would otherwise pass for a sound warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not any(table.exists() for table in warehouse.tables.values()):
+        raise SystemExit(f"There is no warehouse at {args.warehouse}")
+    return warehouse
+
+
 def _show_outcome(receipts: DataFrame) -> None:
     receipts.groupBy("status").agg(F.count("*").alias("reports"), F.sum("rows_inserted").alias("rows_inserted")).show()
 
@@ -68,30 +76,30 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def import_staging(spark: SparkSession, args: argparse.Namespace) -> str | None:
     """Load all of staging into the star for one date."""
-    return staged_import.process_import(Warehouse(spark, args.warehouse), args.date).reason
+    return staged_import.process_import(_existing(spark, args), args.date).reason
 
 
 def canonicalize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the spelling variants of factories, sites and products."""
-    cleanup.canonicalize_warehouse(Warehouse(spark, args.warehouse)).groupBy("table_name", "rule").count().show()
+    cleanup.canonicalize_warehouse(_existing(spark, args)).groupBy("table_name", "rule").count().show()
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> str | None:
     """Check the star's constraints, and fail if any is broken."""
-    tables = Warehouse(spark, args.warehouse).tables
+    tables = _existing(spark, args).tables
     broken = audit_constraints({name: tables[name].read() for name in STAR_TABLES}).where("bad_rows > 0").collect()
     return "\n".join(f"{row.table_name}: {row.bad_rows} rows break {row.rule}" for row in sorted(broken)) or None
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the star as one flat Parquet table, and print where it is."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     print(*export_labor_metrics(warehouse.facts.read(), warehouse.members(), args.folder).data_folders())
 
 
 def list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the superseded folders of staging and the star, which may be removed while no job runs."""
-    for table in Warehouse(spark, args.warehouse).tables.values():
+    for table in _existing(spark, args).tables.values():
         for folder in table.unused_folders():
             print(folder)
 

@@ -66,12 +66,14 @@ def match_factories(
         .selectExpr("factory_id AS id", "factory_name AS spelling", "words", *FACTORY.attributes)
     )
     records = _with_tie_summary(described, ties)
+    # The same words in any order; or, within a supplier group, all words but one.
     by_name = _blocks(
         records,
         "array(xxhash64(sort_array(words)))",
         "transform(words, word -> xxhash64(supplier_group, array_remove(words, word)))",
         "array(xxhash64(supplier_group, words))",
     )
+    # The same site, and for crowded sites also the same description or a word of the name.
     by_site = _blocks(
         records.join(ties.select("id", "tie"), "id"),
         "array(xxhash64(tie), xxhash64(tie, supplier_group, factory_type))",
@@ -117,11 +119,13 @@ def match_locations(facts: DataFrame, dim_location: DataFrame, min_probability:
         )
     )
     records = _with_tie_summary(described, ties)
+    # The same words or house numbers in a town or postal area; or, in a town, all words but one.
     by_address = _blocks(
         records,
         "array(xxhash64(spelling), xxhash64(town, words), xxhash64(postal, words), xxhash64(postal, numbers))",
         "transform(words, word -> xxhash64(town, array_remove(words, word)))",
     )
+    # A factory's sites in one town.
     by_tenant = _blocks(
         records.join(ties.select("id", "tie"), "id"), "array(xxhash64(tie, town), xxhash64(tie, town, numbers))"
     )

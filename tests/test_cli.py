@@ -35,6 +35,11 @@ def test_the_audit_fails_on_broken_constraints(run, tmp_path, odd_dir, capsys):
     assert "break foreign_key" in capsys.readouterr().err
 
 
+def test_a_mistyped_warehouse_does_not_pass_the_audit(run, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("audit", tmp_path / "elsewhere")
+
+
 def test_a_query_is_written_by_name(spark, run, tmp_path, odd_dir):
     assert run("query", "rule_version_impact", odd_dir, "--output", tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4

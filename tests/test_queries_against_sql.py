@@ -1,11 +1,12 @@
 """Each query against its DuckDB statement, on the sample tables and on a dataset of awkward rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from musterbook.queries.catalog import QUERIES
-from tests.support import assert_same_but_for_new_ids, assert_same_rows, run_sql
+from tests.support import assert_same_but_for_new_ids, assert_same_rows, run_sql, write_dataset
 
 
 def statements(suffix: str = "") -> dict[str, str]:
@@ -21,17 +22,42 @@ EXACT = statements()
 WITHOUT_NEW_IDS = statements("_WITHOUT_NEW_IDS")
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_statement(spark, data_dir, name):
-    columns, expected = run_sql(data_dir, EXACT[name])
+def compare(spark, data_dir: str, name: str) -> None:
+    columns, expected = run_sql(data_dir, (EXACT | WITHOUT_NEW_IDS)[name])
     result = QUERIES[name](spark, data_dir)
     assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
+    assert_same = assert_same_rows if name in EXACT else assert_same_but_for_new_ids
+    assert_same(result.collect(), expected)
 
 
-@pytest.mark.parametrize("name", WITHOUT_NEW_IDS)
-def test_load_equals_its_statement_but_for_new_ids(spark, data_dir, name):
-    columns, expected = run_sql(data_dir, WITHOUT_NEW_IDS[name])
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_but_for_new_ids(result.collect(), expected)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running a few at a time: one small query leaves most cores idle."""
+    tests = [item for item in request.session.items if item.function is test_query_equals_its_statement]
+    cases = [(item.callspec.params["dataset"], item.callspec.params["name"]) for item in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {(data, name): pool.submit(compare, spark, request.getfixturevalue(data), name) for data, name in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("name", EXACT | WITHOUT_NEW_IDS)
+def test_query_equals_its_statement(comparisons, dataset, name):
+    comparisons[dataset, name].result()
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.mark.parametrize("name", ["create_star_schema", "process_import_restart", "rule_version_impact"])
+def test_totals_over_empty_tables(spark, empty_dir, name):
+    compare(spark, empty_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_workbooks", "lookup_month_key", "match_location_entities", "stream_upload_monitor"]
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

@@ -2,10 +2,13 @@ import base64
 import io
 import json
 import os
+import subprocess
+import sys
 import zipfile
 from datetime import datetime
 
 import pytest
+from pyspark import cloudpickle
 
 from musterbook.sources import payloads, workbooks, xlsx
 from tests.spreadsheets import payload, workbook, workbook_from_xml
@@ -90,6 +93,11 @@ def test_a_folder_is_read_like_a_table(spark, tmp_path):
     assert bag(workbooks.read_workbooks(files).drop("file_id")) == bag([(3, [("h", "v")])])
 
 
+def test_the_decoder_loads_where_the_package_is_not_installed():
+    blocked = "import pickle, sys; sys.modules['musterbook'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", blocked], input=cloudpickle.dumps(workbooks._decode_batches), check=True)
+
+
 def statuses(spark, bodies) -> list[str]:
     table = frame(spark, "upload_payloads", [(id_, NOON, body) for id_, body in enumerate(bodies)])
     return [row.status for row in sorted(payloads.decode_payloads(table, with_rows=False).collect())]
