@@ -23,12 +23,10 @@ from musterbook.streaming.ingest import stream_reports
 Command = Callable[[SparkSession, argparse.Namespace], str | None]
 
 
-def _parquet(spark: SparkSession, table: str, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
-
-
 def _aliases(spark: SparkSession, args: argparse.Namespace) -> Aliases:
-    return load_aliases(_parquet(spark, "header_aliases", args.aliases)) if args.aliases else DEFAULT_ALIASES
+    if not args.aliases:
+        return DEFAULT_ALIASES
+    return load_aliases(spark.read.schema(SCHEMAS["header_aliases"]).parquet(args.aliases))
 
 
 def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -56,9 +54,8 @@ def ingest_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def ingest_payloads(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a Parquet folder of JSON uploads."""
-    payloads = _parquet(spark, "upload_payloads", args.folder)
-    _show_outcome(ingest.ingest_payloads(Warehouse(spark, args.warehouse), payloads, _aliases(spark, args)))
+    """Load all .json uploads of a folder, each with a workbook in base64."""
+    _show_outcome(ingest.ingest_payloads(Warehouse(spark, args.warehouse), args.folder, _aliases(spark, args)))
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -19,7 +19,7 @@ from musterbook.operators.frames import last_per_key
 from musterbook.operators.reports import ARRIVAL, Reports, accepted_only, import_receipt, summarize_reports
 from musterbook.plans.star_load import StarLoad
 from musterbook.runtime import materialize
-from musterbook.sources.payloads import payload_reports
+from musterbook.sources.payloads import payload_reports, scan_payload_folder
 from musterbook.sources.warehouse import Warehouse
 from musterbook.sources.workbooks import scan_workbook_folder, workbook_reports
 
@@ -66,8 +66,12 @@ def ingest_workbooks(
     return ingest_reports(warehouse, workbook_reports(files), aliases)
 
 
-def ingest_payloads(warehouse: Warehouse, payloads: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
-    """Load a table of ``upload_payloads`` and return the receipts."""
+def ingest_payloads(
+    warehouse: Warehouse, payloads: DataFrame | str | PathLike, aliases: Aliases = DEFAULT_ALIASES
+) -> DataFrame:
+    """Load a table of ``upload_payloads``, or a folder of .json bodies, and return the receipts."""
+    if not isinstance(payloads, DataFrame):
+        payloads = scan_payload_folder(warehouse.spark, payloads)
     return ingest_reports(warehouse, payload_reports(payloads), aliases)
 
 

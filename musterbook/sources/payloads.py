@@ -1,17 +1,24 @@
 """JSON uploads that carry a workbook in base64."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.model import INT_MAX
 from musterbook.operators.reports import Reports
-from musterbook.sources.workbooks import decode_sheets, sheet_reports, sheet_rows
+from musterbook.sources.workbooks import as_workbook_files, decode_sheets, sheet_reports, sheet_rows
 
 # The members of an upload that matter; its type and size are not trusted.
 BODY = "STRUCT<filename: STRING, data: STRING, timeDate: STRING>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(INT_MAX)}
 
 
+def scan_payload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All .json files in and below a folder, each one upload's body, as ``upload_payloads``."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup="true")
+    files = as_workbook_files(reader.load(str(folder)))
+    return files.selectExpr("file_id AS payload_id", "received_at", "try_validate_utf8(string(content)) AS body")
+
+
 def decode_base64(text: Column) -> Column:
     """Standard or URL-safe base64, wrapped in lines or unpadded, as bytes; null if it is none of these."""
     standard = F.replace(F.replace(text, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))

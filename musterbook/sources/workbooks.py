@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from musterbook.functions.dates import report_date_from_banner
-from musterbook.model import ID, INT, TEXT, schema_of
+from musterbook.model import ID, INT, SCHEMAS, TEXT, schema_of
 from musterbook.operators.constraints import as_violations
 from musterbook.operators.reports import Reports
 from musterbook.runtime import materialize
@@ -178,4 +178,4 @@ def sheet_reports(sheets: DataFrame, id_column: str, route: str) -> Reports:
 
 def workbook_reports(files: DataFrame) -> Reports:
     """Decode ``workbook_files`` into a batch of reports."""
-    return sheet_reports(decode_sheets(files), "file_id", "workbooks")
+    return sheet_reports(decode_sheets(files.selectExpr(*SCHEMAS["workbook_files"].names)), "file_id", "workbooks")

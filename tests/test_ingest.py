@@ -3,11 +3,11 @@ from datetime import date
 
 from musterbook.model import FACTORY, FACTS, MEASURES, NATURAL_KEYS, TIME
 from musterbook.operators.constraints import check_foreign_keys
-from musterbook.plans.ingest import ingest_reports, ingest_workbooks
+from musterbook.plans.ingest import ingest_payloads, ingest_reports, ingest_workbooks
 from musterbook.plans.staged_import import process_import, stage_rows
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.warehouse import Warehouse
-from tests.spreadsheets import report_workbook
+from tests.spreadsheets import payload, report_workbook
 from tests.support import bag, contents, flat_facts, report_line, reports, stopping_before_commit_to
 
 BACKLOG = {
@@ -63,6 +63,7 @@ def test_a_folder_of_workbooks(warehouse, tmp_path):
         "a_correction.xlsx": report_workbook([report_line("A", 3)]),
         "undated.xlsx": report_workbook([report_line("A", 4)], banner=None),
         "no_rows.xlsx": report_workbook([], banner="Data As Of May 2020"),
+        # Cut short on purpose, for the test.
         "cut_short.xlsx": report_workbook([report_line("C")])[:200],
     }
     for second, (name, content) in enumerate(archive.items()):
@@ -76,3 +77,13 @@ def test_a_folder_of_workbooks(warehouse, tmp_path):
     assert {row.date for row in warehouse.dimensions[TIME].read().collect()} == {december, requested, date(2020, 5, 1)}
     assert bag(receipts.select("status")) == {("loaded",): 4, ("unreadable",): 1}
     assert check_foreign_keys(warehouse.facts.read(), warehouse.members()).isEmpty()
+
+
+def test_a_folder_of_json_uploads(warehouse, tmp_path):
+    undated = report_workbook([report_line("A", 4)], banner=None)
+    (tmp_path / "good.json").write_text(payload(undated, timeDate="2026-01-15"))
+    # Made-up damage: bytes that are not UTF-8.
+    (tmp_path / "garbled.json").write_bytes(b'{"filename": "\xff"}')
+    receipts = ingest_payloads(warehouse, tmp_path)
+    assert bag(receipts.select("status", "filename")) == bag([("loaded", "sites.xlsx"), ("bad_json", None)])
+    assert flat_facts(warehouse, "date", "total_workers") == bag([(date(2026, 1, 15), 4)])

@@ -56,6 +56,7 @@ def test_a_watched_folder_takes_corrections_and_late_files_across_restarts(wareh
 
 
 def test_a_payload_batch_that_died_halfway_is_replayed_harmlessly(warehouse, tmp_path, deliveries):
+    # The broken body of payload 3 is made up for the test.
     newer = [(2, NOON, payload(report_workbook([report_line("A", 2)]))), (3, NOON, "{")]
     older = [(1, NOON, payload(report_workbook([report_line("A", 1), report_line("B", 1)])))]
     stream = deliveries("upload_payloads", newer, older)
