@@ -132,7 +132,8 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame, rebalance: bool = True) -> int:
         """Replace the partitions that ``rows`` has rows for. Rows of a single one need no ``rebalance``."""
         version = self._next()
-        count, folders = self._write(version, rows, rebalance)
+        # In adopted data even a single partition is scattered thinly over all files.
+        count, folders = self._write(version, rows, rebalance or version.adopted is not None)
         replaced = set(map(_partition_of, folders))
         version.folders = [kept for kept in version.folders if _partition_of(kept) not in replaced] + folders
         self._publish(version)
