@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterbook.runtime import shuffle_partitions
+
 MAX_BROADCAST_BYTES = 32 * 2**20
+SALTS_PER_SHARE = 4
 FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
 
@@ -69,6 +72,29 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: s
     return rows.join(keyed, matches, how).drop("_key")
 
 
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], size: str, spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_per_key`` for a stored aggregate whose column ``size`` counts each key's rows.
+
+    A key with more than one partition's share of the rows is dealt over several, by the ``spread`` columns,
+    and its aggregate is repeated for each. There are fewer such keys than partitions, so they can be broadcast.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    key_hash = F.xxhash64(packed(key))
+    shares = F.try_divide(F.col(size) * partitions, per_key.agg(F.sum(size)).scalar())
+    hot = per_key.select(key_hash.alias("_hot"), shares.alias("shares")).where("shares > 1")
+    hot = F.broadcast(hot.groupBy("_hot").agg(F.ceil(F.max("shares") * SALTS_PER_SHARE).alias("_salts")))
+
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        marked = frame.join(hot, key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
+
+    dealt = salted(rows, f"nvl(pmod(xxhash64({_struct(spread)}), _salts), 0L)")
+    repeated = salted(per_key, "explode(sequence(0L, nvl(_salts, 1) - 1))")
+    return join_per_key(dealt, repeated, [*key, "_salt"], how).drop("_salt")
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     rest = _struct(column for column in rows.columns if column not in key)
     # Picking a row is a sorting aggregate. A leading hash settles nearly every comparison at once.

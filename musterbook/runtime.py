@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,6 +55,33 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """``materialize`` as a Parquet table, in a new ``folder`` or else in the shared one.
+
+    That costs a little more to write, but Spark knows the table's size and reads only the columns asked for.
+    """
+    spark = frame.sparkSession
+    folder = folder or scratch_folder(spark, "table")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``store`` for bulky intermediate results. Its tables lie in a new folder, which is removed afterwards."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield lambda frame: store(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit a few independent Spark actions at once. All have ended when this returns or raises."""
     with ThreadPoolExecutor() as pool:

@@ -16,9 +16,17 @@ class Folder:
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """The full address of something in the folder, even if the folder's path is relative."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The names directly inside the folder or a subfolder, sorted."""
         if not self.has(subfolder):
