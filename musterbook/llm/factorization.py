@@ -69,7 +69,7 @@ class FactorizationMachine(NamedTuple):
 
 
 def fit_machine(
-    x: SparseRows, labels: np.ndarray, trust: np.ndarray, rank: int, steps: int = 1000, seed: int = 0
+    x: SparseRows, labels: np.ndarray, trust: np.ndarray, rank: int, steps: int = 600, seed: int = 0
 ) -> FactorizationMachine:
     """Minimize the log loss on shuffled rows by proximal AdaGrad, with dropout and an elastic net.
 

@@ -4,6 +4,7 @@ Linear weights can only add up the effects of single words. The machine also lea
 together, such as an insult beside the name of a group, where either alone is harmless.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -17,7 +18,7 @@ from musterbook.llm.factorization import FactorizationMachine, SparseRows, fit_m
 from musterbook.llm.words import HashSet, Words, mix
 from musterbook.runtime import scratch_tables
 
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 7)
 SATURATION = 7
 PRIOR_MASS = 10
 LEAST_TRUST = 0.1
@@ -69,7 +70,10 @@ class ToxicityModel:
 
 
 def _telling_terms(bags: DataFrame, max_terms: int) -> DataFrame:
-    """The terms of two or more examples that differ most between the classes, by a G-test, with their ``log_ratio``."""
+    """The terms of two or more examples that differ most between the classes, by a G-test, with their ``log_ratio``.
+
+    The commonest terms are among them in any case: a term may say nothing alone, and still change another's meaning.
+    """
     masses = bags.selectExpr("label", "aggregate(values, 0D, (mass, value) -> mass + value) AS mass")
     share = masses.agg(F.expr("(nvl(sum(label * mass), 0) + 1) / (nvl(sum(mass), 0) + 2)")).first()[0]
     counted = (
@@ -81,13 +85,15 @@ def _telling_terms(bags: DataFrame, max_terms: int) -> DataFrame:
     classes = [(F.col("toxic"), share), (F.expr("mass - toxic"), 1 - share)]
     surprise = sum(F.when(seen > 0, seen * F.log(seen / F.col("mass") / due)).otherwise(0) for seen, due in classes)
     toxic, clean = (F.log(seen / due + PRIOR_MASS) for seen, due in classes)
-    return counted.orderBy(surprise.desc(), "term").limit(max_terms).select("term", (toxic - clean).alias("log_ratio"))
+    common = counted.orderBy(F.desc("examples"), "term").limit(max_terms // 32)
+    telling = counted.orderBy(surprise.desc(), "term").limit(max_terms - max_terms // 32)
+    return common.union(telling).select("term", (toxic - clean).alias("log_ratio"))
 
 
 def _training_rows(bags: DataFrame, hashes: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     """Collect the examples with only the chosen terms."""
 
-    def narrow(batches):
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = HashSet(hashes)
         for batch in batches:
             positions, columns = vocabulary.find(batch["terms"].flatten().to_numpy().view(np.uint64))
@@ -122,7 +128,8 @@ def train_toxicity(
     """
     examples = labelled_examples(documents, labels, label, max_examples, id_column, text)
     with scratch_tables(documents.sparkSession, "examples") as keep:
-        bags = keep(examples.select("draw", "label", F.inline(F.array(over_texts("text", _bags, BAG))), F.monotonically_increasing_id().alias("example")))
+        bags = with_fields(examples, over_texts("text", _bags, BAG)).drop("text")
+        bags = keep(bags.withColumn("example", F.monotonically_increasing_id()))
         firsts = bags.groupBy("sketch", "label").agg(F.expr("min(struct(draw, example)) AS first"))
         bags = bags.join(F.broadcast(firsts.orderBy("first").limit(max_examples).select("first.example")), "example")
         terms = _telling_terms(bags, max_terms if bags.select("label").distinct().count() > 1 else 0).toArrow()
