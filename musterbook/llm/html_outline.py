@@ -31,7 +31,7 @@ UNSHOWN = set("noscript template svg select button object canvas audio video dat
 # For elements whose end tag is optional: the open ones that a start tag ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(("tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody"})
-OUTLINED = PROSE | BOXES | UNSHOWN
+OUTLINED = PROSE | BOXES
 
 
 @dataclass(slots=True)
@@ -52,9 +52,9 @@ class Outline:
     def __init__(self, html: str):
         self.elements = [Element("body", -1)]
         self.blocks: list[tuple[int, str, int]] = []
-        self._open, self._open_tags = [0], Counter()
+        self._open, self._open_tags, self._unshown = [0], Counter(), None
         self._pieces, self._linked, self._in_link, self._after_break = [], 0, False, False
-        position = int(html.startswith("﻿"))
+        position = int(html.startswith("\ufeff"))
         for markup in MARKUP.finditer(html):
             if markup.start() > position:
                 self._text(html[position : markup.start()])
@@ -65,6 +65,8 @@ class Outline:
         self._end_block()
 
     def _text(self, text: str) -> None:
+        if self._unshown:
+            return
         self._pieces.append(unescape(text))
         self._after_break = self._after_break and text.isspace()
         if self._in_link:
@@ -76,7 +78,11 @@ class Outline:
         self._pieces, self._linked = [], 0
 
     def _tag(self, tag: str, closes: bool, attributes: str) -> None:
-        if tag == "a":
+        if self._unshown and self._is_skipped(tag, closes):
+            return
+        if tag in UNSHOWN and not closes and not attributes.endswith("/"):
+            self._unshown = tag, Counter([tag])
+        elif tag == "a":
             self._in_link = not closes and "href" in attributes.lower()
         elif tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
@@ -85,9 +91,18 @@ class Outline:
             self._after_break = True
         elif tag in OUTLINED and closes:
             self._close(tag)
-        elif tag in OUTLINED and not (tag in UNSHOWN and attributes.endswith("/")):
+        elif tag in OUTLINED:
             self._start(tag, attributes)
 
+    def _is_skipped(self, tag: str, closes: bool) -> bool:
+        """Follow the tags inside an element that is not shown. It ends with its end tag, or with the block around it."""
+        outermost, depths = self._unshown
+        ends_block = closes and depths[tag] <= 0 and self._open_tags[tag] > 0
+        depths[tag] += -1 if closes else 1
+        if ends_block or not depths[outermost]:
+            self._unshown = None
+        return not ends_block
+
     def _pop(self) -> str:
         tag = self.elements[self._open.pop()].tag
         self._open_tags[tag] -= 1
@@ -102,14 +117,14 @@ class Outline:
 
     def _start(self, tag: str, attributes: str) -> None:
         self._end_block()
-        while tag not in UNSHOWN and ((top := self.elements[self._open[-1]].tag) == "p" or top in ENDS.get(tag, ())):
+        while (top := self.elements[self._open[-1]].tag) == "p" or top in ENDS.get(tag, ()):
             self._pop()
-        element = Element(tag, self._open[-1], hidden=tag in UNSHOWN)
+        element = Element(tag, self._open[-1])
         if attributes:
             given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
             element.names = f"{given.get('class', '')} {given.get('id', '')}".strip()
             element.role = given.get("role", "").lower()
-            element.hidden |= "hidden" in given or given.get("aria-hidden") == "true"
+            element.hidden = "hidden" in given or given.get("aria-hidden") == "true"
             element.hidden |= bool(INVISIBLE_STYLE.search(given.get("style", "").lower()))
         self.elements[element.parent].children.append(len(self.elements))
         self._open.append(len(self.elements))

@@ -10,10 +10,11 @@ from xxhash import xxh3_64_intdigest
 from musterbook.llm.html_outline import HEADINGS, PROSE, Element, Outline
 
 ATTENUATION = 0.9
-MIN_SHARE = 0.25
+MIN_SHARE, NEARLY_ALL = 0.25, 0.9
 MAX_LINK_SHARE = 0.7
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 DIGITS = re.compile(r"\d+")
+LANDMARKS = ("article", "main")
 
 # What authors call the furniture around an article: in tags, in ARIA roles, and in the words of classes and ids.
 FURNITURE_TAGS = set("nav aside footer dialog menu".split())
@@ -42,6 +43,22 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
 
 
+def _tally(amounts: Iterator[tuple[int, float]]) -> Counter:
+    tally = Counter()
+    for at, amount in amounts:
+        tally[at] += amount
+    return tally
+
+
+def _is_landmark(element: Element) -> bool:
+    return element.tag in LANDMARKS or element.role in LANDMARKS
+
+
+def _is_declared_furniture(element: Element, in_landmark: bool) -> bool:
+    heads_page = element.tag == "header" and not in_landmark
+    return element.hidden or heads_page or element.tag in FURNITURE_TAGS or element.role in FURNITURE_ROLES
+
+
 class Page:
     """An outline whose elements are mapped to the ``nodes`` of the host's tree. Lists run parallel to the elements.
 
@@ -86,31 +103,31 @@ class Page:
             within[at] = within[at] or within[self.elements[at].parent]
         return within
 
-    def _tally(self, amounts: Iterator[tuple[int, float]]) -> Counter:
-        tally = Counter()
-        for at, amount in amounts:
-            tally[at] += amount
-        return tally
-
     def _furniture(self) -> list[bool]:
-        """The elements that the markup itself declares to be no part of an article, with all they hold.
+        """The elements that the markup itself marks as no part of an article, with all they hold.
 
-        A name or a form is overruled if it wraps the page's main part, as in ``<div class="has-sidebar">``.
+        Tags and roles are believed. A name or a form is only a hint, since a ``<div class="has-sidebar">`` may well
+        wrap the whole page. Two of these signs overrule it: it holds the first landmark, the headline, or most text.
         """
-        plain = self._totals(self._tally((at, len(text) - linked) for at, text, linked in self.blocks))
         landmarks = [_is_landmark(element) for element in self.elements]
         in_landmark = self._within(landmarks)
+        declared = self._within([_is_declared_furniture(*pair) for pair in zip(self.elements, in_landmark)])
+        plain = self._totals(_tally((at, len(text) - linked) for at, text, linked in self.blocks if not declared[at]))
         holds_first = self._totals({landmarks.index(True): 1} if any(landmarks) else {})
-        headlines = self._totals({at: 1 for at, element in enumerate(self.elements) if element.tag == "h1"})
-        marked = []
-        for at, element in enumerate(self.elements):
-            words = {word.lower() for word in NAME_WORD.findall(element.names)} if element.names else ()
-            heads_page = not in_landmark[at] and (element.tag == "header" or "header" in words and not headlines[at])
-            declared = element.hidden or element.tag in FURNITURE_TAGS or element.role in FURNITURE_ROLES or heads_page
-            hinted = element.tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
-            signs = bool(holds_first[at]) + bool(headlines[at]) + (2 * plain[at] > plain[0])
-            marked.append(declared or hinted and signs < 2)
-        return self._within(marked)
+        headlines = self._totals({at: 1 for at, e in enumerate(self.elements) if e.tag == "h1" and not declared[at]})
+
+        def is_hinted(at: int, element: Element) -> bool:
+            words = {word.lower() for word in NAME_WORD.findall(element.names)}
+            if "header" in words and not (in_landmark[at] or headlines[at] or holds_first[at]):
+                return True
+            if element.tag != "form" and FURNITURE_WORDS.isdisjoint(words):
+                return False
+            if headlines[0] and not headlines[at]:
+                return not (landmarks[at] and holds_first[at] and plain[at] > NEARLY_ALL * plain[0])
+            size = (2 * plain[at] > plain[0]) + (plain[at] > NEARLY_ALL * plain[0] and len(element.children) > 1)
+            return bool(holds_first[at]) + bool(headlines[at]) + size < 2
+
+        return self._within([declared[at] or is_hinted(at, element) for at, element in enumerate(self.elements)])
 
     def _composite(self, known: list[Importance], own: Counter, sizes: list[float]) -> list[float]:
         """The importance of each branch: that of its node's presentation, blended with the mean of what it holds."""
@@ -126,16 +143,15 @@ class Page:
     def _main_branch(self, worth: list[float], furniture: list[bool]) -> int:
         """The innermost declared article that holds a fair share of the page's worth, else the box of its headline."""
         enough = [not furniture[at] and value >= MIN_SHARE * worth[0] for at, value in enumerate(worth)]
-        for kind in ("article", "main"):
+        for kind in LANDMARKS:
             found = [at for at, e in enumerate(self.elements) if enough[at] and kind in (e.tag, e.role)]
             if len(found) == 1:
                 return found[0]
+        boxes = [0] * len(self.elements)
         for at, element in enumerate(self.elements):
-            if element.tag == "h1" and not furniture[at]:
-                while not (enough[at] and self.elements[at].tag not in PROSE):
-                    at = self.elements[at].parent
-                if at:
-                    return at
+            boxes[at] = at if enough[at] and element.tag not in PROSE else boxes[element.parent]
+            if element.tag == "h1" and boxes[at] and not furniture[at]:
+                return boxes[at]
         return 0
 
     def main_text(self, tree: Mapping[int, Importance], threshold: float) -> str:
@@ -146,23 +162,19 @@ class Page:
         furniture = self._furniture()
         known = [tree.get(node, UNSEEN) for node in self.nodes]
         blocks = [block for block in self.blocks if not furniture[block[0]]]
-        own = self._tally((at, len(text)) for at, text, _ in blocks)
-        sizes, links = self._totals(own), self._totals(self._tally((at, linked) for at, _, linked in blocks))
+        own = _tally((at, len(text)) for at, text, _ in blocks)
+        sizes, links = self._totals(own), self._totals(_tally((at, linked) for at, _, linked in blocks))
         composite = self._composite(known, own, sizes)
         prose = ((at, len(text) - linked) for at, text, linked in blocks if self.elements[at].tag not in HEADINGS)
-        main = self._main_branch(self._totals(self._tally((at, size * composite[at]) for at, size in prose)), furniture)
+        main = self._main_branch(self._totals(_tally((at, size * composite[at]) for at, size in prose)), furniture)
         inside = self._within([at == main for at in range(len(self.elements))])
-        noisy = self._within(
-            [
-                inside[at]
-                and at != main
-                and not (main and element.tag in PROSE and (element.tag in HEADINGS or not element.names))
-                and (composite[at] < threshold * composite[main] or links[at] > MAX_LINK_SHARE * sizes[at])
-                for at, element in enumerate(self.elements)
-            ]
-        )
-        return "\n".join(text for at, text, _ in blocks if inside[at] and not noisy[at])
+        headlines = self._totals({at: 1 for at in own if self.elements[at].tag == "h1"})
 
+        def is_noise(at: int, element: Element) -> bool:
+            is_plain = element.tag in HEADINGS or element.tag in PROSE and not element.names
+            if at == main or not inside[at] or main and (is_plain or headlines[at]):
+                return False
+            return composite[at] < threshold * composite[main] or links[at] > MAX_LINK_SHARE * sizes[at]
 
-def _is_landmark(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.role in ("article", "main")
+        noisy = self._within([is_noise(at, element) for at, element in enumerate(self.elements)])
+        return "\n".join(text for at, text, _ in blocks if inside[at] and not noisy[at])
