@@ -83,7 +83,7 @@ def parse_archive(content: bytes) -> Iterator[Record]:
     """
     stream = io.BytesIO(content)
     if content.startswith(GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**16)
+        stream = gzip.GzipFile(fileobj=stream)
     in_step = True
     try:
         for line in stream:
