@@ -5,6 +5,7 @@ Of several cells that match one try only the rightmost counts, and the first try
 Every row is resolved on its own, so the step needs no shuffle and works on streams.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from itertools import chain
@@ -43,22 +44,17 @@ DEFAULT_ALIASES: Aliases = {
     "pct_migrant": ("% Migrant", "% Migrant Workers", "pct_migrant", "Migrant %", "Migrant"),
 }
 
-MAX_ALIASES = 5_000
+# So many aliases of a field are tried by code of their own. Any further ones are looked up together in one list.
+INLINE_TRIES = 8
 
 # A null of the same type as whatever a try can find.
 _NOTHING_FOUND = "get(_found, -1)"
 
 
 def load_aliases(settings: DataFrame) -> Aliases:
-    """Read a settings table of ``alias_id``, ``field_name`` and ``header``; a lower id is tried first.
-
-    Aliases become constants of the query plan, so a table too large for that is an error.
-    """
-    entries = settings.select("alias_id", "field_name", "header").take(MAX_ALIASES + 1)
-    if len(entries) > MAX_ALIASES:
-        raise ValueError(f"The alias table has more than {MAX_ALIASES} entries.")
+    """Read a settings table of ``alias_id``, ``field_name`` and ``header``; a lower id is tried first."""
     aliases: dict[str, list[str]] = {}
-    for _, field, header in sorted(entries):
+    for _, field, header in sorted(settings.select("alias_id", "field_name", "header").collect()):
         aliases.setdefault(field, []).append(header)
     return aliases
 
@@ -81,6 +77,11 @@ def _text(value: str) -> str:
     return f"string(X'{value.encode().hex()}')"
 
 
+def _texts(values: Sequence[str]) -> str:
+    """One SQL constant for a list of any length."""
+    return f"from_json({_text(json.dumps(list(values)))}, 'ARRAY<STRING>')"
+
+
 def _normalized(headers: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(re.sub(IGNORED_IN_HEADERS, "", header.lower()) for header in headers))
 
@@ -90,7 +91,7 @@ def _settled_headers(aliases: Aliases) -> list[str]:
     resembled = {field: set(_normalized(headers)) for field, headers in aliases.items()}
     return [
         header
-        for header in dict.fromkeys(chain.from_iterable(aliases.values()))
+        for header in dict.fromkeys(chain.from_iterable(headers[:INLINE_TRIES] for headers in aliases.values()))
         if all(header in aliases[field] for field, forms in resembled.items() if _normalized([header])[0] in forms)
     ]
 
@@ -107,8 +108,21 @@ def _searchable(rows: DataFrame, found: Column, aliases: Aliases) -> DataFrame:
     return rows.withColumns({"_exact": exact, "_normalized": normalized, "_found": F.reverse(found)})
 
 
+def _first_found(headers: Sequence[str], among: str) -> str:
+    """SQL for what the first successful try of ``headers`` finds in the column ``among``."""
+    wanted = f"array({', '.join(map(_text, headers))})"
+    if len(headers) > INLINE_TRIES:
+        wanted = f"array_intersect({_texts(headers)}, {among})"
+    # The lambda also keeps the projection out of whole-stage code generation, which would put the
+    # tries of all fields into one method too large for the JVM to compile.
+    attempt = f"get(_found, int(array_position({among}, _wanted)) - 1)"
+    return f"aggregate({wanted}, {_NOTHING_FOUND}, (_won, _wanted) -> coalesce(_won, {attempt}))"
+
+
 def _exact_match(headers: Sequence[str]) -> str:
-    tries = [f"get(_found, int(array_position(_exact, {_text(header)})) - 1)" for header in headers]
+    tries = [f"get(_found, int(array_position(_exact, {_text(header)})) - 1)" for header in headers[:INLINE_TRIES]]
+    if further := headers[INLINE_TRIES:]:
+        tries.append(_first_found(further, "_exact"))
     return f"coalesce({', '.join(tries)})" if tries else _NOTHING_FOUND
 
 
@@ -116,12 +130,7 @@ def _any_match(headers: Sequence[str]) -> str:
     """SQL for what the first successful try finds: the exact tries first, then the normalized ones."""
     if not headers:
         return _NOTHING_FOUND
-    # The lambda also keeps the projection out of whole-stage code generation, which would put the
-    # tries of all fields into one method too large for the JVM to compile.
-    wanted = ", ".join(map(_text, _normalized(headers)))
-    attempt = "get(_found, int(array_position(_normalized, _wanted)) - 1)"
-    normalized = f"aggregate(array({wanted}), {_NOTHING_FOUND}, (_won, _wanted) -> coalesce(_won, {attempt}))"
-    return f"coalesce({_exact_match(headers)}, {normalized})"
+    return f"coalesce({_exact_match(headers)}, {_first_found(_normalized(headers), '_normalized')})"
 
 
 def resolve_aliases(rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
@@ -131,6 +140,17 @@ def resolve_aliases(rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> Data
     return _searchable(rows, texts, aliases).withColumns(values).drop("_exact", "_normalized", "_found")
 
 
+def _filled_cells() -> Column:
+    return F.transform("cells", lambda cell: F.when(has_text(cell["value"]), cell))
+
+
+def with_chosen_cell(rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
+    """Add to rows of ``cells`` the ``cell`` that their ``field_name`` takes, or null."""
+    choices = "".join(f"WHEN {_text(field)} THEN {_any_match(headers)} " for field, headers in aliases.items())
+    chosen = f"CASE field_name {choices}END" if choices else _NOTHING_FOUND
+    return _searchable(rows, _filled_cells(), aliases).selectExpr(*rows.columns, f"{chosen} AS cell")
+
+
 def trace_aliases(rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
     """One row per input row and field that finds text: ``header``, ``raw_value`` and ``match_kind``."""
     winners = [
@@ -138,9 +158,8 @@ def trace_aliases(rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFr
         for field, headers in (aliases or {"": ()}).items()
     ]
     carried = [column for column in rows.columns if column != "cells"]
-    filled = F.transform("cells", lambda cell: F.when(has_text(cell["value"]), cell))
     return (
-        _searchable(rows, filled, aliases)
+        _searchable(rows, _filled_cells(), aliases)
         .selectExpr(*carried, f"array({', '.join(winners)}) AS winners")
         .selectExpr(*carried, "inline_outer(winners)")
         .where("cell IS NOT NULL")

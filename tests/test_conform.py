@@ -45,10 +45,12 @@ def test_a_wide_table_can_be_conformed(spark):
     assert (row.n, row.factory_name, row.brand, row.postal_code, row.pct_female) == (7, "Acme", "X", "1200", 45)
 
 
-def test_an_oversized_alias_table_is_refused(spark):
-    settings = frame(spark, "header_aliases", [(id_, "city", "City") for id_ in range(aliases.MAX_ALIASES + 1)])
-    with pytest.raises(ValueError, match="alias table"):
-        aliases.load_aliases(settings)
+def test_thousands_of_aliases_are_tried_in_order(spark):
+    entries = [(id_, ("city", "state", "brand")[id_ % 3], f"Name's {id_}") for id_ in range(6000)]
+    cells = [("Name's 5997", "late"), ("Name's 3000", " "), ("Name's 4500", "first"), ("NAMES-3", "normalized")]
+    cells += [("names 5998", "far"), ("NAMES 1000", "near")]
+    row = conform_rows(rows_of(spark, cells), aliases.load_aliases(frame(spark, "header_aliases", entries))).first()
+    assert (row.city, row.state, row.brand) == ("FIRST", "near", None)
 
 
 def test_unstorable_values(spark):
