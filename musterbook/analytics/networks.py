@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.spelling import CURRENT_RULES
 from musterbook.operators.components import connected_components, link_to_lowest, with_component
 from musterbook.operators.frames import join_per_key, union_all
+from musterbook.operators.similarity import one_slip_apart, remainders
 from musterbook.runtime import materialize
 
 
@@ -17,51 +18,29 @@ def _distinct_names(dim_factory: DataFrame) -> DataFrame:
     return _names(dim_factory).groupBy("name").agg(F.min("factory_id").alias("id"))
 
 
-def _remainders(names: DataFrame) -> DataFrame:
-    """A 128-bit digest of each name without its character at ``gap``, and of the whole name at gap 0.
-
-    Two names are one slip apart exactly if they leave the same remainder at the same gap, or if one
-    is a remainder of the other. So names meet by equality, and never by comparing all with all.
-    """
-    remainder = "if(gap = 0, name, overlay(name PLACING '' FROM gap FOR 1))"
-    return (
-        names.selectExpr("id", "name", "explode(sequence(0, length(name))) AS gap")
-        .selectExpr("id", "gap", f"{remainder} AS remainder")
-        .selectExpr("id", "gap", "xxhash64(remainder) AS digest", "xxhash64(1, remainder) AS check")
-    )
-
-
 def similar_names(dim_factory: DataFrame) -> DataFrame:
-    """Every pair of canonical names that differ by one inserted, deleted or replaced code point.
-
-    Only names with a common remainder meet. Their number is bounded by length and alphabet, not by the table.
-    """
+    """Every pair of canonical names that differ by one inserted, deleted or replaced code point."""
     names = _distinct_names(dim_factory)
-    remainders = _remainders(names)
-    pairs = (
-        remainders.selectExpr("digest", "id AS a", "gap AS a_gap")
-        .join(remainders.selectExpr("digest", "id AS b", "gap AS b_gap").hint("merge"), "digest")
-        .where("a < b AND (a_gap = b_gap OR least(a_gap, b_gap) = 0)")
-        .selectExpr("a AS left_id", "b AS right_id")
-        .distinct()
-    )
     return (
-        pairs.join(names.selectExpr("id AS left_id", "name AS left_name"), "left_id")
+        one_slip_apart(names)
+        .join(names.selectExpr("id AS left_id", "name AS left_name"), "left_id")
         .join(names.selectExpr("id AS right_id", "name AS right_name"), "right_id")
-        .where("levenshtein(left_name, right_name, 1) = 1")
         .select("left_id", "right_id", "left_name", "right_name")
     )
 
 
 def name_links(dim_factory: DataFrame) -> DataFrame:
-    """Pairs of ids that connect all equal or near names, about one per name rather than all there are."""
-    same_remainder = Window.partitionBy("digest", "check").orderBy("gap")
-    lowest_at_gap = F.min("id").over(same_remainder.rangeBetween(Window.currentRow, Window.currentRow))
-    whole_name = F.min(F.when(F.col("gap") == 0, F.col("id"))).over(same_remainder)
+    """Pairs of ids that connect all equal or near names, about one per name rather than all there are.
+
+    Among the names with one remainder, each is linked to the earlier one whose gaps reach furthest into its own.
+    """
+    by_gap = Window.partitionBy("digest", "check").orderBy("first_gap", "id")
+    before = by_gap.rowsBetween(Window.unboundedPreceding, -1)
+    whole_name = F.min(F.when(F.col("last_gap") == 0, F.col("id"))).over(before)
     near = (
-        _remainders(_distinct_names(dim_factory))
-        .select("id", F.array(lowest_at_gap, whole_name).alias("partners"))
-        .selectExpr("id", "explode(partners) AS partner")
+        remainders(_distinct_names(dim_factory))
+        .withColumns({"furthest": F.max(F.struct("last_gap", "id")).over(before), "whole_name": whole_name})
+        .selectExpr("id", "explode(array(if(furthest.last_gap >= first_gap, furthest.id, NULL), whole_name)) AS partner")
         .where("id != partner")
         .selectExpr("least(id, partner) AS left_id", "greatest(id, partner) AS right_id")
     )

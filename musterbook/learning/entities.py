@@ -1,18 +1,17 @@
 """Proposing merges of factories and of locations that the spelling rules keep apart.
 
-Candidates come from several blocking keys, from loose to tight. Within a block each member is paired
-with the lowest one only, so their number grows with the members, not with their square.
+Candidates are chosen by similarity alone, and all of them are scored: texts one slip apart, and texts that share
+most of their words where they have something else in common. The more that is, the fewer words they need to share.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.analytics.networks import name_links
 from musterbook.functions.spelling import CURRENT_RULES
-from musterbook.learning.linkage import agrees, graded, propose_merges, text_similarity
+from musterbook.learning.linkage import agrees, as_records, graded, name_members, propose_merges, text_similarity
 from musterbook.model import FACTORY, LOCATION
-from musterbook.operators.components import link_to_lowest
-from musterbook.operators.frames import packed, union_all
+from musterbook.operators.frames import union_all
+from musterbook.operators.similarity import one_slip_apart, rarest_first, similar_sets
 from musterbook.runtime import materialize
 
 # Common short forms in addresses.
@@ -37,20 +36,28 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0)
 
 
-def _ties(facts: DataFrame, member: str, tie: str) -> DataFrame:
-    """What each member is tied to by its facts, and the typical headcount reported there."""
-    tied = facts.selectExpr(f"{member} AS id", f"{tie} AS tie", "total_workers").dropna(subset=["id", "tie"])
-    return materialize(tied.groupBy("id", "tie").agg(F.expr("avg(ln(total_workers)) AS log_workers")))
+def _candidates(records: DataFrame, ties: DataFrame, text: str, scopes: dict[str, float], tied: dict[str, float]) -> DataFrame:
+    """The pairs of spellings whose ``text`` is one slip apart, or whose words are alike within a scope.
 
+    A scope is SQL for what both must have in common, with the Jaccard similarity that they then need.
+    The scopes in ``tied`` may name a ``tie``.
+    """
+    wholes = records.where("is_whole")
+    texts = wholes.selectExpr("id", f"{text} AS name", f"xxhash64({text}) AS text_id")
+    slips = (
+        one_slip_apart(texts.selectExpr("text_id AS id", "name").distinct())
+        .join(texts.selectExpr("text_id AS left_id", "id AS one"), "left_id")
+        .join(texts.selectExpr("text_id AS right_id", "id AS other"), "right_id")
+        .selectExpr("least(one, other) AS left_id", "greatest(one, other) AS right_id")
+    )
+    worded = wholes.drop("words").join(rarest_first(wholes), "id")
 
-def _with_tie_summary(described: DataFrame, ties: DataFrame) -> DataFrame:
-    summary = ties.groupBy("id").agg(F.count("*").alias("ties"), F.avg("log_workers").alias("log_workers"))
-    return materialize(described.join(summary, "id", "left"))
-
+    def scoped(rows: DataFrame, thresholds: dict[str, float]) -> DataFrame:
+        listed = ", ".join(f"xxhash64('{scope}', {scope}), {threshold}D" for scope, threshold in thresholds.items())
+        return rows.selectExpr("id", "words", f"stack({len(thresholds)}, {listed}) AS (scope, threshold)")
 
-def _blocks(records: DataFrame, *keys: str) -> DataFrame:
-    """Each record's blocks. Every key is SQL for an array of hashes."""
-    return records.selectExpr("id", f"explode(concat({', '.join(keys)})) AS block")
+    sets = materialize(union_all([scoped(worded, scopes), scoped(worded.join(ties, "id"), tied)]))
+    return union_all([slips, similar_sets(sets)])
 
 
 def match_factories(
@@ -59,34 +66,17 @@ def match_factories(
     """Differently named factories that are one company, going by name, attributes, sites and headcount."""
     site = F.xxhash64(*CURRENT_RULES.spell_all("address", "city", "country").values())
     sites = dim_location.select("location_id", site.alias("site"))
-    ties = _ties(facts.join(sites, "location_id"), "factory_id", "site")
-    described = (
-        dim_factory.withColumns(CURRENT_RULES.spell_all(*FACTORY.key, *FACTORY.attributes))
-        .withColumn("words", F.array_distinct(_words("factory_name")))
-        .selectExpr("factory_id AS id", "factory_name AS spelling", "words", *FACTORY.attributes)
-    )
-    records = _with_tie_summary(described, ties)
-    # The same words in any order; or, within a supplier group, all words but one.
-    by_name = _blocks(
-        records,
-        "array(xxhash64(sort_array(words)))",
-        "transform(words, word -> xxhash64(supplier_group, array_remove(words, word)))",
-        "array(xxhash64(supplier_group, words))",
-    )
-    # The same site, and for crowded sites also the same description or a word of the name.
-    by_site = _blocks(
-        records.join(ties.select("id", "tie"), "id"),
-        "array(xxhash64(tie), xxhash64(tie, supplier_group, factory_type))",
-        "transform(words, word -> xxhash64(tie, word))",
-    )
-    candidates = union_all([name_links(dim_factory), link_to_lowest(union_all([by_name, by_site]), "id", "block")])
+    named = name_members(dim_factory, "factory_id", FACTORY.key, CURRENT_RULES.spell("factory_name"))
+    named = named.withColumns(CURRENT_RULES.spell_all(*FACTORY.attributes))
+    tenancies = facts.join(sites, "location_id").selectExpr("factory_id AS member_id", "site AS tie", "total_workers")
+    records, ties = as_records(named, tenancies, FACTORY.attributes)
+    records = materialize(records.withColumn("words", F.array_distinct(_words("spelling"))))
+    candidates = _candidates(records, ties, "spelling", {"words": 1.0, "supplier_group": 0.6}, {"tie": 0.5})
     shared_words = "size(array_intersect(a.words, b.words)) / greatest(size(a.words), size(b.words), 1)"
     name_level = graded(f"greatest({text_similarity('spelling')}, {shared_words})", (0.6, 0.8, 0.9))
     other_features = {f"same_{attribute}": agrees(attribute) for attribute in FACTORY.attributes}
     other_features |= {"sites": OVERLAP_LEVEL, "headcount": SIZE_LEVEL}
-    merges = propose_merges(
-        records, candidates, ties.select("id", "tie"), {"name": name_level}, other_features, min_probability
-    )
+    merges = propose_merges(named, records, ties, candidates, {"name": name_level}, other_features, min_probability)
     return merges.selectExpr(
         "member.id AS factory_id",
         "member.spelling AS factory_name",
@@ -102,33 +92,23 @@ def match_locations(facts: DataFrame, dim_location: DataFrame, min_probability:
     Addresses are compared as sorted words with short forms spelled out, and their numbers apart, since
     next door differs by one digit. The factories and headcounts reported there count too.
     """
-    ties = _ties(facts, "location_id", "factory_id")
+    spelling = F.struct(*(spelled.alias(name) for name, spelled in CURRENT_RULES.spell_all(*LOCATION.key).items()))
+    named = name_members(dim_location, "location_id", LOCATION.key, spelling)
+    records, ties = as_records(named, facts.selectExpr("location_id AS member_id", "factory_id AS tie", "total_workers"))
     long_forms = ", ".join(f"'{short}', '{long}'" for short, long in ABBREVIATIONS.items())
-    described = (
-        dim_location.withColumns(CURRENT_RULES.spell_all(*LOCATION.key))
-        .withColumns({"spelling": packed(LOCATION.key), "words": _words("address")})
-        .withColumn("words", F.expr(f"sort_array(transform(words, word -> nvl(map({long_forms})[word], word)))"))
+    records = materialize(
+        records.withColumn("words", _words("spelling.address"))
+        .withColumn("words", F.expr(f"transform(words, word -> nvl(map({long_forms})[word], word))"))
         .selectExpr(
-            "location_id AS id",
-            "spelling",
-            "words",
-            "array_join(words, ' ') AS wording",
-            "array_join(filter(words, word -> word < ':'), ' ') AS numbers",
-            "struct(city, country) AS town",
-            "upper(translate(postal_code, ' -', '')) AS postal",
+            "*",
+            "array_join(sort_array(words), ' ') AS wording",
+            "array_join(filter(sort_array(words), word -> word < ':'), ' ') AS numbers",
+            "concat_ws(', ', spelling.city, spelling.country) AS town",
+            "upper(translate(spelling.postal_code, ' -', '')) AS postal",
         )
     )
-    records = _with_tie_summary(described, ties)
-    # The same words or house numbers in a town or postal area; or, in a town, all words but one.
-    by_address = _blocks(
-        records,
-        "array(xxhash64(spelling), xxhash64(town, words), xxhash64(postal, words), xxhash64(postal, numbers))",
-        "transform(words, word -> xxhash64(town, array_remove(words, word)))",
-    )
-    # A factory's sites in one town.
-    by_tenant = _blocks(
-        records.join(ties.select("id", "tie"), "id"), "array(xxhash64(tie, town), xxhash64(tie, town, numbers))"
-    )
+    scopes, tied = {"town": 0.6, "postal, numbers": 0.5}, {"tie, town": 0.5, "tie, town, numbers": 0.25}
+    candidates = _candidates(records, ties, "concat_ws(' ', words, town)", scopes, tied)
     one_extends_other = "contains(a.postal, b.postal) OR contains(b.postal, a.postal)"
     text_features = {
         "address": graded(text_similarity("wording"), (0.6, 0.85, 0.97)),
@@ -136,10 +116,7 @@ def match_locations(facts: DataFrame, dim_location: DataFrame, min_probability:
         "postal_code": f"CASE WHEN {one_extends_other} THEN 3 ELSE int({text_similarity('postal')} >= 0.6) END",
     }
     other_features = {"factories": OVERLAP_LEVEL, "headcount": SIZE_LEVEL}
-    candidates = link_to_lowest(union_all([by_address, by_tenant]), "id", "block")
-    merges = propose_merges(
-        records, candidates, ties.select("id", "tie"), text_features, other_features, min_probability
-    )
+    merges = propose_merges(named, records, ties, candidates, text_features, other_features, min_probability)
     return merges.selectExpr(
         "member.id AS location_id",
         *(f"member.spelling.{field}" for field in ("address", "city", "postal_code")),

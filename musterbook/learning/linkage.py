@@ -3,17 +3,19 @@
 Candidate pairs are compared on a few features, each giving a level of agreement from 0 to 3, or null
 if nothing is known. The model of Fellegi and Sunter ("A Theory for Record Linkage", 1969) is fitted to
 them by expectation maximisation. Members that are spellings of each other serve as known matches.
+
+Records are named by hashes of their text, so the members' ids decide nothing but who survives.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.components import connected_components
-from musterbook.operators.frames import join_per_key
+from musterbook.operators.components import connected_components, link_to_lowest, with_component
+from musterbook.operators.frames import first_per_key, join_per_key, union_all
 from musterbook.runtime import materialize
 
 LEVELS = 4
@@ -74,9 +76,37 @@ def agrees(column: str) -> str:
     return f"3 * int(a.{column} = b.{column})"
 
 
-def text_similarity(column: str) -> str:
-    """SQL for the share of the longer text that needs no edit to become the other."""
-    return f"1 - levenshtein(a.{column}, b.{column}) / greatest(length(a.{column}), length(b.{column}), 1)"
+def text_similarity(column: str, least: float = 0.6) -> str:
+    """SQL for the share of the longer text that needs no edit to become the other; 0 where that is below ``least``."""
+    longer = f"greatest(length(a.{column}), length(b.{column}), 1)"
+    edits = f"nullif(levenshtein(a.{column}, b.{column}, int({1 - least:.6f} * {longer})), -1)"
+    return f"1 - nvl({edits} / {longer}, 1)"
+
+
+def name_members(members: DataFrame, id_column: str, stored: Sequence[str], spelling: Column) -> DataFrame:
+    """Add each member's canonical ``spelling`` and the ids of its two records.
+
+    The record ``whole`` stands for all members of that spelling, and is matched with other spellings. The record
+    ``variant`` stands for its text as ``stored``; the variants of one spelling are the known matches.
+    """
+    ids = {"variant": F.xxhash64(F.lit(0), *stored), "whole": F.xxhash64(F.lit(1), spelling)}
+    return members.withColumns({"member_id": F.col(id_column), "spelling": spelling, **ids})
+
+
+def as_records(named: DataFrame, facts: DataFrame, described: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The records of ``name_members``, and what each is tied to by ``facts`` of ``member_id``, ``tie`` and workers.
+
+    A record has its ``id``, ``spelling``, ``is_whole``, the columns ``described``, its number of ``ties``, and
+    the typical headcount reported there.
+    """
+    of_member = named.selectExpr("*", "stack(2, whole, true, variant, false) AS (id, is_whole)")
+    reported = facts.dropna(subset=["member_id", "tie"]).groupBy("member_id", "tie")
+    per_member = reported.agg(F.expr("avg(ln(total_workers)) AS log_workers")).join(of_member, "member_id")
+    ties = materialize(per_member.groupBy("id", "tie").agg(F.expr("avg(log_workers) AS log_workers")))
+    summary = ties.groupBy("id").agg(F.expr("count(*) AS ties"), F.expr("round(avg(log_workers), 9) AS log_workers"))
+    texts = of_member.select("id", "spelling", "is_whole", "variant", *described)
+    records = first_per_key(texts, ["id"], ["variant", *described]).drop("variant").join(summary, "id", "left")
+    return records, ties.select("id", "tie")
 
 
 def _side_by_side(records: DataFrame, candidates: DataFrame, ties: DataFrame) -> DataFrame:
@@ -103,39 +133,38 @@ def _side_by_side(records: DataFrame, candidates: DataFrame, ties: DataFrame) ->
 
 
 def propose_merges(
+    named: DataFrame,
     records: DataFrame,
-    candidates: DataFrame,
     ties: DataFrame,
+    candidates: DataFrame,
     text_features: Mapping[str, str],
     other_features: Mapping[str, str],
     min_probability: float,
 ) -> DataFrame:
     """Each ``member`` that should merge into a differently spelled ``survivor``, with a ``match_probability``.
 
-    ``records`` has ``id``, the canonical ``spelling``, the number of ``ties`` and whatever the features
-    compare. ``candidates`` has ``left_id`` and ``right_id``. ``ties`` lists, once each, an id and something
-    that it is tied to. Features are SQL over ``a``, ``b`` and ``overlap``. Text features are hidden for
-    known matches, whose text agrees by definition and would teach nothing.
+    ``records`` come from ``as_records``, with whatever else the features compare. All ``candidates``, pairs of
+    whole records as ``left_id`` and ``right_id``, are scored. Features are SQL over ``a``, ``b`` and ``overlap``.
+    Text features are hidden for known matches, whose text agrees by definition and would teach nothing.
     """
+    candidates = union_all([candidates, link_to_lowest(records.where("NOT is_whole"), "id", "spelling")])
     levels = [f"if(is_known, NULL, {sql}) AS {name}" for name, sql in text_features.items()]
     levels += [f"{sql} AS {name}" for name, sql in other_features.items()]
     pairs = _side_by_side(records, candidates, ties).withColumn("is_known", F.expr("a.spelling = b.spelling"))
     compared = materialize(pairs.selectExpr("a_id", "b_id", "is_known", *levels))
     model = fit_linkage(compared, [*text_features, *other_features])
-    matches = compared.withColumn("probability", F.when(F.col("is_known"), 1.0).otherwise(model.probability()))
-    matches = matches.where(F.col("probability") >= min_probability)
+    scored = compared.where("NOT is_known").withColumn("probability", model.probability())
+    matches = scored.where(F.col("probability") >= min_probability)
 
     groups = connected_components(matches.select("a_id", "b_id"))
     # A group is only as certain as its weakest link. The higher end of a link is never a root.
     weakest = (
         matches.join(groups, F.greatest("a_id", "b_id") == F.col("node"))
-        .groupBy("root")
+        .groupBy(F.col("root").alias("entity"))
         .agg(F.min("probability").alias("match_probability"))
     )
-    packed = records.selectExpr("id", "struct(*) AS record")
-    survivors = weakest.join(packed.toDF("root", "survivor"), "root")
-    return (
-        join_per_key(groups.join(packed.toDF("node", "member"), "node"), survivors, ["root"])
-        .where("member.spelling != survivor.spelling")
-        .select("member", "survivor", "match_probability")
-    )
+    members = named.selectExpr("whole", "struct(member_id AS id, spelling) AS member")
+    grouped = materialize(join_per_key(with_component(members, groups, "whole", "entity"), weakest, ["entity"]))
+    survivors = grouped.groupBy("entity").agg(F.min("member").alias("survivor"))
+    merges = join_per_key(grouped, survivors, ["entity"]).where("member.spelling != survivor.spelling")
+    return merges.select("member", "survivor", "match_probability")

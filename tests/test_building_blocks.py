@@ -11,6 +11,7 @@ from musterbook.model import FACTORY
 from musterbook.operators.components import connected_components
 from musterbook.operators.frames import first_per_key, join_per_key, last_per_key, with_previous
 from musterbook.operators.keys import LANES, assign_surrogate_keys
+from musterbook.operators.similarity import rarest_first, similar_sets
 from tests.support import bag, frame
 
 
@@ -55,6 +56,25 @@ def test_near_names_and_their_clusters(spark):
     assert bag(name_clusters(factories)) == bag((id_, root, clusters.count(root)) for id_, root in enumerate(clusters))
 
 
+def test_a_long_run_of_one_character_costs_one_remainder(spark):
+    run = "X" * 100_000
+    factories = frame(spark, FACTORY.table, enumerate([run, run + "X", run[:500] + "Y" + run[501:], run[2:]]))
+    assert bag(similar_names(factories).select("left_id", "right_id")) == bag([(0, 1), (0, 2)])
+    assert bag(name_clusters(factories).select("factory_id", "cluster_id")) == bag(enumerate([0, 0, 0, 3]))
+
+
+def test_similar_sets_are_those_of_comparing_all_pairs(spark):
+    random = Random(5)
+    sets = [sorted(set(random.choices("abcdefghijkl", range(12, 0, -1), k=random.randrange(9)))) for _ in range(120)]
+    ranked = rarest_first(spark.createDataFrame(list(enumerate(sets)), "id BIGINT, words ARRAY<STRING>"))
+    found = similar_sets(ranked.selectExpr("*", "id % 2 AS scope", "if(id % 2 = 0, 0.6D, 0.25D) AS threshold"))
+    assert bag(found) == bag(
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(map(set, sets)), 2)
+        if a and i % 2 == j % 2 and len(a & b) / len(a | b) >= (0.6, 0.25)[i % 2]
+    )
+
+
 def test_surrogate_keys_are_unique_and_independent_of_partitioning(spark):
     keys = spark.range(3 * LANES).selectExpr("string(nullif(id, 0)) AS a", "string(nullif(id % 2, 0)) AS b")
     few, many = (bag(assign_surrogate_keys(keys.repartition(n), "id", ["a", "b"], 2**40)) for n in (1, 13))

@@ -159,3 +159,21 @@ def test_reworded_sites_are_found_and_the_house_next_door_is_not(spark):
         for member, (address, postal_code) in forms.items():
             sites.append((member, address.format(*parts), f"TOWN {id_ % 5}", "s", postal_code.format(*parts), "C", "R"))
     assert_found(match_locations(facts_at(spark, placements), frame(spark, LOCATION.table, sites)), planted)
+
+
+def test_slips_are_found_behind_a_neighbour_whatever_the_order_of_the_ids(spark):
+    random, sites, placements = Random(5), [], []
+    for id_ in range(60):
+        number, street, workers = random.randrange(1, 400), invented_word(random), random.randrange(20, 3000)
+        addresses = {id_: f"{number} {invented_word(random)} road", 100 + id_: f"{number} {street} road"}
+        addresses |= {200 + id_: f"{number} {street[:3]}x{street[4:]} road", 300 + id_: f"{number} {street} ROAD"}
+        sites += [(member, address, "TOWN", "s", "1000", "C", "R") for member, address in addresses.items()]
+        placements += [(member, id_, workers if member >= 100 else random.randrange(20, 3000)) for member in addresses]
+
+    def groups(sign: int) -> set[frozenset]:
+        facts = facts_at(spark, [(sign * member, *rest) for member, *rest in placements])
+        proposals = match_locations(facts, frame(spark, LOCATION.table, [(sign * id_, *rest) for id_, *rest in sites]))
+        return {frozenset([row.address, row.survivor_address]) for row in proposals.collect()}
+
+    address = {id_: text for id_, text, *_ in sites}
+    assert groups(1) == groups(-1) == {frozenset([address[100 + id_], address[200 + id_]]) for id_ in range(60)}
