@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from musterbook.runtime import shuffle_partitions
+from musterbook.runtime import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 SALTS_PER_SHARE = 4
@@ -32,10 +33,39 @@ def packed(columns: Iterable[str]) -> Column:
     return F.expr(_struct(columns))
 
 
+class Sized(NamedTuple):
+    """A materialized frame with its number of rows, their size in bytes, and further figures about them."""
+
+    frame: DataFrame
+    rows: int
+    size: int
+    figures: dict
+
+
+def bytes_of(frame: DataFrame) -> Column:
+    """The size of each row of a frame of numbers, dates and texts."""
+    texts = (f" + nvl(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string")
+    return F.expr(f"{8 * (len(frame.columns) + 1)}L{''.join(texts)}")
+
+
+def measure(frame: DataFrame, **figures: Column) -> Sized:
+    """Materialize a frame. Its size and any further aggregates are taken on the way, without a job of their own."""
+    observation = Observation()
+    figures |= {"_rows": F.expr("count(*)"), "_size": F.sum(bytes_of(frame))}
+    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in figures.items())))
+    taken = observation.get
+    return Sized(stored, taken.pop("_rows"), taken.pop("_size") or 0, taken)
+
+
+def fits(size: int | None) -> bool:
+    """Whether rows of a measured size, null if there are none, may be broadcast."""
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def fits_broadcast(frame: DataFrame, rows: int) -> bool:
     """Whether a frame of so many rows is certain to be small. With text or lists in it, it never is."""
     fixed_width = all(kind in FIXED_WIDTH_TYPES for _, kind in frame.dtypes)
-    return fixed_width and rows * 8 * (len(frame.columns) + 1) <= MAX_BROADCAST_BYTES
+    return fixed_width and fits(rows * 8 * (len(frame.columns) + 1))
 
 
 def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:

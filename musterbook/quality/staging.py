@@ -18,8 +18,9 @@ from musterbook.model import (
     STAGING_FIELDS,
 )
 from musterbook.operators.constraints import check_lengths, check_unique
-from musterbook.operators.frames import join_per_key, last_per_key, none_null, packed, union_all
+from musterbook.operators.frames import join_per_key, join_salted, last_per_key, none_null, packed, union_all
 from musterbook.operators.staging import all_present, canonicalize_keys, require_complete
+from musterbook.runtime import store
 
 PROFILED_FIELDS = ("factory_name", "supplier_group", "product_type", "city", "country_region")
 
@@ -78,7 +79,7 @@ def repeated_rows(staged: DataFrame) -> DataFrame:
         F.min("staging_id").alias("first_staging_id"), F.count("*").alias("copies")
     )
     return (
-        join_per_key(staged, groups.where("copies > 1"), STAGING_FIELDS)
+        join_salted(staged, store(groups.where("copies > 1")), STAGING_FIELDS, "copies", ["staging_id"])
         .where("staging_id != first_staging_id")
         .select("staging_id", "first_staging_id", "copies", "total_workers")
     )
