@@ -41,12 +41,17 @@ def check_lengths(rows: DataFrame, limits: Mapping[str, int] = MAX_LENGTH) -> Da
 
 
 def check_foreign_keys(facts: DataFrame, members: Members) -> DataFrame:
-    """One row per ``fact_id`` and ``key_column`` whose value, ``missing_id``, has no member."""
-    return union_all(
-        facts.where(F.isnotnull(dimension.id))
-        .join(stored, dimension.id, "left_anti")
-        .selectExpr("fact_id", f"'{dimension.id}' AS key_column", f"{dimension.id} AS missing_id")
-        for dimension, stored in members.items()
+    """One row per ``fact_id`` and ``key_column`` whose value, ``missing_id``, has no member. The facts are read once."""
+    for dimension, stored in members.items():
+        known = stored.selectExpr(dimension.id, f"true AS has_{dimension.id}")
+        facts = facts.join(known, dimension.id, "left")
+    missing = {each.id: f"if(has_{each.id}, NULL, {each.id})" for each in members}
+    unfolded = ", ".join(f"'{key}', {value}" for key, value in missing.items())
+    return (
+        facts.where(f"coalesce({', '.join(missing.values())}) IS NOT NULL")
+        .selectExpr("fact_id", f"stack({len(missing)}, {unfolded}) AS (key_column, missing_id)")
+        .where("missing_id IS NOT NULL")
+        .distinct()
     )
 
 
