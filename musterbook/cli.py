@@ -15,8 +15,9 @@ from musterbook.plans.export import export_labor_metrics
 from musterbook.queries.catalog import QUERIES
 from musterbook.runtime import build_session
 from musterbook.sources.dataset import Dataset
+from musterbook.sources.landing import scan_folder
 from musterbook.sources.warehouse import Warehouse
-from musterbook.sources.workbooks import read_workbooks, scan_workbook_folder
+from musterbook.sources.workbooks import workbook_reports
 from musterbook.streaming.ingest import stream_reports
 
 # A command returns the reason why it failed, if it did.
@@ -41,6 +42,13 @@ def _show_outcome(receipts: DataFrame) -> None:
     receipts.groupBy("status").agg(F.count("*").alias("reports"), F.sum("rows_inserted").alias("rows_inserted")).show()
 
 
+def _show_or_write(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the warehouse's tables where they are absent."""
     rows_from = Dataset(spark, args.rows_from) if args.rows_from else None
@@ -48,27 +56,31 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def ingest_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load all .xlsx files of a folder."""
+    """Load or refuse every file of a folder, as an .xlsx workbook."""
     warehouse = Warehouse(spark, args.warehouse)
     _show_outcome(ingest.ingest_workbooks(warehouse, args.folder, args.date, _aliases(spark, args)))
 
 
 def ingest_payloads(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load all .json uploads of a folder, each with a workbook in base64."""
+    """Load or refuse every file of a folder, as a JSON upload with a workbook in base64."""
     _show_outcome(ingest.ingest_payloads(Warehouse(spark, args.warehouse), args.folder, _aliases(spark, args)))
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the .xlsx files that have landed in a folder since the last run."""
+    """Load the workbooks and JSON uploads that have landed in their folders since the last run."""
     warehouse, aliases = Warehouse(spark, args.warehouse), _aliases(spark, args)
-    stream_reports(warehouse, args.folder, args.checkpoint, aliases, args.every).awaitTermination()
+    stream_reports(warehouse, args.workbooks, args.checkpoint, aliases, args.every, args.payloads).awaitTermination()
+
+
+def errors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List why uploads were refused: show the first errors, or write them all."""
+    _show_or_write(ingest.error_log(Warehouse(spark, args.warehouse)), args.output)
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the rows of a folder's .xlsx files to staging, for a later import."""
-    rows = read_workbooks(scan_workbook_folder(spark, args.folder)).withColumnRenamed("file_id", "upload_id")
-    receipts = staged_import.stage_rows(Warehouse(spark, args.warehouse), rows, _aliases(spark, args))
-    receipts.groupBy().sum("rows_read", "rows_inserted", "value_errors").show()
+    """Append the rows of a folder's workbooks to staging, for a later import."""
+    warehouse, reports = Warehouse(spark, args.warehouse), workbook_reports(scan_folder(spark, args.folder))
+    _show_outcome(staged_import.stage_rows(warehouse, reports.rows, _aliases(spark, args), reports.uploads))
 
 
 def import_staging(spark: SparkSession, args: argparse.Namespace) -> str | None:
@@ -89,9 +101,14 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> str | None:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the star as one flat Parquet table, and print where it is."""
+    """Publish the star as one flat Parquet table, in place of the folder's earlier export."""
     warehouse = _existing(spark, args)
-    print(*export_labor_metrics(warehouse.facts.read(), warehouse.members(), args.folder).data_folders())
+    export_labor_metrics(warehouse.facts.read(), warehouse.members(), args.folder)
+
+
+def fold_changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work the facts that small loads have changed into their dates' partitions."""
+    _existing(spark, args).facts.fold()
 
 
 def list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,22 +120,20 @@ def list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a dataset folder, and show the first rows or write them all."""
-    result = QUERIES[args.name](spark, args.folder)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _show_or_write(QUERIES[args.name](spark, args.folder), args.output)
 
 
 ARGUMENTS = {
     "warehouse": {"help": "the warehouse's folder"},
     "folder": {},
-    "checkpoint": {"help": "a folder in which the stream remembers what it has read"},
+    "checkpoint": {"help": "a folder in which the stream keeps its progress"},
     "name": {"choices": QUERIES, "metavar": "name", "help": ", ".join(QUERIES)},
     "--aliases": {"help": "a Parquet table of alias_id, field_name and header, instead of the built-in aliases"},
     "--date": {"help": "the snapshot date as YYYY-MM-DD; a workbook's dated banner goes before it"},
     "--every": {"help": "keep watching at this interval, such as '1 minute'"},
     "--output": {"help": "a new folder for the result, as Parquet"},
+    "--payloads": {"help": "a landing folder of JSON uploads"},
+    "--workbooks": {"help": "a landing folder of workbooks; those in time_date=YYYY-MM-DD/ ask for that date"},
     "--reset": {"action": "store_true", "help": "drop the tables first"},
     "--rows-from": {"help": "a dataset folder whose rows are copied into newly created tables"},
 }
@@ -127,12 +142,14 @@ COMMANDS: dict[Command, tuple[str, ...]] = {
     init: ("warehouse", "--reset", "--rows-from"),
     ingest_workbooks: ("warehouse", "folder", "--date", "--aliases"),
     ingest_payloads: ("warehouse", "folder", "--aliases"),
-    watch: ("warehouse", "folder", "checkpoint", "--every", "--aliases"),
+    watch: ("warehouse", "checkpoint", "--workbooks", "--payloads", "--every", "--aliases"),
+    errors: ("warehouse", "--output"),
     stage: ("warehouse", "folder", "--aliases"),
     import_staging: ("warehouse", "--date"),
     canonicalize: ("warehouse",),
     audit: ("warehouse",),
     export: ("warehouse", "folder"),
+    fold_changes: ("warehouse",),
     list_unused: ("warehouse",),
     query: ("name", "folder", "--output"),
 }

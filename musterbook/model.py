@@ -60,6 +60,11 @@ GRAIN = tuple(dimension.id for dimension in DIMENSIONS)
 NATURAL_KEYS = (*FACTORY.key, *PRODUCT.key, *LOCATION.key)
 MEASURES = ("total_workers", "line_workers", "female_workers_count", "migrant_workers_count")
 
+# Reports count in this order. ``origin`` is their route, followed for a file without an id of its own by its path.
+ARRIVAL = ("received_at", "origin", "upload_id")
+# The same of the report that set a fact's measures. They are null for facts that came from elsewhere.
+SOURCE = ("source_time", "source_origin", "source_id")
+
 TEXT_FIELDS = (
     "factory_name",
     "factory_type",

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.dates import calendar_attributes
 from musterbook.functions.spelling import CURRENT_RULES, Rules
-from musterbook.model import TIME, Dimension
-from musterbook.operators.frames import first_per_key, join_per_key, none_null
+from musterbook.model import NATURAL_KEYS, TEXT_DIMENSIONS, TIME, Dimension
+from musterbook.operators.frames import first_per_key, join_per_key, none_null, union_all
+from musterbook.operators.keys import assign_surrogate_keys
 
 Members = Mapping[Dimension, DataFrame]
 
@@ -45,6 +46,35 @@ def new_members(candidates: DataFrame, stored: DataFrame, dimension: Dimension)
     return candidates.join(stored.select(*dimension.key).distinct(), list(dimension.key), "left_anti")
 
 
+def resolve_members(keyed: DataFrame, dates: DataFrame, stored: Members, highest: Mapping[Dimension, int]) -> DataFrame:
+    """The members of all four dimensions that a batch names, found together in one aggregation.
+
+    Each has its ``dimension``, that dimension's key among nulls, its ``uses`` in ``keyed``, and an ``id``: the
+    lowest of the stored members with exactly that key, or if it ``is_new``, one above the dimension's ``highest``.
+    """
+    keys = ["date", *NATURAL_KEYS]
+    per_dimension = ", ".join(
+        f"if({' AND '.join(f'{key} IS NOT NULL' for key in dimension.key)}, '{dimension.name}', NULL), "
+        + ", ".join(key if key in dimension.key else "string(NULL)" for key in NATURAL_KEYS)
+        for dimension in TEXT_DIMENSIONS
+    )
+    named = f"stack({len(TEXT_DIMENSIONS)}, {per_dimension}) AS (dimension, {', '.join(NATURAL_KEYS)})"
+    mentions = [
+        keyed.selectExpr(named, "1 AS uses").where("dimension IS NOT NULL"),
+        dates.selectExpr(f"'{TIME.name}' AS dimension", "date", "1 AS uses"),
+        *(rows.selectExpr(f"'{each.name}' AS dimension", *each.key, f"{each.id} AS id") for each, rows in stored.items()),
+    ]
+    members = (
+        union_all(mentions)
+        .groupBy("dimension", *keys)
+        .agg(F.expr("min(id) AS id"), F.expr("count(uses) AS uses"), F.expr("count(id) = 0 AS is_new"))
+        .where("uses > 0")
+    )
+    above = " ".join(f"WHEN '{dimension.name}' THEN {value}L" for dimension, value in highest.items())
+    numbered = assign_surrogate_keys(members, "fresh", keys, F.expr(f"CASE dimension {above} END"), ["dimension", "is_new"])
+    return numbered.selectExpr("dimension", *keys, "nvl(id, fresh) AS id", "is_new", "uses")
+
+
 def lookup_dimension_keys(keyed: DataFrame, members: Members) -> DataFrame:
     """Add each dimension's id: the lowest among the members with exactly that natural key, else null."""
     for dimension, stored in members.items():

@@ -3,39 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.model import GRAIN, MEASURES, NATURAL_KEYS
-from musterbook.operators.frames import first_per_key, fits_broadcast, join_per_key, packed, union_all
+from musterbook.model import GRAIN, MEASURES, NATURAL_KEYS, SOURCE
+from musterbook.operators.frames import first_per_key, join_per_key, packed, union_all
 from musterbook.operators.keys import assign_surrogate_keys
 
-# The report that set a fact's measures. Both are null for facts that came from elsewhere.
-SOURCE = ("source_time", "source_id")
 
-
-def upsert_facts(stored: DataFrame, incoming: DataFrame, above: int, incoming_rows: int | None = None) -> DataFrame:
+def upsert_facts(stored: DataFrame, incoming: DataFrame, above: int, is_small: bool = False) -> DataFrame:
     """Merge ``incoming``, which has one row per grain and no null key, into the ``stored`` facts.
 
     A stored fact at the same grain keeps its id and has its measures replaced, even by nulls, unless
     it came from a later report than the incoming one. The result is therefore the same in whatever
     order, and however often, reports are delivered. Other incoming facts get ids ``above`` the given one.
+    ``is_changed`` marks the facts that were replaced or added.
 
-    If ``incoming_rows`` shows that few facts come in, the stored ones are matched without a shuffle.
+    If ``incoming`` is known to be small enough to broadcast, the stored facts are matched without a shuffle.
     """
     values = (*MEASURES, *SOURCE)
     offers = incoming.select(*GRAIN, packed(values).alias("offer"))
     taken = stored.select(*GRAIN)
-    if incoming_rows is not None and fits_broadcast(incoming, incoming_rows):
+    if is_small:
         offers = F.broadcast(offers)
-        taken = join_per_key(taken, offers, GRAIN, "left_semi")
+        taken = F.broadcast(join_per_key(taken, offers, GRAIN, "left_semi").distinct())
 
-    is_outdated = "(offer.source_time, offer.source_id) < (source_time, source_id)"
+    is_outdated = f"({', '.join(f'offer.{name}' for name in SOURCE)}) < ({', '.join(SOURCE)})"
     accepted = F.expr(f"offer IS NOT NULL AND (offer.source_time IS NULL OR NOT {is_outdated})")
-    updated = (
-        join_per_key(stored, offers, GRAIN, "left")
-        .withColumn("accepted", accepted)
-        .selectExpr("fact_id", *GRAIN, *(f"if(accepted, offer.{name}, {name}) AS {name}" for name in values))
+    current = (f"if(is_changed, offer.{name}, {name}) AS {name}" for name in values)
+    updated = join_per_key(stored, offers, GRAIN, "left").withColumn("is_changed", accepted)
+    added = assign_surrogate_keys(incoming.join(taken, list(GRAIN), "left_anti"), "fact_id", GRAIN, above)
+    return union_all(
+        [updated.selectExpr("fact_id", *GRAIN, *current, "is_changed"), added.selectExpr("*", "true AS is_changed")]
     )
-    unmatched = incoming.join(taken.distinct(), list(GRAIN), "left_anti")
-    return union_all([updated, assign_surrogate_keys(unmatched, "fact_id", GRAIN, above)])
 
 
 def preview_upsert(incoming: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import packed
@@ -10,14 +10,16 @@ from musterbook.operators.frames import packed
 LANES = 16_384
 
 
-def assign_surrogate_keys(rows: DataFrame, id_column: str, key: Sequence[str], above: int) -> DataFrame:
-    """Number rows that are distinct in ``key``.
+def assign_surrogate_keys(
+    rows: DataFrame, id_column: str, key: Sequence[str], above: int | Column, apart: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows that are distinct in ``key``. Those that differ in the columns ``apart`` are numbered separately.
 
     Rows are hashed into lanes that count side by side: lane 0 takes 1, LANES + 1 and so on, lane 1
     takes 2, LANES + 2. The ids depend on the set of keys alone, not on partitioning or timing, so a
     retried task or a restarted job hands out the same ones.
     """
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(packed(key))).cast("bigint") - 1
+    turn = F.row_number().over(Window.partitionBy("_lane", *apart).orderBy(packed(key))).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(packed(key)), F.lit(LANES)))
         .withColumn(id_column, turn * LANES + F.col("_lane") + (above + 1))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from musterbook.functions.numbers import exceeds_int
 from musterbook.model import (
     COUNT_FIELDS,
+    INT_MAX,
+    INT_MIN,
     LOCATION,
     MAX_LENGTH,
     MEASURES,
@@ -70,6 +72,20 @@ def list_findings(findings: str) -> Column:
     return F.expr(f"filter(array({checks}), (_check, _bit) -> getbit({findings}, _bit) = 1)")
 
 
+def explain_finding() -> Column:
+    """A sentence for the sender about each ``field_name`` and ``problem``."""
+
+    def explanation(field: str, problem: str) -> str:
+        if problem == "too_long":
+            return f"{field} has more than {MAX_LENGTH[field.removesuffix('_region')]} characters."
+        if problem == "sum_overflow":
+            return f"The rows for this factory, site and product add up to a {field} beyond 32 bits."
+        return f"{field} must lie from " + (f"{INT_MIN} to {INT_MAX}." if field in COUNT_FIELDS else "-999.99 to 999.99.")
+
+    cases = " ".join(f"WHEN '{field} {problem}' THEN '{explanation(field, problem)}'" for field, problem in CHECKS)
+    return F.expr(f"CASE concat(field_name, ' ', problem) {cases} END")
+
+
 def describe_findings(findings: int) -> str:
     """The bits of one value in words, for error messages."""
     found = (f"{field}: {problem}" for bit, (field, problem) in enumerate(CHECKS) if findings >> bit & 1)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import banner_day, resolve_snapshot_date, validate_snapshot_date
-from musterbook.model import NATURAL_KEYS
-from musterbook.operators.aliases import Aliases
+from musterbook.model import ARRIVAL, MEASURES, NATURAL_KEYS
+from musterbook.operators.aliases import Aliases, with_chosen_cell
 from musterbook.operators.conform import conform_with_sources
-from musterbook.operators.frames import fits_broadcast, join_per_key, none_null
-from musterbook.operators.limits import length_findings, list_findings, range_findings
+from musterbook.operators.frames import Sized, fits, join_salted, last_per_key, none_null, union_all
+from musterbook.operators.limits import CHECKS, explain_finding, length_findings, list_findings, range_findings
 from musterbook.operators.staging import canonicalize_keys, summarize
 from musterbook.runtime import materialize
 
-ARRIVAL = ("received_at", "upload_id")
+FACT_KEY = ("date", *NATURAL_KEYS)
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,8 @@ class Reports:
     """A batch of decoded reports.
 
     ``uploads`` has ``upload_id``, ``received_at``, ``filename``, ``time_date`` (the date that the caller
-    asked for), ``banner`` and, if some could not be decoded, ``read_error``. ``rows`` has ``upload_id``,
+    asked for) and ``banner``. If some could not be decoded, it also has ``read_error`` and ``read_reason``,
+    and where something other than the id must break ties in time, ``sort_name``. ``rows`` has ``upload_id``,
     ``row_no`` and ``cells``. ``route`` names where they came in, since ids are unique per route only.
     """
 
@@ -52,19 +53,37 @@ def date_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _checked_rows(rows: DataFrame, aliases: Aliases) -> DataFrame:
+def check_rows(rows: DataFrame, aliases: Aliases) -> DataFrame:
+    """Conform report rows, spell their keys as the star does, and add their ``findings``.
+
+    A row with any is ``flagged``: it keeps its number and cells, so that its sender can be told.
+    """
     keyed = canonicalize_keys(conform_with_sources(rows, aliases))
-    return keyed.withColumn("findings", range_findings() + length_findings())
+    checked = keyed.withColumn("findings", range_findings() + length_findings())
+    return checked.withColumn("flagged", F.expr("if(findings = 0, NULL, struct(row_no, cells))"))
 
 
-def summarize_reports(rows: DataFrame, aliases: Aliases) -> DataFrame:
-    """Conform report rows and ``summarize`` each upload on its own, keeping count of the findings."""
+def summarize_checked(checked: DataFrame) -> DataFrame:
+    """``summarize`` each upload of ``check_rows`` on its own, keeping count of the findings and each flagged row."""
     findings = [
         F.expr("bit_or(findings) AS findings"),
         F.expr("sum(bit_count(findings)) AS value_errors"),
         F.expr("min(row_no) FILTER (WHERE findings != 0) AS first_error_row"),
     ]
-    return summarize(_checked_rows(rows, aliases), "row_no", ["upload_id"], findings)
+    return summarize(checked, "row_no", ["upload_id"], findings, ["flagged"])
+
+
+def summarize_reports(rows: DataFrame, aliases: Aliases) -> DataFrame:
+    """All that a load and its receipts need of report rows, from a single pass over them."""
+    return summarize_checked(check_rows(rows, aliases))
+
+
+def _value_errors(summary: DataFrame) -> DataFrame:
+    return (
+        summary.selectExpr("upload_id", "row_no", "flagged.cells", "if(describes, findings, overflows) AS findings")
+        .where("findings != 0")
+        .select("upload_id", "row_no", F.inline(list_findings("findings")), "cells")
+    )
 
 
 def find_unstorable_values(rows: DataFrame, aliases: Aliases) -> DataFrame:
@@ -72,25 +91,19 @@ def find_unstorable_values(rows: DataFrame, aliases: Aliases) -> DataFrame:
 
     A sum that overflows is reported at the first row of its fact.
     """
-    # Rows are conformed only once: one with findings joins its fact and also forms a group of its own.
-    roles = F.expr("explode_outer(if(findings = 0, NULL, array(NULL, row_no)))")
-    checked = _checked_rows(rows, aliases).withColumn("flagged_row", roles)
-    groups = summarize(checked, "row_no", ["upload_id", "flagged_row"], [F.bit_or("findings").alias("own")])
-    return (
-        groups.selectExpr("upload_id", "row_no", "if(flagged_row IS NULL, overflows, own) AS findings")
-        .where("findings != 0")
-        .select("upload_id", "row_no", F.inline(list_findings("findings")))
-    )
+    return _value_errors(summarize_reports(rows, aliases)).drop("cells")
 
 
-def import_receipt(uploads: DataFrame, summary: DataFrame) -> DataFrame:
+def import_receipt(reports: Reports, summary: DataFrame) -> DataFrame:
     """One receipt per upload: its date, what was read, what is wrong and whether it may be loaded.
 
     ``summary`` comes from ``summarize_reports``. ``status`` is the read error, else ``date_error``,
-    ``bad_value`` or ``loaded``. ``errors`` names each failed check once, however many rows fail it.
+    ``bad_value`` or ``loaded``, and ``reason`` explains the first two. ``errors`` names each failed check
+    once, however many rows fail it; ``upload_errors`` lists them all.
     """
     counts = (
-        summary.withColumn("is_fact", none_null(NATURAL_KEYS))
+        summary.where("NOT describes")
+        .withColumn("is_fact", none_null(NATURAL_KEYS))
         .groupBy("upload_id")
         .agg(
             F.expr("sum(staged_rows) AS rows_read"),
@@ -101,19 +114,25 @@ def import_receipt(uploads: DataFrame, summary: DataFrame) -> DataFrame:
             F.expr("min(if(overflows != 0, row_no, first_error_row)) AS first_error_row"),
         )
     )
-    if "read_error" not in uploads.columns:
-        uploads = uploads.withColumn("read_error", F.lit(None).cast("string"))
+    absent = {"read_error", "read_reason", "sort_name"} - set(reports.uploads.columns)
+    uploads = reports.uploads.selectExpr("*", *(f"string(NULL) AS {column}" for column in sorted(absent)))
     status = F.expr(
         "coalesce(read_error, CASE WHEN date_error IS NOT NULL THEN 'date_error'"
         " WHEN value_errors > 0 THEN 'bad_value' ELSE 'loaded' END)"
     )
+    date_reason = (
+        "if(date_source = 'request', 'The requested date', 'The date in the banner') || CASE date_error"
+        " WHEN 'bad_format' THEN ' is not of the form YYYY-MM-DD.' WHEN 'bad_date' THEN ' is no real day.' END"
+    )
     return (
         date_uploads(uploads)
         .join(counts, "upload_id", "left")
-        .withColumns({"status": status, "errors": list_findings("findings")})
+        .withColumns({"route": F.lit(reports.route), "status": status, "errors": list_findings("findings")})
         .selectExpr(
+            "route",
             "upload_id",
             "received_at",
+            "concat_ws(' ', route, sort_name) AS origin",
             "filename",
             "banner",
             "report_date",
@@ -121,6 +140,7 @@ def import_receipt(uploads: DataFrame, summary: DataFrame) -> DataFrame:
             "date_source",
             "date_error",
             "status",
+            f"nvl(read_reason, {date_reason}) AS reason",
             "zeroifnull(rows_read) AS rows_read",
             "zeroifnull(incomplete_rows) AS incomplete_rows",
             "zeroifnull(value_errors) AS value_errors",
@@ -133,12 +153,35 @@ def import_receipt(uploads: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def accepted_only(summary: DataFrame, receipts: DataFrame, *carried: str) -> DataFrame:
-    """The part of ``summary`` whose uploads may be loaded, with their ``received_at``, ``date`` and ``carried``.
+def upload_errors(receipts: DataFrame, summary: DataFrame, aliases: Aliases) -> DataFrame:
+    """Every error of every refused upload, as its ``problem`` and a ``reason`` in words.
 
-    Given materialized inputs, the result is cheap to read repeatedly: it needs no shuffle, or is stored.
+    A value that cannot be stored also has its ``row_no`` and ``field_name``, and unless it is a sum, the
+    ``header`` and ``raw_value`` of its cell.
     """
-    accepted = receipts.where("processed").selectExpr("upload_id", "received_at", "snapshot_date AS date", *carried)
-    if fits_broadcast(accepted, accepted.count()):
+    upload = ["route", "upload_id", "received_at"]
+    whole = receipts.where("status NOT IN ('loaded', 'bad_value')").selectExpr(
+        *upload, "if(status = 'date_error', date_error, status) AS problem", "reason"
+    )
+    checked = {field: aliases[field] for field, _ in CHECKS if field in aliases}
+    values = with_chosen_cell(_value_errors(summary), checked).join(receipts.where("value_errors > 0").select(upload), "upload_id")
+    cell = "cell.header", F.col("cell.value").alias("raw_value")
+    return union_all([values.select(*upload, "row_no", "field_name", "problem", *cell, explain_finding().alias("reason")), whole])
+
+
+def accepted_only(summary: DataFrame, receipts: Sized, *carried: str) -> DataFrame:
+    """The part of ``summary`` whose uploads may be loaded, with their arrival, ``date`` and ``carried``.
+
+    Given a materialized summary, the result is cheap to read repeatedly: it needs no shuffle, or is stored.
+    The rows of a huge report are salted on the way.
+    """
+    accepted = receipts.frame.where("processed").selectExpr(*ARRIVAL, "snapshot_date AS date", "rows_read", *carried)
+    if fits(receipts.size):
         return summary.join(F.broadcast(accepted), "upload_id")
-    return materialize(join_per_key(summary, accepted, ["upload_id"]))
+    return materialize(join_salted(summary, accepted, ["upload_id"], "rows_read", ["row_no"]))
+
+
+def latest_facts(accepted: DataFrame, *carried: str) -> DataFrame:
+    """Each fact of ``accepted_only`` as the last report that holds it states it, with that report's arrival."""
+    claims = accepted.where(none_null(NATURAL_KEYS)).select(*FACT_KEY, *MEASURES, *ARRIVAL, *carried)
+    return last_per_key(claims, FACT_KEY, ARRIVAL)

@@ -11,7 +11,7 @@ from musterbook.functions.numbers import pct_to_headcount, round_headcount
 from musterbook.functions.spelling import CURRENT_RULES, Rules
 from musterbook.functions.text import is_present
 from musterbook.model import FACTORY, NATURAL_KEYS, STAGED_KEYS
-from musterbook.operators.frames import none_null, packed
+from musterbook.operators.frames import none_null
 from musterbook.operators.limits import overflow_findings
 
 
@@ -56,14 +56,18 @@ def aggregate_facts(staged: DataFrame, rules: Rules = CURRENT_RULES) -> DataFram
     return complete.withColumns(rules.spell_all(*NATURAL_KEYS)).groupBy(*NATURAL_KEYS).agg(*_totals())
 
 
-def summarize(keyed: DataFrame, order: str, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
-    """Collapse rows from ``canonicalize_keys`` into all that a load needs of them, in one shuffle.
+def summarize(
+    keyed: DataFrame, order: str, by: Sequence[str] = (), also: Sequence[Column] = (), details: Sequence[str] = ()
+) -> DataFrame:
+    """Collapse rows from ``canonicalize_keys`` into all that a load needs of them, in one hash aggregation.
 
-    There is one row per ``by`` and natural keys. Incomplete keys are kept, since they still give
-    members. Each has its totals, its lowest ``order`` with that row's factory attributes, the
-    ``overflows`` of its measures, and the further aggregates ``also``.
+    There is one row per ``by`` and natural keys, with the ``overflows`` of its measures. Incomplete keys are kept,
+    since they still give members. A row that ``describes`` stands instead for one wording of a factory's attributes
+    and of the further ``details``. Rows of both kinds have their totals, their lowest ``order`` and the aggregates
+    ``also``. All of these are numbers, which spares Spark from sorting.
     """
-    first = [F.min(order).alias(order), F.min_by(packed(FACTORY.attributes), order).alias("_first")]
-    groups = keyed.groupBy(*by, *NATURAL_KEYS).agg(*_totals(), *first, *also)
-    overflows = F.when(none_null(NATURAL_KEYS), overflow_findings()).otherwise(0)
-    return groups.select("*", "_first.*", overflows.alias("overflows")).drop("_first")
+    facts, descriptions = [*by, *NATURAL_KEYS], [*by, *FACTORY.key, *FACTORY.attributes, *details]
+    groups = keyed.groupingSets([facts, descriptions], *dict.fromkeys(facts + descriptions)).agg(
+        F.expr("grouping(product_type) = 1 AS describes"), *_totals(), F.min(order).alias(order), *also
+    )
+    return groups.withColumn("overflows", F.when(none_null(NATURAL_KEYS), overflow_findings()).otherwise(0))

@@ -1,21 +1,37 @@
-"""Publishing the star as one flat table."""
+"""Publishing tables for other tools, as plain Parquet folders."""
+
+import uuid
 
 from pyspark.sql import DataFrame
 
-from musterbook.model import FACTORY, LOCATION, MEASURES
+from musterbook.model import FACTORY, FACTS, LOCATION, MEASURES, SCHEMAS
 from musterbook.operators.dimensions import Members, with_members
-from musterbook.sources.table import Table
+from musterbook.sources.folder import Folder
 
 COLUMNS = ("fact_id", "date", "factory_name", *FACTORY.attributes, "product_type", *LOCATION.key, *MEASURES)
 
 
-def export_labor_metrics(facts: DataFrame, members: Members, path: str) -> Table:
-    """Write every fact with its members' columns, null where it has no member.
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` what any Parquet reader finds at ``path``, in place of an earlier export, and read them back.
+
+    The files are swapped only once the new ones are complete, and a rerun finishes a swap that was stopped.
+    Nothing is deleted: the earlier export stays in the subfolder ``_replaced``, which readers pass over.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    folder, draft = Folder(spark, str(path)), f"_drafts/{run}"
+    rows.write.parquet(f"{folder.path}/{draft}")
+    for name in folder.names():
+        if name.startswith("export-"):
+            folder.move(name, f"_replaced/{run}/{name}")
+    for name in folder.names(draft):
+        if name.startswith("part-"):
+            folder.move(f"{draft}/{name}", name.replace("part-", "export-", 1))
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def export_labor_metrics(facts: DataFrame, members: Members, path: str) -> DataFrame:
+    """``publish`` every fact with its members' columns, null where it has no member.
 
-    The new export takes the place of an earlier one at ``path`` once it is complete. The returned
-    table's ``data_folders()`` names the one plain Parquet folder that other tools should read.
+    The measures have 32 bits, also after a clean-up has widened the stored ones. One that does not fit is an error.
     """
-    flat = with_members(facts, members).select(*COLUMNS)
-    export = Table(facts.sparkSession, path, flat.schema)
-    export.overwrite(flat, flat.schema)
-    return export
+    return publish(with_members(facts.to(SCHEMAS[FACTS]), members).select(*COLUMNS), path)

@@ -6,47 +6,79 @@ because appending to it again after a stop would double the figures.
 """
 
 from datetime import date, datetime
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import clean_text
-from musterbook.model import MEASURES, NATURAL_KEYS
+from musterbook.model import ARRIVAL, SOURCE
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases
-from musterbook.operators.facts import SOURCE
-from musterbook.operators.frames import last_per_key
-from musterbook.operators.reports import ARRIVAL, Reports, accepted_only, import_receipt, summarize_reports
+from musterbook.operators.frames import measure
+from musterbook.operators.reports import (
+    Reports,
+    accepted_only,
+    import_receipt,
+    latest_facts,
+    summarize_reports,
+    upload_errors,
+)
 from musterbook.plans.star_load import StarLoad
-from musterbook.runtime import materialize
-from musterbook.sources.payloads import payload_reports, scan_payload_folder
+from musterbook.runtime import concurrently
+from musterbook.sources.landing import scan_folder
+from musterbook.sources.payloads import as_payloads, payload_reports
 from musterbook.sources.warehouse import Warehouse
-from musterbook.sources.workbooks import scan_workbook_folder, workbook_reports
+from musterbook.sources.workbooks import workbook_reports
 
 
-def record_receipts(warehouse: Warehouse, receipts: DataFrame, route: str) -> None:
-    """Keep receipts in the audit table, replacing earlier ones of the same uploads."""
-    warehouse.receipts.upsert(receipts.withColumn("route", F.lit(route)))
+class CheckedBatch:
+    """Reports that have been dated, checked and summed, before anything of them is stored."""
+
+    def __init__(self, reports: Reports, aliases: Aliases):
+        self.aliases = aliases
+        self.summary = measure(summarize_reports(reports.rows, aliases))
+        self.receipts = measure(import_receipt(reports, self.summary.frame), refused=F.expr("count_if(NOT processed)"))
+
+    def accepted(self) -> DataFrame:
+        return accepted_only(self.summary.frame, self.receipts)
+
+    def record_errors(self, warehouse: Warehouse) -> None:
+        if self.receipts.figures["refused"]:
+            warehouse.receipt_errors.upsert(upload_errors(self.receipts.frame, self.summary.frame, self.aliases))
+
+    def record_receipts(self, warehouse: Warehouse) -> DataFrame:
+        """Keep the receipts in the audit table, replacing earlier ones of the same uploads."""
+        warehouse.receipts.upsert(self.receipts.frame)
+        return self.receipts.frame
+
+
+def judge_reports(warehouse: Warehouse, reports: Reports, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
+    """A dry run, best given a warehouse of its own: write the receipts with their errors, and load nothing."""
+    batch = CheckedBatch(reports, aliases)
+    batch.record_errors(warehouse)
+    return batch.record_receipts(warehouse)
 
 
 def ingest_reports(
     warehouse: Warehouse, reports: Reports, aliases: Aliases = DEFAULT_ALIASES, now: datetime | None = None
 ) -> DataFrame:
-    """Load decoded reports into the star and return one receipt for each.
+    """Load decoded reports into the star and return one receipt for each. The receipts are written last.
 
     A report that is unreadable, has a bad date or holds a value that cannot be stored changes nothing.
     """
-    summary = materialize(summarize_reports(reports.rows, aliases))
-    receipts = materialize(import_receipt(reports.uploads, summary))
-    accepted = accepted_only(summary, receipts)
-    claims = accepted.select("date", *NATURAL_KEYS, *MEASURES, *ARRIVAL)
-    latest = last_per_key(claims, ["date", *NATURAL_KEYS], ARRIVAL).withColumnsRenamed(dict(zip(ARRIVAL, SOURCE)))
+    batch = CheckedBatch(reports, aliases)
+
+    def load() -> None:
+        accepted = batch.accepted()
+        dates = batch.receipts.frame.where("processed").selectExpr("snapshot_date AS date")
+        star = StarLoad(warehouse, accepted, batch.summary.rows, dates)
+        latest = latest_facts(accepted).withColumnsRenamed(dict(zip(ARRIVAL, SOURCE)))
+        steps = [partial(star.locate, latest), partial(star.add_members, [*ARRIVAL, "row_no"], now=now)]
+        star.upsert(concurrently(warehouse.spark, steps)[0])
 
-    load = StarLoad(warehouse, accepted)
-    load.add_members(receipts.where("processed").selectExpr("snapshot_date AS date"), [*ARRIVAL, "row_no"], now=now)
-    load.upsert(latest)
-    record_receipts(warehouse, receipts, reports.route)
-    return receipts
+    concurrently(warehouse.spark, [load, partial(batch.record_errors, warehouse)])
+    return batch.record_receipts(warehouse)
 
 
 def ingest_workbooks(
@@ -55,12 +87,12 @@ def ingest_workbooks(
     snapshot_date: str | date | None = None,
     aliases: Aliases = DEFAULT_ALIASES,
 ) -> DataFrame:
-    """Load a table of ``workbook_files``, or a folder of .xlsx files, and return the receipts.
+    """Load a table of ``workbook_files``, or every file in a folder, and return the receipts.
 
     ``snapshot_date`` is requested for every file that has no ``time_date``; a dated banner still wins.
     """
     if not isinstance(files, DataFrame):
-        files = scan_workbook_folder(warehouse.spark, files)
+        files = scan_folder(warehouse.spark, files)
     if snapshot_date:
         files = files.withColumn("time_date", F.coalesce(clean_text("time_date"), F.lit(str(snapshot_date))))
     return ingest_reports(warehouse, workbook_reports(files), aliases)
@@ -69,9 +101,9 @@ def ingest_workbooks(
 def ingest_payloads(
     warehouse: Warehouse, payloads: DataFrame | str | PathLike, aliases: Aliases = DEFAULT_ALIASES
 ) -> DataFrame:
-    """Load a table of ``upload_payloads``, or a folder of .json bodies, and return the receipts."""
+    """Load a table of ``upload_payloads``, or every file in a folder as one body, and return the receipts."""
     if not isinstance(payloads, DataFrame):
-        payloads = scan_payload_folder(warehouse.spark, payloads)
+        payloads = as_payloads(scan_folder(warehouse.spark, payloads))
     return ingest_reports(warehouse, payload_reports(payloads), aliases)
 
 
@@ -85,3 +117,9 @@ def standing_receipts(warehouse: Warehouse) -> DataFrame:
     )
     receipts = warehouse.receipts.read().join(standing, list(ARRIVAL), "left")
     return receipts.fillna(0, ["facts_current", "current_workers"])
+
+
+def error_log(warehouse: Warehouse) -> DataFrame:
+    """Every error of the uploads that stand refused, with its position, the offending cell and a reason."""
+    refused = warehouse.receipts.read().where("NOT processed")
+    return warehouse.receipt_errors.read().join(refused, ["route", "upload_id", "received_at"], "left_semi")

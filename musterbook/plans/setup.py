@@ -22,7 +22,7 @@ def create_star_schema(
     """
     warehouse = Warehouse(spark, path)
     if reset:
-        audit_tables = (warehouse.receipts, warehouse.staging_receipts, warehouse.migrations)
+        audit_tables = (warehouse.receipts, warehouse.receipt_errors, warehouse.staging_receipts, warehouse.migrations)
         for table in (*reversed(warehouse.tables.values()), *audit_tables):
             table.drop()
     absent = {name: table for name, table in warehouse.tables.items() if not table.exists()}

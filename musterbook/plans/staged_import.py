@@ -4,6 +4,7 @@ import logging
 import re
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -12,16 +13,16 @@ from pyspark.sql import functions as F
 from musterbook.functions.dates import ISO_DAY, day_literal
 from musterbook.functions.spelling import CURRENT_RULES, Rules
 from musterbook.functions.text import WHITESPACE
-from musterbook.model import ID, MOMENT, STAGING_FIELDS, TIME
+from musterbook.model import ID, MOMENT, SOURCE, STAGING_FIELDS, TEXT, TIME
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases
 from musterbook.operators.conform import conform_with_sources
 from musterbook.operators.dimensions import distinct_members, one_date
-from musterbook.operators.frames import broadcast_if_small
+from musterbook.operators.frames import Sized, broadcast_if_small, measure
 from musterbook.operators.keys import assign_ordered_keys
 from musterbook.operators.limits import describe_findings, length_findings, list_findings, range_findings
 from musterbook.operators.staging import canonicalize_keys, summarize
 from musterbook.plans.star_load import StarLoad, load_dimension
-from musterbook.runtime import materialize
+from musterbook.runtime import concurrently, materialize
 from musterbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,11 +41,14 @@ class ImportResult:
     reason: str | None = None
 
 
-def stage_rows(warehouse: Warehouse, rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
+def stage_rows(
+    warehouse: Warehouse, rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES, files: DataFrame | None = None
+) -> DataFrame:
     """Conform report rows and append them to staging, in upload and row order. Returns the receipts.
 
     An upload with a number that staging cannot hold is left out whole. Nothing is de-duplicated:
-    rows that are staged twice count twice in the next load.
+    rows that are staged twice count twice in the next load. Given the uploads of decoded ``files``,
+    each of those gets a receipt, also if it is unreadable or has no rows.
     """
     conformed = conform_with_sources(rows, aliases).withColumn("findings", range_findings())
     conformed = materialize(conformed.select("upload_id", "row_no", *STAGING_FIELDS, "findings"))
@@ -55,7 +59,17 @@ def stage_rows(warehouse: Warehouse, rows: DataFrame, aliases: Aliases = DEFAULT
         F.expr("min(row_no) FILTER (WHERE findings != 0) AS first_error_row"),
         F.expr("bit_or(findings) AS errors"),
     )
-    receipts = materialize(tallies.withColumn("errors", list_findings("errors")))
+    about = ["filename", "read_error", "read_reason"]
+    if files is None:
+        tallies = tallies.withColumns(dict.fromkeys(about, F.lit(None).cast(TEXT)))
+    else:
+        tallies = files.select("upload_id", *about).join(tallies, "upload_id", "left")
+    status = F.expr("nvl(read_error, if(value_errors > 0, 'bad_value', 'staged'))")
+    receipts = materialize(
+        tallies.fillna(0, ["rows_read", "rows_inserted", "value_errors"])
+        .withColumns({"errors": list_findings("errors"), "status": status, "reason": F.col("read_reason")})
+        .drop("read_error", "read_reason")
+    )
     refused = broadcast_if_small(receipts.where("value_errors > 0").select("upload_id"))
     accepted = conformed.join(refused, "upload_id", "left_anti")
     highest = warehouse.staging.highest("staging_id")
@@ -82,15 +96,15 @@ def import_day(requested: str | date | None) -> date:
         raise LoadRefused(f"bad_date: {text} is no real day") from None
 
 
-def _checked_summary(warehouse: Warehouse, day: date, rules: Rules) -> DataFrame:
+def _checked_summary(warehouse: Warehouse, day: date, rules: Rules) -> Sized:
     """All of staging in summary. Raises ``LoadRefused`` if it cannot be stored."""
     summary = summarize(canonicalize_keys(warehouse.staging.read(), rules), "staging_id")
-    no_report = {"source_time": F.lit(None).cast(MOMENT), "source_id": F.lit(None).cast(ID)}
-    summary = materialize(summary.withColumns({"date": day_literal(day), **no_report}))
-    [findings] = summary.agg(F.bit_or(length_findings() + F.col("overflows"))).first()
-    if findings:
+    no_report = {name: F.lit(None).cast(kind) for name, kind in zip(SOURCE, (MOMENT, TEXT, ID))}
+    dated = summary.withColumns({"date": day_literal(day), "findings": length_findings() + F.col("overflows"), **no_report})
+    measured = measure(dated, findings=F.bit_or("findings"))
+    if findings := measured.figures["findings"]:
         raise LoadRefused(f"bad_value: {describe_findings(findings)}")
-    return summary
+    return measured
 
 
 def process_import(
@@ -121,11 +135,12 @@ def process_import(
         load_dimension(warehouse, TIME, distinct_members(dates, TIME))
         return ImportResult(True, day)
 
-    load = StarLoad(warehouse, summary)
-    load.add_members(dates, ["staging_id"], rules, now)
+    load = StarLoad(warehouse, summary.frame, summary.rows, dates)
+    steps = [partial(load.locate, summary.frame), partial(load.add_members, ["staging_id"], rules, now)]
+    incoming, _ = concurrently(warehouse.spark, steps)
     if stop_after == "members":
         return ImportResult(False, day, "stopped after the members")
-    load.upsert(summary)
+    load.upsert(incoming)
     if stop_after == "facts":
         return ImportResult(False, day, "stopped after the facts")
     if warehouse.staging.max_rows() != staged_rows:

@@ -6,84 +6,104 @@ stopped anywhere is finished by running it again.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from musterbook.functions.dates import utc_moment
+from musterbook.functions.dates import calendar_attributes, utc_moment
 from musterbook.functions.spelling import CURRENT_RULES, Rules
-from musterbook.model import DIMENSIONS, FACTORY, GRAIN, MEASURES, NATURAL_KEYS, TIME, Dimension
-from musterbook.operators.dimensions import distinct_members, lookup_dimension_keys, new_members
-from musterbook.operators.facts import SOURCE, upsert_facts
-from musterbook.operators.frames import narrow_to, none_null
+from musterbook.model import DIMENSIONS, FACTORY, GRAIN, MEASURES, NATURAL_KEYS, SOURCE, TIME, Dimension
+from musterbook.operators.dimensions import distinct_members, new_members, resolve_members
+from musterbook.operators.facts import upsert_facts
+from musterbook.operators.frames import Sized, bytes_of, fits, join_salted, measure, narrow_to, none_null
 from musterbook.operators.keys import assign_surrogate_keys
-from musterbook.runtime import concurrently, materialize
+from musterbook.runtime import concurrently
 from musterbook.sources.warehouse import Warehouse
 
 # A dimension this large is worth an extra pass over a much smaller batch, to avoid being shuffled.
 LARGE_DIMENSION_ROWS = 100_000
+# A batch rewrites its dates if it holds this share of the facts that so many dates usually have.
+REWRITE_SHARE = 0.25
 
 
 def load_dimension(
-    warehouse: Warehouse,
-    dimension: Dimension,
-    candidates: DataFrame,
-    now: datetime | None = None,
-    stored: DataFrame | None = None,
+    warehouse: Warehouse, dimension: Dimension, candidates: DataFrame, now: datetime | None = None
 ) -> int:
     """Add those of the distinct ``candidates`` that the dimension lacks, and return their number.
 
-    Stored members never change. ``stored`` may be given as any part of them that has all possible matches.
+    Stored members never change.
     """
     table = warehouse.dimensions[dimension]
-    missing = new_members(candidates, table.read() if stored is None else stored, dimension)
+    missing = new_members(candidates, table.read(), dimension)
     members = assign_surrogate_keys(missing, dimension.id, dimension.key, warehouse.highest_id(dimension))
-    if dimension == FACTORY:
-        members = members.withColumn("created_at", utc_moment(now))
-    return table.append(members)
+    return table.append(members.withColumn("created_at", utc_moment(now)))
 
 
 class StarLoad:
-    """The load of one checked batch, given as a ``summary`` with dates that is cheap to read repeatedly."""
+    """The load of one checked batch: a ``summary`` of at most ``rows`` rows, with dates, that is cheap to read again.
 
-    def __init__(self, warehouse: Warehouse, summary: DataFrame):
-        self._warehouse = warehouse
-        self._summary = summary
+    The ``dates`` are given apart, since a report without rows adds its date too. The ids of all members, stored
+    and new, are settled at once, with a single look at each dimension. Nothing is written yet.
+    """
 
-    @cached_property
-    def _rows(self) -> int:
-        return self._summary.count()
+    def __init__(self, warehouse: Warehouse, summary: DataFrame, rows: int, dates: DataFrame):
+        self._warehouse, self._summary, self._rows = warehouse, summary, rows
+        stored = {dimension: self._stored(dimension) for dimension in DIMENSIONS}
+        members = resolve_members(summary, dates, stored, {each: warehouse.highest_id(each) for each in DIMENSIONS})
+        figures = {}
+        for dimension in DIMENSIONS:
+            is_own = F.col("dimension") == dimension.name
+            figures[f"new_{dimension.name}"] = F.count_if(is_own & F.col("is_new"))
+            figures[dimension.name] = F.sum(F.when(is_own, bytes_of(members.select("id", *dimension.key))))
+        self._members = measure(members, **figures)
 
     def _stored(self, dimension: Dimension) -> DataFrame:
         table = self._warehouse.dimensions[dimension]
-        members = table.max_rows()
-        if members >= LARGE_DIMENSION_ROWS and members > 2 * self._rows:
+        if dimension != TIME and table.max_rows() >= max(LARGE_DIMENSION_ROWS, 2 * self._rows):
             return narrow_to(table.read(), self._summary, dimension.key, self._rows)
         return table.read()
 
-    def add_members(
-        self, dates: DataFrame, order: Sequence[str], rules: Rules = CURRENT_RULES, now: datetime | None = None
-    ) -> None:
-        """Load the four dimensions side by side. A new factory is described by its first row by ``order``.
-
-        The ``dates`` are given apart, since a report without rows adds its date too.
-        """
-
-        def load(dimension: Dimension) -> None:
-            candidates = distinct_members(dates if dimension == TIME else self._summary, dimension, order, rules)
-            load_dimension(self._warehouse, dimension, candidates, now, self._stored(dimension))
-
-        concurrently(self._warehouse.spark, [partial(load, dimension) for dimension in DIMENSIONS])
-
-    def upsert(self, facts: DataFrame) -> None:
-        """Upsert the batch's ``facts``, one per date and natural keys, rewriting only their dates' partitions."""
-        members = {dimension: self._stored(dimension) for dimension in DIMENSIONS}
-        located = lookup_dimension_keys(facts.where(none_null(NATURAL_KEYS)), members)
-        incoming = materialize(located.selectExpr(*GRAIN, *MEASURES, *SOURCE))
-        # One count per snapshot date: bounded by the calendar, not by the data.
-        per_date = dict(incoming.groupBy("time_id").count().collect())
-        if per_date:
-            table = self._warehouse.facts
-            stored = table.read(lineage=True, partitions=per_date)
-            merged = upsert_facts(stored, incoming, table.highest("fact_id"), sum(per_date.values()))
-            table.overwrite_partitions(merged, rebalance=len(per_date) > 1)
+    def _resolved(self, dimension: Dimension) -> DataFrame:
+        own = self._members.frame.where(F.col("dimension") == dimension.name)
+        return own.selectExpr(*dimension.key, f"id AS {dimension.id}", "is_new", "uses")
+
+    def add_members(self, order: Sequence[str], rules: Rules = CURRENT_RULES, now: datetime | None = None) -> None:
+        """Store the new members of the four dimensions. A new factory is described by its first row by ``order``."""
+
+        def add(dimension: Dimension) -> None:
+            members = self._resolved(dimension).where("is_new")
+            if dimension == TIME:
+                members = members.withColumns(calendar_attributes("date"))
+            if dimension == FACTORY:
+                described = distinct_members(self._summary.where("describes"), FACTORY, order, rules)
+                members = described.join(members, list(FACTORY.key)).withColumn("created_at", utc_moment(now))
+            self._warehouse.dimensions[dimension].append(members)
+
+        growing = [each for each in DIMENSIONS if self._members.figures[f"new_{each.name}"]]
+        concurrently(self._warehouse.spark, [partial(add, dimension) for dimension in growing])
+
+    def locate(self, facts: DataFrame) -> Sized:
+        """Give the batch's ``facts``, one per date and natural keys, their members' ids. It changes no table."""
+        facts = facts.where(none_null(NATURAL_KEYS))
+        for dimension in DIMENSIONS:
+            ids = self._resolved(dimension).drop("is_new")
+            if fits(self._members.figures[dimension.name]):
+                facts = facts.join(F.broadcast(ids.drop("uses")), list(dimension.key))
+            else:
+                facts = join_salted(facts, ids, dimension.key, "uses", ["date", *NATURAL_KEYS]).drop("uses")
+        # The dates that are collected are bounded by the calendar, not by the data.
+        return measure(facts.select(*GRAIN, *MEASURES, *SOURCE), dates=F.collect_set("time_id"))
+
+    def upsert(self, incoming: Sized) -> None:
+        """Upsert located facts, writing in proportion to them: whole dates if they are many, else just the changes."""
+        table, dates = self._warehouse.facts, list(incoming.figures["dates"])
+        if not dates:
+            return
+        stored = table.read(lineage=True, partitions=dates)
+        merged = upsert_facts(stored, incoming.frame, table.highest("fact_id"), fits(incoming.size))
+        usual = table.max_rows() * len(dates) / self._warehouse.dimensions[TIME].max_rows()
+        if incoming.rows < REWRITE_SHARE * usual:
+            table.patch(merged.where("is_changed"))
+        else:
+            table.overwrite_partitions(merged, rebalance=len(dates) > 1)

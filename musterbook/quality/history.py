@@ -3,21 +3,35 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.model import FACTORY, MEASURES, NATURAL_KEYS
+from musterbook.model import ARRIVAL, COUNT_FIELDS, FACTORY, MEASURES, NATURAL_KEYS, PERCENT_FIELDS
 from musterbook.operators.aliases import Aliases
 from musterbook.operators.conform import conform_rows
-from musterbook.operators.frames import broadcast_if_small, join_per_key, last_per_key, none_null, packed, with_previous
+from musterbook.operators.frames import (
+    broadcast_if_small,
+    join_per_key,
+    join_salted,
+    last_per_key,
+    measure,
+    none_null,
+    packed,
+    union_all,
+    with_previous,
+)
 from musterbook.operators.keys import assign_ordered_keys
 from musterbook.operators.reports import (
-    ARRIVAL,
+    FACT_KEY,
     Reports,
     accepted_only,
+    check_rows,
     date_uploads,
     import_receipt,
+    summarize_checked,
     summarize_reports,
 )
 from musterbook.runtime import materialize
 
+# The order of the uploads of one route.
+RECEIVED = ("received_at", "upload_id")
 # The most rows of one report, or statements of one fact, that a window sorts together.
 BLOCK_SIZE = 4_096
 
@@ -46,7 +60,7 @@ def _sequence_digests(rows: DataFrame) -> DataFrame:
 def _with_earliest_twin(uploads: DataFrame, content: list[str]) -> DataFrame:
     """The uploads that share ``content`` with another, and the ``first_upload_id`` among those."""
     groups = uploads.groupBy(*content).agg(
-        F.min_by("upload_id", packed(ARRIVAL)).alias("first_upload_id"), F.count("*").alias("size")
+        F.min_by("upload_id", packed(RECEIVED)).alias("first_upload_id"), F.count("*").alias("size")
     )
     return join_per_key(uploads, groups.where("size > 1").drop("size"), content)
 
@@ -56,7 +70,7 @@ def duplicate_uploads(reports: Reports) -> DataFrame:
 
     A cheap checksum that ignores row order rules out most uploads; the rest are compared by SHA-256.
     """
-    uploads = reports.uploads.select(*ARRIVAL, "banner", "time_date")
+    uploads = reports.uploads.select(*RECEIVED, "banner", "time_date")
     checksums = reports.rows.groupBy("upload_id").agg(F.expr("sum(CAST(xxhash64(cells) AS DECIMAL(19))) AS checksum"))
     twins = _with_earliest_twin(uploads.join(checksums, "upload_id"), ["banner", "time_date", "checksum"])
     suspects = materialize(twins.select(*uploads.columns))
@@ -70,8 +84,8 @@ def duplicate_uploads(reports: Reports) -> DataFrame:
 def report_restatements(reports: Reports, aliases: Aliases) -> DataFrame:
     """Each fact of an accepted report that changes what the report before it said for the same date."""
     summary = materialize(summarize_reports(reports.rows, aliases))
-    receipts = materialize(import_receipt(reports.uploads, summary).select(*ARRIVAL, "snapshot_date", "processed"))
-    in_order = materialize(assign_ordered_keys(receipts, "turn", ARRIVAL, above=0))
+    receipts = materialize(import_receipt(reports, summary).select(*ARRIVAL, "snapshot_date", "processed", "rows_read"))
+    in_order = measure(assign_ordered_keys(receipts, "turn", ARRIVAL, above=0))
     facts = accepted_only(summary.where(none_null(NATURAL_KEYS)), in_order, "turn")
     stated = F.struct("upload_id", packed(MEASURES).alias("measures"))
     return (
@@ -83,8 +97,8 @@ def report_restatements(reports: Reports, aliases: Aliases) -> DataFrame:
             "date AS snapshot_date",
             "factory_name",
             "previous.upload_id AS previous_upload_id",
-            *(f"int({measure}) AS {measure}" for measure in MEASURES),
-            *(f"int(previous.measures.{measure}) AS old_{measure}" for measure in MEASURES),
+            *(f"int({name}) AS {name}" for name in MEASURES),
+            *(f"int(previous.measures.{name}) AS old_{name}" for name in MEASURES),
         )
     )
 
@@ -94,14 +108,14 @@ def factory_attribute_history(reports: Reports, aliases: Aliases) -> DataFrame:
 
     For each snapshot date the last row received counts, so a late report takes its place by date.
     """
-    dated = date_uploads(reports.uploads).where("snapshot_date IS NOT NULL").select(*ARRIVAL, "snapshot_date")
+    dated = date_uploads(reports.uploads).where("snapshot_date IS NOT NULL").select(*RECEIVED, "snapshot_date")
     mentions = (
         conform_rows(reports.rows, aliases)
         .select("upload_id", "row_no", F.upper("factory_name").alias("factory_name"), *FACTORY.attributes)
         .where("factory_name IS NOT NULL")
         .join(dated, "upload_id")
     )
-    described = last_per_key(mentions, ["factory_name", "snapshot_date"], [*ARRIVAL, "row_no"])
+    described = last_per_key(mentions, ["factory_name", "snapshot_date"], [*RECEIVED, "row_no"])
     by_date = Window.partitionBy("factory_name").orderBy("snapshot_date")
     attributes = packed(FACTORY.attributes)
     changes = described.withColumn("same", attributes.eqNullSafe(F.lag(attributes).over(by_date))).where("NOT same")
@@ -111,3 +125,63 @@ def factory_attribute_history(reports: Reports, aliases: Aliases) -> DataFrame:
         F.lead("snapshot_date").over(by_date).alias("valid_to"),
         *FACTORY.attributes,
     )
+
+
+def headcount_as_known(reports: Reports, aliases: Aliases) -> DataFrame:
+    """Per snapshot date and country, the facts and headcounts known at the end of each day that brought any of them.
+
+    A day's reports change each fact by some amount, and the totals are running sums of those changes. So no fact is
+    repeated for the days on which it stays as it was, and every window is bounded by the calendar.
+    """
+    summary = materialize(summarize_reports(reports.rows, aliases))
+    claims = accepted_only(summary.where(none_null(NATURAL_KEYS)), measure(import_receipt(reports, summary)))
+    stated = (f"zeroifnull({name}) AS {name}" for name in MEASURES)
+    claims = claims.selectExpr(*FACT_KEY, "to_date(received_at) AS known_on", *stated, *ARRIVAL)
+    earlier = Window.partitionBy(*FACT_KEY).orderBy("known_on")
+    changes = last_per_key(claims, [*FACT_KEY, "known_on"], ARRIVAL).withColumns(
+        {"is_new": F.lag("known_on").over(earlier).isNull()}
+        | {name: F.col(name) - F.lag(name, 1, 0).over(earlier) for name in MEASURES}
+    )
+    days = changes.groupBy(F.col("date").alias("snapshot_date"), "country", "known_on").agg(
+        F.count_if("is_new").alias("new_facts"), *(F.sum(name).alias(name) for name in MEASURES)
+    )
+    so_far = Window.partitionBy("snapshot_date", "country").orderBy("known_on")
+    totals = (F.sum(name).over(so_far).alias(name) for name in MEASURES)
+    facts = F.sum("new_facts").over(so_far).alias("facts")
+    return days.select("snapshot_date", "country", "known_on", facts, "new_facts", *totals)
+
+
+def trace_report_rows(reports: Reports, aliases: Aliases) -> DataFrame:
+    """The ``outcome`` of every row: ``no_upload``, ``refused``, ``incomplete``, ``superseded`` or ``current``.
+
+    Rows of the last two kinds feed a fact. They name the last report that feeds it too, that report's first
+    row for it, and its sum of workers.
+    """
+    needed = (*NATURAL_KEYS, *FACTORY.attributes, *COUNT_FIELDS, *PERCENT_FIELDS, "findings", "flagged")
+    checked = materialize(check_rows(reports.rows, aliases).select("upload_id", "row_no", *needed))
+    receipts = import_receipt(reports, summarize_checked(checked))
+    receipts = materialize(receipts.selectExpr(*ARRIVAL, "snapshot_date AS date", "processed", "rows_read"))
+    loss = F.when(F.isnull("processed"), "no_upload").when(~F.col("processed"), "refused")
+    rows = materialize(
+        join_salted(checked, receipts, ["upload_id"], "rows_read", ["row_no"], "left")
+        .withColumn("outcome", loss.when(~none_null(NATURAL_KEYS), "incomplete"))
+        .select(*ARRIVAL, "row_no", "outcome", *FACT_KEY, "total_workers")
+    )
+    feeding = rows.where("outcome IS NULL")
+    claims = feeding.groupBy(*FACT_KEY, *ARRIVAL).agg(
+        F.expr("count(*) AS fed_by"), F.expr("min(row_no) AS first_row"), F.expr("sum(total_workers) AS workers")
+    )
+    winner = F.max(packed([*ARRIVAL, "first_row", "workers"])).alias("winner")
+    winners = materialize(claims.groupBy(*FACT_KEY).agg(winner, F.expr("sum(fed_by) AS fed_by")))
+    fed = join_salted(feeding, winners, FACT_KEY, "fed_by", ["upload_id", "row_no"])
+    fed = fed.withColumn("outcome", F.expr("if(upload_id = winner.upload_id, 'current', 'superseded')"))
+    return union_all([rows.where("outcome IS NOT NULL"), fed]).selectExpr(
+        "upload_id",
+        "row_no",
+        "outcome",
+        "date AS snapshot_date",
+        "total_workers",
+        "winner.upload_id AS winning_upload_id",
+        "winner.first_row AS winning_row_no",
+        "winner.workers AS fact_workers",
+    )

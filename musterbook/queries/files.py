@@ -11,33 +11,33 @@ from musterbook.sources.dataset import Dataset
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data cell of every workbook's first sheet. Files that cannot be read are reported, not fatal."""
     dataset = Dataset(spark, data_dir)
-    sheets = workbooks.store_sheets(workbooks.decode_sheets(dataset.read("workbook_files")))
+    sheets = workbooks.store_sheets(workbooks.decode_sheets(dataset.workbook_files()))
     scratch_warehouse(dataset).report_violations("read_workbooks", workbooks.unreadable_files(sheets))
     return workbooks.sheet_cells(sheets)
 
 
 def workbook_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files can be read, their size and banner, and the month that they report on."""
-    return workbooks.workbook_banners(Dataset(spark, data_dir).read("workbook_files"))
+    return workbooks.workbook_banners(Dataset(spark, data_dir).workbook_files())
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON upload holds a readable workbook, and what is in it."""
-    sheets = payloads.decode_payloads(Dataset(spark, data_dir).read("upload_payloads"), with_rows=False)
+    sheets = payloads.decode_payloads(Dataset(spark, data_dir).upload_payloads(), with_rows=False)
     size = "if(status = 'ok', size_bytes, NULL) AS size_bytes"
     return sheets.selectExpr("payload_id", "status", "filename", "time_date", size, "banner", "data_rows")
 
 
 def read_workbook_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of the workbooks inside JSON uploads, as lists of cells."""
-    return payloads.read_workbook_payloads(Dataset(spark, data_dir).read("upload_payloads"))
+    return payloads.read_workbook_payloads(Dataset(spark, data_dir).upload_payloads())
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a star from raw workbook bytes, and list its facts with the file that each came from."""
     dataset = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(dataset)
-    ingest.ingest_workbooks(warehouse, dataset.read("workbook_files"), aliases=dataset.aliases())
+    ingest.ingest_workbooks(warehouse, dataset.workbook_files(), aliases=dataset.aliases())
     return facts_by_file(warehouse)
 
 
@@ -45,7 +45,7 @@ def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a star from JSON uploads, and answer each with what it wrote and how much of that stands."""
     dataset = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(dataset)
-    ingest.ingest_payloads(warehouse, dataset.read("upload_payloads"), dataset.aliases())
+    ingest.ingest_payloads(warehouse, dataset.upload_payloads(), dataset.aliases())
     return ingest.standing_receipts(warehouse).selectExpr(
         "upload_id AS payload_id",
         "status",
@@ -55,3 +55,12 @@ def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         "facts_current",
         "current_workers",
     )
+
+
+def upload_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why workbooks and JSON uploads are refused: every error with its position, the offending cell and a reason."""
+    dataset = Dataset(spark, data_dir)
+    warehouse, aliases = scratch_warehouse(dataset), dataset.aliases()
+    ingest.judge_reports(warehouse, workbooks.workbook_reports(dataset.workbook_files()), aliases)
+    ingest.judge_reports(warehouse, payloads.payload_reports(dataset.upload_payloads()), aliases)
+    return ingest.error_log(warehouse).drop("received_at").withColumnRenamed("upload_id", "source_id")

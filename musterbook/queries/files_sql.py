@@ -21,3 +21,10 @@ SELECT upload_id AS payload_id, status, if(status = 'loaded', snapshot_date, NUL
        (SELECT count(*) FROM latest_facts WHERE upload_id = u.upload_id) AS facts_current,
        (SELECT coalesce(sum(total_workers), 0) FROM latest_facts WHERE upload_id = u.upload_id) AS current_workers
 FROM checked u"""
+
+ERRORS_OF_DECODED_UPLOADS = f"""
+WITH {ACCEPTED_FACTS}
+SELECT upload_id, row_no, field_name, problem, if(problem = 'sum_overflow', NULL, header) AS header,
+       if(problem = 'sum_overflow', NULL, raw_value) AS raw_value
+FROM findings LEFT JOIN winners USING (upload_id, row_no, field_name)
+UNION ALL SELECT upload_id, NULL, NULL, date_error, NULL, NULL FROM dated WHERE date_error IS NOT NULL"""

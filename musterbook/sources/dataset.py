@@ -1,11 +1,15 @@
 """A dataset is a folder of exported tables, each a Parquet file or folder named ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.model import DIMENSIONS, FACTS, SCHEMAS, STAGING, Dimension
 from musterbook.operators.aliases import Aliases, load_aliases
 from musterbook.operators.reports import Reports
+from musterbook.sources.folder import Folder
+
+# Spark gives a task at least this much of a file.
+BYTES_PER_TASK = 4 * 2**20
 
 
 class Dataset:
@@ -34,12 +38,20 @@ class Dataset:
     def aliases(self) -> Aliases:
         return load_aliases(self.read("header_aliases"))
 
+    def _spread(self, table: str, *by: Column | str) -> DataFrame:
+        """A table that is dear to work through, dealt over the cores if it is so small that most would stay idle."""
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        is_small = Folder(self.spark, self.folder).size(f"{table}.parquet") < cores * BYTES_PER_TASK
+        return rows.repartition(cores, *by) if is_small else rows
+
+    def workbook_files(self) -> DataFrame:
+        return self._spread("workbook_files", "file_id")
+
+    def upload_payloads(self) -> DataFrame:
+        return self._spread("upload_payloads", "payload_id")
+
     def report_rows(self) -> DataFrame:
-        """The decoded rows, spread over the cores if the table is so small that most would stay idle."""
-        rows, cores = self.read("report_rows"), self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() * 4 > cores:
-            return rows
-        return rows.repartition(cores, "upload_id", F.expr("row_no DIV 1024"))
+        return self._spread("report_rows", "upload_id", F.expr("row_no DIV 1024"))
 
     def reports(self) -> Reports:
         """The reports whose sheets are already decoded."""

@@ -1,22 +1,22 @@
 """JSON uploads that carry a workbook in base64."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.model import INT_MAX
 from musterbook.operators.reports import Reports
-from musterbook.sources.workbooks import as_workbook_files, decode_sheets, sheet_reports, sheet_rows
+from musterbook.sources.workbooks import declared_columns, decode_sheets, sheet_reports, sheet_rows
 
+JSON_ROUTE = "json"
 # The members of an upload that matter; its type and size are not trusted.
 BODY = "STRUCT<filename: STRING, data: STRING, timeDate: STRING>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(INT_MAX)}
 
 
-def scan_payload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All .json files in and below a folder, each one upload's body, as ``upload_payloads``."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup="true")
-    files = as_workbook_files(reader.load(str(folder)))
-    return files.selectExpr("file_id AS payload_id", "received_at", "try_validate_utf8(string(content)) AS body")
+def as_payloads(files: DataFrame) -> DataFrame:
+    """Landed files, each one upload's body, as ``upload_payloads``."""
+    body = "try_validate_utf8(string(content)) AS body"
+    return files.selectExpr("file_id AS payload_id", "received_at", body, "sort_name")
 
 
 def decode_base64(text: Column) -> Column:
@@ -40,8 +40,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         .withColumn("upload", F.expr("if(get(parsed, 1).data = seal, parsed[0], NULL)"))
         .withColumn("content", decode_base64(F.col("upload.data")))
         .select(
-            "payload_id",
-            "received_at",
+            *(column for column in payloads.columns if column != "body"),
             "upload.filename",
             F.col("upload.timeDate").alias("time_date"),
             "content",
@@ -52,8 +51,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 def decode_payloads(payloads: DataFrame, with_rows: bool = True) -> DataFrame:
     """``decode_sheets`` for JSON uploads, whose ``status`` may also be ``bad_json``."""
-    sheets = decode_sheets(parse_payloads(payloads), with_rows=with_rows)
-    return sheets.withColumn("status", F.coalesce("body_error", "status")).drop("body_error")
+    sheets = decode_sheets(parse_payloads(declared_columns(payloads, "upload_payloads")), with_rows=with_rows)
+    reason = F.expr(
+        "CASE body_error WHEN 'bad_json' THEN 'The body is not one well-formed JSON object.'"
+        " WHEN 'no_data' THEN 'The member data is missing or empty.'"
+        " WHEN 'unreadable' THEN 'The member data is not base64.' ELSE reason END"
+    )
+    return sheets.withColumns({"status": F.coalesce("body_error", "status"), "reason": reason}).drop("body_error")
 
 
 def read_workbook_payloads(payloads: DataFrame) -> DataFrame:
@@ -63,4 +67,4 @@ def read_workbook_payloads(payloads: DataFrame) -> DataFrame:
 
 def payload_reports(payloads: DataFrame) -> Reports:
     """Decode ``upload_payloads`` into a batch of reports."""
-    return sheet_reports(decode_payloads(payloads), "payload_id", "payloads")
+    return sheet_reports(decode_payloads(payloads), "payload_id", JSON_ROUTE)

@@ -9,13 +9,13 @@ There must be one writer per table at a time.
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musterbook.operators.frames import last_per_key, union_all
+from musterbook.operators.frames import broadcast_if_small, fits_broadcast, last_per_key, union_all
 from musterbook.sources.folder import Folder
 
 VERSION_FILE = "_versions/{:010d}.json"
@@ -28,19 +28,23 @@ class Version:
     number: int
     schema: dict
     folders: list[str] = field(default_factory=list)
+    sizes: dict[str, int] = field(default_factory=dict)
     adopted: str | None = None
     rows: int = 0
     highest: dict[str, int] = field(default_factory=dict)
     last_batch: dict[str, int] = field(default_factory=dict)
     dropped: bool = False
 
+    def size_of(self, folders: Sequence[str]) -> int:
+        return sum(self.sizes.get(folder, 0) for folder in folders)
+
 
 class Table:
     """A table of ``schema`` at ``path``. One that does not exist yet reads as empty.
 
     ``lineage`` are optional further columns that say where a row came from. For the columns ``ids`` the
     table remembers the highest value that it has ever held. ``partition_by`` is an id column. With
-    ``max_folders``, an append that leaves more folders than that rewrites the table in one piece.
+    ``max_folders``, an append that leaves more folders than that merges the newest and smallest of them.
     """
 
     def __init__(
@@ -87,7 +91,7 @@ class Table:
 
     def read(self, lineage: bool = False, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now; later writes do not show. ``partitions`` spares listing the others."""
-        return self._scan(self._current(), lineage, partitions).drop("write")
+        return self._rows(self._current(), lineage, partitions)
 
     def create(self) -> bool:
         """Create the table without rows, unless it exists. Tells whether it was created."""
@@ -117,7 +121,7 @@ class Table:
         version.folders += folders
         self._publish(version)
         if self._max_folders and len(version.folders) > self._max_folders:
-            self.compact()
+            self._merge_newest()
         return count
 
     def overwrite(self, rows: DataFrame, schema: StructType | None = None) -> int:
@@ -152,6 +156,19 @@ class Table:
         if self.exists():
             self._publish(Version(self._current().number + 1, self.schema.jsonValue(), dropped=True))
 
+    def _rows(self, version: Version, lineage: bool, partitions: Collection[int] | None = None) -> DataFrame:
+        return self._scan(version, lineage, partitions).drop("write")
+
+    def _merge_newest(self) -> None:
+        """An older folder joins only if it is no larger than the newer ones together, so a row is seldom rewritten."""
+        version = self._next()
+        merged = [version.folders.pop(), version.folders.pop()]
+        while version.folders and version.size_of(version.folders[-1:]) <= version.size_of(merged):
+            merged.append(version.folders.pop())
+        version.rows -= version.size_of(merged)
+        version.folders += self._write(version, self._rows(replace(version, folders=merged, adopted=None), True))[1]
+        self._publish(version)
+
     def _current(self) -> Version:
         # Versions are numbered without gaps, so doubling strides find the last without a long listing.
         number, stride = 0, 1
@@ -199,6 +216,7 @@ class Table:
         if self._partition_by:
             parts = (part for part in self._folder.names(name) if part.startswith(f"{self._partition_by}="))
             return measured["rows"], [f"{name}/{part}" for part in parts]
+        version.sizes = {folder: version.size_of([folder]) for folder in version.folders} | {name: measured["rows"]}
         return measured["rows"], [name] if measured["rows"] else []
 
     def _scan(
@@ -242,17 +260,86 @@ class KeyedTable(Table):
     An upsert writes only the changed rows, which supersede older ones on reading until the next compaction.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], max_folders: int = 32):
-        super().__init__(spark, path, schema, max_folders=max_folders)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], max_folders: int = 32, **options
+    ):
+        super().__init__(spark, path, schema, max_folders=max_folders, **options)
         self._key = key
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace ``rows``, which must be distinct in the key. Repeating it changes nothing."""
         return self.append(rows)
 
+    def _rows(self, version: Version, lineage: bool, partitions: Collection[int] | None = None) -> DataFrame:
+        rows = self._scan(version, lineage)
+        latest = last_per_key(rows, self._key, ["write"]) if len(version.folders) > 1 else rows
+        return latest.select(rows.columns).drop("write")
+
+
+class PatchedTable(Table):
+    """A large partitioned table that takes small changes without rewriting a partition for each.
+
+    Changed rows wait in a keyed table beside it, by the first of its ``ids``, and supersede the stored ones on
+    reading. They are folded in before any rewrite, and once their ids outgrow a broadcast, so that reading
+    never shuffles the stored rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, **options):
+        super().__init__(spark, path, schema, **options)
+        self._id = self._ids[0]
+
+    @property
+    def changes(self) -> KeyedTable:
+        schema, options = StructType.fromJson(self._current().schema), {"lineage": StructType(self._lineage)}
+        return KeyedTable(self.spark, f"{self.path}_changes", schema, [self._id], ids=self._ids, **options)
+
+    def highest(self, id_column: str) -> int:
+        return max(super().highest(id_column), self.changes.highest(id_column))
+
+    def unused_folders(self) -> list[str]:
+        return super().unused_folders() + self.changes.unused_folders()
+
     def read(self, lineage: bool = False, partitions: Collection[int] | None = None) -> DataFrame:
-        version = self._current()
-        rows = self._scan(version)
-        if len(version.folders) > 1:
-            rows = last_per_key(rows, self._key, ["write"])
-        return rows.selectExpr(*self.schema.names)
+        stored, changes = super().read(lineage, partitions), self.changes
+        if not (waiting := changes.max_rows()):
+            return stored
+        changed = changes.read(lineage).where("true" if partitions is None else self._in_partitions(partitions))
+        superseded = broadcast_if_small(changed.select(self._id), waiting)
+        return stored.join(superseded, self._id, "left_anti").select(stored.columns).unionByName(changed)
+
+    def patch(self, rows: DataFrame) -> int:
+        """Insert or replace rows by id, and return their number. A row must stay in its partition."""
+        changes = self.changes
+        count = changes.upsert(rows)
+        if not fits_broadcast(rows.select(self._id), changes.max_rows()):
+            self.fold()
+        return count
+
+    def fold(self) -> None:
+        """Rewrite the partitions that have changes waiting. After a stop, those merely apply a second time."""
+        changes = self.changes
+        if changes.max_rows():
+            touched = [partition for (partition,) in changes.read().select(self._partition_by).distinct().collect()]
+            super().overwrite_partitions(self.read(lineage=True, partitions=touched))
+        changes.drop()
+
+    def overwrite(self, rows: DataFrame, schema: StructType | None = None) -> int:
+        self.fold()
+        return super().overwrite(rows, schema)
+
+    def overwrite_partitions(self, rows: DataFrame, rebalance: bool = True) -> int:
+        self.fold()
+        return super().overwrite_partitions(rows, rebalance)
+
+    def widen(self, schema: StructType) -> None:
+        """Declare wider types for the columns. The stored files stay as they are."""
+        self.fold()
+        self._publish(replace(self._next(), schema=schema.toNullable().jsonValue()))
+
+    def truncate(self) -> None:
+        self.changes.truncate()
+        super().truncate()
+
+    def drop(self) -> None:
+        self.changes.drop()
+        super().drop()

@@ -23,7 +23,7 @@ from musterbook.model import (
 )
 from musterbook.runtime import concurrently
 from musterbook.sources.dataset import Dataset
-from musterbook.sources.table import KeyedTable, Table
+from musterbook.sources.table import KeyedTable, PatchedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ RECEIPTS = schema_of(
     route=TEXT,
     upload_id=ID,
     received_at=MOMENT,
+    origin=TEXT,
     filename=TEXT,
     banner=TEXT,
     report_date=DATE,
@@ -40,6 +41,7 @@ RECEIPTS = schema_of(
     date_source=TEXT,
     date_error=TEXT,
     status=TEXT,
+    reason=TEXT,
     rows_read=COUNT,
     incomplete_rows=COUNT,
     value_errors=COUNT,
@@ -49,8 +51,28 @@ RECEIPTS = schema_of(
     rows_inserted=COUNT,
     facts_written=COUNT,
 )
+ERROR_KEY = ("route", "upload_id", "row_no", "field_name", "problem")
+RECEIPT_ERRORS = schema_of(
+    route=TEXT,
+    upload_id=ID,
+    received_at=MOMENT,
+    row_no=ID,
+    field_name=TEXT,
+    problem=TEXT,
+    header=TEXT,
+    raw_value=TEXT,
+    reason=TEXT,
+)
 STAGING_RECEIPTS = schema_of(
-    upload_id=ID, rows_read=COUNT, rows_inserted=COUNT, value_errors=COUNT, first_error_row=ID, errors=ERRORS
+    upload_id=ID,
+    filename=TEXT,
+    status=TEXT,
+    reason=TEXT,
+    rows_read=COUNT,
+    rows_inserted=COUNT,
+    value_errors=COUNT,
+    first_error_row=ID,
+    errors=ERRORS,
 )
 VIOLATIONS = schema_of(table_name=TEXT, rule=TEXT, row_id=ID, detail=TEXT)
 MIGRATIONS = schema_of(name=TEXT, applied_at=MOMENT)
@@ -63,10 +85,12 @@ class Warehouse:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.staging = self._declared(STAGING, ids=["staging_id"], lineage=schema_of(upload_id=ID, row_no=ID))
-        self.facts = self._declared(
-            FACTS,
+        self.facts = PatchedTable(
+            spark,
+            f"{self.path}/{FACTS}",
+            SCHEMAS[FACTS],
             ids=["fact_id", *GRAIN],
-            lineage=schema_of(source_time=MOMENT, source_id=ID),
+            lineage=schema_of(source_time=MOMENT, source_origin=TEXT, source_id=ID),
             partition_by="time_id",
         )
         self.dimensions = {each: self._declared(each.table, ids=[each.id], max_folders=32) for each in DIMENSIONS}
@@ -85,6 +109,11 @@ class Warehouse:
         """What became of each report that was offered to the star."""
         return KeyedTable(self.spark, f"{self.path}/import_receipts", RECEIPTS, ["route", "upload_id"])
 
+    @property
+    def receipt_errors(self) -> KeyedTable:
+        """The lines of the receipts of refused reports: one for each error, of which a report may have any number."""
+        return KeyedTable(self.spark, f"{self.path}/receipt_errors", RECEIPT_ERRORS, ERROR_KEY)
+
     @property
     def staging_receipts(self) -> KeyedTable:
         """What became of each report that was offered to staging."""

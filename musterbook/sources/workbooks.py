@@ -10,7 +10,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -26,8 +26,7 @@ from musterbook.sources import xlsx
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
-WORKBOOKS_BELOW = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
+FILE_ROUTE = "file"
 CELLS_PER_CHUNK = 50_000
 
 SHEET_CHUNK = schema_of(
@@ -41,25 +40,6 @@ SHEET_CHUNK = schema_of(
 )
 
 
-def as_workbook_files(binary_files: DataFrame) -> DataFrame:
-    """Give the rows of Spark's ``binaryFile`` source, batch or stream, the shape of ``workbook_files``.
-
-    A file's id is a hash of its path, and it counts as received when it was last modified.
-    """
-    return binary_files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01') AS received_at",
-        "path AS filename",
-        "string(NULL) AS time_date",
-        "content",
-    )
-
-
-def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All .xlsx files in and below a folder, as ``workbook_files``."""
-    return as_workbook_files(spark.read.format("binaryFile").options(**WORKBOOKS_BELOW).load(str(folder)))
-
-
 def _header_names(header_row: xlsx.Values, width: int) -> list[str]:
     """An empty header reads __EMPTY, and repeats of a header X read X_1, X_2 and so on."""
     names, seen = [], Counter()
@@ -72,7 +52,7 @@ def _header_names(header_row: xlsx.Values, width: int) -> list[str]:
 
 def _sheet_chunks(content: bytes | None, header_row: int, with_rows: bool) -> Iterator[dict]:
     if not content:
-        yield {"chunk": 0, "status": "no_data"}
+        yield {"chunk": 0, "status": "no_data", "reason": "The file is empty."}
         return
     try:
         sheet = xlsx.first_sheet(content)
@@ -80,7 +60,7 @@ def _sheet_chunks(content: bytes | None, header_row: int, with_rows: bool) -> It
         raise
     except Exception as error:
         # Damaged bytes can fail anywhere in zip, zlib or XML, and none of that may stop the other files.
-        yield {"chunk": 0, "status": "unreadable", "reason": ascii(error)}
+        yield {"chunk": 0, "status": "unreadable", "reason": f"The bytes are no readable .xlsx workbook: {error!a}"}
         return
     data = sorted(row_no for row_no in sheet if row_no > header_row)
     about = {"chunk": 0, "status": "ok", "banner": sheet.get(1, [None])[0], "data_rows": len(data)}
@@ -122,10 +102,6 @@ def decode_sheets(files: DataFrame, header_row: int = 2, with_rows: bool = True)
     The first column must be the file's id; it and the other columns are carried along.
     """
     files = files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        # Decoding costs far more than moving the bytes, so a table of few files is spread out first.
-        files = files.repartition(cores, files.columns[0])
     decode = partial(
         _decode_batches, schema=to_arrow_schema(SHEET_CHUNK), header_row=header_row, with_rows=with_rows
     )
@@ -167,15 +143,23 @@ def workbook_banners(files: DataFrame) -> DataFrame:
     return sheets.select("file_id", "status", "size_bytes", "banner", report_date, "data_rows")
 
 
+def declared_columns(uploads: DataFrame, table: str) -> DataFrame:
+    """The columns that a table of uploads is declared with, and ``sort_name`` if they come from a folder."""
+    return uploads.select(*SCHEMAS[table].names, *({"sort_name"} & set(uploads.columns)))
+
+
 def sheet_reports(sheets: DataFrame, id_column: str, route: str) -> Reports:
     """Decoded sheets as a batch of reports."""
     sheets = store_sheets(sheets, id_column).withColumnRenamed(id_column, "upload_id")
     uploads = sheets.where("chunk = 0").selectExpr(
-        "upload_id", "received_at", "filename", "time_date", "banner", "nullif(status, 'ok') AS read_error"
+        *(column for column in sheets.columns if column not in SHEET_CHUNK.names),
+        "banner",
+        "nullif(status, 'ok') AS read_error",
+        "reason AS read_reason",
     )
     return Reports(uploads, sheet_rows(sheets, "upload_id"), route)
 
 
 def workbook_reports(files: DataFrame) -> Reports:
     """Decode ``workbook_files`` into a batch of reports."""
-    return sheet_reports(decode_sheets(files.selectExpr(*SCHEMAS["workbook_files"].names)), "file_id", "workbooks")
+    return sheet_reports(decode_sheets(declared_columns(files, "workbook_files")), "file_id", FILE_ROUTE)

@@ -11,6 +11,8 @@ from zipfile import ZipFile
 BLOCK_BYTES = 2**16
 MAX_COLUMNS = 16_384
 MAX_ROW_NO = 2**31 - 1
+# Twice what a full sheet of a million report rows needs. Beyond this a file is refused, lest it exhaust a task.
+MAX_UNPACKED_BYTES, MAX_CELLS = 2**31, 50_000_000
 ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 Values = list[str | None]
@@ -19,9 +21,12 @@ Values = list[str | None]
 def first_sheet(content: bytes) -> dict[int, Values]:
     """The rows that hold a value, by row number, each from column A to its last value.
 
-    Raises an exception of the zip or XML reader, or a lookup error, if the bytes are no workbook.
+    Raises an exception of the zip or XML reader, or a lookup error, if the bytes are no workbook,
+    and ``OverflowError`` if they unpack to more than a task can hold.
     """
     with ZipFile(io.BytesIO(content)) as archive:
+        if sum(part.file_size for part in archive.infolist()) > MAX_UNPACKED_BYTES:
+            raise OverflowError(f"It unpacks to more than {MAX_UNPACKED_BYTES} bytes")
         workbook = _related(archive, "")["officeDocument"]
         parts = _related(archive, workbook)
         tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
@@ -29,13 +34,15 @@ def first_sheet(content: bytes) -> dict[int, Values]:
         shared = []
         if parts.get("sharedStrings") in archive.namelist():
             shared = [_text(item) for item in _children(archive, parts["sharedStrings"], "{*}sst")]
-        rows, row_no = {}, 0
+        rows, row_no, cells = {}, 0, 0
         for row in _children(archive, parts[tab_id], "*/{*}sheetData"):
             row_no = int(row.get("r") or row_no + 1)
             if not 0 < row_no <= MAX_ROW_NO:
                 raise IndexError(f"No sheet has a row {row_no}")
             if values := _values(row, shared):
                 rows[row_no] = values
+            if (cells := cells + len(values)) > MAX_CELLS:
+                raise OverflowError(f"Its sheet has more than {MAX_CELLS} cells")
         return rows
 
 

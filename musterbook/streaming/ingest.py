@@ -5,13 +5,17 @@ and an old report may be delivered after a newer one, without changing the outco
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases
+from musterbook.operators.frames import measure, union_all
 from musterbook.plans.ingest import ingest_payloads, ingest_workbooks
+from musterbook.sources.landing import list_landed, read_landed
+from musterbook.sources.payloads import JSON_ROUTE, as_payloads
 from musterbook.sources.warehouse import Warehouse
-from musterbook.sources.workbooks import BINARY_FILES, WORKBOOKS_BELOW, as_workbook_files
-from musterbook.streaming.runner import landing_reader, start_stream
+from musterbook.sources.workbooks import FILE_ROUTE
+from musterbook.streaming.runner import start_stream
 
 
 def stream_workbooks(
@@ -38,16 +42,34 @@ def stream_payloads(
 
 def stream_reports(
     warehouse: Warehouse,
-    landing: str,
+    workbooks: str | None,
     checkpoint: str,
     aliases: Aliases = DEFAULT_ALIASES,
     every: str | None = None,
-    files_per_batch: int = 10_000,
+    payloads: str | None = None,
 ) -> StreamingQuery:
-    """Watch a landing folder and load each .xlsx file that appears in it.
+    """Watch a landing folder of ``workbooks``, one of JSON ``payloads``, or both, and load or refuse every file.
 
-    A path is read once, so files must be moved in complete, and a correction needs a new name.
+    Each batch of the stream is a listing of the folders, and the files in it that have no receipt yet are loaded.
+    So the memory of what was read is a table, and does not grow in the process that runs the stream. Receipts are
+    written last, and a file that was being loaded at a stop is simply loaded again. So is one that was replaced.
+    Files must be moved in complete; ``sources.landing`` tells how a sender adds the date that it asks for.
     """
-    reader = landing_reader(warehouse.spark, files_per_batch).format("binaryFile").schema(BINARY_FILES)
-    files = reader.options(**WORKBOOKS_BELOW).load(str(landing))
-    return stream_workbooks(warehouse, as_workbook_files(files), checkpoint, aliases, every)
+    folders = {route: folder for route, folder in ((FILE_ROUTE, workbooks), (JSON_ROUTE, payloads)) if folder}
+    if not folders:
+        raise ValueError("There is no folder to watch.")
+
+    def load_new(listed: DataFrame, _: int) -> None:
+        answered = warehouse.receipts.read().selectExpr("route", "upload_id AS file_id", "received_at")
+        counts = {route: F.count_if(F.col("route") == route) for route in folders}
+        new = measure(listed.join(answered, answered.columns, "left_anti"), **counts)
+        for route in filter(new.figures.get, folders):
+            files = read_landed(new.frame.where(F.col("route") == route), folders[route])
+            if route == FILE_ROUTE:
+                ingest_workbooks(warehouse, files, None, aliases)
+            else:
+                ingest_payloads(warehouse, as_payloads(files), aliases)
+
+    looks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    listings = (list_landed(looks, folder).withColumn("route", F.lit(route)) for route, folder in folders.items())
+    return start_stream(union_all(listings), load_new, checkpoint, every)

@@ -12,11 +12,13 @@ from musterbook.model import FACTORY, ID, NATURAL_KEYS, STAGED_KEYS, TEXT, schem
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases
 from musterbook.operators.conform import conform_rows
 from musterbook.operators.dimensions import new_members
-from musterbook.operators.frames import none_null
+from musterbook.operators.frames import measure, narrow_to, none_null
 from musterbook.operators.reports import date_uploads
 from musterbook.operators.staging import aggregate_facts, require_complete
 from musterbook.sources.table import KeyedTable, Table
-from musterbook.streaming.runner import start_stream
+from musterbook.streaming.runner import start_stream, use_rocksdb
+
+MAX_FOLDERS = 32
 
 
 class Feed(NamedTuple):
@@ -39,8 +41,8 @@ def triage_rows(
 ) -> Triage:
     """Conform a stream of ``report_rows``, and append each row once: as complete, or to quarantine."""
     conformed = conform_rows(rows, aliases).withColumn("is_complete", none_null(STAGED_KEYS))
-    complete = Table(rows.sparkSession, f"{folder}/complete", conformed.schema)
-    quarantine = Table(rows.sparkSession, f"{folder}/quarantine", conformed.schema)
+    complete = Table(rows.sparkSession, f"{folder}/complete", conformed.schema, max_folders=MAX_FOLDERS)
+    quarantine = Table(rows.sparkSession, f"{folder}/quarantine", conformed.schema, max_folders=MAX_FOLDERS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -61,6 +63,7 @@ def _keep_current(totals: DataFrame, key: Sequence[str], folder: str, every: str
 
 def running_headcounts(staged: DataFrame, folder: str, every: str | None = None) -> Feed:
     """Keep the facts that a stream of staged rows adds up to. State is exact; only the output is rounded."""
+    use_rocksdb(staged.sparkSession)
     return _keep_current(aggregate_facts(staged), NATURAL_KEYS, folder, every)
 
 
@@ -87,15 +90,22 @@ def announce_new_factories(staged: DataFrame, dim_factory: DataFrame, folder: st
     """Append each staged name that is not stored, once, with the stored factory that it is a ``variant_of``.
 
     The written table is the memory of what has been announced. Unlike de-duplication in the state
-    store, that lets each task collapse a placeholder name before the shuffle.
+    store, that lets each task collapse a placeholder name before the shuffle. A batch scans that table and
+    the dimension once, and shuffles only their rows for its own names.
     """
     name = CURRENT_RULES.spell("factory_name").alias("factory_name")
-    variants = dim_factory.groupBy(name).agg(F.min("factory_id").alias("variant_of"))
-    announced = Table(staged.sparkSession, f"{folder}/announced", schema_of(factory_name=TEXT, variant_of=ID))
-
-    def write_batch(names: DataFrame, _: int) -> None:
-        unknown = new_members(new_members(names.distinct(), dim_factory, FACTORY), announced.read(), FACTORY)
-        announced.append(unknown.join(variants, "factory_name", "left"))
+    stored = dim_factory.select(name, "factory_id", (name == F.col("factory_name")).alias("is_exact"))
+    columns = schema_of(factory_name=TEXT, variant_of=ID)
+    announced = Table(staged.sparkSession, f"{folder}/announced", columns, max_folders=MAX_FOLDERS)
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        names = measure(batch.distinct())
+        known, earlier = (narrow_to(rows, names.frame, FACTORY.key, names.rows) for rows in (stored, announced.read()))
+        variants = known.groupBy("factory_name").agg(
+            F.expr("min(factory_id) AS variant_of"), F.expr("any(is_exact) AS is_stored")
+        )
+        unknown = new_members(names.frame, earlier, FACTORY).join(variants, "factory_name", "left")
+        announced.append(unknown.where("is_stored IS NOT TRUE"))
 
     names = require_complete(staged, FACTORY.key).select(name)
     return Feed(start_stream(names, write_batch, f"{folder}/checkpoint", every), announced)

@@ -11,6 +11,21 @@ from musterbook.runtime import scratch_folder
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.folder import Folder
 
+# Running totals have a row for every fact, which is too much for the heap. RocksDB keeps them on the executors' disks.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep the state of streams started from now on in RocksDB, unless the session has chosen a store."""
+    for setting, value in STATE_STORE.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
 
 def start_stream(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], object], checkpoint: str, every: str | None = None

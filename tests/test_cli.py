@@ -22,7 +22,7 @@ def test_from_workbooks_to_an_export(spark, run, tmp_path, capsys):
     assert run("import-staging", warehouse, "--date", "2026-02-01") == 0
     assert run("audit", warehouse) == 0
     assert run("export", warehouse, tmp_path / "export") == 0
-    export = spark.read.parquet(capsys.readouterr().out.strip())
+    export = spark.read.parquet(str(tmp_path / "export"))
     shown = export.selectExpr("string(date)", "factory_name", "total_workers")
     assert bag(shown) == bag([("2025-12-01", "ACME", 1200), ("2026-02-01", "ACME", 1200)])
     assert run("list-unused", warehouse) == 0

@@ -100,3 +100,14 @@ def test_every_payload_gets_a_receipt(spark, data_dir, tmp_path):
 def test_streamed_payloads_merge_into_the_stored_star(spark, data_dir, tmp_path):
     expected = run_on_decoded(loads_sql.INGEST_REPORTS_WITHOUT_NEW_IDS, decoded_payloads(data_dir), data_dir, tmp_path)
     assert_same_but_for_new_ids(streams.stream_ingest_payloads(spark, data_dir).collect(), expected)
+
+
+def test_every_error_of_every_upload_is_logged(spark, data_dir, tmp_path):
+    expected = []
+    for route, uploads in {"file": decoded_files(data_dir), "json": decoded_payloads(data_dir)}.items():
+        errors = run_on_decoded(files_sql.ERRORS_OF_DECODED_UPLOADS, uploads, data_dir, tmp_path)
+        errors += [(id_, None, None, status, None, None) for id_, status in columns(uploads, "upload_id", "status")]
+        expected += [(route, *error) for error in errors if error[3] != "ok"]
+    logged = files.upload_error_log(spark, data_dir).collect()
+    assert_same_rows([row[:-1] for row in logged], expected)
+    assert all(row.reason.strip() for row in logged)

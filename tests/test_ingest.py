@@ -1,9 +1,12 @@
 import os
 from datetime import date
 
+import pytest
+
+from musterbook.cli import main
 from musterbook.model import FACTORY, FACTS, MEASURES, NATURAL_KEYS, TIME
 from musterbook.operators.constraints import check_foreign_keys
-from musterbook.plans.ingest import ingest_payloads, ingest_reports, ingest_workbooks
+from musterbook.plans.ingest import error_log, ingest_payloads, ingest_reports, ingest_workbooks
 from musterbook.plans.staged_import import process_import, stage_rows
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.warehouse import Warehouse
@@ -57,7 +60,44 @@ def test_a_stopped_backlog_is_finished_by_a_rerun_and_a_further_one_changes_noth
     assert broken.receipts.read().count() == dataset.read("report_uploads").count()
 
 
-def test_a_folder_of_workbooks(warehouse, tmp_path):
+@pytest.fixture
+def inbox(tmp_path):
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
+@pytest.mark.parametrize("command", ["ingest-workbooks", "watch", "stage"])
+def test_every_file_of_a_folder_gets_a_receipt_and_equal_times_go_by_path(warehouse, inbox, tmp_path, command):
+    names = [".hidden", "_x.xlsx", "m.xlsm", *(f"upload_v{version}" for version in range(6))]
+    landed = {name: report_workbook([report_line("A", total)]) for total, name in enumerate(names)}
+    for name, content in (landed | {"empty.xlsx": b"", "notes.txt": b"not a workbook"}).items():
+        (inbox / name).write_bytes(content)
+        os.utime(inbox / name, (1000, 1000))
+    folders = [tmp_path / "checkpoint", "--workbooks", inbox] if command == "watch" else [inbox]
+    assert main([command, warehouse.path, *map(str, folders)]) == 0
+    receipts, good = (warehouse.staging_receipts, "staged") if command == "stage" else (warehouse.receipts, "loaded")
+    statuses = dict.fromkeys(names, good) | {"empty.xlsx": "no_data", "notes.txt": "unreadable"}
+    assert bag(receipts.read().select("filename", "status")) == bag(statuses.items())
+    assert flat_facts(warehouse, "total_workers") == bag([] if command == "stage" else [(len(names) - 1,)])
+
+
+def test_errors_name_their_row_and_cell_until_the_file_is_mended(warehouse, inbox):
+    lines = [report_line("A"), report_line("B", " 9,999,999,999"), report_line("C", city="c" * 101)]
+    (inbox / "values.xlsx").write_bytes(report_workbook(lines))
+    (inbox / "notes.txt").write_text("not a workbook")
+    ingest_workbooks(warehouse, inbox)
+    errors = error_log(warehouse)
+    assert bag(errors.select("row_no", "problem", "header", "raw_value")) == bag(
+        [(4, "out_of_range", "total_workers", " 9,999,999,999"), (5, "too_long", "city", "c" * 101), (None, "unreadable", None, None)]
+    )
+    reasons = dict(errors.select("problem", "reason").collect())
+    assert "not a zip file" in reasons["unreadable"] and "100 characters" in reasons["too_long"]
+    (inbox / "values.xlsx").write_bytes(report_workbook(lines[:1]))
+    ingest_workbooks(warehouse, inbox)
+    assert bag(error_log(warehouse).select("problem")) == bag([("unreadable",)])
+
+
+def test_a_folder_of_workbooks(warehouse, inbox):
     archive = {
         "z_first.xlsx": report_workbook([report_line("A", 1), report_line("B", 2)]),
         "a_correction.xlsx": report_workbook([report_line("A", 3)]),
@@ -67,9 +107,9 @@ def test_a_folder_of_workbooks(warehouse, tmp_path):
         "cut_short.xlsx": report_workbook([report_line("C")])[:200],
     }
     for second, (name, content) in enumerate(archive.items()):
-        (tmp_path / name).write_bytes(content)
-        os.utime(tmp_path / name, (second, second))
-    receipts = ingest_workbooks(warehouse, tmp_path, snapshot_date="2026-01-15")
+        (inbox / name).write_bytes(content)
+        os.utime(inbox / name, (second, second))
+    receipts = ingest_workbooks(warehouse, inbox, snapshot_date="2026-01-15")
     december, requested = date(2025, 12, 1), date(2026, 1, 15)
     assert flat_facts(warehouse, "date", "factory_name", "total_workers") == bag(
         [(december, "A", 3), (december, "B", 2), (requested, "A", 4)]
@@ -79,11 +119,11 @@ def test_a_folder_of_workbooks(warehouse, tmp_path):
     assert check_foreign_keys(warehouse.facts.read(), warehouse.members()).isEmpty()
 
 
-def test_a_folder_of_json_uploads(warehouse, tmp_path):
+def test_a_folder_of_json_uploads(warehouse, inbox):
     undated = report_workbook([report_line("A", 4)], banner=None)
-    (tmp_path / "good.json").write_text(payload(undated, timeDate="2026-01-15"))
+    (inbox / "good.json").write_text(payload(undated, timeDate="2026-01-15"))
     # Made-up damage: bytes that are not UTF-8.
-    (tmp_path / "garbled.json").write_bytes(b'{"filename": "\xff"}')
-    receipts = ingest_payloads(warehouse, tmp_path)
+    (inbox / "garbled.json").write_bytes(b'{"filename": "\xff"}')
+    receipts = ingest_payloads(warehouse, inbox)
     assert bag(receipts.select("status", "filename")) == bag([("loaded", "sites.xlsx"), ("bad_json", None)])
     assert flat_facts(warehouse, "date", "total_workers") == bag([(date(2026, 1, 15), 4)])

@@ -9,14 +9,26 @@ from pyspark.sql import functions as F
 
 from musterbook.model import FACTORY, FACTS, STAGING
 from musterbook.operators import frames
+from musterbook.operators.aliases import DEFAULT_ALIASES
 from musterbook.operators.conform import conform_rows
+from musterbook.operators.reports import summarize_reports
+from musterbook.plans.ingest import ingest_reports
 from musterbook.plans.staged_import import process_import
 from musterbook.plans.star_load import LARGE_DIMENSION_ROWS
 from musterbook.queries import cleanup, cleanup_sql, loads, loads_sql
 from musterbook.queries.catalog import QUERIES
-from musterbook.runtime import shared_folder
+from musterbook.runtime import shared_folder, store
 from musterbook.sources.dataset import Dataset
-from tests.support import assert_same_but_for_new_ids, assert_same_rows, flat_facts, frame, run_sql, staged
+from tests.support import (
+    assert_same_but_for_new_ids,
+    assert_same_rows,
+    flat_facts,
+    frame,
+    report_line,
+    reports,
+    run_sql,
+    staged,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SPLIT_EARLY = {
@@ -57,6 +69,30 @@ def test_a_key_with_a_third_of_the_rows_is_split_when_joined_to_its_aggregate(sp
         assert "skew=true" in plan_of(total)
 
 
+def test_a_salted_join_spreads_identical_rows_without_adaptive_execution(spark):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("id", "if(id % 3 = 0, NULL, string(id)) AS key")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = frames.join_salted(rows, store(rows.groupBy("key").count()), ["key"], "count", ["id"])
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("count") == 10_000)).collect()
+    assert (sum(task[1] for task in tasks), sum(task[2] for task in tasks)) == (30_000, 10_000)
+    assert max(task[2] for task in tasks) < 5_000
+
+
+def test_reports_are_summarized_without_sorting(spark, odd_dir, plan_of):
+    plan = plan_of(summarize_reports(Dataset(spark, odd_dir).read("report_rows"), DEFAULT_ALIASES))
+    assert "HashAggregate" in plan and not re.search("Sort|ObjectHash", plan)
+
+
+def test_a_small_report_writes_only_its_own_facts(spark, warehouse, sample_dir):
+    warehouse.adopt(Dataset(spark, sample_dir))
+    before = warehouse.facts.read().count()
+    ingest_reports(warehouse, reports(spark, {1: [report_line("A", 1)]}))
+    ingest_reports(warehouse, reports(spark, {2: [report_line("A", 2)]}))
+    assert (warehouse.facts.data_folders(), warehouse.facts.changes.max_rows()) == ([], 2)
+    assert warehouse.facts.read().count() == before + 1
+    assert ("A", 2) in flat_facts(warehouse, "factory_name", "total_workers")
+
+
 def test_only_frames_of_proven_size_are_broadcast(spark):
     assert frames.fits_broadcast(spark.range(1), 1_000_000)
     assert not frames.fits_broadcast(spark.range(1), 100_000_000)

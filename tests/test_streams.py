@@ -55,6 +55,36 @@ def test_a_watched_folder_takes_corrections_and_late_files_across_restarts(wareh
     assert warehouse.receipts.read().count() == 3
 
 
+def test_two_watched_folders_feed_one_star_and_a_stop_loses_no_file(warehouse, tmp_path):
+    def land(path: str, content: bytes) -> None:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+        os.utime(tmp_path / path, (1000, 1000))
+
+    def undated(*lines: dict) -> bytes:
+        return report_workbook(lines, banner=None)
+
+    def catch_up() -> None:
+        folders = {"workbooks": tmp_path / "files", "payloads": tmp_path / "bodies"}
+        ingest.stream_reports(warehouse, checkpoint=tmp_path / "checkpoint", **folders).awaitTermination()
+
+    land("files/time_date=2026-01-15/a", undated(report_line("A", 1), report_line("B", 1)))
+    land("bodies/a", payload(undated(report_line("A", 2)), timeDate="2026-01-15").encode())
+    land("bodies/empty", b"")
+    with stopping_before_commit_to("import_receipts", skip=1):
+        catch_up()
+    land("files/time_date=2026-01-15/z", undated(report_line("A", 3), report_line("B", 3)))
+    land("files/time_date=soon/a", undated(report_line("C", 4)))
+    catch_up()
+    day = date(2026, 1, 15)
+    assert flat_facts(warehouse, "date", "factory_name", "total_workers") == bag([(day, "A", 2), (day, "B", 3)])
+    outcomes = {("file", "loaded"): 2, ("file", "date_error"): 1, ("json", "loaded"): 1, ("json", "bad_json"): 1}
+    assert bag(warehouse.receipts.read().select("route", "status")) == outcomes
+    written = warehouse.receipts.data_folders()
+    catch_up()
+    assert warehouse.receipts.data_folders() == written
+
+
 def test_a_payload_batch_that_died_halfway_is_replayed_harmlessly(warehouse, tmp_path, deliveries):
     # The broken body of payload 3 is made up for the test.
     newer = [(2, NOON, payload(report_workbook([report_line("A", 2)]))), (3, NOON, "{")]
@@ -93,6 +123,7 @@ def test_running_headcounts_are_rounded_once_across_batches(tmp_path, deliveries
     totals = after_a_stop_in_the_second_batch(lambda: monitors.running_headcounts(stream, tmp_path), "totals")
     shown = totals.select("factory_name", "staged_rows", "total_workers", "female_workers_count")
     assert bag(shown) == bag([("A", 2, 1010, 505), ("B", 1, None, 0)])
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_a_late_upload_counts_for_its_own_day(tmp_path, deliveries):

@@ -1,14 +1,12 @@
-from pathlib import Path
-
 import pytest
 from pyspark.errors import ArithmeticException
 
 from musterbook.model import FACTS, ID, INT, SCHEMAS, schema_of
-from musterbook.plans.export import export_labor_metrics
+from musterbook.plans.export import COLUMNS, export_labor_metrics
 from musterbook.plans.setup import create_star_schema
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.folder import Folder
-from musterbook.sources.table import KeyedTable, Table
+from musterbook.sources.table import KeyedTable, PatchedTable, Table
 from tests.support import bag, contents, stopping_before_commit_to
 
 SCHEMA = schema_of(key=ID, value=INT)
@@ -86,6 +84,33 @@ def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path, rows):
         assert len(table.data_folders()) <= 2
 
 
+def test_many_appends_keep_few_folders_and_leave_large_ones_alone(spark, tmp_path):
+    table = Table(spark, tmp_path, schema_of(id=ID), max_folders=4)
+    table.append(spark.range(100, 1000, numPartitions=1))
+    [large] = table.data_folders()
+    for batch in range(20):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), ("stream", batch))
+        assert len(table.data_folders()) <= 4 and large in table.data_folders()
+    assert sorted(row.id for row in table.read().collect()) == [*range(20), *range(100, 1000)]
+
+
+def test_patches_show_at_once_and_are_folded_in_later(spark, tmp_path, rows):
+    table = PatchedTable(spark, tmp_path / "t", SCHEMA, ids=["key"], partition_by="value")
+    table.overwrite(rows((1, 1), (2, 2)))
+    before = table.data_folders()
+    table.patch(rows((2, 2), (3, 2)))
+    table.patch(rows((3, 2), (9, 5)))
+    expected = bag([(1, 1), (2, 2), (3, 2), (9, 5)])
+    assert (bag(table.read()), table.highest("key"), table.data_folders()) == (expected, 9, before)
+    assert bag(table.read(partitions=[5])) == bag([(9, 5)])
+    with stopping_before_commit_to("t_changes"):
+        table.fold()
+    assert bag(table.read()) == expected
+    table.fold()
+    assert (bag(table.read()), table.highest("key"), table.changes.max_rows()) == (expected, 9, 0)
+    assert set(before) & set(table.data_folders()) == {before[0]}
+
+
 def test_a_table_declared_with_required_columns_can_be_compacted(spark, tmp_path):
     counts = spark.range(3).groupBy("id").count()
     table = KeyedTable(spark, tmp_path, counts.schema, ["id"], max_folders=1)
@@ -119,7 +144,6 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path, odd_dir):
     dataset = Dataset(spark, odd_dir)
     export_labor_metrics(dataset.facts(), dataset.members(), tmp_path)
     fewer = dataset.facts().where("total_workers = 100")
-    export = export_labor_metrics(fewer, dataset.members(), tmp_path)
-    [folder] = export.data_folders()
-    assert Path(folder).parent == tmp_path
-    assert export.read().count() == spark.read.parquet(folder).count() == fewer.count()
+    export_labor_metrics(fewer, dataset.members(), tmp_path)
+    export = spark.read.parquet(str(tmp_path))
+    assert export.columns == list(COLUMNS) and bag(export.select("fact_id")) == bag(fewer.select("fact_id"))

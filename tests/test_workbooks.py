@@ -11,6 +11,7 @@ import pytest
 from pyspark import cloudpickle
 
 from musterbook.sources import payloads, workbooks, xlsx
+from musterbook.sources.landing import scan_folder
 from tests.spreadsheets import payload, workbook, workbook_from_xml
 from tests.support import NOON, bag, frame
 
@@ -84,15 +85,21 @@ def test_damaged_files_are_reported_and_give_no_rows(spark):
 
 
 def test_a_folder_is_read_like_a_table(spark, tmp_path):
-    (tmp_path / "2025").mkdir()
-    (tmp_path / "notes.txt").write_text("not a workbook")
-    (tmp_path / "2025" / "a b.XLSX").write_bytes(workbook([[], ["h"], ["v"]]))
-    os.utime(tmp_path / "2025" / "a b.XLSX", (86_400, 86_400))
-    files = workbooks.scan_workbook_folder(spark, tmp_path)
-    assert [row.received_at for row in files.collect()] == [datetime(1970, 1, 2)]
+    inner = tmp_path / "in box" / "2025" / "time_date=2025%2F12"
+    inner.mkdir(parents=True)
+    (inner / "a b%.XLSX").write_bytes(workbook([[], ["h"], ["v"]]))
+    os.utime(inner / "a b%.XLSX", (86_400, 86_400))
+    files = scan_folder(spark, tmp_path / "in box")
+    assert bag(files.select("received_at", "time_date")) == bag([(datetime(1970, 1, 2), "2025/12")])
     assert bag(workbooks.read_workbooks(files).drop("file_id")) == bag([(3, [("h", "v")])])
 
 
+def test_a_workbook_too_large_for_a_task_is_refused(monkeypatch):
+    monkeypatch.setattr(xlsx, "MAX_CELLS", 3)
+    [chunk] = workbooks._sheet_chunks(workbook([[], ["a", "b"], [1, 2]]), header_row=2, with_rows=True)
+    assert chunk["status"] == "unreadable" and "more than 3 cells" in chunk["reason"]
+
+
 def test_the_decoder_loads_where_the_package_is_not_installed():
     blocked = "import pickle, sys; sys.modules['musterbook'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", blocked], input=cloudpickle.dumps(workbooks._decode_batches), check=True)
