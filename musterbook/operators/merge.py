@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from musterbook.functions.numbers import sum_or_zero
 from musterbook.functions.spelling import CURRENT_RULES, Rules
 from musterbook.functions.text import is_present
-from musterbook.model import GRAIN, MEASURES, PRODUCT, Dimension
+from musterbook.model import GRAIN, MEASURES, PRODUCT, SOURCE, Dimension
 from musterbook.operators.frames import (
     broadcast_if_small,
     first_per_key,
     fits_broadcast,
     join_per_key,
+    measure,
     packed,
     union_all,
 )
@@ -26,7 +27,7 @@ from musterbook.runtime import materialize
 
 
 class Move(NamedTuple):
-    """One pass over a dimension. ``ids`` maps each ``member_id`` that goes to its ``canonical_id``."""
+    """One pass over a dimension. ``ids`` maps each ``member_id`` that has duplicates to its ``canonical_id``."""
 
     dimension: Dimension
     ids: DataFrame
@@ -41,25 +42,28 @@ def _spelled(members: DataFrame, dimension: Dimension, rules: Rules) -> DataFram
     return members.withColumn("spelling", F.struct(*parts))
 
 
-def canonical_id_map(members: DataFrame, dimension: Dimension, rules: Rules = CURRENT_RULES) -> DataFrame:
-    """Map every ``member_id`` to the ``canonical_id`` that survives among its duplicates."""
+def _with_survivor(members: DataFrame, dimension: Dimension, rules: Rules, how: str) -> DataFrame:
     spelled = _spelled(members, dimension, rules).selectExpr(f"{dimension.id} AS member_id", "spelling")
     groups = spelled.groupBy("spelling").agg(F.min("member_id").alias("survivor"), F.count("*").alias("size"))
-    return join_per_key(spelled, groups.where("size > 1"), ["spelling"], "left").selectExpr(
+    return join_per_key(spelled, groups.where("size > 1"), ["spelling"], how).selectExpr(
         "member_id", "coalesce(survivor, member_id) AS canonical_id"
     )
 
 
+def canonical_id_map(members: DataFrame, dimension: Dimension, rules: Rules = CURRENT_RULES) -> DataFrame:
+    """Map every ``member_id`` to the ``canonical_id`` that survives among its duplicates."""
+    return _with_survivor(members, dimension, rules, "left")
+
+
 def plan_move(members: DataFrame, dimension: Dimension, rules: Rules = CURRENT_RULES) -> Move:
-    """The members that a pass under ``rules`` removes, each with its survivor. They are computed at once."""
-    ids = materialize(canonical_id_map(members, dimension, rules).where("member_id != canonical_id"))
-    size = ids.count()
-    return Move(dimension, broadcast_if_small(ids, size), size)
+    """The members that a pass under ``rules`` merges, survivors included. They are computed at once."""
+    ids = measure(_with_survivor(members, dimension, rules, "inner"))
+    return Move(dimension, broadcast_if_small(ids.frame, ids.rows), ids.rows)
 
 
 def drop_duplicate_members(members: DataFrame, move: Move) -> DataFrame:
     """The members that survive a pass, as they are stored."""
-    return members.join(move.ids, F.col(move.dimension.id) == F.col("member_id"), "left_anti")
+    return members.join(move.ids, F.expr(f"{move.dimension.id} = member_id AND member_id != canonical_id"), "left_anti")
 
 
 def canonicalize_attributes(
@@ -78,16 +82,21 @@ def canonical_members(members: DataFrame, dimension: Dimension, rules: Rules = C
     return canonicalize_attributes(survivors, dimension, rules)
 
 
-def remap_fact_keys(facts: DataFrame, move: Move, moved: str = "moved") -> DataFrame:
-    """Point facts at the survivors, without adding any up. The column ``moved`` marks those that changed."""
+def _routed(facts: DataFrame, move: Move, moved: str) -> DataFrame:
+    """Point facts at the survivors. ``moved`` is null for those whose member has no duplicate at all."""
     key = move.dimension.id
     return (
         facts.join(move.ids, F.col(key) == F.col("member_id"), "left")
-        .withColumns({key: F.coalesce("canonical_id", key), moved: F.isnotnull("canonical_id")})
+        .withColumns({key: F.coalesce("canonical_id", key), moved: F.expr("member_id != canonical_id")})
         .drop("member_id", "canonical_id")
     )
 
 
+def remap_fact_keys(facts: DataFrame, move: Move, moved: str = "moved") -> DataFrame:
+    """Point facts at the survivors, without adding any up. The column ``moved`` marks those that changed."""
+    return _routed(facts, move, moved).fillna(False, moved)
+
+
 def find_fact_collisions(facts: DataFrame, move: Move) -> DataFrame:
     """Pair each fact that a pass moves with the lowest fact of the survivor that it would land on."""
     remapped = remap_fact_keys(facts, move).withColumn("measures", packed(MEASURES))
@@ -104,29 +113,37 @@ def merge_colliding_facts(facts: DataFrame, moves: Sequence[Move]) -> DataFrame:
 
     A merged fact sums its parts with null as 0. Every other fact keeps its id and its nulls.
 
-    Facts end up as one exactly if they share their final keys and any of them moved in any pass, so
-    one aggregation finds all collisions. Only the colliding facts replay the passes, to settle the id.
+    Facts end up as one exactly if they share their final keys and any of them moved in any pass. Only the facts
+    of members that have duplicates can, so one aggregation over those finds all collisions, and the rest are not
+    shuffled for it. Only the colliding facts replay the passes, to settle the id. A merged fact counts as set by
+    the latest report among its parts, so that an older one cannot overwrite it.
     """
-    routed = facts
+    routed, steps = facts, [f"moved_{step}" for step in range(len(moves))]
     for step, move in enumerate(moves):
-        routed = remap_fact_keys(routed, move, f"moved_{step}").withColumn(f"grain_{step}", packed(GRAIN))
+        routed = _routed(routed, move, steps[step]).withColumn(f"grain_{step}", packed(GRAIN))
+    routed = routed.withColumn("involved", F.coalesce(*steps).isNotNull()).fillna(False, steps)
     if not all(fits_broadcast(move.ids, move.size) for move in moves):
-        # The routed facts are read three times, which is worth storing them once routing takes shuffles.
+        # The routed facts are read several times, which is worth storing them once routing takes shuffles.
         routed = materialize(routed)
-    moved = " OR ".join(f"moved_{step}" for step in range(len(moves)))
-    collides = F.expr(f"count(*) > 1 AND any({moved}) AS collides")
-    collisions = materialize(routed.groupBy(*GRAIN).agg(collides).where("collides").drop("collides"))
-    collisions = broadcast_if_small(collisions)
-    untouched = join_per_key(routed, collisions, GRAIN, "left_anti").select(*facts.columns)
-    colliding = join_per_key(routed, collisions, GRAIN, "left_semi")
-    return union_all([untouched, _replay_passes(colliding, len(moves))])
+    involved = routed.where("involved")
+    collides = F.expr(f"count(*) > 1 AND any({' OR '.join(steps)}) AS collides")
+    found = measure(involved.groupBy(*GRAIN).agg(collides).where("collides").drop("collides"))
+    if fits_broadcast(found.frame, found.rows):
+        collisions = F.broadcast(found.frame)
+        single = join_per_key(routed, collisions, GRAIN, "left_anti")
+    else:
+        collisions = found.frame
+        single = union_all([routed.where("NOT involved"), join_per_key(involved, collisions, GRAIN, "left_anti")])
+    colliding = join_per_key(involved, collisions, GRAIN, "left_semi")
+    return union_all([single.select(*facts.columns), _replay_passes(colliding, len(moves))])
 
 
 def _replay_passes(colliding: DataFrame, passes: int) -> DataFrame:
     """Add facts up pass by pass. Each time the lowest id among the unmoved wins, else the lowest."""
-    sums = [sum_or_zero(measure).alias(measure) for measure in MEASURES]
+    sums = [sum_or_zero(name).alias(name) for name in MEASURES]
+    colliding = colliding.withColumn("source", packed(name for name in SOURCE if name in colliding.columns))
     for step in range(passes):
         still_ahead = [f"{part}_{later}" for later in range(step + 1, passes) for part in ("grain", "moved")]
         winner = F.expr(f"coalesce(min(fact_id) FILTER (WHERE NOT moved_{step}), min(fact_id)) AS fact_id")
-        colliding = colliding.groupBy(f"grain_{step}", *still_ahead).agg(winner, *sums)
-    return colliding.select("fact_id", f"grain_{passes - 1}.*", *MEASURES)
+        colliding = colliding.groupBy(f"grain_{step}", *still_ahead).agg(winner, F.expr("max(source) AS source"), *sums)
+    return colliding.select("fact_id", f"grain_{passes - 1}.*", *MEASURES, "source.*")

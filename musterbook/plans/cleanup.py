@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.dates import utc_moment
 from musterbook.functions.spelling import CURRENT_RULES, NAME_RULES, SITE_RULES, Rules
-from musterbook.model import FACTORY, FACTS, LOCATION, PRODUCT, TEXT_DIMENSIONS, WIDE_FACTS, Dimension
+from musterbook.model import FACTORY, FACTS, LOCATION, PRODUCT, WIDE_FACTS, Dimension
 from musterbook.operators.constraints import as_violations, check_foreign_keys, repeated_keys
 from musterbook.operators.frames import union_all
 from musterbook.operators.merge import (
@@ -52,7 +52,8 @@ def merge_members(warehouse: Warehouse, passes: Sequence[Pass], respell: Rules,
 
     A later pass over a dimension must merge at least what an earlier one does. Its survivors are then
     the same whether or not the earlier one has run, so all passes are planned on the stored members.
-    The rewritten fact table has 64-bit measures, since sums of valid counts can exceed 32 bits.
+    Afterwards the fact table has 64-bit measures, whether or not anything was merged, since sums of valid
+    counts can exceed 32 bits.
     """
     members = warehouse.members(*(each.dimension for each in passes))
 
@@ -70,6 +71,8 @@ def merge_members(warehouse: Warehouse, passes: Sequence[Pass], respell: Rules,
     moves = concurrently(warehouse.spark, plans + checks)[: len(passes)]
     if any(move.size for move in moves):
         warehouse.facts.overwrite(merge_colliding_facts(warehouse.facts.read(lineage=True), moves), WIDE_FACTS)
+    else:
+        warehouse.facts.widen(WIDE_FACTS)
     last_moves = {move.dimension: move for move in moves}
     concurrently(warehouse.spark, [partial(keep_survivors, move) for move in last_moves.values()])
 
@@ -97,9 +100,7 @@ def dedupe_products(warehouse: Warehouse) -> None:
 def canonicalize_warehouse(warehouse: Warehouse) -> DataFrame:
     """Leave one member per factory, site and product, and return the key violations that remain."""
     merge_members(warehouse, UPGRADE, CURRENT_RULES, key_only=False)
-    facts = warehouse.facts.read()
-    stored = (each for each, table in warehouse.dimensions.items() if each in TEXT_DIMENSIONS or table.exists())
-    members = warehouse.members(*stored)
+    facts, members = warehouse.facts.read(), warehouse.members()
     violations = [
         *(repeated_keys(rows, dimension.table) for dimension, rows in members.items()),
         repeated_keys(facts, FACTS),

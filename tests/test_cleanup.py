@@ -1,11 +1,26 @@
+from datetime import date
+
 import pytest
 
-from musterbook.model import FACTORY, FACTS, INT_MAX, LOCATION, PRODUCT, STAGING
+from musterbook.model import FACTORY, FACTS, INT_MAX, LOCATION, PRODUCT, STAGING, TIME
 from musterbook.operators.constraints import check_foreign_keys
 from musterbook.plans import cleanup
+from musterbook.plans.export import export_labor_metrics
+from musterbook.plans.ingest import ingest_reports
 from musterbook.sources.dataset import Dataset
 from musterbook.sources.warehouse import Warehouse
-from tests.support import NOON, SITE, bag, contents, staged, stopping_before_commit_to, write_dataset
+from tests.support import (
+    NOON,
+    SITE,
+    bag,
+    contents,
+    flat_facts,
+    report_line,
+    reports,
+    staged,
+    stopping_before_commit_to,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -79,6 +94,24 @@ def test_the_order_of_the_passes_decides_the_surviving_fact_id(stored):
     assert bag(violations.select("rule", "row_id")) == {("foreign_key", 2): 2}
 
 
+def test_an_older_report_cannot_overwrite_a_merged_fact(spark, stored):
+    members = {TIME.table: [(1, date(2025, 12, 1))], LOCATION.table: [location(1)], PRODUCT.table: [(1, "apparel")]}
+    warehouse = stored(members | {FACTORY.table: [factory(1, "acme")], FACTS: [(1, 1, 1, 1, 1, 50)]})
+    ingest_reports(warehouse, reports(spark, {9: [report_line("Acme", 900)]}))
+    cleanup.dedupe_factories(warehouse)
+    ingest_reports(warehouse, reports(spark, {1: [report_line("Acme", 1)]}))
+    assert flat_facts(warehouse, "factory_name", "total_workers") == bag([("ACME", 950)])
+
+
+@pytest.mark.parametrize("second_name", ["a", "B"])
+def test_types_after_a_cleanup_do_not_depend_on_whether_it_merged(stored, tmp_path, second_name):
+    warehouse = stored({FACTORY.table: [factory(1, "A"), factory(2, second_name)], FACTS: [(1, 1, 1, 2, 1, 50)]})
+    cleanup.dedupe_factories(warehouse)
+    export = export_labor_metrics(warehouse.facts.read(), warehouse.members(), tmp_path / "export")
+    assert (dict(warehouse.facts.read().dtypes)["total_workers"], dict(export.dtypes)["total_workers"]) == ("bigint", "int")
+    assert export.first().total_workers == 50
+
+
 def test_a_stopped_cleanup_orphans_no_fact_and_a_rerun_adds_nothing_twice(spark, tmp_path, odd_dir):
     unbroken, broken = (Warehouse(spark, tmp_path / name).adopt(Dataset(spark, odd_dir)) for name in "ab")
 
