@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.numbers import as_count, as_percent, leading_decimal, leading_integer
+from musterbook.functions.numbers import (
+    as_count,
+    as_percent,
+    leading_decimal,
+    leading_integer,
+    parse_int_lenient,
+    parse_percent,
+)
 from musterbook.functions.text import Case, first_segment, fold_case
 from musterbook.model import COUNT_FIELDS, PERCENT_FIELDS, STAGING_FIELDS
 from musterbook.operators.aliases import DEFAULT_ALIASES, Aliases, resolve_aliases
@@ -29,9 +36,16 @@ def _cleaned(field: str) -> Column:
         return as_count(F.col(f"number_{field}"))
     if field in PERCENT_FIELDS:
         return as_percent(F.col(f"number_{field}"))
-    if field == "city":
-        return first_segment("raw_city")
-    return fold_case(f"raw_{field}", STAGED_CASE[field])
+    return clean_cell(field, f"raw_{field}")
+
+
+def clean_cell(field: str, cell: Column | str) -> Column:
+    """What a field would make of a cell, whether or not it takes that cell."""
+    if field in COUNT_FIELDS:
+        return parse_int_lenient(cell)
+    if field in PERCENT_FIELDS:
+        return parse_percent(cell)
+    return first_segment(cell) if field == "city" else fold_case(cell, STAGED_CASE[field])
 
 
 def conform_with_sources(rows: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:

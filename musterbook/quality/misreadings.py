@@ -4,73 +4,91 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.numbers import pct_to_headcount, round_headcount
-from musterbook.functions.text import fold_case
-from musterbook.model import PERCENT_FIELDS
-from musterbook.operators.aliases import Aliases, label_headers
-from musterbook.operators.conform import conform_rows, conform_with_sources
-from musterbook.operators.frames import broadcast_if_small, join_per_key, none_null
+from musterbook.functions.spelling import CURRENT_RULES
+from musterbook.functions.text import has_text
+from musterbook.model import PERCENT_FIELDS, STAGING_FIELDS
+from musterbook.operators.aliases import Aliases
+from musterbook.operators.conform import clean_cell, conform_rows, conform_with_sources
+from musterbook.operators.frames import fits, join_per_key, measure, none_null, union_all
 from musterbook.quality.headers import detect_headers
 from musterbook.runtime import materialize
 
 
-def fractional_percentages(rows: DataFrame, aliases: Aliases) -> DataFrame:
-    """Each report's percentage fields that look like fractions: no percent sign, and all from 0 to 1.
+def fractional_percentages(rows: DataFrame, aliases: Aliases, above_share: float = 0.5) -> DataFrame:
+    """Each report's percentage fields that look like fractions. A cell displayed as 45% stores, and loads as, 0.45.
 
-    A cell that is displayed as 45% stores 0.45, which the load takes for 0.45 percent.
+    ``fraction_share`` is the share of values strictly between 0 and 1 and without a percent sign. A bare 0 or 1
+    could be either, and does not count. A few dirty cells thus hide nothing, and are not rescaled.
     """
-    fields = ", ".join(f"'{field}', {field}, raw_{field}" for field in PERCENT_FIELDS)
-    unfolded = f"stack({len(PERCENT_FIELDS)}, {fields}) AS (field_name, percent, raw_value)"
-    people = F.sum(pct_to_headcount(F.col("total_workers"), F.col("percent")))
+    fields = ", ".join(f"'{field}', {field}, number_{field}, raw_{field}" for field in PERCENT_FIELDS)
+    unfolded = f"stack({len(PERCENT_FIELDS)}, {fields}) AS (field_name, percent, number, raw_value)"
+    # The double only screens extreme exponents; the fraction itself is read from the text, unrounded.
+    fraction = F.expr(
+        "CASE WHEN contains(raw_value, '%') OR double(number) NOT BETWEEN 0 AND 1 THEN NULL"
+        " WHEN double(number) < 1e-12 THEN 0BD ELSE try_cast(number AS DECIMAL(13, 12)) END"
+    )
+    as_read = pct_to_headcount(F.col("total_workers"), F.col("percent"))
     return (
         conform_with_sources(rows, aliases)
         .selectExpr("upload_id", "total_workers", unfolded)
         .where("percent IS NOT NULL")
+        .withColumn("fraction", fraction)
         .groupBy("upload_id", "field_name")
         .agg(
             F.count("*").alias("filled_rows"),
-            round_headcount(people).alias("people_as_read"),
-            round_headcount(people * 100).alias("people_if_rescaled"),
-            F.expr("every(percent BETWEEN 0 AND 1 AND NOT contains(raw_value, '%')) AND any(percent > 0) AS suspect"),
+            F.expr("avg(CASE WHEN fraction IS NULL THEN 0 WHEN fraction NOT IN (0, 1) THEN 1 END) AS fraction_share"),
+            round_headcount(F.sum(as_read)).alias("people_as_read"),
+            round_headcount(F.sum(F.coalesce(F.expr("total_workers * fraction"), as_read))).alias("people_if_rescaled"),
         )
-        .where("suspect")
-        .drop("suspect")
+        .where(F.col("fraction_share") > above_share)
     )
 
 
-def lost_leading_zeros(rows: DataFrame, aliases: Aliases) -> DataFrame:
-    """Each reported postal code that the same address also has with more zeros in front."""
+def lost_leading_zeros(rows: DataFrame, dim_location: DataFrame, aliases: Aliases) -> DataFrame:
+    """Each reported or stored postal code that the same address also has, in either place, with more zeros in front."""
     place = ["address", "city", "country"]
-    spellings = (
-        conform_rows(rows, aliases)
-        .withColumnRenamed("country_region", "country")
-        .groupBy(*place, "postal_code")
-        .agg(F.count_if(none_null(place) & F.col("postal_code").rlike(r"\A[0-9]+\z")).alias("report_rows"))
-        .where("report_rows > 0")
-    )
+    site = [*place, "postal_code"]
+    reported = conform_rows(rows, aliases).withColumnRenamed("country_region", "country").select(*site, "row_no")
+    stored = dim_location.withColumns(CURRENT_RULES.spell_all(*site)).select(*site, "location_id")
+    counts = F.count("row_no").alias("report_rows"), F.count("location_id").alias("stored_sites")
+    is_numeric = F.every(none_null(place) & F.col("postal_code").rlike(r"\A[0-9]+\z")).alias("is_numeric")
+    spellings = union_all([reported, stored]).groupBy(*site).agg(*counts, is_numeric).where("is_numeric")
     same_number = Window.partitionBy(*place, F.ltrim("postal_code", F.lit("0")))
     return (
         spellings.withColumn("full_postal_code", F.max_by("postal_code", F.length("postal_code")).over(same_number))
         .where("postal_code != full_postal_code")
-        .select(*place, "postal_code", "full_postal_code", "report_rows")
+        .select(*site, "full_postal_code", "report_rows", "stored_sites")
+    )
+
+
+def _rival_headers(rows: DataFrame, settings: DataFrame) -> DataFrame:
+    """Each upload's headers that share their field with others. A repeat of X, which reads X_1, has the field of X."""
+    headers = materialize(detect_headers(rows, settings))
+    originals = headers.selectExpr("upload_id", "header AS original", "field_name AS repeated_field")
+    fed = (
+        headers.withColumn("original", F.regexp_replace("header", r"_[1-9][0-9]*\z", ""))
+        .join(originals, ["upload_id", "original"], "left")
+        .selectExpr("upload_id", "header", "nvl(field_name, repeated_field) AS field_name")
+        .where("field_name IS NOT NULL")
     )
+    return fed.withColumn("headers", F.count("*").over(Window.partitionBy("upload_id", "field_name"))).where("headers > 1")
 
 
 def rival_columns(rows: DataFrame, settings: DataFrame) -> DataFrame:
-    """Each field that several ``headers`` of one report feed. The load keeps one value and drops the others.
+    """Each field for which one report has several ``headers``. The load keeps one value and drops the others.
 
-    In ``contested_rows`` more than one of them has text, and in ``conflicting_rows`` that text differs
-    by more than case and outer white space. ``settings`` is the alias table.
+    In ``contested_rows`` more than one of them has text, and in ``conflicting_rows`` they would not all load as
+    the same value: ``1,234`` agrees with ``1234``, but not with ``n/a``. ``settings`` is the alias table.
     """
-    field = ["upload_id", "field_name"]
-    fed = detect_headers(rows, settings).where("field_name IS NOT NULL")
-    rivals = materialize(fed.groupBy(*field).agg(F.count("*").alias("headers")).where("headers > 1"))
-    affected = join_per_key(rows, broadcast_if_small(rivals.select("upload_id")), ["upload_id"], "left_semi")
+    field, rivals = ["upload_id", "field_name", "headers"], measure(_rival_headers(rows, settings))
+    labels = F.broadcast(rivals.frame) if fits(rivals.size) else rivals.frame
+    affected = join_per_key(rows, labels.select("upload_id"), ["upload_id"], "left_semi")
+    readings = (F.when(F.col("field_name") == name, clean_cell(name, "value").cast("string")) for name in STAGING_FIELDS)
     per_row = (
-        label_headers(affected.selectExpr("upload_id", "row_no", "inline(cells)"), settings)
-        .withColumn("text", fold_case("value", "upper"))
-        .where("text IS NOT NULL AND field_name IS NOT NULL")
+        affected.selectExpr("upload_id", "row_no", "inline(cells)")
+        .join(labels, ["upload_id", "header"])
+        .withColumn("reading", F.when(has_text(F.col("value")), F.coalesce(*readings, F.lit(""))))
         .groupBy(*field, "row_no")
-        .agg(F.expr("count(*) > 1 AS contested"), F.expr("min(text) != max(text) AS conflicting"))
+        .agg(F.expr("count(reading) > 1 AS contested"), F.expr("min(reading) != max(reading) AS conflicting"))
     )
-    counts = [F.count_if(kind).alias(f"{kind}_rows") for kind in ("contested", "conflicting")]
-    return rivals.join(per_row.groupBy(*field).agg(*counts), field, "left").fillna(0)
+    return per_row.groupBy(*field).agg(*(F.count_if(kind).alias(f"{kind}_rows") for kind in ("contested", "conflicting")))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.model import LOCATION
 from musterbook.operators.aliases import trace_aliases
 from musterbook.operators.conform import conform_rows
 from musterbook.operators.reports import date_uploads, find_unstorable_values, import_receipt, summarize_reports
-from musterbook.plans.ingest import record_receipts
 from musterbook.quality import headers, history, misreadings
 from musterbook.queries.workspace import scratch_warehouse
 from musterbook.sources.dataset import Dataset
@@ -39,8 +39,7 @@ def import_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit table of what each report held, which date it gets and whether it is accepted."""
     dataset = Dataset(spark, data_dir)
     reports, warehouse = dataset.reports(), scratch_warehouse(dataset)
-    receipts = import_receipt(reports.uploads, summarize_reports(reports.rows, dataset.aliases()))
-    record_receipts(warehouse, receipts, reports.route)
+    warehouse.receipts.upsert(import_receipt(reports, summarize_reports(reports.rows, dataset.aliases())))
     return warehouse.receipts.read().select(
         "upload_id",
         "banner",
@@ -97,6 +96,18 @@ def factory_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.factory_attribute_history(dataset.reports(), dataset.aliases())
 
 
+def headcount_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's headcounts as they stood at the end of each day, before later reports changed them."""
+    dataset = Dataset(spark, data_dir)
+    return history.headcount_as_known(dataset.reports(), dataset.aliases())
+
+
+def trace_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load makes of every report row: it counts in a fact, is overwritten by a later report, or is lost."""
+    dataset = Dataset(spark, data_dir)
+    return history.trace_report_rows(dataset.reports(), dataset.aliases())
+
+
 def fractional_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports that give percentages as fractions, so that a hundredth of their women or migrants is loaded."""
     dataset = Dataset(spark, data_dir)
@@ -106,7 +117,7 @@ def fractional_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_leading_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postal codes that lost their leading zeros in a numeric cell, and so split one site into two."""
     dataset = Dataset(spark, data_dir)
-    return misreadings.lost_leading_zeros(dataset.report_rows(), dataset.aliases())
+    return misreadings.lost_leading_zeros(dataset.report_rows(), dataset.read(LOCATION.table), dataset.aliases())
 
 
 def rival_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,15 @@ from musterbook.queries.shared_sql import (
     CHECKED_REPORTS,
     CONFORMED_ROWS,
     DATED_UPLOADS,
+    DECIMAL,
     FIELDS,
     HAS_KEYS,
+    INTEGER,
     KEYS,
     MEASURES,
+    OUTER_SPACE,
     REPORT_CELLS,
+    RESPELLED_SITE,
     each,
 )
 
@@ -105,34 +109,85 @@ SELECT name AS factory_name, snapshot_date AS valid_from,
        lead(snapshot_date) OVER (PARTITION BY name ORDER BY snapshot_date) AS valid_to, {ATTRIBUTES}
 FROM changes"""
 
-FRACTIONS = """
-    SELECT upload_id, '#' AS field_name, count(c.#) AS filled_rows,
-           round(coalesce(sum(c.total_workers::DECIMAL(20, 0) * c.# * 0.01), 0))::BIGINT AS people_as_read,
-           round(coalesce(sum(c.total_workers::DECIMAL(20, 0) * c.#), 0))::BIGINT AS people_if_rescaled
-    FROM conformed_rows c JOIN texts t USING (upload_id, row_no) WHERE c.# IS NOT NULL GROUP BY upload_id
-    HAVING min(c.#) >= 0 AND max(c.#) > 0 AND max(c.#) <= 1 AND NOT bool_or(contains(t.#, '%'))"""
-
-FRACTIONAL_PERCENTAGES = f"WITH {CONFORMED_ROWS} {each('pct_female, pct_migrant', FRACTIONS, ' UNION ALL')}"
+HEADCOUNT_AS_KNOWN = f"""
+WITH {ACCEPTED_FACTS},
+days AS (SELECT DISTINCT date, country, received_at::DATE AS known_on FROM accepted_facts),
+known AS (
+    SELECT *, min(received_at::DATE) OVER fact = known_on AS is_new
+    FROM days JOIN accepted_facts USING (date, country) WHERE received_at::DATE <= known_on
+    WINDOW fact AS (PARTITION BY known_on, date, {KEYS})
+    QUALIFY row_number() OVER (PARTITION BY known_on, date, {KEYS} ORDER BY received_at DESC, upload_id DESC) = 1
+)
+SELECT date AS snapshot_date, country, known_on, count(*) AS facts, count(*) FILTER (is_new) AS new_facts,
+       {each(MEASURES, "sum(coalesce(#, 0))::BIGINT AS #")}
+FROM known GROUP BY date, country, known_on"""
+
+TRACE_REPORT_ROWS = f"""
+WITH {ACCEPTED_FACTS}
+SELECT r.upload_id, r.row_no,
+       CASE WHEN d.upload_id IS NULL THEN 'no_upload'
+            WHEN date_error IS NOT NULL OR r.upload_id IN (SELECT upload_id FROM findings) THEN 'refused'
+            WHEN w.upload_id IS NULL THEN 'incomplete'
+            WHEN w.upload_id = r.upload_id THEN 'current' ELSE 'superseded' END AS outcome,
+       snapshot_date, r.total_workers, if(outcome = 'refused', NULL, w.upload_id) AS winning_upload_id,
+       if(outcome = 'refused', NULL, w.row_no) AS winning_row_no,
+       if(outcome = 'refused', NULL, w.total_workers) AS fact_workers
+FROM report_keys r LEFT JOIN dated d ON d.upload_id = r.upload_id
+LEFT JOIN latest_facts w ON w.date = snapshot_date AND {each(KEYS, "w.# = r.#", " AND ")}"""
+
+PERCENTAGES = """
+    SELECT upload_id, '#' AS field_name, c.total_workers::DECIMAL(20, 0) AS total, c.# AS given,
+           n.#_text::DECIMAL(18, 12) AS unrounded, unrounded BETWEEN 0 AND 1 AND NOT contains(n.#, '%') AS is_bare
+    FROM conformed_rows c JOIN numbers n USING (upload_id, row_no) WHERE c.# IS NOT NULL"""
+
+FRACTIONAL_PERCENTAGES = f"""
+WITH {CONFORMED_ROWS}
+SELECT upload_id, field_name, count(*) AS filled_rows,
+       avg(is_bare::INT) FILTER (NOT (is_bare AND unrounded IN (0, 1))) AS fraction_share,
+       round(coalesce(sum(total * given * 0.01), 0))::BIGINT AS people_as_read,
+       round(coalesce(sum(if(is_bare, total * unrounded, total * given * 0.01)), 0))::BIGINT AS people_if_rescaled
+FROM ({each("pct_female, pct_migrant", PERCENTAGES, " UNION ALL")})
+GROUP BY upload_id, field_name HAVING fraction_share > 0.5"""
 
 LOST_LEADING_ZEROS = f"""
 WITH {CONFORMED_ROWS},
+mentions AS (
+    SELECT address, city, country_region AS country, postal_code, false AS is_stored FROM conformed_rows
+    UNION ALL
+    SELECT address, city, country, trim(postal_code, ' '), true FROM (SELECT {RESPELLED_SITE} FROM dim_location)
+),
 sites AS (
-    SELECT address, city, country_region AS country, postal_code, count(*) AS report_rows FROM conformed_rows
-    WHERE regexp_full_match(postal_code, '[0-9]+') AND address || city || country_region IS NOT NULL GROUP BY ALL
+    SELECT address, city, country, postal_code, count(*) FILTER (NOT is_stored) AS report_rows,
+           count(*) FILTER (is_stored) AS stored_sites
+    FROM mentions WHERE regexp_full_match(postal_code, '[0-9]+') GROUP BY ALL
 )
 SELECT address, city, country, short.postal_code,
-       arg_max(long.postal_code, length(long.postal_code)) AS full_postal_code, short.report_rows
+       arg_max(long.postal_code, length(long.postal_code)) AS full_postal_code, short.report_rows, short.stored_sites
 FROM sites short JOIN sites long USING (address, city, country)
 WHERE regexp_full_match(long.postal_code, '0+' || short.postal_code) GROUP BY ALL"""
 
 RIVAL_COLUMNS = f"""
 WITH {REPORT_CELLS},
-labelled AS (SELECT * FROM report_cells JOIN header_fields USING (header)),
+headers AS (SELECT DISTINCT upload_id, header, field_name FROM report_cells LEFT JOIN header_fields USING (header)),
+fed AS (
+    SELECT h.upload_id, h.header, coalesce(h.field_name, o.field_name) AS field_name
+    FROM headers h LEFT JOIN headers o
+    ON o.upload_id = h.upload_id AND o.header = regexp_replace(h.header, '_[1-9][0-9]*$', '')
+),
+labelled AS (
+    SELECT *, CASE WHEN field_name LIKE '%_workers' THEN try_cast({each("text", INTEGER)} AS INT)::VARCHAR
+                   WHEN field_name LIKE 'pct_%' THEN try_cast({each("text", DECIMAL)} AS DECIMAL(5, 2))::VARCHAR
+                   WHEN field_name = 'city' THEN upper(regexp_replace(split_part(text, '/', 1), '{OUTER_SPACE}', ''))
+                   WHEN field_name IN ('factory_name', 'postal_code') THEN text
+                   ELSE upper(text) END AS reading
+    FROM report_cells JOIN fed USING (upload_id, header) WHERE field_name IS NOT NULL
+),
 rivals AS (
     SELECT upload_id, field_name, count(DISTINCT header) AS headers FROM labelled GROUP BY ALL HAVING headers > 1
 ),
 per_row AS (
-    SELECT upload_id, field_name, row_no, count(text) AS filled, count(DISTINCT upper(text)) AS versions
+    SELECT upload_id, field_name, row_no, count(text) AS filled,
+           count(DISTINCT coalesce(reading, '')) FILTER (text IS NOT NULL) AS versions
     FROM labelled GROUP BY ALL
 )
 SELECT upload_id, field_name, headers, count(*) FILTER (filled > 1) AS contested_rows,
