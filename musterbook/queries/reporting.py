@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.analytics import estimates, factories, networks, workforce
+from musterbook.analytics import estimates, factories, networks, panel, workforce
 from musterbook.model import FACTORY, LOCATION, PRODUCT, TIME
 from musterbook.plans import export
 from musterbook.runtime import scratch_folder
@@ -12,7 +12,13 @@ from musterbook.sources.dataset import Dataset
 def export_labor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star as one flat table."""
     dataset = Dataset(spark, data_dir)
-    return export.export_labor_metrics(dataset.facts(), dataset.members(), scratch_folder(spark, "export")).read()
+    return export.export_labor_metrics(dataset.facts(), dataset.members(), scratch_folder(spark, "export"))
+
+
+def monthly_headcount_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the headcounts of every site, factory and product for each month, carrying reports over the gaps."""
+    dataset = Dataset(spark, data_dir)
+    return export.publish(panel.monthly_panel(dataset.facts(), dataset.members()), scratch_folder(spark, "panel"))
 
 
 def workforce_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``reporting`` in DuckDB's SQL."""
 
-from musterbook.queries.shared_sql import ATTRIBUTES, MEASURES, SITE, STAR_JOINS, each
+from musterbook.queries.shared_sql import ATTRIBUTES, ID_MAPS, MEASURES, SITE, STAR_JOINS, each
 
 LABELLED_FACTS = f"""
 labelled AS (
@@ -26,6 +26,25 @@ EXPORT_LABOR_METRICS = f"""
 SELECT fact_id, date, factory_name, {ATTRIBUTES}, product_type, {SITE}, {MEASURES}
 FROM fact_labor_metrics {STAR_JOINS}"""
 
+MONTHLY_HEADCOUNT_PANEL = f"""
+WITH {ID_MAPS},
+readings AS (
+    SELECT l.canonical_id AS site, f.canonical_id AS maker, p.canonical_id AS good, date,
+           {each(MEASURES, "sum(coalesce(#, 0))::BIGINT AS #")}
+    FROM fact_labor_metrics JOIN dim_time USING (time_id) JOIN location_map l USING (location_id)
+    JOIN factory_map f USING (factory_id) JOIN product_map p USING (product_id)
+    WHERE total_workers IS NOT NULL GROUP BY ALL
+),
+months AS (
+    SELECT site, maker, good, unnest(generate_series(earliest, latest, INTERVAL 1 MONTH))::DATE AS month_start
+    FROM (SELECT site, maker, good, date_trunc('month', min(date)) AS earliest, max(date) AS latest
+          FROM readings GROUP BY ALL)
+)
+SELECT site AS location_id, maker AS factory_id, good AS product_id, month_start, date AS source_date,
+       date_diff('month', date, month_start)::INT AS months_carried, {MEASURES}
+FROM months JOIN readings USING (site, maker, good) WHERE date <= last_day(month_start)
+QUALIFY date = max(date) OVER (PARTITION BY site, maker, good, month_start)"""
+
 WORKFORCE_BY_GEOGRAPHY = f"""
 WITH {LABELLED_FACTS},
 sums AS (
