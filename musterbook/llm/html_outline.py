@@ -22,16 +22,14 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # The elements of HTML by the part they play in an outline. All others are inline.
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | set("p li dt dd pre blockquote figcaption caption summary address ul ol dl hgroup".split())
-BOXES = set(
-    "div section article main header footer nav aside form fieldset figure details dialog menu center "
-    "table thead tbody tfoot tr td th".split()
-)
+PROSE = HEADINGS | set("p li dt dd pre blockquote figcaption caption summary address ul ol dl hgroup center".split())
+TABLE_PARTS = set("thead tbody tfoot tr td th".split())
+BOXES = set("div section article main header footer nav aside form fieldset figure details dialog menu table".split())
 UNSHOWN = set("noscript template svg select button object canvas audio video datalist map".split())
 # For elements whose end tag is optional: the open ones that a start tag ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(("tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody"})
-OUTLINED = PROSE | BOXES
+OUTLINED = PROSE | TABLE_PARTS | BOXES
 
 
 @dataclass(slots=True)

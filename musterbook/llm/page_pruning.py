@@ -7,11 +7,12 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from musterbook.llm.html_outline import HEADINGS, PROSE, Element, Outline
+from musterbook.llm.html_outline import HEADINGS, PROSE, TABLE_PARTS, Element, Outline
 
 ATTENUATION = 0.9
 MIN_SHARE, NEARLY_ALL = 0.25, 0.9
 MAX_LINK_SHARE = 0.7
+USUAL_SHARE, MANY_PAGES = 0.7, 4
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 DIGITS = re.compile(r"\d+")
 LANDMARKS = ("article", "main")
@@ -29,14 +30,15 @@ FURNITURE_WORDS = set(
 
 
 class Importance(NamedTuple):
-    """From 0 to 1, how much a node's ``presentation`` and ``content`` vary over a site; None where it has none."""
+    """From 0 to 1, how much a node's ``presentation`` and ``content`` vary over its ``pages``; None if it has none."""
 
+    pages: int
     styles: int
     presentation: float | None
     content: float | None
 
 
-UNSEEN = Importance(1, 1.0, 1.0)
+UNSEEN = Importance(1, 1, 1.0, 1.0)
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -129,6 +131,16 @@ class Page:
 
         return self._within([declared[at] or is_hinted(at, element) for at, element in enumerate(self.elements)])
 
+    def _evidence(self, tree: Mapping[int, Importance]) -> list[Importance]:
+        """What the tree knows of each element.
+
+        A node on just a few of its parent's pages is no template, however alike they are: they may share an article.
+        """
+        known = [tree.get(node, UNSEEN) for node in self.nodes]
+        above = [known[max(element.parent, 0)].pages for element in self.elements]
+        rare = self._within([node.pages < min(USUAL_SHARE * pages, MANY_PAGES) for node, pages in zip(known, above)])
+        return [UNSEEN if is_rare else node for node, is_rare in zip(known, rare)]
+
     def _composite(self, known: list[Importance], own: Counter, sizes: list[float]) -> list[float]:
         """The importance of each branch: that of its node's presentation, blended with the mean of what it holds."""
         held = [own[at] * (1.0 if node.content is None else node.content) for at, node in enumerate(known)]
@@ -160,7 +172,7 @@ class Page:
         Plain paragraphs and headings within an article are never cut, however often the site repeats them.
         """
         furniture = self._furniture()
-        known = [tree.get(node, UNSEEN) for node in self.nodes]
+        known = self._evidence(tree)
         blocks = [block for block in self.blocks if not furniture[block[0]]]
         own = _tally((at, len(text)) for at, text, _ in blocks)
         sizes, links = self._totals(own), self._totals(_tally((at, linked) for at, _, linked in blocks))
@@ -171,7 +183,7 @@ class Page:
         headlines = self._totals({at: 1 for at in own if self.elements[at].tag == "h1"})
 
         def is_noise(at: int, element: Element) -> bool:
-            is_plain = element.tag in HEADINGS or element.tag in PROSE and not element.names
+            is_plain = element.tag in HEADINGS or element.tag in TABLE_PARTS or self.labels[at] in PROSE
             if at == main or not inside[at] or main and (is_plain or headlines[at]):
                 return False
             return composite[at] < threshold * composite[main] or links[at] > MAX_LINK_SHARE * sizes[at]
