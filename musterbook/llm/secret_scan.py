@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.columns import let, with_fields
+from musterbook.runtime import shuffle_partitions
 
 CODES = 128
 TOKEN_CHARACTERS = "A-Za-z0-9+/_-"
@@ -83,15 +84,16 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel([round(high - low, 2) for high, low in zip(random, ordinary)])
 
 
-def samples_from_corpus(documents: DataFrame, max_documents: int = 2000, text: str = "text") -> DataFrame:
-    """Labelled samples for a corpus that has none, from about ``max_documents`` of its texts, drawn by a hash.
+def samples_from_corpus(documents: DataFrame, max_documents: int = 500, text: str = "text") -> DataFrame:
+    """Labelled samples for a corpus that has none, from about ``max_documents`` distinct texts, drawn by a hash.
 
     Ordinary ones are its own words, three at a time, joined in the styles of identifiers and paths, so the model
     learns its languages. Random ones are digests of the same words, in the alphabets in which keys are issued.
     """
     one_in = max(1, -(-documents.count() // max_documents))
-    drawn = documents.select(F.col(text).alias("text")).where(f"pmod(xxhash64(text), {one_in}) = 0")
-    triples = drawn.selectExpr("explode(regexp_extract_all(text, '[A-Za-z]+(?:[^A-Za-z0-9]+[A-Za-z]+){0,2}', 0)) AS triple")
+    drawn = documents.select(F.col(text).alias("text")).where(f"pmod(xxhash64(text), {one_in}) = 0").distinct()
+    triple = F.regexp_extract_all("text", F.lit("[A-Za-z]+(?:[^A-Za-z0-9]+[A-Za-z]+){0,2}"), 0)
+    triples = drawn.repartition(shuffle_partitions(documents.sparkSession), "text").select(F.explode(triple).alias("triple"))
     parts = triples.selectExpr(
         "split(lower(triple), '[^a-z]+') AS words", "sha2(triple, 256) AS digest", "pmod(xxhash64(triple), 10000) AS lot"
     )
