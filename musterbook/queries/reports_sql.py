@@ -126,13 +126,14 @@ TRACE_REPORT_ROWS = f"""
 WITH {ACCEPTED_FACTS}
 SELECT r.upload_id, r.row_no,
        CASE WHEN d.upload_id IS NULL THEN 'no_upload'
-            WHEN date_error IS NOT NULL OR r.upload_id IN (SELECT upload_id FROM findings) THEN 'refused'
+            WHEN date_error IS NOT NULL OR bad.upload_id IS NOT NULL THEN 'refused'
             WHEN w.upload_id IS NULL THEN 'incomplete'
             WHEN w.upload_id = r.upload_id THEN 'current' ELSE 'superseded' END AS outcome,
        snapshot_date, r.total_workers, if(outcome = 'refused', NULL, w.upload_id) AS winning_upload_id,
        if(outcome = 'refused', NULL, w.row_no) AS winning_row_no,
        if(outcome = 'refused', NULL, w.total_workers) AS fact_workers
 FROM report_keys r LEFT JOIN dated d ON d.upload_id = r.upload_id
+LEFT JOIN (SELECT DISTINCT upload_id FROM findings) bad ON bad.upload_id = r.upload_id
 LEFT JOIN latest_facts w ON w.date = snapshot_date AND {each(KEYS, "w.# = r.#", " AND ")}"""
 
 PERCENTAGES = """
