@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from musterbook.llm.columns import as_rows, identity, over_texts
 from musterbook.llm.gray_index import group_near_codes
 from musterbook.operators.components import connected_components, with_component
-from musterbook.operators.frames import join_per_key, join_salted
+from musterbook.operators.frames import join_salted
 from musterbook.runtime import store
 
 BITS = 64
@@ -105,7 +105,8 @@ def _meetings(pages: DataFrame, max_distance: int) -> DataFrame:
     """Each page alone, and each two pages that share a key and whose patterns allow a link between them."""
     nodes = pages.selectExpr("layout", "explode(keys) AS key", "page", "mask", "pattern")
     near = f"a.page < b.page AND bit_count((a.pattern ^ b.pattern) & a.mask & b.mask) <= {max_distance}"
-    pairs = nodes.alias("a").join(nodes.alias("b"), ["layout", "key"]).where(near).selectExpr("a.page", "b.page AS other")
+    sharing = nodes.alias("a").join(nodes.alias("b"), ["layout", "key"])
+    pairs = sharing.where(near).selectExpr("a.page", "b.page AS other")
     own = pages.select("page", "codes", "fingerprints")
     both = pairs.join(own, "page").join(own.toDF("other", "other_codes", "other_fingerprints"), "other")
     return own.unionByName(both.repartition("page", "other"), allowMissingColumns=True).drop("page", "other")
@@ -163,8 +164,8 @@ def group_near_copies(
     """
     prints = store(documents.select(F.col(id_column).alias("id"), simhash(text, shingle).alias("fingerprint")))
     groups = store(_groups(prints, "id", max_distance, page_size))
-    names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = store(join_per_key(groups, names, ["component"]).select("fingerprint", "rows", "component_id"))
+    names = store(groups.groupBy("component").agg(F.expr("min(first) AS component_id"), F.expr("count(*) AS size")))
+    named = store(join_salted(groups, names, ["component"], "size", ["fingerprint"]).drop("first", "component", "size"))
     labelled = join_salted(prints, named, ["fingerprint"], "rows", ["id"])
     return labelled.select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
