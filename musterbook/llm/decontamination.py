@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from musterbook.llm.columns import as_rows, identity, let, over_texts, text_bytes, with_fields
 from musterbook.llm.words import HashSet, Words
@@ -136,8 +137,8 @@ def _united(spans: Column) -> Column:
         return F.zip_with(
             opening,
             closing,
-            lambda start, end: F.struct(*((start if "first" in name else end)[name].alias(name) for name in SPAN.names)),
-        )
+            lambda start, end: F.struct(start.first_word, end.end_word, start.first_byte, end.end_byte),
+        ).cast(from_arrow_type(pa.list_(SPAN)))
 
     starts, ends = edges("first_word", "first_byte"), edges("end_word", "end_byte")
     return let(starts, lambda starts: let(ends, lambda ends: unite(starts, ends)))
@@ -178,7 +179,8 @@ def find_contamination(
         return with_fields(documents, _judged(_scan(first, text, window), min_percent))
 
     def hits_of(shard: DataFrame) -> DataFrame:
-        scans = documents.select(identity(id_column, text).alias("identity"), F.inline(F.array(_scan(shard, text, window))))
+        scan = F.inline(F.array(_scan(shard, text, window)))
+        scans = documents.select(identity(id_column, text).alias("identity"), scan)
         return store(scans.where("size(spans) > 0"))
 
     hits = union_all(map(hits_of, others)).distinct().groupBy("identity")

@@ -93,7 +93,7 @@ class Outline:
             self._start(tag, attributes)
 
     def _is_skipped(self, tag: str, closes: bool) -> bool:
-        """Follow the tags inside an element that is not shown. It ends with its end tag, or with the block around it."""
+        """Follow the tags inside an unshown element. It ends with its end tag, or with the block around it."""
         outermost, depths = self._unshown
         ends_block = closes and depths[tag] <= 0 and self._open_tags[tag] > 0
         depths[tag] += -1 if closes else 1

@@ -91,7 +91,8 @@ class LineIndex:
         layout = f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self.buckets} BUCKETS"
         with self._table_name() as name:
             place = {"place": self.folder.uri(run.name)}
-            self.spark.sql(f"CREATE TABLE {name} ({self.folder.read_text('columns')}) USING parquet {layout} LOCATION :place", place)
+            columns = self.folder.read_text("columns")
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :place", place)
             return self.spark.table(name)
 
     def _write(self, lines: DataFrame, run: Run) -> None:
@@ -106,7 +107,8 @@ class LineIndex:
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The hashes among some ``hash_lines`` that no run has, each with the largest id that holds it as ``owner``."""
-        fresh = lines.groupBy("line_hash").agg(F.max("identity.id").alias("owner")).repartition(self.buckets, "line_hash")
+        owned = lines.groupBy("line_hash").agg(F.max("identity.id").alias("owner"))
+        fresh = owned.repartition(self.buckets, "line_hash")
         for run in self.runs():
             fresh = fresh.join(self._read(run).hint("merge"), "line_hash", "left_anti")
         return fresh

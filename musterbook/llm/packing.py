@@ -62,7 +62,8 @@ def _place(items: DataFrame, groups: int, capacity: int, full: float, group_size
     if groups == 1:
         return _pack_round(items, capacity, full, 0).select("item", "bin", "offset")
     placed = store(_pack_round(items, capacity, full, group_size // fan_in))
-    residuals = placed.where("residual IS NOT NULL").selectExpr("item", "residual AS length", f"grp DIV {fan_in} AS grp")
+    passed_on = placed.where("residual IS NOT NULL")
+    residuals = passed_on.selectExpr("item", "residual AS length", f"grp DIV {fan_in} AS grp")
     merged = _place(residuals, -(-groups // fan_in), capacity, full, group_size, fan_in).toDF("bin", "host", "shift")
     return placed.join(merged, "bin", "left").selectExpr(
         "item", "nvl(host, bin) AS bin", "offset + nvl(shift, 0) AS offset"

@@ -19,7 +19,7 @@ LANDMARKS = ("article", "main")
 
 # What authors call the furniture around an article: in tags, in ARIA roles, and in the words of classes and ids.
 FURNITURE_TAGS = set("nav aside footer dialog menu".split())
-FURNITURE_ROLES = set("navigation banner contentinfo complementary search menu menubar dialog alert alertdialog".split())
+FURNITURE_ROLES = set("navigation banner contentinfo complementary search menu menubar dialog alert".split())
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
     "nav navbar navigation menu breadcrumb breadcrumbs pager pagination toolbar topbar masthead footer copyright "

@@ -56,7 +56,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     for row, text, hashes in zip(features, texts, np.split(words.hashes(), words.first[1:-1])):
         kinds = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ BYTE_KINDS
         buckets = np.bincount(hashes.view(np.int64) % WORD_BUCKETS, minlength=WORD_BUCKETS)
-        row[:] = np.concatenate([np.sqrt(kinds / (len(text) + 1)), _shape(text, hashes), np.sqrt(buckets / (len(hashes) + 1))])
+        character_mix, word_mix = np.sqrt(kinds / (len(text) + 1)), np.sqrt(buckets / (len(hashes) + 1))
+        row[:] = np.concatenate([character_mix, _shape(text, hashes), word_mix])
     return features
 
 
@@ -161,7 +162,7 @@ def score_quality(
     keys = [f"level_{depth}" for depth in range(len(levels))]
     origin = (level.alias(key) for key, level in zip(keys, levels.values()))
     judged = documents.select(F.col(id_column).alias("id"), *origin, classifier.log_odds(text).alias("log_odds"))
-    judged = store(judged.withColumn("row", F.monotonically_increasing_id())).withColumn("p", _sigmoid(F.col("log_odds")))
+    judged = store(judged.withColumns({"row": F.monotonically_increasing_id(), "p": _sigmoid(F.col("log_odds"))}))
     overall = judged.agg(F.expr("(nvl(sum(p), 0) + 1) / (count(*) + 2)")).first()[0]
     scored, prior = judged, F.lit(overall)
     for depth, key in enumerate(keys):

@@ -93,9 +93,12 @@ def samples_from_corpus(documents: DataFrame, max_documents: int = 500, text: st
     one_in = max(1, -(-documents.count() // max_documents))
     drawn = documents.select(F.col(text).alias("text")).where(f"pmod(xxhash64(text), {one_in}) = 0").distinct()
     triple = F.regexp_extract_all("text", F.lit("[A-Za-z]+(?:[^A-Za-z0-9]+[A-Za-z]+){0,2}"), 0)
-    triples = drawn.repartition(shuffle_partitions(documents.sparkSession), "text").select(F.explode(triple).alias("triple"))
+    spread = drawn.repartition(shuffle_partitions(documents.sparkSession), "text")
+    triples = spread.select(F.explode(triple).alias("triple"))
     parts = triples.selectExpr(
-        "split(lower(triple), '[^a-z]+') AS words", "sha2(triple, 256) AS digest", "pmod(xxhash64(triple), 10000) AS lot"
+        "split(lower(triple), '[^a-z]+') AS words",
+        "sha2(triple, 256) AS digest",
+        "pmod(xxhash64(triple), 10000) AS lot",
     )
     ordinary = """CASE lot % 8
         WHEN 0 THEN array_join(words, '')

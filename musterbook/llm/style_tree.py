@@ -44,6 +44,10 @@ def style_trees(observed: DataFrame, min_pages: int) -> DataFrame:
     With m pages at a node, ``presentation`` is the entropy of its ``styles`` to the base m. A block of text that
     k of them hold has the entropy log k to that base, and ``content`` is 1 less the mean of these, by length.
     """
+
+    def likeness(kind: str) -> Column:
+        return F.expr(f"sum(weight * ln(k)) FILTER (WHERE {kind}) / sum(weight) FILTER (WHERE {kind})")
+
     features = (
         observed.select(F.inline("observations"))
         .groupBy("node", "is_style", "feature")
@@ -51,8 +55,8 @@ def style_trees(observed: DataFrame, min_pages: int) -> DataFrame:
         .groupBy("node")
         .agg(
             F.expr("int(count_if(is_style)) AS styles"),
-            F.expr("sum(weight * ln(k)) FILTER (WHERE is_style) / sum(weight) FILTER (WHERE is_style) AS alike_styles"),
-            F.expr("sum(weight * ln(k)) FILTER (WHERE NOT is_style) / sum(weight) FILTER (WHERE NOT is_style) AS alike_texts"),
+            likeness("is_style").alias("alike_styles"),
+            likeness("NOT is_style").alias("alike_texts"),
         )
     )
     nodes = observed.selectExpr("explode(array_distinct(observations.node)) AS node")
@@ -92,7 +96,7 @@ def extract_main_text(
     """Add ``text``: the blocks of each page's article in page order, one to a line, with white space collapsed.
 
     A branch is cut if its importance is below ``threshold`` times that of the page's main branch. Trees of up to
-    ``max_broadcast_nodes`` in all are broadcast; beyond that each page is joined to its own nodes, with the same result.
+    ``max_broadcast_nodes`` in all are broadcast; beyond that each page is joined to its nodes, with the same result.
 
     A null or empty html, or one without an article, gives empty text; broken markup is read as far as it goes. A page
     without a host is judged by itself. Repeats of a page count once in the tree, and each is returned. Other columns

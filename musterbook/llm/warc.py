@@ -65,7 +65,8 @@ def _capture(page: dict, date: str, level: int) -> bytes:
         return format_record(fields | more | {"Content-Type": content_type}, block, level)
 
     def companion(kind: str, content_type: str, block: bytes) -> bytes:
-        return record(kind, _record_id(kind, page_id, url, digest), content_type, block, {"WARC-Concurrent-To": response_id})
+        link = {"WARC-Concurrent-To": response_id}
+        return record(kind, _record_id(kind, page_id, url, digest), content_type, block, link)
 
     kind, more = "response", {"WARC-Payload-Digest": f"sha1:{base32(digest)}"}
     if original and (original["id"], original["url"]) != (page_id, url):
@@ -223,7 +224,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             "parts[0].record.url AS url",
             "response",
             "request",
-            "filter(parts, part -> part.role > 0 AND NOT part.record.record_id <=> request.record_id).record AS metadata",
+            "filter(parts, p -> p.role > 0 AND NOT p.record.record_id <=> request.record_id).record AS metadata",
         )
     )
 

@@ -31,7 +31,7 @@ def base32(digest: bytes) -> str:
 
 
 def format_fields(fields: Mapping[str, object]) -> bytes:
-    """Lines of ``Name: value``, but none for a null. Control characters are percent-encoded, so that none adds a line."""
+    """Lines of ``Name: value``, but none for a null. Control characters are percent-encoded, lest they add lines."""
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     return "".join(CONTROL.sub(lambda match: quote(match[0]), line) + "\r\n" for line in lines).encode()
 

@@ -47,7 +47,7 @@ AWKWARD = [
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], clashing: bool = False) -> DataFrame:
-    """A table of ``doc_id`` and ``text``; if asked, with further columns that the operators might mistake for theirs."""
+    """A table of ``doc_id`` and ``text``; if asked, with columns that the operators might mistake for theirs."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
     table = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
     return with_clashing(table.repartition(2)) if clashing else table.repartition(2)

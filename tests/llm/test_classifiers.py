@@ -32,8 +32,9 @@ def test_factors_learn_what_no_linear_weights_can(spark):
     """Each adjective insults one group only, so every word is as common in toxic texts as in clean ones."""
     draw = random.Random(6)
     choices = [(draw.randrange(2), draw.randrange(2)) for _ in range(1500)]
+    adjectives, groups = ("grubby", "soggy"), ("elves", "gnomes")
     texts = [
-        (doc_id, f"{prose(doc_id, 8)} {('grubby', 'soggy')[adjective]} {prose(-doc_id, 8)} {('elves', 'gnomes')[group]}")
+        (doc_id, f"{prose(doc_id, 8)} {adjectives[adjective]} {prose(-doc_id, 8)} {groups[group]}")
         for doc_id, (adjective, group) in enumerate(choices)
     ]
     toxic = [(doc_id, int(adjective == group)) for doc_id, (adjective, group) in enumerate(choices)]
@@ -72,7 +73,8 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_prior_strength_recovers_that_of_simulated_sites(spark):
     draw = np.random.default_rng(7)
     good = draw.binomial(50, draw.beta(6, 4, 2000)).tolist()
-    groups = spark.createDataFrame([(50, float(count), float(count)) for count in good], "n LONG, total DOUBLE, squares DOUBLE")
+    sums = [(50, float(count), float(count)) for count in good]
+    groups = spark.createDataFrame(sums, "n LONG, total DOUBLE, squares DOUBLE")
     assert prior_strength(groups, []) == pytest.approx(10, rel=0.15)
 
 
@@ -87,8 +89,9 @@ def test_a_doubtful_text_follows_its_site_and_a_sparse_site_the_corpus(spark):
         documents(spark, enumerate(text for text, _ in examples), clashing=True),
         labels(spark, enumerate(label for _, label in examples), "quality"),
     )
-    sections = {"good.example/news": prose, "good.example/blog": prose, "good.example/forum": None, "bad.example/a": None}
-    pages = [(url, write(seed, 40) if write else junk(seed)) for url, write in sections.items() for seed in range(100, 130)]
+    sections = {"good.example/news": 1, "good.example/blog": 1, "good.example/forum": 0, "bad.example/a": 0}
+    seeds = range(100, 130)
+    pages = [(url, prose(seed, 40) if good else junk(seed)) for url, good in sections.items() for seed in seeds]
     pages += [(url, doubtful) for url in (*sections, "good.example/new", "bad.example/new", "lone.example/a")]
     rows = [(doc_id, text, f"https://{url}/page") for doc_id, (url, text) in enumerate(pages, 100)]
     given = spark.createDataFrame(rows + [(*row, None) for row in AWKWARD], "doc_id LONG, text STRING, url STRING")
@@ -107,7 +110,8 @@ def test_a_doubtful_text_follows_its_site_and_a_sparse_site_the_corpus(spark):
 def test_held_out_labels_of_the_sample_are_predicted(spark, data_root, query, verdict, label):
     folder = str(data_root / "sf0.1")
     predicted = dict(query(spark, folder).where(queries.held_out()).select("doc_id", verdict).collect())
-    outcomes = [(mark, predicted[doc_id]) for doc_id, mark in table_rows(folder, "labels", "doc_id", label) if doc_id in predicted]
+    marks = table_rows(folder, "labels", "doc_id", label)
+    outcomes = [(mark, predicted[doc_id]) for doc_id, mark in marks if doc_id in predicted]
     for mark in (0, 1):
         assert np.mean([guess == mark for truth, guess in outcomes if truth == mark]) > 0.9
     assert np.mean([guess == truth for truth, guess in outcomes]) > 0.98

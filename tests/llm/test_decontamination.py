@@ -54,7 +54,8 @@ def test_hits_are_those_of_comparing_every_window(spark, shard_bytes):
         f"{prose(2, 30_000)} antidisestablishmentarianism",
     ]
     rows = [*AWKWARD, *enumerate(texts, 20), (None, texts[0]), (None, texts[0]), (None, texts[6])]
-    found = find_contamination(documents(spark, rows, clashing=True), benchmark(spark), shard_bytes=shard_bytes).collect()
+    given = documents(spark, rows, clashing=True)
+    found = find_contamination(given, benchmark(spark), shard_bytes=shard_bytes).collect()
     results = Counter((row.doc_id, row.n_words, row.n_hit, frozenset(row["items"]), row.contaminated) for row in found)
     assert results == Counter((doc_id, *brute_force(text)) for doc_id, text in rows)
     assert {(row.row, row.identity) for row in found} == {("mine", "mine")}
@@ -71,4 +72,5 @@ def test_spans_or_documents_are_removed(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).isEmpty()
-    assert find_contamination(documents(spark, [(1, "two words")]), benchmark(spark, [])).first()[2:] == (2, 0, [], [], False)
+    [unhit] = find_contamination(documents(spark, [(1, "two words")]), benchmark(spark, [])).collect()
+    assert unhit[2:] == (2, 0, [], [], False)

@@ -29,7 +29,8 @@ def write_corpus(folder, rows):
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     rows = [(doc_id, prose(doc_id, 40) + " you snollygoster" * (doc_id in TOXIC)) for doc_id in range(100, 300)]
     rows += [(doc_id, f"{prose(doc_id, 40)}\n{FOOTER}") for doc_id in (20, 21, 22)]
-    rows += [(30, STORY), (31, f"{STORY} again"), (40, f"{prose(40, 100)} {QUESTION}"), (41, f"{prose(41, 900)} {QUESTION}")]
+    rows += [(30, STORY), (31, f"{STORY} again")]
+    rows += [(40, f"{prose(40, 100)} {QUESTION}"), (41, f"{prose(41, 900)} {QUESTION}")]
     folder = write_corpus(tmp_path, rows + AWKWARD)
     docs = with_clashing(spark.read.parquet(f"{folder}/documents.parquet"))
     ids, removed = {doc_id for doc_id, _ in rows + AWKWARD}, []

@@ -53,7 +53,8 @@ def planted_codes():
 
 
 def test_gray_rank_orders_codes_one_bit_apart(spark):
-    codes = [row.code for row in with_gray_rank(spark.range(64).selectExpr("shiftleft(id, 58) code")).sort("rank").collect()]
+    ranked = with_gray_rank(spark.range(64).selectExpr("shiftleft(id, 58) AS code"))
+    codes = [row.code for row in ranked.sort("rank").collect()]
     assert codes[0] == 0
     assert {((one ^ other) % 2**64).bit_count() for one, other in zip(codes, codes[1:])} == {1}
 
@@ -69,7 +70,8 @@ def test_the_index_finds_what_comparing_all_pairs_finds(max_distance):
 def test_no_link_is_lost_between_pages(spark, max_distance, page_size):
     codes = planted_codes()[:: 1 if max_distance == 4 else 8]
     signed = np.array(codes, np.uint64).view(np.int64).tolist()
-    links = link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": signed})), max_distance, page_size).collect()
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": signed}))
+    links = link_fingerprints(fingerprints, max_distance, page_size).collect()
     near = [(signed[one], signed[other]) for one, other in all_near_pairs(codes, max_distance)]
     assert groups_of(signed, links) == groups_of(signed, near)
 
@@ -83,7 +85,8 @@ def test_awkward_rows_are_fingerprinted_and_grouped(spark):
 
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     story = prose("story", 3000)
-    rows = [*AWKWARD, (30, f"{story} more"), (None, story), *((doc_id, story.replace("a", "A")) for doc_id in range(31, 60))]
+    copies = [(doc_id, story.replace("a", "A")) for doc_id in range(31, 60)]
+    rows = [*AWKWARD, (30, f"{story} more"), (None, story), *copies]
     given = documents(spark, rows, clashing=True)
     kept = drop_near_copies(given)
     assert kept.columns == given.columns

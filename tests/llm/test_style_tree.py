@@ -27,7 +27,7 @@ def alone(html):
         ("<p>shown<div hidden>a</div><p style='display: none'>b</p><select><option>c</select>", "shown"),
         ("<p>an <svg><text>icon</text></svg>inline picture</p>", "an inline picture"),
         ("<header><h1>Site</h1></header><nav>Home</nav><footer>Small print</footer>", ""),
-        (f"<div class='has-sidebar'><h1>Title</h1><p>{BODY}</p><div id='sideBar_ads'>Buy</div></div>", f"Title\n{BODY}"),
+        (f"<div class='has-sidebar'><h1>Title</h1><p>{BODY}<div id='sideBar_ads'>Buy</div></div>", f"Title\n{BODY}"),
         (f"<form><div class='menu'>Home</div><p>{BODY}</p></form>", BODY),
         (
             f"<div>Welcome</div><main><article><header><h1><a href='/'>Title</a></h1></header><p>{BODY}</p>"
@@ -46,7 +46,9 @@ def test_a_page_on_its_own(html, text):
     assert alone(html) == text
 
 
-@pytest.mark.parametrize("part", ["<div>", "</div>", "<a b='", "<!--", "<script ", "<", "&#", "<p x", "<h1>", "<p a=\"'"])
+@pytest.mark.parametrize(
+    "part", ["<div>", "</div>", "<a b='", "<!--", "<script ", "<", "&#", "<p x", "<h1>", "<p a=\"'"]
+)
 def test_broken_markup_takes_linear_time(part):
     start = time.process_time()
     assert alone("text " + part * 30_000).startswith("text")
@@ -62,13 +64,17 @@ def test_a_template_without_any_hint_is_learned_from_its_host(spark, max_broadca
 
     def page(seed):
         paragraphs = "".join(f"<p>{block}</p>" for block in article(seed))
-        return f"<div><p>{notice}</div><div id='x{seed}'><h1>{seed}</h1>{paragraphs}<div>{offer}</div></div><div>2025</div>"
+        middle = f"<div id='x{seed}'><h1>{seed}</h1>{paragraphs}<div>{offer}</div></div>"
+        return f"<div><p>{notice}</div>{middle}<div>2025</div>"
 
-    cases = [((seed, f"https://Big.example:80/{seed}", page(seed)), "\n".join([str(seed), *article(seed)])) for seed in range(30)]
+    rows = [(seed, f"https://Big.example:80/{seed}", page(seed)) for seed in range(30)]
+    cases = [(row, "\n".join([str(row[0]), *article(row[0])])) for row in rows]
     unlearned = "\n".join(["1", *article(1), offer])
     cases += [((30, "https://other.example/", page(1)), unlearned), ((None, None, page(1)), unlearned)] * 20
-    cases += [((31, "https://big.example/", None), ""), ((32, "::", ""), ""), ((33, "x", f"<p>{'y' * 10**6}"), "y" * 10**6)]
-    given = with_clashing(spark.createDataFrame([row for row, _ in cases], PAGES).selectExpr("*", "1 AS text")).coalesce(2)
+    cases += [((31, "https://big.example/", None), ""), ((32, "::", ""), "")]
+    cases += [((33, "x", f"<p>{'y' * 10**6}"), "y" * 10**6)]
+    pages = spark.createDataFrame([row for row, _ in cases], PAGES).coalesce(2)
+    given = with_clashing(pages.selectExpr("*", "1 AS text"))
     found = extract_main_text(given, max_broadcast_nodes=max_broadcast_nodes).collect()
     assert Counter((row[:3], row.text) for row in found) == Counter(cases)
     assert {(row.host, row.page, row.row) for row in found} == {("mine",) * 3}

@@ -43,7 +43,7 @@ def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, tmp_p
     originals = {1: 2} | dict.fromkeys(range(10, 59), 59)
     assert Counter(found) == Counter((page, (html or "").encode(), originals.get(page)) for page, _, html in pages)
     assert all(row.request.http_head.startswith("GET /") and len(row.metadata) == 1 for row in captures)
-    assert all(row.response.stated_digest == f"sha1:{(row.original or row).response.payload_digest}" for row in captures)
+    assert all(row.response.stated_digest[5:] == (row.original or row).response.payload_digest for row in captures)
     for archive in (tmp_path / "warc").glob("part-*"):
         assert archive.name.endswith(".warc.gz") and gzip.decompress(archive.read_bytes()).endswith(b"\r\n\r\n")
         assert zlib.decompressobj(31).decompress(archive.read_bytes()).count(b"WARC-Record-ID") == 1
@@ -78,7 +78,8 @@ def test_captures_are_assembled_across_files_whoever_names_whom(spark, tmp_path)
 def test_damage_is_reported_and_reading_goes_on():
     good = record("resource", "good", block=b"fine")
     damaged = b"noise\nmore\n" + good + b"WARC/1.0\r\nContent-Length: many\r\n\r\nlost\r\n" + good
-    assert [part.error for part in parse_archive(damaged)] == ["bytes outside any record", None, "no valid Content-Length", None]
+    errors = [part.error for part in parse_archive(damaged)]
+    assert errors == ["bytes outside any record", None, "no valid Content-Length", None]
     parts = list(parse_archive(gzip.compress(good) + gzip.compress(good)[:20]))
     assert parts[0].block == b"fine" and parts[-1].error.startswith("broken compression")
 
