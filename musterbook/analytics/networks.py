@@ -40,7 +40,8 @@ def name_links(dim_factory: DataFrame) -> DataFrame:
     near = (
         remainders(_distinct_names(dim_factory))
         .withColumns({"furthest": F.max(F.struct("last_gap", "id")).over(before), "whole_name": whole_name})
-        .selectExpr("id", "explode(array(if(furthest.last_gap >= first_gap, furthest.id, NULL), whole_name)) AS partner")
+        .withColumn("overlapping", F.expr("if(furthest.last_gap >= first_gap, furthest.id, NULL)"))
+        .selectExpr("id", "explode(array(overlapping, whole_name)) AS partner")
         .where("id != partner")
         .selectExpr("least(id, partner) AS left_id", "greatest(id, partner) AS right_id")
     )

@@ -36,7 +36,9 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0)
 
 
-def _candidates(records: DataFrame, ties: DataFrame, text: str, scopes: dict[str, float], tied: dict[str, float]) -> DataFrame:
+def _candidates(
+    records: DataFrame, ties: DataFrame, text: str, scopes: dict[str, float], tied: dict[str, float]
+) -> DataFrame:
     """The pairs of spellings whose ``text`` is one slip apart, or whose words are alike within a scope.
 
     A scope is SQL for what both must have in common, with the Jaccard similarity that they then need.
@@ -94,7 +96,8 @@ def match_locations(facts: DataFrame, dim_location: DataFrame, min_probability:
     """
     spelling = F.struct(*(spelled.alias(name) for name, spelled in CURRENT_RULES.spell_all(*LOCATION.key).items()))
     named = name_members(dim_location, "location_id", LOCATION.key, spelling)
-    records, ties = as_records(named, facts.selectExpr("location_id AS member_id", "factory_id AS tie", "total_workers"))
+    tenancies = facts.selectExpr("location_id AS member_id", "factory_id AS tie", "total_workers")
+    records, ties = as_records(named, tenancies)
     long_forms = ", ".join(f"'{short}', '{long}'" for short, long in ABBREVIATIONS.items())
     records = materialize(
         records.withColumn("words", _words("spelling.address"))

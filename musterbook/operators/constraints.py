@@ -41,7 +41,7 @@ def check_lengths(rows: DataFrame, limits: Mapping[str, int] = MAX_LENGTH) -> Da
 
 
 def check_foreign_keys(facts: DataFrame, members: Members) -> DataFrame:
-    """One row per ``fact_id`` and ``key_column`` whose value, ``missing_id``, has no member. The facts are read once."""
+    """One row per ``fact_id`` and ``key_column`` whose value, ``missing_id``, has no member, from a single scan."""
     for dimension, stored in members.items():
         known = stored.selectExpr(dimension.id, f"true AS has_{dimension.id}")
         facts = facts.join(known, dimension.id, "left")

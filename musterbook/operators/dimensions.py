@@ -62,16 +62,18 @@ def resolve_members(keyed: DataFrame, dates: DataFrame, stored: Members, highest
     mentions = [
         keyed.selectExpr(named, "1 AS uses").where("dimension IS NOT NULL"),
         dates.selectExpr(f"'{TIME.name}' AS dimension", "date", "1 AS uses"),
-        *(rows.selectExpr(f"'{each.name}' AS dimension", *each.key, f"{each.id} AS id") for each, rows in stored.items()),
     ]
+    for dimension, rows in stored.items():
+        mentions.append(rows.selectExpr(f"'{dimension.name}' AS dimension", *dimension.key, f"{dimension.id} AS id"))
     members = (
         union_all(mentions)
         .groupBy("dimension", *keys)
         .agg(F.expr("min(id) AS id"), F.expr("count(uses) AS uses"), F.expr("count(id) = 0 AS is_new"))
         .where("uses > 0")
     )
-    above = " ".join(f"WHEN '{dimension.name}' THEN {value}L" for dimension, value in highest.items())
-    numbered = assign_surrogate_keys(members, "fresh", keys, F.expr(f"CASE dimension {above} END"), ["dimension", "is_new"])
+    cases = " ".join(f"WHEN '{dimension.name}' THEN {value}L" for dimension, value in highest.items())
+    above = F.expr(f"CASE dimension {cases} END")
+    numbered = assign_surrogate_keys(members, "fresh", keys, above, apart=["dimension", "is_new"])
     return numbered.selectExpr("dimension", *keys, "nvl(id, fresh) AS id", "is_new", "uses")
 
 

@@ -80,7 +80,8 @@ def explain_finding() -> Column:
             return f"{field} has more than {MAX_LENGTH[field.removesuffix('_region')]} characters."
         if problem == "sum_overflow":
             return f"The rows for this factory, site and product add up to a {field} beyond 32 bits."
-        return f"{field} must lie from " + (f"{INT_MIN} to {INT_MAX}." if field in COUNT_FIELDS else "-999.99 to 999.99.")
+        lowest, highest = (INT_MIN, INT_MAX) if field in COUNT_FIELDS else (-999.99, 999.99)
+        return f"{field} must lie from {lowest} to {highest}."
 
     cases = " ".join(f"WHEN '{field} {problem}' THEN '{explanation(field, problem)}'" for field, problem in CHECKS)
     return F.expr(f"CASE concat(field_name, ' ', problem) {cases} END")

@@ -164,9 +164,13 @@ def upload_errors(receipts: DataFrame, summary: DataFrame, aliases: Aliases) ->
         *upload, "if(status = 'date_error', date_error, status) AS problem", "reason"
     )
     checked = {field: aliases[field] for field, _ in CHECKS if field in aliases}
-    values = with_chosen_cell(_value_errors(summary), checked).join(receipts.where("value_errors > 0").select(upload), "upload_id")
-    cell = "cell.header", F.col("cell.value").alias("raw_value")
-    return union_all([values.select(*upload, "row_no", "field_name", "problem", *cell, explain_finding().alias("reason")), whole])
+    values = (
+        with_chosen_cell(_value_errors(summary), checked)
+        .join(receipts.where("value_errors > 0").select(upload), "upload_id")
+        .withColumns({"raw_value": F.col("cell.value"), "reason": explain_finding()})
+        .select(*upload, "row_no", "field_name", "problem", "cell.header", "raw_value", "reason")
+    )
+    return union_all([values, whole])
 
 
 def accepted_only(summary: DataFrame, receipts: Sized, *carried: str) -> DataFrame:

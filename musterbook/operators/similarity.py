@@ -33,7 +33,8 @@ def one_slip_apart(names: DataFrame) -> DataFrame:
     """
     rests = remainders(names)
     meet = "a.first_gap <= b.last_gap AND b.first_gap <= a.last_gap OR least(a.last_gap, b.last_gap) = 0"
-    pairs = rests.alias("a").join(rests.hint("merge").alias("b"), ["digest", "check"]).where(f"a.id < b.id AND ({meet})")
+    alike = rests.alias("a").join(rests.hint("merge").alias("b"), ["digest", "check"])
+    pairs = alike.where(f"a.id < b.id AND ({meet})")
     return pairs.selectExpr("a.id AS left_id", "b.id AS right_id").distinct()
 
 

@@ -100,7 +100,8 @@ def _checked_summary(warehouse: Warehouse, day: date, rules: Rules) -> Sized:
     """All of staging in summary. Raises ``LoadRefused`` if it cannot be stored."""
     summary = summarize(canonicalize_keys(warehouse.staging.read(), rules), "staging_id")
     no_report = {name: F.lit(None).cast(kind) for name, kind in zip(SOURCE, (MOMENT, TEXT, ID))}
-    dated = summary.withColumns({"date": day_literal(day), "findings": length_findings() + F.col("overflows"), **no_report})
+    unstorable = length_findings() + F.col("overflows")
+    dated = summary.withColumns({"date": day_literal(day), "findings": unstorable, **no_report})
     measured = measure(dated, findings=F.bit_or("findings"))
     if findings := measured.figures["findings"]:
         raise LoadRefused(f"bad_value: {describe_findings(findings)}")

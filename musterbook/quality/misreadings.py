@@ -71,7 +71,8 @@ def _rival_headers(rows: DataFrame, settings: DataFrame) -> DataFrame:
         .selectExpr("upload_id", "header", "nvl(field_name, repeated_field) AS field_name")
         .where("field_name IS NOT NULL")
     )
-    return fed.withColumn("headers", F.count("*").over(Window.partitionBy("upload_id", "field_name"))).where("headers > 1")
+    rivals = F.count("*").over(Window.partitionBy("upload_id", "field_name"))
+    return fed.withColumn("headers", rivals).where("headers > 1")
 
 
 def rival_columns(rows: DataFrame, settings: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def rival_columns(rows: DataFrame, settings: DataFrame) -> DataFrame:
     field, rivals = ["upload_id", "field_name", "headers"], measure(_rival_headers(rows, settings))
     labels = F.broadcast(rivals.frame) if fits(rivals.size) else rivals.frame
     affected = join_per_key(rows, labels.select("upload_id"), ["upload_id"], "left_semi")
-    readings = (F.when(F.col("field_name") == name, clean_cell(name, "value").cast("string")) for name in STAGING_FIELDS)
+    cleaned = {name: clean_cell(name, "value").cast("string") for name in STAGING_FIELDS}
+    readings = (F.when(F.col("field_name") == name, value) for name, value in cleaned.items())
     per_row = (
         affected.selectExpr("upload_id", "row_no", "inline(cells)")
         .join(labels, ["upload_id", "header"])
@@ -91,4 +93,5 @@ def rival_columns(rows: DataFrame, settings: DataFrame) -> DataFrame:
         .groupBy(*field, "row_no")
         .agg(F.expr("count(reading) > 1 AS contested"), F.expr("min(reading) != max(reading) AS conflicting"))
     )
-    return per_row.groupBy(*field).agg(*(F.count_if(kind).alias(f"{kind}_rows") for kind in ("contested", "conflicting")))
+    counts = [F.count_if(kind).alias(f"{kind}_rows") for kind in ("contested", "conflicting")]
+    return per_row.groupBy(*field).agg(*counts)

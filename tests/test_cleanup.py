@@ -108,7 +108,7 @@ def test_types_after_a_cleanup_do_not_depend_on_whether_it_merged(stored, tmp_pa
     warehouse = stored({FACTORY.table: [factory(1, "A"), factory(2, second_name)], FACTS: [(1, 1, 1, 2, 1, 50)]})
     cleanup.dedupe_factories(warehouse)
     export = export_labor_metrics(warehouse.facts.read(), warehouse.members(), tmp_path / "export")
-    assert (dict(warehouse.facts.read().dtypes)["total_workers"], dict(export.dtypes)["total_workers"]) == ("bigint", "int")
+    assert [dict(table.dtypes)["total_workers"] for table in (warehouse.facts.read(), export)] == ["bigint", "int"]
     assert export.first().total_workers == 50
 
 

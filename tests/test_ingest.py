@@ -88,7 +88,11 @@ def test_errors_name_their_row_and_cell_until_the_file_is_mended(warehouse, inbo
     ingest_workbooks(warehouse, inbox)
     errors = error_log(warehouse)
     assert bag(errors.select("row_no", "problem", "header", "raw_value")) == bag(
-        [(4, "out_of_range", "total_workers", " 9,999,999,999"), (5, "too_long", "city", "c" * 101), (None, "unreadable", None, None)]
+        [
+            (4, "out_of_range", "total_workers", " 9,999,999,999"),
+            (5, "too_long", "city", "c" * 101),
+            (None, "unreadable", None, None),
+        ]
     )
     reasons = dict(errors.select("problem", "reason").collect())
     assert "not a zip file" in reasons["unreadable"] and "100 characters" in reasons["too_long"]

@@ -19,7 +19,7 @@ def test_fractions_are_found_despite_dirty_cells_and_rescaled_unrounded(spark):
 
 
 def test_a_code_is_found_whose_full_form_is_only_stored(spark):
-    rows = reports(spark, {1: [report_line(postal_code=1234), report_line(postal_code=1234), report_line(postal_code=234)]}).rows
+    rows = reports(spark, {1: [report_line(postal_code=code) for code in (1234, 1234, 234)]}).rows
     stored = frame(spark, LOCATION.table, [(1, "1 Mill Road ", "Porton/East", "north", "01234", "Arden", "EAST")])
     assert bag(lost_leading_zeros(rows, stored, DEFAULT_ALIASES)) == bag(
         [("1 mill road", "PORTON", "ARDEN", "1234", "01234", 2, 0)]
@@ -28,6 +28,7 @@ def test_a_code_is_found_whose_full_form_is_only_stored(spark):
 
 def test_a_repeated_column_is_a_rival_and_values_are_compared_as_loaded(spark):
     pairs = [("1,234", "1234"), ("5", "6"), ("7", "n/a"), ("8", " ")]
-    lines = {1: [{"Total": one, "Total_1": other, "City_1": "x"} for one, other in pairs], 2: [{"Total_1": "1", "City": "x"}]}
+    repeated = [{"Total": one, "Total_1": other, "City_1": "x"} for one, other in pairs]
+    lines = {1: repeated, 2: [{"Total_1": "1", "City": "x"}]}
     settings = frame(spark, "header_aliases", [(1, "total_workers", "Total"), (2, "city", "City")])
     assert bag(rival_columns(reports(spark, lines).rows, settings)) == bag([(1, "total_workers", 2, 3, 2)])
