@@ -40,9 +40,9 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """The same ids several times faster, for tokenizers that drop white space: a task encodes each word once."""
+    """The same ids several times faster, for tokenizers that drop white space: each word is encoded only once."""
 
-    slice_bytes = SLICE_BYTES * 4
+    slice_bytes = SLICE_BYTES * 8
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -94,10 +94,13 @@ def tokenize(
     are left out, and an empty table gives no pieces.
     """
     encoder, returns = load_encoder(tokenizer_file), pa.list_(pa.binary())
+    kind, shared = type(encoder), documents.sparkSession.sparkContext.broadcast({"definition": encoder.definition})
     end, step = np.array([end_id], TOKEN).tobytes(), max_tokens * TOKEN.itemsize
 
     def cut(texts: pa.Array) -> pa.Array:
-        encoded = (ids.tobytes() + end for ids in encoder.encode(texts))
+        # A Python worker keeps a broadcast value from task to task, and so the encoder with the words that it knows.
+        own = shared.value.setdefault("encoder", kind(shared.value["definition"]))
+        encoded = (ids.tobytes() + end for ids in own.encode(texts))
         return pa.array([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded], returns)
 
     pieces = F.posexplode(over_texts(text, cut, returns, encoder.slice_bytes)).alias("piece", "ids")
