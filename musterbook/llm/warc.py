@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from musterbook.llm import warc_format
 from musterbook.llm.columns import SLICE_BYTES, text_bytes
 from musterbook.llm.warc_format import CRLF, Record, base32, format_fields, format_record
-from musterbook.operators.frames import join_salted
+from musterbook.operators.frames import fits, join_salted, measure
 from musterbook.runtime import store
 from musterbook.sources.folder import Folder
 
@@ -85,10 +85,16 @@ def _capture(page: dict, date: str, level: int) -> bytes:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add the id and url of the ``original`` to the pages that share a payload of at least the given size."""
+    """Add the id and url of the ``original`` to the pages that share a payload of at least the given size.
+
+    Only digests are grouped. The payloads are shuffled only if the originals are too many to broadcast.
+    """
     large = pages.where(F.octet_length("payload") >= min_revisit_bytes)
-    shared = large.groupBy("digest").agg(F.expr("max(struct(id, url)) AS original"), F.expr("count(*) AS copies"))
-    return join_salted(pages, store(shared.where("copies > 1")), ["digest"], "copies", ["id", "url"], "left")
+    groups = large.groupBy("digest").agg(F.expr("max(struct(id, url)) AS original"), F.expr("count(*) AS copies"))
+    shared = measure(groups.where("copies > 1"), size=F.expr("sum(octet_length(to_json(original)) + 64)"))
+    if fits(shared.figures["size"]):
+        return pages.join(F.broadcast(shared.frame), "digest", "left")
+    return join_salted(pages, shared.frame, ["digest"], "copies", ["id", "url"], "left")
 
 
 def write_warc(

@@ -11,6 +11,7 @@ import pytest
 from musterbook.llm import queries
 from musterbook.llm.warc import read_captures, write_warc
 from musterbook.llm.warc_format import format_record, parse_archive, without_last_zero
+from musterbook.operators import frames
 from tests.llm.corpus import prose, table_rows, with_clashing
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -23,7 +24,9 @@ def record(kind, name, *concurrent_to, block=b""):
     return head.encode() + block + b"\r\n\r\n"
 
 
-def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
+def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     pages = [
         (1, "http://a.example/é?q=1#top", LOOKALIKE),
         (2, "http://a.example/\r\nWARC-Type: revisit", LOOKALIKE),
