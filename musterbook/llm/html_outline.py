@@ -32,6 +32,15 @@ ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(("tbody", "tfoot"), {"td", "t
 OUTLINED = PROSE | TABLE_PARTS | BOXES
 
 
+def _parsed(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(given: dict[str, str]) -> bool:
+    by_style = INVISIBLE_STYLE.search(given.get("style", "").lower())
+    return "hidden" in given or given.get("aria-hidden") == "true" or bool(by_style)
+
+
 @dataclass(slots=True)
 class Element:
     """A block element. ``names`` are its class and id, and ``parent`` and ``children`` are positions in the outline."""
@@ -78,7 +87,8 @@ class Outline:
     def _tag(self, tag: str, closes: bool, attributes: str) -> None:
         if self._unshown and self._is_skipped(tag, closes):
             return
-        if tag in UNSHOWN and not closes and not attributes.endswith("/"):
+        is_unshown = tag in UNSHOWN or tag == "span" and _is_hidden(_parsed(attributes))
+        if is_unshown and not closes and not attributes.endswith("/"):
             self._unshown = tag, Counter([tag])
         elif tag == "a":
             self._in_link = not closes and "href" in attributes.lower()
@@ -119,11 +129,9 @@ class Outline:
             self._pop()
         element = Element(tag, self._open[-1])
         if attributes:
-            given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+            given = _parsed(attributes)
             element.names = f"{given.get('class', '')} {given.get('id', '')}".strip()
-            element.role = given.get("role", "").lower()
-            element.hidden = "hidden" in given or given.get("aria-hidden") == "true"
-            element.hidden |= bool(INVISIBLE_STYLE.search(given.get("style", "").lower()))
+            element.role, element.hidden = given.get("role", "").lower(), _is_hidden(given)
         self.elements[element.parent].children.append(len(self.elements))
         self._open.append(len(self.elements))
         self._open_tags[tag] += 1

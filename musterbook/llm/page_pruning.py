@@ -11,6 +11,7 @@ from musterbook.llm.html_outline import HEADINGS, PROSE, TABLE_PARTS, Element, O
 
 ATTENUATION = 0.9
 MIN_SHARE, NEARLY_ALL = 0.25, 0.9
+ARTICLE_CHARACTERS = 600
 MAX_LINK_SHARE = 0.7
 USUAL_SHARE, MANY_PAGES = 0.7, 4
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -152,19 +153,19 @@ class Page:
                 held[self.elements[at].parent] += composite[at] * sizes[at]
         return composite
 
-    def _main_branch(self, worth: list[float], furniture: list[bool]) -> int:
-        """The innermost declared article that holds a fair share of the page's worth, else the box of its headline."""
-        enough = [not furniture[at] and value >= MIN_SHARE * worth[0] for at, value in enumerate(worth)]
-        for kind in LANDMARKS:
-            found = [at for at, e in enumerate(self.elements) if enough[at] and kind in (e.tag, e.role)]
-            if len(found) == 1:
-                return found[0]
-        boxes = [0] * len(self.elements)
-        for at, element in enumerate(self.elements):
-            boxes[at] = at if enough[at] and element.tag not in PROSE else boxes[element.parent]
-            if element.tag == "h1" and boxes[at] and not furniture[at]:
-                return boxes[at]
-        return 0
+    def _main_branch(self, worth: list[float], headlines: list[int]) -> int:
+        """The declared article that has a headline or alone holds much of the page's worth; else the headline's box."""
+        enough = [value > 0 and value >= MIN_SHARE * worth[0] for value in worth]
+        headed = self._totals(dict.fromkeys(headlines, 1))
+        articles = [at for at, element in enumerate(self.elements) if "article" in (element.tag, element.role)]
+        if titled := [at for at in articles if headed[at]]:
+            return max(titled, key=worth.__getitem__)
+        if len(weighty := [at for at in articles if enough[at]]) == 1:
+            return weighty[0]
+        at = headlines[0] if headlines else 0
+        while at and (self.elements[at].tag in PROSE or not (enough[at] or worth[at] >= ARTICLE_CHARACTERS)):
+            at = self.elements[at].parent
+        return at or next((at for at, element in enumerate(self.elements) if enough[at] and _is_landmark(element)), 0)
 
     def main_text(self, tree: Mapping[int, Importance], threshold: float) -> str:
         """The blocks of the main branch, without its branches of less than ``threshold`` times its importance.
@@ -178,15 +179,19 @@ class Page:
         sizes, links = self._totals(own), self._totals(_tally((at, linked) for at, _, linked in blocks))
         composite = self._composite(known, own, sizes)
         prose = ((at, len(text) - linked) for at, text, linked in blocks if self.elements[at].tag not in HEADINGS)
-        main = self._main_branch(self._totals(_tally((at, size * composite[at]) for at, size in prose)), furniture)
+        # A site's name may be an h1 as well, but it is the same on every page.
+        titles = sorted((at for at in own if self.elements[at].tag == "h1"), key=lambda at: -composite[at])
+        main = self._main_branch(self._totals(_tally((at, size * composite[at]) for at, size in prose)), titles)
         inside = self._within([at == main for at in range(len(self.elements))])
-        headlines = self._totals({at: 1 for at in own if self.elements[at].tag == "h1"})
+        has_title = self._totals(dict.fromkeys(titles[:1], 1))
 
         def is_noise(at: int, element: Element) -> bool:
-            is_plain = element.tag in HEADINGS or element.tag in TABLE_PARTS or self.labels[at] in PROSE
-            if at == main or not inside[at] or main and (is_plain or headlines[at]):
+            if at == main or not inside[at] or main and has_title[at]:
                 return False
-            return composite[at] < threshold * composite[main] or links[at] > MAX_LINK_SHARE * sizes[at]
+            is_links = links[at] > MAX_LINK_SHARE * sizes[at]
+            if main and (element.tag in HEADINGS or element.tag in TABLE_PARTS or self.labels[at] in PROSE):
+                return is_links and element.tag in ("ul", "ol")
+            return is_links or composite[at] < threshold * composite[main]
 
         noisy = self._within([is_noise(at, element) for at, element in enumerate(self.elements)])
         return "\n".join(text for at, text, _ in blocks if inside[at] and not noisy[at])

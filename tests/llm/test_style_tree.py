@@ -26,6 +26,9 @@ def alone(html):
         ("<ul><li>one<li>two</ul>after<table><tr><td>a<td>b</table><hr>end", "one\ntwo\nafter\na\nb\nend"),
         ("<p>shown<div hidden>a</div><p style='display: none'>b</p><select><option>c</select>", "shown"),
         ("<p>an <svg><text>icon</text></svg>inline picture</p>", "an inline picture"),
+        ("<p>one<span hidden>a<span>b</span>c</span> two", "one two"),
+        (f"<article><h1>Title</h1><p>Short.</article><div><p>{ASIDE}</div>", "Title\nShort."),
+        (f"<div><h1>Title</h1><p>{ASIDE}</div><div>{f'<p>{ASIDE}' * 5}</div>", f"Title\n{ASIDE}"),
         ("<header><h1>Site</h1></header><nav>Home</nav><footer>Small print</footer>", ""),
         (f"<div class='has-sidebar'><h1>Title</h1><p>{BODY}<div id='sideBar_ads'>Buy</div></div>", f"Title\n{BODY}"),
         (f"<form><div class='menu'>Home</div><p>{BODY}</p></form>", BODY),
