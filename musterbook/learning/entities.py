@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from musterbook.functions.spelling import CURRENT_RULES
 from musterbook.learning.linkage import agrees, as_records, graded, name_members, propose_merges, text_similarity
 from musterbook.model import FACTORY, LOCATION
-from musterbook.operators.frames import union_all
+from musterbook.operators.frames import join_per_key, union_all
+from musterbook.operators.merge import canonical_id_map
 from musterbook.operators.similarity import one_slip_apart, rarest_first, similar_sets
 from musterbook.runtime import materialize
 
@@ -36,29 +37,36 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0)
 
 
+def _ranked(records: DataFrame) -> DataFrame:
+    """The records with their ``words`` from the rarest to the commonest."""
+    records = materialize(records)
+    ranked = records.drop("words").join(rarest_first(records.where("is_whole")), "id", "left")
+    return ranked.withColumn("words", F.coalesce("words", F.array()))
+
+
 def _candidates(
-    records: DataFrame, ties: DataFrame, text: str, scopes: dict[str, float], tied: dict[str, float]
+    records: DataFrame, ties: DataFrame, texts: list[str], scopes: dict[str, float], tied: dict[str, float]
 ) -> DataFrame:
-    """The pairs of spellings whose ``text`` is one slip apart, or whose words are alike within a scope.
+    """The pairs of spellings that are one slip apart in any of the ``texts``, or whose words are alike in a scope.
 
     A scope is SQL for what both must have in common, with the Jaccard similarity that they then need.
     The scopes in ``tied`` may name a ``tie``.
     """
     wholes = records.where("is_whole")
-    texts = wholes.selectExpr("id", f"{text} AS name", f"xxhash64({text}) AS text_id")
+    names = wholes.selectExpr("id", f"explode(array({', '.join(texts)})) AS name")
+    names = names.withColumn("hash", F.xxhash64("name"))
     slips = (
-        one_slip_apart(texts.selectExpr("text_id AS id", "name").distinct())
-        .join(texts.selectExpr("text_id AS left_id", "id AS one"), "left_id")
-        .join(texts.selectExpr("text_id AS right_id", "id AS other"), "right_id")
+        one_slip_apart(names.selectExpr("hash AS id", "name").distinct())
+        .join(names.selectExpr("hash AS left_id", "id AS one"), "left_id")
+        .join(names.selectExpr("hash AS right_id", "id AS other"), "right_id")
         .selectExpr("least(one, other) AS left_id", "greatest(one, other) AS right_id")
     )
-    worded = wholes.drop("words").join(rarest_first(wholes), "id")
 
     def scoped(rows: DataFrame, thresholds: dict[str, float]) -> DataFrame:
         listed = ", ".join(f"xxhash64('{scope}', {scope}), {threshold}D" for scope, threshold in thresholds.items())
         return rows.selectExpr("id", "words", f"stack({len(thresholds)}, {listed}) AS (scope, threshold)")
 
-    sets = materialize(union_all([scoped(worded, scopes), scoped(worded.join(ties, "id"), tied)]))
+    sets = materialize(union_all([scoped(wholes, scopes), scoped(wholes.join(ties, "id"), tied)]))
     return union_all([slips, similar_sets(sets)])
 
 
@@ -72,8 +80,8 @@ def match_factories(
     named = named.withColumns(CURRENT_RULES.spell_all(*FACTORY.attributes))
     tenancies = facts.join(sites, "location_id").selectExpr("factory_id AS member_id", "site AS tie", "total_workers")
     records, ties = as_records(named, tenancies, FACTORY.attributes)
-    records = materialize(records.withColumn("words", F.array_distinct(_words("spelling"))))
-    candidates = _candidates(records, ties, "spelling", {"words": 1.0, "supplier_group": 0.6}, {"tie": 0.5})
+    records = materialize(_ranked(records.withColumn("words", _words("spelling"))))
+    candidates = _candidates(records, ties, ["spelling"], {"words": 1.0, "supplier_group": 0.6}, {"tie": 0.5})
     shared_words = "size(array_intersect(a.words, b.words)) / greatest(size(a.words), size(b.words), 1)"
     name_level = graded(f"greatest({text_similarity('spelling')}, {shared_words})", (0.6, 0.8, 0.9))
     other_features = {f"same_{attribute}": agrees(attribute) for attribute in FACTORY.attributes}
@@ -92,14 +100,15 @@ def match_locations(facts: DataFrame, dim_location: DataFrame, min_probability:
     """Locations that are one site despite a reworded address or another postal code.
 
     Addresses are compared as sorted words with short forms spelled out, and their numbers apart, since
-    next door differs by one digit. The factories and headcounts reported there count too.
+    next door differs by one digit. The rarest word is taken for the street's name, which outlasts remarks and unknown
+    short forms. The factories and headcounts reported there count too.
     """
     spelling = F.struct(*(spelled.alias(name) for name, spelled in CURRENT_RULES.spell_all(*LOCATION.key).items()))
     named = name_members(dim_location, "location_id", LOCATION.key, spelling)
     tenancies = facts.selectExpr("location_id AS member_id", "factory_id AS tie", "total_workers")
     records, ties = as_records(named, tenancies)
     long_forms = ", ".join(f"'{short}', '{long}'" for short, long in ABBREVIATIONS.items())
-    records = materialize(
+    records = _ranked(
         records.withColumn("words", _words("spelling.address"))
         .withColumn("words", F.expr(f"transform(words, word -> nvl(map({long_forms})[word], word))"))
         .selectExpr(
@@ -110,11 +119,14 @@ def match_locations(facts: DataFrame, dim_location: DataFrame, min_probability:
             "upper(translate(spelling.postal_code, ' -', '')) AS postal",
         )
     )
-    scopes, tied = {"town": 0.6, "postal, numbers": 0.5}, {"tie, town": 0.5, "tie, town, numbers": 0.25}
-    candidates = _candidates(records, ties, "concat_ws(' ', words, town)", scopes, tied)
+    records = materialize(records.withColumn("street", F.expr("get(filter(words, word -> word >= ':'), 0)")))
+    scopes = {"town": 0.6, "postal, numbers": 0.5, "town, numbers, street": 0.2}
+    texts = ["concat_ws(' ', wording, town)", "concat_ws(' | ', street, numbers, town)"]
+    candidates = _candidates(records, ties, texts, scopes, {"tie, town": 0.5, "tie, town, numbers": 0.25})
     one_extends_other = "contains(a.postal, b.postal) OR contains(b.postal, a.postal)"
+    same_house = f"if(a.numbers = b.numbers, {text_similarity('street')}, 0)"
     text_features = {
-        "address": graded(text_similarity("wording"), (0.6, 0.85, 0.97)),
+        "address": graded(f"greatest({text_similarity('wording')}, {same_house})", (0.6, 0.85, 0.97)),
         "house_numbers": agrees("numbers"),
         "postal_code": f"CASE WHEN {one_extends_other} THEN 3 ELSE int({text_similarity('postal')} >= 0.6) END",
     }
@@ -127,3 +139,26 @@ def match_locations(facts: DataFrame, dim_location: DataFrame, min_probability:
         *(f"survivor.spelling.{field} AS survivor_{field}" for field in ("address", "city", "postal_code")),
         "match_probability",
     )
+
+
+def place_typed_sites(facts: DataFrame, dim_location: DataFrame, typed: DataFrame) -> DataFrame:
+    """For each ``typed`` location the ``site_id`` that it is a wording of: a stored one, else the lowest typed one.
+
+    ``facts`` are those of both kinds of location. ``match_probability`` is null where the spelling alone decides.
+    """
+    both = union_all([dim_location.selectExpr("*", "false AS is_typed"), typed.selectExpr("*", "true AS is_typed")])
+    merges = match_locations(facts, both).select("location_id", "survivor_id", "match_probability")
+    placed = materialize(
+        both.join(canonical_id_map(both, LOCATION), F.expr("location_id = member_id"))
+        .join(merges, "location_id", "left")
+        .withColumn("entity", F.coalesce("survivor_id", "canonical_id"))
+    )
+    sites = placed.groupBy("entity").agg(F.expr("min(struct(is_typed, location_id, address)) AS site"))
+    return join_per_key(placed.where("is_typed"), sites, ["entity"]).selectExpr(
+        "location_id",
+        "address",
+        "site.location_id AS site_id",
+        "site.address AS site_address",
+        "NOT site.is_typed AS is_stored",
+        "match_probability",
+    )

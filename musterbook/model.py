@@ -124,5 +124,8 @@ SCHEMAS = {
     FACTS: schema_of(fact_id=ID, **dict.fromkeys(GRAIN, ID), **dict.fromkeys(MEASURES, INT)),
 }
 
+# Further sites and their headcounts, typed in by hand and kept beside the star, with the tables that they resemble.
+MANUAL_TABLES = {"manual_locations": LOCATION.table, "manual_facts": FACTS}
+
 # The fact table as written by jobs that must keep every figure, even one beyond 32 bits.
 WIDE_FACTS = schema_of(**dict.fromkeys(SCHEMAS[FACTS].names, ID))

@@ -35,3 +35,10 @@ def match_location_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed merges of locations that are the same site."""
     dataset = Dataset(spark, data_dir)
     return entities.match_locations(dataset.facts(), dataset.read(LOCATION.table))
+
+
+def match_manual_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored site each location typed in by hand is, or else which other typed wordings are the same new site."""
+    dataset = Dataset(spark, data_dir)
+    facts = dataset.facts().union(dataset.read("manual_facts"))
+    return entities.place_typed_sites(facts, dataset.read(LOCATION.table), dataset.read("manual_locations"))

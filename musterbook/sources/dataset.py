@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.model import DIMENSIONS, FACTS, SCHEMAS, STAGING, Dimension
+from musterbook.model import DIMENSIONS, FACTS, MANUAL_TABLES, SCHEMAS, STAGING, Dimension
 from musterbook.operators.aliases import Aliases, load_aliases
 from musterbook.operators.reports import Reports
 from musterbook.sources.folder import Folder
@@ -23,7 +23,7 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.read.schema(SCHEMAS[MANUAL_TABLES.get(table, table)]).parquet(self.path(table))
 
     def staging(self) -> DataFrame:
         return self.read(STAGING)

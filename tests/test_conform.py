@@ -1,5 +1,3 @@
-import pytest
-
 from musterbook.operators import aliases
 from musterbook.operators.conform import conform_rows
 from musterbook.operators.reports import find_unstorable_values

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 
 from musterbook.learning.columns import classify_columns
-from musterbook.learning.entities import match_factories, match_locations
+from musterbook.learning.entities import match_factories, match_locations, place_typed_sites
 from musterbook.learning.line_workers import impute_line_workers
 from musterbook.learning.segments import SHARES, segment_factories
 from musterbook.model import FACTORY, FACTS, LOCATION
@@ -177,3 +177,14 @@ def test_slips_are_found_behind_a_neighbour_whatever_the_order_of_the_ids(spark)
 
     address = {id_: text for id_, text, *_ in sites}
     assert groups(1) == groups(-1) == {frozenset([address[100 + id_], address[200 + id_]]) for id_ in range(60)}
+
+
+def test_typed_sites_are_placed_with_stored_ones_first(spark):
+    def sites(addresses: dict[int, str]):
+        rows = [(id_, address, "TOWN", "s", "1000", "C", "R") for id_, address in addresses.items()]
+        return frame(spark, LOCATION.table, rows)
+
+    typed = sites({1: "Mill Rd. 12", 2: "12 MILL ROAD", 3: "7 dock lane", 4: "Dock Ln, 7", 5: "90 other avenue"})
+    facts = facts_at(spark, [(50, 1, 100), (1, 1, 101), (3, 2, 900), (4, 2, 905)])
+    placed = place_typed_sites(facts, sites({50: "12 mill road"}), typed).select("location_id", "site_id", "is_stored")
+    assert_same_rows(placed, [(1, 50, True), (2, 50, True), (3, 3, False), (4, 3, False), (5, 5, False)])

@@ -135,7 +135,8 @@ def test_staging_keeps_row_order_and_reports_each_upload(spark, warehouse):
     stage_rows(warehouse, reports(spark, lines).rows)
     in_order = warehouse.staging.read(lineage=True).orderBy("staging_id").select("upload_id", "row_no").collect()
     assert in_order == [(None, None), *((1, row_no) for row_no in range(3, 43)), (3, 3)]
-    assert bag(warehouse.staging_receipts.read()) == bag(
+    assert bag(warehouse.staging_receipts.read().select("status")) == {("staged",): 2, ("bad_value",): 1}
+    assert bag(warehouse.staging_receipts.read().drop("filename", "status", "reason")) == bag(
         [(1, 40, 40, 0, None, []), (2, 2, 0, 1, 4, [("pct_female", "out_of_range")]), (3, 1, 1, 0, None, [])]
     )
     assert sizes(warehouse)[1:] == [0] * 5
