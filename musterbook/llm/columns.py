@@ -35,7 +35,7 @@ def over_texts(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([pa.array([], returns), *map(compute, slices(texts, size))])
+            yield from map(compute, slices(texts, size))
 
     return F.arrow_udf(apply, from_arrow_type(returns))(text_bytes(text))
 

@@ -2,20 +2,29 @@
 
 import json
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from musterbook.llm.columns import SLICE_BYTES, over_texts
+from musterbook.llm.words import bytes_at, mix
 
 TOKEN = np.dtype("<u4")
 WORDS_PER_CALL = 100
-REMEMBERED_WORDS = 1_000_000
+
+# A word of up to 15 bytes is remembered by those and its length, with where its ids lie in a pool.
+KEY_BYTES, SLOT_BITS, POOL_TOKENS = 15, 21, 2**23
+ENTRY = np.dtype([("head", np.uint64), ("tail", np.uint64), ("first", np.int32), ("count", np.int32)])
+OTHER, SPACE, LETTER, STOP = range(4)
+KINDS = bytes(
+    SPACE if byte.isspace() else LETTER if byte.isalpha() else STOP if byte in b".," else OTHER
+    for byte in map(int.to_bytes, range(256))
+)
 
 
 class TextEncoder:
@@ -39,41 +48,72 @@ class TextEncoder:
         return [np.array(encoding.ids, TOKEN) for encoding in encodings]
 
 
+def _word_bounds(content: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end. A comma or full stop between a letter and a space is a word too."""
+    kinds = np.frombuffer(content.translate(KINDS), np.uint8)
+    before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    cuts = (before == LETTER) & (here == STOP) & (after == SPACE)
+    starts, ends = (before == SPACE) & (here != SPACE), (before != SPACE) & (here == SPACE)
+    return np.flatnonzero(starts | cuts) + 1, np.flatnonzero(ends | cuts) + 1
+
+
 class WordEncoder(TextEncoder):
-    """The same ids several times faster, for tokenizers that drop white space: each word is encoded only once."""
+    """The same ids several times faster, for tokenizers that drop white space, from a fixed-size memory of words."""
 
-    slice_bytes = SLICE_BYTES * 8
+    slice_bytes = SLICE_BYTES
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.words = pa.array([], pa.large_string())
-        self.ids = pa.array([], pa.large_list(pa.uint32()))
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        decoded = [word.decode(errors="replace") for word in words.view(pa.large_binary()).to_pylist()]
-        encoding = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(word) + 1 for word in decoded)])
-        first_ids = np.searchsorted([start for start, _ in encoding.offsets], starts)
-        return pa.LargeListArray.from_arrays(first_ids, np.array(encoding.ids, TOKEN))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._table, self._pool = np.zeros(2**SLOT_BITS, ENTRY), np.zeros(0, TOKEN)
+
+    def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words into the pool, and tell for each where its ids begin there and how many it has."""
+        numbers = {}
+        order = [numbers.setdefault(word, len(numbers)) for word in words]
+        distinct, ids, firsts = [word.decode(errors="replace") for word in numbers], [], []
+        for group in batched(distinct, WORDS_PER_CALL):
+            encoding = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
+            starts = np.cumsum([0, *map(len, group[:-1])]) + np.arange(len(group))
+            firsts.append(len(ids) + np.searchsorted([start for start, _ in encoding.offsets], starts))
+            ids += encoding.ids
+        bounds = np.concatenate([*firsts, [len(ids)]]) + len(self._pool)
+        self._pool = np.concatenate([self._pool, np.array(ids, TOKEN)])
+        return bounds[order], np.diff(bounds)[order]
+
+    def _look_up(self, content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The entry of each word. A word that is missing takes the place of whichever had its slot."""
+        if len(self._pool) > POOL_TOKENS:
+            self._forget()
+        lengths = ends - starts
+        head = bytes_at(content, starts, np.minimum(lengths, 8))
+        tail = bytes_at(content, starts + 8, np.clip(lengths - 8, 0, 7))
+        tail |= np.minimum(lengths, KEY_BYTES + 1).astype(np.uint64) << np.uint64(56)
+        slots = (mix(mix(head) ^ tail) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        entries = self._table.take(slots)
+        missed = np.flatnonzero((entries["head"] != head) | (entries["tail"] != tail) | (lengths > KEY_BYTES))
+        unknown = [content[start:end] for start, end in zip(starts[missed].tolist(), ends[missed].tolist())]
+        learned = np.rec.fromarrays([head[missed], tail[missed], *self._learn(unknown)], dtype=ENTRY)
+        entries[missed] = self._table[slots[missed]] = learned
+        return entries
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, split.values]).dictionary_encode()
-        new = range(known, len(coded.dictionary), WORDS_PER_CALL)
-        added = (self._encode_words(coded.dictionary[start : start + WORDS_PER_CALL]) for start in new)
-        ids = pa.concat_arrays([self.ids, *added])
-        # Frequent words come early, so the earliest are the ones worth remembering.
-        self.words, self.ids = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        in_order = ids.take(coded.indices[known:])
-        return np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[split.offsets.to_numpy()[1:-1]])
+        texts = texts.to_pylist()
+        content = b" ".join([b"", *texts, b" " * KEY_BYTES])
+        starts, ends = _word_bounds(content)
+        entries = self._look_up(content, starts, ends)
+        before = np.insert(np.cumsum(entries["count"]), 0, 0)
+        ids = self._pool[np.repeat(entries["first"] - before[:-1], entries["count"]) + np.arange(before[-1])]
+        return np.split(ids, before[starts.searchsorted(np.cumsum([len(text) + 1 for text in texts[:-1]]))])
 
 
 def load_encoder(tokenizer_file: str | Path) -> TextEncoder:
     """The fastest encoder that gives the tokenizer's own ids. The file is only read where the job starts."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     marks_word_ends = json.loads(definition)["model"].get("end_of_word_suffix")
-    spaced, plain = TextEncoder(definition).encode(pa.array([b" a \t\n\v\f\r b\n", b"a b"]))
+    spaced, plain = TextEncoder(definition).encode(pa.array([b" a , \t\n\v\f\r b .\n", b"a, b."]))
     return (WordEncoder if marks_word_ends and np.array_equal(spaced, plain) else TextEncoder)(definition)
 
 
@@ -99,8 +139,9 @@ def tokenize(
 
     def cut(texts: pa.Array) -> pa.Array:
         # A Python worker keeps a broadcast value from task to task, and so the encoder with the words that it knows.
-        own = shared.value.setdefault("encoder", kind(shared.value["definition"]))
-        encoded = (ids.tobytes() + end for ids in own.encode(texts))
+        if "encoder" not in (kept := shared.value):
+            kept["encoder"] = kind(kept["definition"])
+        encoded = (ids.tobytes() + end for ids in kept["encoder"].encode(texts))
         return pa.array([[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded], returns)
 
     pieces = F.posexplode(over_texts(text, cut, returns, encoder.slice_bytes)).alias("piece", "ids")

@@ -17,6 +17,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def bytes_at(content: bytes, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """From each position so many bytes, 0 to 8, as one number. Eight bytes of ``content`` must follow each."""
+    return np.ndarray(len(content) - 7, "<u8", content, strides=1)[positions] & LOW_BYTES[sizes]
+
+
 class Words:
     """The words of some UTF-8 texts: runs of ASCII letters and digits and of any other than ASCII characters.
 
@@ -36,8 +41,7 @@ class Words:
 
     def _bytes_at(self, positions: np.ndarray, size: int) -> np.ndarray:
         """For each word up to ``size`` bytes, at most eight and no more than it has, as one number."""
-        unaligned = np.ndarray(len(self.folded) - 7, "<u8", self.folded, strides=1)
-        return unaligned[positions] & LOW_BYTES[np.minimum(self.lengths, size)]
+        return bytes_at(self.folded, positions, np.minimum(self.lengths, size))
 
     def hashes(self) -> np.ndarray:
         """A hash of each word, from its length and its first and last eight bytes."""

@@ -42,7 +42,9 @@ def word_encoder():
     return tokens.load_encoder(tokenizer_file())
 
 
-TRICKY = st.sampled_from([" ", "\n", "\x1c", " ", "́", "J̌", "'s", "ΟΣ", "İ", "<|endoftext|>", "12", "!."])
+SPACES = [" ", "\n", "\x1c", " ", "\x00"]
+WORDS = ["́", "J̌", "'s", "ΟΣ", "İ", "<|endoftext|>", "12", "!", ".", ", ", "a", "fourteenletter"]
+TRICKY = st.sampled_from(SPACES + WORDS)
 
 
 @settings(deadline=None, max_examples=200, database=None)
