@@ -209,28 +209,27 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     Records that repeat an id count once.
     """
     records = store(records)
-    companions = records.where(f"NOT {IS_RESPONSE}").join(_captures_of_companions(records), "record_id", "left")
-    placed = companions.unionByName(records.where(IS_RESPONSE), allowMissingColumns=True).select(
+    companions = records.where(f"NOT {IS_RESPONSE}").dropDuplicates(["record_id"])
+    placed = companions.join(_captures_of_companions(records), "record_id", "left")
+    parts = placed.unionByName(records.where(IS_RESPONSE), allowMissingColumns=True).select(
         F.expr("nvl(capture_id, record_id) AS capture_id"),
-        F.expr(f"CASE WHEN {IS_RESPONSE} THEN 0 WHEN record_type = 'request' THEN 1 ELSE 2 END AS role"),
+        F.expr(f"{IS_RESPONSE} AS is_response"),
         F.struct(*records.columns).alias("record"),
     )
-    parts = """array_sort(collect_list(struct(role, record)), (a, b) ->
-        CASE WHEN a.role != b.role THEN a.role - b.role WHEN a.record.record_id < b.record.record_id THEN -1
-        ELSE int(a.record.record_id > b.record.record_id) END)"""
-    once = "filter(parts, (part, at) -> NOT part.record.record_id <=> get(parts, at - 1).record.record_id)"
+    by_id = "(a, b) -> if(a.record_id < b.record_id, -1, int(a.record_id > b.record_id))"
     return (
-        placed.groupBy("capture_id")
-        .agg(F.expr(parts).alias("parts"))
-        .withColumn("parts", F.expr(once))
-        .withColumn("response", F.expr("get(filter(parts, part -> part.role = 0), 0).record"))
-        .withColumn("request", F.expr("get(filter(parts, part -> part.role = 1), 0).record"))
+        parts.groupBy("capture_id")
+        .agg(
+            F.expr("any_value(record) FILTER (WHERE is_response) AS response"),
+            F.expr(f"array_sort(collect_list(record) FILTER (WHERE NOT is_response), {by_id}) AS others"),
+        )
+        .withColumn("request", F.expr("get(filter(others, other -> other.record_type = 'request'), 0)"))
         .selectExpr(
             "capture_id",
-            "parts[0].record.url AS url",
+            "nvl(response.url, get(others, 0).url) AS url",
             "response",
             "request",
-            "filter(parts, p -> p.role > 0 AND NOT p.record.record_id <=> request.record_id).record AS metadata",
+            "filter(others, other -> NOT other.record_id <=> request.record_id) AS metadata",
         )
     )
 
@@ -243,11 +242,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     captures = store(captures.drop("original"))
     is_revisit = F.expr("response.record_type <=> 'revisit'")
     revisits = captures.where(is_revisit).withColumn("_target", F.col("response.refers_to"))
-    wanted = revisits.groupBy("_target").agg(F.expr("count(*) AS _revisits"))
+    wanted = store(revisits.groupBy("_target").agg(F.expr("count(*) AS _revisits")))
     stored = captures.where(~is_revisit).select(F.struct("capture_id", "response", "metadata").alias("original"))
-    originals = store(wanted.join(stored, F.expr("_target = original.capture_id"), "left"))
-    resolved = join_salted(revisits, originals, ["_target"], "_revisits", ["capture_id"]).drop("_target", "_revisits")
-    return resolved.unionByName(captures.where(~is_revisit), allowMissingColumns=True)
+    originals = store(wanted.join(stored, F.expr("_target = original.capture_id")))
+    resolved = join_salted(revisits, originals, ["_target"], "_revisits", ["capture_id"], "left")
+    return resolved.drop("_target", "_revisits").unionByName(captures.where(~is_revisit), allowMissingColumns=True)
 
 
 def read_captures(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
