@@ -102,7 +102,7 @@ def extract_main_text(
     without a host is judged by itself. Repeats of a page count once in the tree, and each is returned. Other columns
     are kept, unless one is named ``text``. An empty table gives no rows.
     """
-    kept = F.struct(*(pages[name] for name in pages.drop("text").columns)).alias("row")
+    kept = F.struct("*").dropFields("text").alias("row")
     rows = pages.select(kept, urls.host(url).alias("host"), text_bytes(html).alias("html"))
     rows = rows.withColumn("page", F.xxhash64("host", "html"))
     observations = _over_pages(lambda page: list(page.observations()), pa.list_(OBSERVATION))

@@ -25,6 +25,10 @@ LEAST_TRUST = 0.1
 BAG = pa.struct({"sketch": pa.int64(), "terms": pa.list_(pa.int64()), "values": pa.list_(pa.float32())})
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words([text.decode(errors="replace").lower().encode() for text in texts.to_pylist()])
+
+
 def _terms(words: Words) -> list[np.ndarray]:
     """A word gives several terms: itself, and its stems, which let a few forms teach the others."""
     return [words.hashes(), *map(words.stem_hashes, STEM_BYTES)]
@@ -37,7 +41,7 @@ def _damped(counts: np.ndarray) -> np.ndarray:
 
 def _bags(texts: pa.Array) -> pa.Array:
     """Each text's terms and their values, with a min-hash of its word triples that its near copies tend to share."""
-    words = Words(texts.to_pylist())
+    words = _words(texts)
     bags = []
     for terms in np.split(np.stack(_terms(words)), words.first[1:-1], axis=1):
         triples = mix(terms[0, 2:] + mix(terms[0, 1:-1] + mix(terms[0, :-2])))
@@ -58,7 +62,7 @@ class ToxicityModel:
         return HashSet(self.hashes)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, width = Words(texts.to_pylist()), max(len(self.hashes), 1)
+        words, width = _words(texts), max(len(self.hashes), 1)
         found = map(self._vocabulary.find, _terms(words))
         cells = np.concatenate([words.text_of(positions) * width + columns for positions, columns in found])
         cells, counts = np.unique(cells, return_counts=True)

@@ -104,12 +104,12 @@ def test_a_doubtful_text_follows_its_site_and_a_sparse_site_the_corpus(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "verdict", "label"),
+    ("query", "decision", "label"),
     [(queries.toxicity_scores, "predicted", "toxic"), (queries.quality_scores, "keep", "quality")],
 )
-def test_held_out_labels_of_the_sample_are_predicted(spark, data_root, query, verdict, label):
+def test_held_out_labels_of_the_sample_are_predicted(spark, data_root, query, decision, label):
     folder = str(data_root / "sf0.1")
-    predicted = dict(query(spark, folder).where(queries.held_out()).select("doc_id", verdict).collect())
+    predicted = dict(query(spark, folder).where(queries.held_out()).select("doc_id", decision).collect())
     marks = table_rows(folder, "labels", "doc_id", label)
     outcomes = [(mark, predicted[doc_id]) for doc_id, mark in marks if doc_id in predicted]
     for mark in (0, 1):
