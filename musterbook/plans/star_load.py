@@ -72,6 +72,9 @@ class StarLoad:
         """Store the new members of the four dimensions. A new factory is described by its first row by ``order``."""
 
         def add(dimension: Dimension) -> None:
+            if not self._members.figures[f"new_{dimension.name}"]:
+                self._warehouse.dimensions[dimension].create()
+                return
             members = self._resolved(dimension).where("is_new")
             if dimension == TIME:
                 members = members.withColumns(calendar_attributes("date"))
@@ -80,8 +83,7 @@ class StarLoad:
                 members = described.join(members, list(FACTORY.key)).withColumn("created_at", utc_moment(now))
             self._warehouse.dimensions[dimension].append(members)
 
-        growing = [each for each in DIMENSIONS if self._members.figures[f"new_{each.name}"]]
-        concurrently(self._warehouse.spark, [partial(add, dimension) for dimension in growing])
+        concurrently(self._warehouse.spark, [partial(add, dimension) for dimension in DIMENSIONS])
 
     def locate(self, facts: DataFrame) -> Sized:
         """Give the batch's ``facts``, one per date and natural keys, their members' ids. It changes no table."""

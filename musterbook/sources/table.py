@@ -104,7 +104,10 @@ class Table:
         """Take existing Parquet data as the table's rows, where it lies. It is read but never changed."""
         version = self._next(keep_rows=False)
         version.adopted = path
-        self._note(version, self._scan(version).agg(*self._measurements()).first().asDict())
+        observation = Observation()
+        ids = self._scan(version).select(*self._ids).observe(observation, *self._measurements())
+        ids.write.format("noop").mode("append").save()
+        self._note(version, observation.get)
         self._publish(version)
 
     def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> int:

@@ -140,7 +140,7 @@ def stopping_before_commit_to(table: str, skip: int = 0) -> Iterator[None]:
     publish, commits = Folder.publish_text, count()
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(f"/{table}") and next(commits) >= skip:
+        if folder.path.endswith((f"/{table}", f"/{table}_changes")) and next(commits) >= skip:
             raise Stopped(table)
         publish(folder, name, text)
 
