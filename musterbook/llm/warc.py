@@ -23,6 +23,8 @@ from musterbook.operators.frames import fits, join_salted, measure
 from musterbook.runtime import store
 from musterbook.sources.folder import Folder
 
+ARCHIVE_BYTES = 64 * 2**20
+CHUNKS_PER_ARCHIVE = 16
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 IS_RESPONSE = "nvl(record_type IN ('response', 'revisit') AND error IS NULL, false)"
 TEXT_MAP = pa.map_(pa.string(), pa.string())
@@ -84,6 +86,18 @@ def _capture(page: dict, date: str, level: int) -> bytes:
     )
 
 
+def _chunks(captures: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Whole captures joined into runs of at most ``size`` bytes. A larger capture is a run of its own."""
+    chunk = bytearray()
+    for capture in captures:
+        if chunk and len(chunk) + len(capture) > size:
+            yield bytes(chunk)
+            chunk.clear()
+        chunk += capture
+    if chunk:
+        yield bytes(chunk)
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the id and url of the ``original`` to the pages that share a payload of at least the given size.
 
@@ -103,11 +117,15 @@ def write_warc(
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
     compression_level: int = 1,
+    archive_bytes: int = ARCHIVE_BYTES,
     id_column: str = "page_id",
     url: str = "url",
     html: str = "html",
 ) -> None:
-    """Write each page as a capture into a new ``folder`` of ``.warc.gz`` files, one file for each partition.
+    """Write each page as a capture into a new ``folder`` of ``.warc.gz`` files.
+
+    However large a partition is, a file holds at most ``archive_bytes``, so that a task can read it back. Captures
+    are never cut: only those of over a sixteenth of that size can make a file larger.
 
     The payload is the html in UTF-8, and the page's id goes into a metadata record as ``page-id``. Of pages with
     equal payloads of ``min_revisit_bytes`` or more, the largest id is the response, and the others revisit it.
@@ -119,15 +137,16 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                captures = (_capture(page, date, compression_level) for page in batch[start : start + 256].to_pylist())
-                yield pa.record_batch({"capture": pa.array(map(warc_format.without_last_zero, captures), pa.binary())})
+        steps = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))
+        captures = (_capture(page, date, compression_level) for step in steps for page in step.to_pylist())
+        for chunk in _chunks(captures, archive_bytes // CHUNKS_PER_ARCHIVE):
+            yield pa.record_batch({"chunk": pa.array([warc_format.without_last_zero(chunk)], pa.binary())})
 
     payloads = pages.select(F.col(id_column).alias("id"), F.col(url).alias("url"), text_bytes(html).alias("payload"))
     planned = _with_originals(payloads.withColumn("digest", F.unhex(F.sha1("payload"))), min_revisit_bytes)
     # The text writer copies bytes as they are, and commits its files safely. Its line end restores each last zero.
-    planned.mapInArrow(archive, "capture BINARY").selectExpr("string(capture)").write.text(str(folder), lineSep="\0")
+    writer = planned.mapInArrow(archive, "chunk BINARY").selectExpr("string(chunk)").write
+    writer.option("maxRecordsPerFile", CHUNKS_PER_ARCHIVE).text(str(folder), lineSep="\0")
     written = Folder(pages.sparkSession, str(folder))
     for name in written.names():
         if name.endswith(".txt"):

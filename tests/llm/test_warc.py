@@ -52,6 +52,15 @@ def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, tmp_p
         assert zlib.decompressobj(31).decompress(archive.read_bytes()).count(b"WARC-Record-ID") == 1
 
 
+def test_a_large_partition_is_written_as_archives_of_bounded_size(spark, tmp_path):
+    pages = [(page_id, f"http://a.example/{page_id}", prose(page_id, 100)) for page_id in range(300)]
+    write_warc(spark.createDataFrame(pages, PAGES).coalesce(1), tmp_path / "warc", archive_bytes=2**16)
+    sizes = [archive.stat().st_size for archive in (tmp_path / "warc").glob("part-*.warc.gz")]
+    assert len(sizes) > 4 and max(sizes) <= 2**16
+    found = read_captures(spark, tmp_path / "warc").selectExpr("url", "string(response.payload)").collect()
+    assert Counter(map(tuple, found)) == Counter(page[1:] for page in pages)
+
+
 def test_captures_are_assembled_across_files_whoever_names_whom(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(
         record("warcinfo", "info")
