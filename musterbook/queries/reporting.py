@@ -12,7 +12,7 @@ from musterbook.sources.dataset import Dataset
 def export_labor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star as one flat table."""
     dataset = Dataset(spark, data_dir)
-    return export.export_labor_metrics(dataset.facts(), dataset.members(), scratch_folder(spark, "export"))
+    return export.export_labor_metrics(dataset.spread_facts(), dataset.members(), scratch_folder(spark, "export"))
 
 
 def monthly_headcount_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,9 @@ class Dataset:
         is_small = Folder(self.spark, self.folder).size(f"{table}.parquet") < cores * BYTES_PER_TASK
         return rows.repartition(cores, *by) if is_small else rows
 
+    def spread_facts(self) -> DataFrame:
+        return self._spread(FACTS, "fact_id")
+
     def workbook_files(self) -> DataFrame:
         return self._spread("workbook_files", "file_id")
 
