@@ -18,14 +18,22 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+LONG_REFERENCE = re.compile("&#([0-9]{9,})")
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+# What authors call an advert, in the words of classes and ids.
+ADVERT_WORDS = set("ad ads advert adverts advertisement advertising sponsor sponsored promo banner".split())
 
 # The elements of HTML by the part they play in an outline. All others are inline.
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | set("p li dt dd pre blockquote figcaption caption summary address ul ol dl hgroup center".split())
 TABLE_PARTS = set("thead tbody tfoot tr td th".split())
 BOXES = set("div section article main header footer nav aside form fieldset figure details dialog menu table".split())
-UNSHOWN = set("noscript template svg select button object canvas audio video datalist map".split())
+UNSHOWN = set("noscript template svg select button label object canvas audio video datalist map".split())
+# Inline elements that have an end tag, so that they can be left out with all they hold.
+PHRASES = set("a abbr b cite code del em font i ins mark q s small span strong sub sup time u".split())
 # For elements whose end tag is optional: the open ones that a start tag ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(("tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody"})
@@ -41,6 +49,25 @@ def _is_hidden(given: dict[str, str]) -> bool:
     return "hidden" in given or given.get("aria-hidden") == "true" or bool(by_style)
 
 
+def _names(given: dict[str, str]) -> str:
+    return f"{given.get('class', '')} {given.get('id', '')}".strip()
+
+
+def name_words(names: str) -> set[str]:
+    """The lower-cased words of classes and ids, whether signs or capitals part them."""
+    return {word.lower() for word in NAME_WORD.findall(names)}
+
+
+def _is_left_out(phrase: dict[str, str]) -> bool:
+    """Hidden phrases and adverts. Other names prove nothing inline: a ``comment`` may be part of a code listing."""
+    return _is_hidden(phrase) or not ADVERT_WORDS.isdisjoint(name_words(_names(phrase)))
+
+
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses very long numbers, and eight digits are past Unicode already."""
+    return unescape(LONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text))
+
+
 @dataclass(slots=True)
 class Element:
     """A block element. ``names`` are its class and id, and ``parent`` and ``children`` are positions in the outline."""
@@ -74,7 +101,7 @@ class Outline:
     def _text(self, text: str) -> None:
         if self._unshown:
             return
-        self._pieces.append(unescape(text))
+        self._pieces.append(_decoded(text))
         self._after_break = self._after_break and text.isspace()
         if self._in_link:
             self._linked += len(self._pieces[-1].strip())
@@ -87,8 +114,8 @@ class Outline:
     def _tag(self, tag: str, closes: bool, attributes: str) -> None:
         if self._unshown and self._is_skipped(tag, closes):
             return
-        is_unshown = tag in UNSHOWN or tag == "span" and _is_hidden(_parsed(attributes))
-        if is_unshown and not closes and not attributes.endswith("/"):
+        is_unshown = tag in UNSHOWN or tag in PHRASES and attributes and _is_left_out(_parsed(attributes))
+        if is_unshown and not closes and not SELF_CLOSING.search(attributes):
             self._unshown = tag, Counter([tag])
         elif tag == "a":
             self._in_link = not closes and "href" in attributes.lower()
@@ -130,7 +157,7 @@ class Outline:
         element = Element(tag, self._open[-1])
         if attributes:
             given = _parsed(attributes)
-            element.names = f"{given.get('class', '')} {given.get('id', '')}".strip()
+            element.names = _names(given)
             element.role, element.hidden = given.get("role", "").lower(), _is_hidden(given)
         self.elements[element.parent].children.append(len(self.elements))
         self._open.append(len(self.elements))

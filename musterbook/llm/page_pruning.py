@@ -7,22 +7,20 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from musterbook.llm.html_outline import HEADINGS, PROSE, TABLE_PARTS, Element, Outline
+from musterbook.llm.html_outline import ADVERT_WORDS, HEADINGS, PROSE, TABLE_PARTS, Element, Outline, name_words
 
 ATTENUATION = 0.9
 MIN_SHARE, NEARLY_ALL = 0.25, 0.9
 ARTICLE_CHARACTERS = 600
 MAX_LINK_SHARE = 0.7
 USUAL_SHARE, MANY_PAGES = 0.7, 4
-NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 DIGITS = re.compile(r"\d+")
 LANDMARKS = ("article", "main")
 
 # What authors call the furniture around an article: in tags, in ARIA roles, and in the words of classes and ids.
 FURNITURE_TAGS = set("nav aside footer dialog menu".split())
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search menu menubar dialog alert".split())
-FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
+FURNITURE_WORDS = ADVERT_WORDS | set(
     "nav navbar navigation menu breadcrumb breadcrumbs pager pagination toolbar topbar masthead footer copyright "
     "sidebar widget related recommended share sharing social "
     "cookie cookies consent gdpr notice popup modal newsletter subscribe signup login "
@@ -120,7 +118,7 @@ class Page:
         headlines = self._totals({at: 1 for at, e in enumerate(self.elements) if e.tag == "h1" and not declared[at]})
 
         def is_hinted(at: int, element: Element) -> bool:
-            words = {word.lower() for word in NAME_WORD.findall(element.names)}
+            words = name_words(element.names)
             if "header" in words and not (in_landmark[at] or headlines[at] or holds_first[at]):
                 return True
             if element.tag != "form" and FURNITURE_WORDS.isdisjoint(words):

@@ -27,6 +27,12 @@ def alone(html):
         ("<p>shown<div hidden>a</div><p style='display: none'>b</p><select><option>c</select>", "shown"),
         ("<p>an <svg><text>icon</text></svg>inline picture</p>", "an inline picture"),
         ("<p>one<span hidden>a<span>b</span>c</span> two", "one two"),
+        ("<p>one<b hidden>a</b><a href=/ style='display:none'>b</a> <img hidden>two", "one two"),
+        ("<p>one <span class='ad'>Buy</span><ins id=topAdvert><a href=/>now</a></ins> two", "one two"),
+        ("<pre>x = 1 <span class='comment'># stays</span> <i class='loaded'>too</i></pre>", "x = 1 # stays too"),
+        ("<p>one <a class='sponsored' href=/>never closed</p><p>two", "one\ntwo"),
+        ("<p>one <svg/>two <i class='ad'/>three <b hidden />four", "one two three four"),
+        ("<p>one</p><label>Your name <input value=x></label><p>two", "one\ntwo"),
         (f"<article><h1>Title</h1><p>Short.</article><div><p>{ASIDE}</div>", "Title\nShort."),
         (f"<div><h1>Title</h1><p>{ASIDE}</div><div>{f'<p>{ASIDE}' * 5}</div>", f"Title\n{ASIDE}"),
         ("<header><h1>Site</h1></header><nav>Home</nav><footer>Small print</footer>", ""),
@@ -49,6 +55,11 @@ def test_a_page_on_its_own(html, text):
     assert alone(html) == text
 
 
+def test_character_references_of_any_length_are_decoded():
+    zeros, nines = "0" * 5000, "9" * 5000
+    assert alone(f"<p>&#{zeros}65; &#{nines}; &#x{zeros}42; &#{zeros}; &#{zeros}67") == "A \ufffd B \ufffd C"
+
+
 @pytest.mark.parametrize(
     "part", ["<div>", "</div>", "<a b='", "<!--", "<script ", "<", "&#", "<p x", "<h1>", "<p a=\"'"]
 )
