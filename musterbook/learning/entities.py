@@ -109,7 +109,7 @@ def match_locations(facts: DataFrame, dim_location: DataFrame, min_probability:
     records, ties = as_records(named, tenancies)
     long_forms = ", ".join(f"'{short}', '{long}'" for short, long in ABBREVIATIONS.items())
     records = _ranked(
-        records.withColumn("words", _words("spelling.address"))
+        records.withColumn("words", F.when(F.col("is_whole"), _words("spelling.address")))
         .withColumn("words", F.expr(f"transform(words, word -> nvl(map({long_forms})[word], word))"))
         .selectExpr(
             "*",

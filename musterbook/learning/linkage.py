@@ -79,7 +79,8 @@ def agrees(column: str) -> str:
 def text_similarity(column: str, least: float = 0.6) -> str:
     """SQL for the share of the longer text that needs no edit to become the other; 0 where that is below ``least``."""
     longer = f"greatest(length(a.{column}), length(b.{column}), 1)"
-    edits = f"nullif(levenshtein(a.{column}, b.{column}, int({1 - least:.6f} * {longer})), -1)"
+    # Too many edits give -1, which pmod turns into the whole length. With nullif they would be counted twice.
+    edits = f"pmod(levenshtein(a.{column}, b.{column}, int({1 - least:.6f} * {longer})), {longer} + 1)"
     return f"1 - nvl({edits} / {longer}, 1)"
 
 
@@ -113,15 +114,15 @@ def _side_by_side(records: DataFrame, candidates: DataFrame, ties: DataFrame) ->
     """The records ``a`` and ``b`` of each pair, and the ``overlap``: the share of a's ties that b has too.
 
     ``a`` is the one with fewer ties, and only its ties are looked up, so a hub costs no more than its partner.
+    Pairs can far outnumber records, so they travel as two ids and get their texts last.
     """
-    packed = records.selectExpr("id", "struct(*) AS record")
-    swap = "zeroifnull(x.ties) > zeroifnull(y.ties)"
+    counts = records.selectExpr("id", "zeroifnull(ties)")
+    swap = "left_ties > right_ties"
     pairs = materialize(
         candidates.distinct()
-        .join(packed.toDF("left_id", "x"), "left_id")
-        .join(packed.toDF("right_id", "y"), "right_id")
-        .selectExpr(f"if({swap}, y, x) AS a", f"if({swap}, x, y) AS b")
-        .selectExpr("a.id AS a_id", "b.id AS b_id", "a", "b")
+        .join(counts.toDF("left_id", "left_ties"), "left_id")
+        .join(counts.toDF("right_id", "right_ties"), "right_id")
+        .selectExpr(f"if({swap}, right_id, left_id) AS a_id", f"if({swap}, left_id, right_id) AS b_id")
     )
     shared = (
         pairs.join(ties.toDF("a_id", "tie"), "a_id")
@@ -129,7 +130,12 @@ def _side_by_side(records: DataFrame, candidates: DataFrame, ties: DataFrame) ->
         .groupBy("a_id", "b_id")
         .count()
     )
-    return pairs.join(shared, ["a_id", "b_id"], "left").withColumn("overlap", F.expr("zeroifnull(count) / a.ties"))
+    return (
+        pairs.join(shared, ["a_id", "b_id"], "left")
+        .join(records.alias("a"), F.expr("a_id = a.id"))
+        .join(records.alias("b"), F.expr("b_id = b.id"))
+        .withColumn("overlap", F.expr("zeroifnull(count) / a.ties"))
+    )
 
 
 def propose_merges(

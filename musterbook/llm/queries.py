@@ -108,9 +108,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets: those that the patterns find, and those that only look random."""
+    """Where each document holds secrets: the whole matches of the patterns, and tokens that only look random."""
     documents = read_table(spark, folder, "documents")
     model = secret_scan.train_randomness(secret_scan.samples_from_corpus(documents))
+    rules = [rule._replace(whole_match=True) for rule in secret_scan.BASE_RULES]
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
@@ -119,9 +120,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}"
 
     base = listed("filter(secrets, span -> span.kind != 'random')")
-    return secret_scan.scan_secrets(documents, model).selectExpr(
+    return secret_scan.scan_secrets(documents, model, rules).selectExpr(
         "doc_id",
-        *(counted(rule.kind) for rule in secret_scan.BASE_RULES),
+        *(counted(rule.kind) for rule in rules),
         f"sha2({base}, 256) AS base_sha256",
         f"{listed('secrets')} AS spans",
         counted("random"),

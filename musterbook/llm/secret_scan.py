@@ -23,12 +23,16 @@ BACK_OFF = 8
 
 
 class Rule(NamedTuple):
-    """A kind of secret: the capturing ``group`` that ends each match of ``pattern``, if it has ``min_length``."""
+    """A kind of secret: the capturing ``group`` that ends each match of ``pattern``, if it has ``min_length``.
+
+    Its span is that group, which is what to mask, or with ``whole_match`` also what leads up to it, such as its name.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -138,12 +142,14 @@ def _spans(text: Column, rule: Rule, rank: int, accept: Callable[[Column], Colum
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         secrets = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else matches
+        hits = F.zip_with(matches, secrets, lambda match, secret: F.struct(match.alias("all"), secret.alias("secret")))
 
-        def span(secret: Column, end: Column) -> Column:
-            fields = (end - F.length(secret)).alias("start"), F.lit(rank).alias("rank"), end.alias("end")
-            return F.when((F.length(secret) >= rule.min_length) & accept(secret), F.struct(*fields))
+        def span(hit: Column, end: Column) -> Column:
+            start = end - F.length(hit.all if rule.whole_match else hit.secret)
+            fields = start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")
+            return F.when((F.length(hit.secret) >= rule.min_length) & accept(hit.secret), F.struct(*fields))
 
-        return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(secrets, ends, span))).otherwise(F.array())
+        return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(hits, ends, span))).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), locate)
 

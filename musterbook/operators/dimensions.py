@@ -1,19 +1,30 @@
 """Finding new dimension members and resolving natural keys to surrogate ids.
 
 Factories and locations grow with the data, so no dimension is broadcast by hint. Spark broadcasts one
-that it finds small, and otherwise shuffles it and splits hot keys.
+that it finds small, and otherwise shuffles it, with hot keys split.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import calendar_attributes
 from musterbook.functions.spelling import CURRENT_RULES, Rules
-from musterbook.model import NATURAL_KEYS, TEXT_DIMENSIONS, TIME, Dimension
-from musterbook.operators.frames import first_per_key, join_per_key, none_null, union_all
+from musterbook.model import FACTORY, LOCATION, NATURAL_KEYS, TEXT_DIMENSIONS, TIME, Dimension
+from musterbook.operators.frames import (
+    ROWS_PER_TASK,
+    bytes_of,
+    first_per_key,
+    fits,
+    hot_ids,
+    join_in_pieces,
+    join_per_key,
+    none_null,
+    union_all,
+)
 from musterbook.operators.keys import assign_surrogate_keys
 
 Members = Mapping[Dimension, DataFrame]
@@ -121,8 +132,22 @@ def lookup_partial_location(staged: DataFrame, dim_location: DataFrame) -> DataF
     return staged.join(choices, site).withColumn("same_location", same.eqNullSafe(True)).drop("stored")
 
 
-def with_members(facts: DataFrame, members: Members, how: str = "left") -> DataFrame:
-    """Add the columns of each fact's members. ``inner`` keeps only facts whose members all exist."""
+def with_members(facts: DataFrame, members: Members, how: str = "left", whole_rows: bool = False) -> DataFrame:
+    """Add the columns of each fact's members. ``inner`` keeps only facts whose members all exist.
+
+    The facts are counted first, so that those of a very frequent factory or site can be dealt over several tasks.
+    ``whole_rows`` is for callers that keep every column. Repeated member text compresses so well that Spark would
+    give a task millions of such rows to sort, so their tasks are sized by rows instead.
+    """
+    growing = members.keys() & {LOCATION, FACTORY}
+    total = facts.count() if growing and not facts.isStreaming else 0
+    spread = [column for column in facts.columns if whole_rows or column in (TIME.id, LOCATION.id, FACTORY.id)]
+    joined = facts
     for dimension, stored in members.items():
-        facts = facts.join(stored, dimension.id, how)
-    return facts
+        hot, tasks = {}, None
+        if dimension in growing and total > ROWS_PER_TASK:
+            hot = hot_ids(facts, dimension.id, total)
+            if whole_rows and not fits(stored.agg(F.sum(bytes_of(stored))).first()[0]):
+                tasks = max(ceil(total / ROWS_PER_TASK), facts.sparkSession.sparkContext.defaultParallelism)
+        joined = join_in_pieces(joined, stored, dimension.id, hot, spread, how, tasks)
+    return joined

@@ -1,7 +1,8 @@
 """General building blocks that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -11,6 +12,8 @@ from musterbook.runtime import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 SALTS_PER_SHARE = 4
+ROWS_PER_TASK = 400_000
+LEAST_HOT_SHARE = 0.001
 FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
 
@@ -125,6 +128,39 @@ def join_salted(
     return join_per_key(dealt, repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def hot_ids(rows: DataFrame, id_column: str, total: int) -> dict[int | None, int]:
+    """The ids, null included, that would crowd a task, each with the number of pieces to cut its rows into.
+
+    Each holds over ``LEAST_HOT_SHARE`` of the ``total`` rows, so they are few however large the table is.
+    """
+    piece = ROWS_PER_TASK / SALTS_PER_SHARE
+    hot = rows.groupBy(id_column).count().where(F.col("count") > max(piece, total * LEAST_HOT_SHARE))
+    return {id_: ceil(count / piece) for id_, count in hot.collect()}
+
+
+def join_in_pieces(
+    rows: DataFrame,
+    lookup: DataFrame,
+    id_column: str,
+    hot: Mapping[int | None, int],
+    spread: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
+) -> DataFrame:
+    """An inner or left join on ``id_column`` that deals the rows of ``hot_ids`` over tasks, by the ``spread`` columns.
+
+    Null ids match nothing. With a number of ``tasks`` the rows are shuffled into so many; else Spark may broadcast.
+    """
+    on = [id_column]
+    if hot:
+        cases = (f"WHEN `{id_column}` <=> {'NULL' if id_ is None else id_} THEN {count}" for id_, count in hot.items())
+        pieces = f"CASE {' '.join(cases)} ELSE 1 END"
+        rows = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({_struct(spread)}), {pieces})"))
+        lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {pieces} - 1))"))
+        on.append("_salt")
+    return (rows.repartition(tasks, *on) if tasks else rows).join(lookup, on, how).drop("_salt")
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     rest = _struct(column for column in rows.columns if column not in key)
     # Picking a row is a sorting aggregate. A leading hash settles nearly every comparison at once.

@@ -1,26 +1,64 @@
 """Finding all similar pairs of texts or of word sets by equi-joins, without comparing all with all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import join_salted
+from musterbook.operators.frames import join_per_key, join_salted
 from musterbook.runtime import materialize, store
 
 
+def _with_shared_start(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the column ``name``: no other row's ``text`` has more leading characters in common with this row's.
+
+    The most alike are its neighbours in sorted order. A row at the edge of a sorted range gets its whole length.
+    """
+    powers = "sequence(int(log2(length(_text) + 1)), 0)"
+    further = "same + shiftleft(1, power)"
+    step = f"if(left(_text, {further}) != left(_before, {further}), same, {further})"
+    in_range = Window.partitionBy("_range").orderBy("_text")
+    return (
+        rows.withColumn("_text", F.expr(text))
+        .repartitionByRange("_text")
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_before", F.lag("_text").over(in_range))
+        .withColumn("_same", F.expr(f"aggregate({powers}, 0, (same, power) -> {step})"))
+        .withColumn("_next", F.coalesce(F.lead("_same").over(in_range), F.length("_text")))
+        .selectExpr(*rows.columns, f"least(greatest(_same, _next), length(_text)) AS {name}")
+    )
+
+
+def _open_stretches(names: DataFrame) -> DataFrame:
+    """The names that may be one slip from another, with the ``stretch`` where it can lie, after ``skipped`` characters.
+
+    All before a slip is the start of another name too, and all after it is the end of one.
+    """
+    with_head = _with_shared_start(names.select("id", "name").where("name IS NOT NULL"), "name", "head")
+    return materialize(
+        _with_shared_start(materialize(with_head), "reverse(name)", "tail")
+        .where("head + 1 + tail >= length(name)")
+        .withColumn("skipped", F.expr("greatest(length(name) - tail - 1, 0)"))
+        .selectExpr("id", "name", "skipped", "substr(name, skipped + 1, head + 1 - skipped) AS stretch")
+    )
+
+
 def remainders(names: DataFrame) -> DataFrame:
     """For each ``id`` and ``name``: a 128-bit digest of the name without one character, and of the whole name.
 
     Deleting any character of a run of equal ones leaves the same, so a run gives one remainder, with the range
     from ``first_gap`` to ``last_gap``; for the whole name both are 0. Two names are one slip apart exactly if they
-    leave the same remainder at a common gap, or if one is a remainder of the other.
+    leave the same remainder at a common gap, or if one is a remainder of the other. Gaps at which no other name can
+    be one slip away are left out, and so are names without any other gap.
     """
-    run_ends = "filter(sequence(0, length(name)), at -> at = 0 OR NOT get(letters, at - 1) <=> get(letters, at))"
+    run_ends = "filter(sequence(0, length(stretch)), at -> at = 0 OR NOT get(letters, at - 1) <=> get(letters, at))"
     runs = "transform(ends, (last, run) -> struct(nvl(get(ends, run - 1) + 1, 0) AS first_gap, last AS last_gap))"
+    gaps = [f"if({gap} = 0, 0, skipped + {gap}) AS {gap}" for gap in ("first_gap", "last_gap")]
     remainder = "if(last_gap = 0, name, overlay(name PLACING '' FROM last_gap FOR 1))"
     return (
-        names.selectExpr("id", "name", "split(name, '') AS letters")
-        .selectExpr("id", "name", f"{run_ends} AS ends")
-        .selectExpr("id", "name", f"inline({runs})")
+        _open_stretches(names)
+        .selectExpr("*", "split(stretch, '') AS letters")
+        .selectExpr("id", "name", "skipped", f"{run_ends} AS ends")
+        .selectExpr("id", "name", "skipped", f"inline({runs})")
+        .selectExpr("id", "name", *gaps)
         .selectExpr("id", "first_gap", "last_gap", f"{remainder} AS remainder")
         .selectExpr("id", "first_gap", "last_gap", "xxhash64(remainder) AS digest", "xxhash64(1, remainder) AS check")
     )
@@ -49,18 +87,24 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     """``left_id`` below ``right_id`` of all sets in one ``scope`` whose Jaccard similarity reaches its ``threshold``.
 
     ``words`` must come from ``rarest_first``. Similar sets are then certain to share one of their first few words
-    (Xiao et al., WWW 2008), so only those are joined on, and no block has to be cut.
+    (Xiao et al., WWW 2008), so only those are joined on, and no block has to be cut. Two sets are compared word by
+    word only if enough words follow the one at which they meet.
     """
+    crowded = sets.groupBy("scope").count().where("count > 1").select("scope")
+    accompanied = materialize(join_per_key(sets, crowded, ["scope"]))
 
     def prefixes(overlap: str) -> DataFrame:
         length = f"int(size(words) - ceil({overlap} * size(words) - 1e-9) + 1)"
-        return sets.selectExpr("id", "scope", "threshold", "words", f"explode(slice(words, 1, {length})) AS word")
+        prefix = f"posexplode(slice(words, 1, {length})) AS (place, word)"
+        return accompanied.selectExpr("id", "scope", "threshold", "words", prefix)
 
     smaller, larger = prefixes("2 * threshold / (1 + threshold)").alias("a"), prefixes("threshold").alias("b")
+    needed = "(a.threshold * (size(a.words) + size(b.words)) - 1e-9) / (1 + a.threshold)"
     return (
         smaller.join(larger, ["scope", "word"])
-        .where("(size(a.words), a.id) < (size(b.words), b.id)")
-        .where("size(array_intersect(a.words, b.words)) >= a.threshold * size(array_union(a.words, b.words)) - 1e-9")
+        .where("size(a.words) < size(b.words) OR size(a.words) = size(b.words) AND a.id < b.id")
+        .where(f"least(size(a.words) - a.place, size(b.words) - b.place) >= {needed}")
+        .where(f"size(array_intersect(a.words, b.words)) >= {needed}")
         .selectExpr("least(a.id, b.id) AS left_id", "greatest(a.id, b.id) AS right_id")
         .distinct()
     )

@@ -34,4 +34,4 @@ def export_labor_metrics(facts: DataFrame, members: Members, path: str) -> DataF
 
     The measures have 32 bits, also after a clean-up has widened the stored ones. One that does not fit is an error.
     """
-    return publish(with_members(facts.to(SCHEMAS[FACTS]), members).select(*COLUMNS), path)
+    return publish(with_members(facts.to(SCHEMAS[FACTS]), members, whole_rows=True).select(*COLUMNS), path)

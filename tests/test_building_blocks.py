@@ -11,7 +11,7 @@ from musterbook.model import FACTORY
 from musterbook.operators.components import connected_components
 from musterbook.operators.frames import first_per_key, join_per_key, last_per_key, with_previous
 from musterbook.operators.keys import LANES, assign_surrogate_keys
-from musterbook.operators.similarity import rarest_first, similar_sets
+from musterbook.operators.similarity import rarest_first, remainders, similar_sets
 from tests.support import bag, frame
 
 
@@ -63,6 +63,17 @@ def test_a_long_run_of_one_character_costs_one_remainder(spark):
     assert bag(name_clusters(factories).select("factory_id", "cluster_id")) == bag(enumerate([0, 0, 0, 3]))
 
 
+def test_remainders_are_made_only_where_a_slip_can_lie(spark):
+    random = Random(6)
+    names = [f"{random.randrange(40)} {''.join(random.choices('ABCDEFGHÉ𠮟', k=9))} ROAD, PORTON" for _ in range(300)]
+    for at, name in enumerate(names[:24]):
+        names += [name[:at] + name[at + 1 :], name[:at] + "X" + name[at + 1 :], name[:at] + "X" + name[at:]]
+    names = list(dict.fromkeys(names))
+    near = [(i, j) for (i, a), (j, b) in combinations(enumerate(names), 2) if one_slip_apart(a, b)]
+    assert bag(similar_names(frame(spark, FACTORY.table, enumerate(names))).select("left_id", "right_id")) == bag(near)
+    assert remainders(spark.createDataFrame(list(enumerate(names)), "id BIGINT, name STRING")).count() < len(names)
+
+
 def test_similar_sets_are_those_of_comparing_all_pairs(spark):
     random = Random(5)
     sets = [sorted(set(random.choices("abcdefghijkl", range(12, 0, -1), k=random.randrange(9)))) for _ in range(120)]

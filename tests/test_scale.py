@@ -7,11 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook.model import FACTORY, FACTS, STAGING
+from musterbook.model import FACTORY, FACTS, MEASURES, STAGING
 from musterbook.operators import frames
 from musterbook.operators.aliases import DEFAULT_ALIASES
 from musterbook.operators.conform import conform_rows
+from musterbook.operators.dimensions import with_members
 from musterbook.operators.reports import summarize_reports
+from musterbook.plans.export import export_labor_metrics
 from musterbook.plans.ingest import ingest_reports
 from musterbook.plans.staged_import import process_import
 from musterbook.plans.star_load import LARGE_DIMENSION_ROWS
@@ -78,6 +80,34 @@ def test_a_salted_join_spreads_identical_rows_without_adaptive_execution(spark):
     assert max(task[2] for task in tasks) < 5_000
 
 
+def lopsided_facts(spark):
+    """Of 1.2 million facts, half are those of factory -7 and half have no factory."""
+    keys = ["1L AS time_id", "id % 1000 AS location_id", "if(id % 2 = 0, -7L, NULL) AS factory_id", "1L AS product_id"]
+    return spark.range(1_200_000).selectExpr("id AS fact_id", *keys, *(f"1 AS {measure}" for measure in MEASURES))
+
+
+@pytest.mark.parametrize(("how", "expected"), [("inner", {"Hub": 600_000}), ("left", {"Hub": 600_000, None: 600_000})])
+def test_the_facts_of_one_factory_meet_it_in_several_tasks(spark, how, expected):
+    factories = frame(spark, FACTORY.table, [(-7, "Hub"), (None, "No id"), (8, "Unused")])
+    with settings(spark, NO_BROADCAST | SPLIT_EARLY | {"spark.sql.adaptive.enabled": "false"}):
+        joined = with_members(lopsided_facts(spark), {FACTORY: factories}, how)
+        tasks = joined.groupBy(F.spark_partition_id(), "factory_name").count().collect()
+    assert {name: sum(task[2] for task in tasks if task[1] == name) for _, name, _ in tasks} == expected
+    assert max(task[2] for task in tasks) < 400_000
+
+
+def test_an_export_sizes_its_tasks_by_rows_when_members_outgrow_a_broadcast(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    members = Dataset(spark, odd_dir).members() | {FACTORY: frame(spark, FACTORY.table, [(-7, "Hub")])}
+    by_size_alone = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    with settings(spark, by_size_alone):
+        members[FACTORY] = members[FACTORY].hint("merge")
+        export = export_labor_metrics(lopsided_facts(spark), members, tmp_path)
+    files = export.groupBy(F.input_file_name()).agg(F.count("*"), F.count("factory_name")).collect()
+    assert (sum(file[1] for file in files), sum(file[2] for file in files)) == (1_200_000, 600_000)
+    assert max(file[1] for file in files) < 600_000
+
+
 def test_reports_are_summarized_without_sorting(spark, odd_dir, plan_of):
     plan = plan_of(summarize_reports(Dataset(spark, odd_dir).read("report_rows"), DEFAULT_ALIASES))
     assert "HashAggregate" in plan and not re.search("Sort|ObjectHash", plan)
