@@ -112,7 +112,7 @@ def load_snapshot_raw(spark: SparkSession, data_dir: str, snapshot_date: str = S
     dataset = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(dataset)
     raw_snapshot.load_snapshot_raw(warehouse, dataset.staging(), snapshot_date)
-    return with_members(warehouse.facts.read(lineage=True), warehouse.members()).selectExpr(
+    return with_members(warehouse.facts.read(lineage=True), warehouse.members(), whole_rows=True).selectExpr(
         "source_id AS staging_id",
         "date",
         *NATURAL_KEYS,

@@ -21,13 +21,13 @@ def scratch_warehouse(dataset: Dataset, tables: Sequence[str] = ()) -> Warehouse
 
 def facts_after_load(warehouse: Warehouse, highest_before: int) -> DataFrame:
     """Every fact with its members' date and text; ``is_new`` marks ids above ``highest_before``."""
-    return with_members(warehouse.facts.read(), warehouse.members()).selectExpr(
+    return with_members(warehouse.facts.read(), warehouse.members(), whole_rows=True).selectExpr(
         "fact_id", f"fact_id > {highest_before} AS is_new", "date", *NATURAL_KEYS, *MEASURES
     )
 
 
 def facts_by_file(warehouse: Warehouse) -> DataFrame:
     """Every fact by date and natural keys, with the ``file_id`` that set its measures."""
-    return with_members(warehouse.facts.read(lineage=True), warehouse.members()).selectExpr(
+    return with_members(warehouse.facts.read(lineage=True), warehouse.members(), whole_rows=True).selectExpr(
         "date", *NATURAL_KEYS, *MEASURES, "source_id AS file_id"
     )

@@ -19,6 +19,7 @@ from musterbook.plans.staged_import import process_import
 from musterbook.plans.star_load import LARGE_DIMENSION_ROWS
 from musterbook.queries import cleanup, cleanup_sql, loads, loads_sql
 from musterbook.queries.catalog import QUERIES
+from musterbook.queries.workspace import facts_after_load, facts_by_file
 from musterbook.runtime import shared_folder, store
 from musterbook.sources.dataset import Dataset
 from tests.support import (
@@ -108,6 +109,18 @@ def test_an_export_sizes_its_tasks_by_rows_when_members_outgrow_a_broadcast(spar
     assert max(file[1] for file in files) < 600_000
 
 
+@pytest.mark.parametrize("view", [lambda warehouse: facts_after_load(warehouse, 0), facts_by_file])
+def test_the_outcome_of_a_load_is_joined_in_tasks_sized_by_rows(spark, odd_dir, monkeypatch, view):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    members = Dataset(spark, odd_dir).members() | {FACTORY: frame(spark, FACTORY.table, [(-7, "Hub")]).hint("merge")}
+    facts = SimpleNamespace(read=lambda lineage=False: lopsided_facts(spark).withColumn("source_id", F.col("fact_id")))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        shown = view(SimpleNamespace(facts=facts, members=lambda: members))
+        tasks = shown.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("factory_name")).collect()
+    assert (sum(task[1] for task in tasks), sum(task[2] for task in tasks)) == (1_200_000, 600_000)
+    assert max(task[1] for task in tasks) < 600_000
+
+
 def test_reports_are_summarized_without_sorting(spark, odd_dir, plan_of):
     plan = plan_of(summarize_reports(Dataset(spark, odd_dir).read("report_rows"), DEFAULT_ALIASES))
     assert "HashAggregate" in plan and not re.search("Sort|ObjectHash", plan)
