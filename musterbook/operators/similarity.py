@@ -47,7 +47,7 @@ def remainders(names: DataFrame) -> DataFrame:
     Deleting any character of a run of equal ones leaves the same, so a run gives one remainder, with the range
     from ``first_gap`` to ``last_gap``; for the whole name both are 0. Two names are one slip apart exactly if they
     leave the same remainder at a common gap, or if one is a remainder of the other. Gaps at which no other name can
-    be one slip away are left out, and so are names without any other gap.
+    be one slip away are left out, and so are remainders that no other name shares.
     """
     run_ends = "filter(sequence(0, length(stretch)), at -> at = 0 OR NOT get(letters, at - 1) <=> get(letters, at))"
     runs = "transform(ends, (last, run) -> struct(nvl(get(ends, run - 1) + 1, 0) AS first_gap, last AS last_gap))"
@@ -61,6 +61,9 @@ def remainders(names: DataFrame) -> DataFrame:
         .selectExpr("id", "name", *gaps)
         .selectExpr("id", "first_gap", "last_gap", f"{remainder} AS remainder")
         .selectExpr("id", "first_gap", "last_gap", "xxhash64(remainder) AS digest", "xxhash64(1, remainder) AS check")
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("digest", "check")))
+        .where("sharers > 1")
+        .drop("sharers")
     )
 
 
@@ -88,20 +91,23 @@ def similar_sets(sets: DataFrame) -> DataFrame:
 
     ``words`` must come from ``rarest_first``. Similar sets are then certain to share one of their first few words
     (Xiao et al., WWW 2008), so only those are joined on, and no block has to be cut. Two sets are compared word by
-    word only if enough words follow the one at which they meet.
+    word only if enough words follow the one at which they meet. Words travel as 64-bit hashes, and the join sorts on
+    one number, however long the texts are.
     """
-    crowded = sets.groupBy("scope").count().where("count > 1").select("scope")
-    accompanied = materialize(join_per_key(sets, crowded, ["scope"]))
+    crowded = sets.groupBy("scope").count().where("count > 1 AND scope IS NOT NULL").select("scope")
+    hashed = sets.withColumn("words", F.expr("transform(words, word -> xxhash64(word))"))
+    accompanied = materialize(join_per_key(hashed, crowded, ["scope"]))
 
     def prefixes(overlap: str) -> DataFrame:
         length = f"int(size(words) - ceil({overlap} * size(words) - 1e-9) + 1)"
         prefix = f"posexplode(slice(words, 1, {length})) AS (place, word)"
-        return accompanied.selectExpr("id", "scope", "threshold", "words", prefix)
+        places = accompanied.selectExpr("*", prefix)
+        return places.selectExpr("id", "threshold", "words", "place", "xxhash64(scope, word) AS block")
 
     smaller, larger = prefixes("2 * threshold / (1 + threshold)").alias("a"), prefixes("threshold").alias("b")
     needed = "(a.threshold * (size(a.words) + size(b.words)) - 1e-9) / (1 + a.threshold)"
     return (
-        smaller.join(larger, ["scope", "word"])
+        smaller.join(larger, "block")
         .where("size(a.words) < size(b.words) OR size(a.words) = size(b.words) AND a.id < b.id")
         .where(f"least(size(a.words) - a.place, size(b.words) - b.place) >= {needed}")
         .where(f"size(array_intersect(a.words, b.words)) >= {needed}")

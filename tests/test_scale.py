@@ -13,6 +13,7 @@ from musterbook.operators.aliases import DEFAULT_ALIASES
 from musterbook.operators.conform import conform_rows
 from musterbook.operators.dimensions import with_members
 from musterbook.operators.reports import summarize_reports
+from musterbook.operators.similarity import similar_sets
 from musterbook.plans.export import export_labor_metrics
 from musterbook.plans.ingest import ingest_reports
 from musterbook.plans.staged_import import process_import
@@ -121,6 +122,15 @@ def test_the_outcome_of_a_load_is_joined_in_tasks_sized_by_rows(spark, odd_dir,
     assert max(task[1] for task in tasks) < 600_000
 
 
+def test_similar_sets_meet_on_one_number_and_only_within_a_scope(spark, plan_of):
+    rows = [(id_, scope, 0.5, ["mill", "road"]) for id_, scope in enumerate([1, 1, 2, 2, None, None])]
+    sets = spark.createDataFrame(rows, "id BIGINT, scope BIGINT, threshold DOUBLE, words ARRAY<STRING>")
+    with settings(spark, NO_BROADCAST):
+        pairs = similar_sets(sets)
+        assert re.findall(r"Left keys \[(\d+)\]", plan_of(pairs)) == ["1"]
+        assert_same_rows(pairs, [(0, 1), (2, 3)])
+
+
 def test_reports_are_summarized_without_sorting(spark, odd_dir, plan_of):
     plan = plan_of(summarize_reports(Dataset(spark, odd_dir).read("report_rows"), DEFAULT_ALIASES))
     assert "HashAggregate" in plan and not re.search("Sort|ObjectHash", plan)
